@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from datetime import timedelta
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -20,6 +22,9 @@ EXPORT_REPORT = "export_report"
 SETTINGS_UPDATE = "settings_update"
 EVENT_NAMES = (LOGIN, FEATURE_USED, DASHBOARD_VIEW, EXPORT_REPORT, SETTINGS_UPDATE)
 
+# A session ends when a user has been quiet for longer than this.
+SESSION_GAP = timedelta(minutes=30)
+
 # The scales of the three scores, as (lowest, highest). Stored values are not held to them.
 USAGE_SCALE = (0, 100)
 NPS_SCALE = (0, 10)

@@ -7,6 +7,7 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from subtide.functions.dates import MICROS_PER_HOUR, micros_between
 from subtide.operators.joins import join_groups
 from subtide.sources.scratch import materialize
 
@@ -74,3 +75,12 @@ def exact_quantiles(
 
     results = [interpolated(position).alias(name) for name, position in positions.items()]
     return placed.groupBy(*by, "_size").agg(*results).drop("_size")
+
+
+def duration_quantiles(
+    rows: DataFrame, by: Sequence[str], start: str, end: str, quantiles: Mapping[str, float]
+) -> DataFrame:
+    """Exact quantiles per group of the time from one timestamp column to another, in fractional hours."""
+    one_minute = MICROS_PER_HOUR // 60
+    in_micros = exact_quantiles(rows, by, micros_between(start, end), quantiles, bucket_width=one_minute)
+    return in_micros.withColumns({name: F.col(name) / MICROS_PER_HOUR for name in quantiles})

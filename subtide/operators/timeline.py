@@ -22,7 +22,7 @@ def level_changes(
     """Follow, per group, the total `amount` of the spans that cover each step.
 
     A span covers `start` up to but not including `end`, for ever if that is null, and nothing if it is not later.
-    Returns the `by` columns, and `step`, `previous` and `level` wherever the total changes.
+    Returns the `by` columns and each `step` at which the total moves, from `previous` by `delta` to `level`.
     """
     start, end, amount = as_column(start), as_column(end), as_column(amount)
     opening = F.struct(start.alias("step"), amount.alias("delta"))
@@ -31,7 +31,12 @@ def level_changes(
     net = edges.where(F.col("step").isNotNull()).groupBy(*by, "step").agg(F.sum("delta").alias("delta"))
     so_far = Window.partitionBy(*by).orderBy("step").rowsBetween(Window.unboundedPreceding, Window.currentRow)
     levels = net.where(F.col("delta") != 0).withColumn("level", F.sum("delta").over(so_far))
-    return levels.select(*by, "step", (F.col("level") - F.col("delta")).alias("previous"), "level")
+    return levels.select(*by, "step", (F.col("level") - F.col("delta")).alias("previous"), "delta", "level")
+
+
+def presence_change() -> Column:
+    """For a row of `level_changes`: 1 if the level turns positive, -1 if it stops being positive, else 0."""
+    return (F.col("level") > 0).cast("int") - (F.col("previous") > 0).cast("int")
 
 
 def coverage_changes(spans: DataFrame, by: Sequence[str], start: Expression, end: Expression) -> DataFrame:
@@ -39,8 +44,8 @@ def coverage_changes(spans: DataFrame, by: Sequence[str], start: Expression, end
 
     Overlapping and adjoining spans count as one, so summing `change` over groups counts distinct groups.
     """
-    change = (F.col("level") > 0).cast("int") - (F.col("previous") > 0).cast("int")
-    return level_changes(spans, by, start, end).select(*by, "step", change.alias("change")).where("change != 0")
+    changes = level_changes(spans, by, start, end).select(*by, "step", presence_change().alias("change"))
+    return changes.where(F.col("change") != 0)
 
 
 def overall(aggregate: Column) -> Column:

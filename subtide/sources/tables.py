@@ -292,3 +292,11 @@ BI_SUBSCRIPTION_MONTHLY = Table(
 BI_KPI_DAILY = replace(KPI_DAILY, layer="bi_report")
 BI_COHORT_RETENTION = replace(RETENTION_COHORT_MONTHLY, layer="bi_report", name="cohort_retention")
 BI_TABLES = (BI_USER_DAILY, BI_SUBSCRIPTION_MONTHLY, BI_KPI_DAILY, BI_COHORT_RETENTION)
+
+# Summaries that longer periods are derived from without reading the events again.
+
+DAILY_USER_SKETCHES = Table(
+    "analytics",
+    "daily_user_sketches",
+    "date_day date not null, region string, event_count bigint not null, user_sketch binary not null",
+)
