@@ -71,6 +71,12 @@ def hours_between(start: Expression, end: Expression) -> Column:
     return micros_between(start, end) / MICROS_PER_HOUR
 
 
+def slot_of(moment: Expression, length: timedelta) -> Column:
+    """The number of the time slot that holds a timestamp, when time is cut into equal slots of whole seconds."""
+    seconds = (as_column(moment) - as_column(datetime.min)).cast("long")
+    return F.floor(seconds / int(length.total_seconds()))
+
+
 def steps(first: Expression, last: Expression) -> Column:
     """The array of all days or indexes from `first` through `last`; null, not a countdown, if `last` is earlier."""
     first, last = as_column(first), as_column(last)

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from functools import cached_property
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -16,32 +18,32 @@ class StagingLayer:
     def __init__(self, raw: TableSource):
         self._raw = raw
 
-    @property
+    @cached_property
     def users(self) -> DataFrame:
         return staging.stg_users(self._raw.read(USERS), self._raw.read(USER_ATTRIBUTES))
 
-    @property
+    @cached_property
     def signups(self) -> DataFrame:
         """`users` cut down to `user_id` and `signup_date`, which spares the join with the attributes."""
         return self._raw.read(USERS).select("user_id", F.col("created_at").alias("signup_date"))
 
-    @property
+    @cached_property
     def plans(self) -> DataFrame:
         return staging.stg_plans(self._raw.read(PLANS))
 
-    @property
+    @cached_property
     def subscriptions(self) -> DataFrame:
         return staging.stg_subscriptions(self._raw.read(SUBSCRIPTIONS), self._raw.read(PLANS))
 
-    @property
+    @cached_property
     def events(self) -> DataFrame:
         return staging.stg_events(self._raw.read(EVENTS))
 
-    @property
+    @cached_property
     def invoices(self) -> DataFrame:
         return staging.stg_invoices(self._raw.read(INVOICES))
 
-    @property
+    @cached_property
     def tickets(self) -> DataFrame:
         return staging.stg_tickets(self._raw.read(TICKETS))
 

@@ -4,8 +4,9 @@ from __future__ import annotations
 
 from collections.abc import Iterable, Mapping, Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import NumericType, StructField
 
 from subtide.errors import DataQualityError, MissingColumnsError
 from subtide.functions.measures import count_sum
@@ -32,13 +33,29 @@ def key_violations(rows: DataFrame, key: Sequence[str]) -> DataFrame:
     return keys.select(*key, problem.alias("problem"), "row_count", "versions").where(F.col("problem").isNotNull())
 
 
+def column_profile(rows: DataFrame) -> DataFrame:
+    """One row per column, from one pass: its name and number from 1, `row_count`, `null_count` and `column_sum`.
+
+    The sum is null for a column that is not numeric or has no values.
+    """
+
+    def measures(number: int, field: StructField) -> Column:
+        total = F.sum(field.name) if isinstance(field.dataType, NumericType) else F.lit(None)
+        return F.struct(
+            F.lit(field.name).alias("column_name"),
+            F.lit(number).alias("column_number"),
+            F.count("*").alias("row_count"),
+            F.count_if(F.isnull(field.name)).alias("null_count"),
+            total.cast("double").alias("column_sum"),
+        )
+
+    per_column = [measures(number, field) for number, field in enumerate(rows.schema, start=1)]
+    return rows.agg(F.array(*per_column).alias("_columns")).select(F.inline("_columns"))
+
+
 def null_counts(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
-    """One row per column, from one pass: `column_name`, `row_count` and `null_count`."""
-    per_column = [
-        F.struct(F.lit(name).alias("column_name"), F.count_if(F.isnull(name)).alias("null_count")) for name in columns
-    ]
-    totals = rows.agg(F.count("*").alias("row_count"), F.array(*per_column).alias("_columns"))
-    return totals.select("row_count", F.inline("_columns")).select("column_name", "row_count", "null_count")
+    """One row per given column: `column_name`, `row_count` and `null_count`."""
+    return column_profile(rows.select(*columns)).select("column_name", "row_count", "null_count")
 
 
 def orphans(children: DataFrame, parents: DataFrame, key: str) -> DataFrame:
@@ -71,3 +88,11 @@ def enforce(rows: DataFrame, name: str, key: Sequence[str], required: Sequence[s
     if faults:
         raise DataQualityError(f"{name}: {'; '.join(faults)}")
     return found["_rows"]
+
+
+def rejected_rows(screened: DataFrame, *, strict: bool = False) -> DataFrame:
+    """The rows that a check has given a `reason`. If `strict`, there must be none."""
+    rejected = screened.where(F.isnotnull("reason"))
+    if strict and (counts := sorted(rejected.groupBy("reason").count().collect())):
+        raise DataQualityError("rejected rows: " + ", ".join(f"{count} {reason}" for reason, count in counts))
+    return rejected

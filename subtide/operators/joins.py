@@ -3,11 +3,13 @@
 from __future__ import annotations
 
 from collections.abc import Iterable, Sequence
+from datetime import timedelta
 from functools import reduce
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from subtide.functions.dates import slot_of
 from subtide.session import shuffle_width
 
 # A key is hot if it may hold this share of the rows, so there are never more than 1 / HOT_KEY_SHARE hot keys.
@@ -39,6 +41,20 @@ def lookup_join(rows: DataFrame, lookup: DataFrame, key: str, how: str = "inner"
     return salted.join(copied, [key, "_salt"], how).drop("_salt")
 
 
+def followed_within(
+    causes: DataFrame, effects: DataFrame, key: str, cause_time: str, effect_time: str, limit: timedelta
+) -> DataFrame:
+    """Each cause with the effects of the same key that come at most `limit` later, both ends included.
+
+    The join is on the key and a time slot as long as `limit`. A cause meets only its own slot and the next, so a busy
+    key's history is spread over many tasks and rows far apart in time are never compared.
+    """
+    slot = slot_of(cause_time, limit)
+    reaching = causes.withColumn("_slot", F.explode(F.array(slot, slot + 1)))
+    near = reaching.join(effects.withColumn("_slot", slot_of(effect_time, limit)), [key, "_slot"])
+    return near.where(F.col(effect_time).between(F.col(cause_time), F.col(cause_time) + F.lit(limit))).drop("_slot")
+
+
 def join_groups(left: DataFrame, right: DataFrame, by: Sequence[str], how: str = "inner") -> DataFrame:
     """Join on grouping columns, for which null is a value like any other. `how` is 'inner' or 'left'."""
     twins = {name: f"_right_{name}" for name in by}

@@ -8,12 +8,12 @@ busy a key is, it then has at most one row per slot.
 from __future__ import annotations
 
 from collections.abc import Mapping
-from datetime import datetime, timedelta
+from datetime import timedelta
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from subtide.functions.columns import as_column
+from subtide.functions.dates import slot_of
 
 
 def bursts(rows: DataFrame, key: str, moment: str, gap: timedelta, counts: Mapping[str, Column]) -> DataFrame:
@@ -21,9 +21,7 @@ def bursts(rows: DataFrame, key: str, moment: str, gap: timedelta, counts: Mappi
 
     Rows in one slot are less than `gap` apart, so they belong to one session whatever else there is.
     """
-    seconds = (F.col(moment) - as_column(datetime.min)).cast("long")
-    slot = F.floor(seconds / int(gap.total_seconds()))
-    condensed = rows.groupBy(key, slot.alias("_slot")).agg(
+    condensed = rows.groupBy(key, slot_of(moment, gap).alias("_slot")).agg(
         F.min(moment).alias("session_start"),
         F.max(moment).alias("session_end"),
         *(count.alias(name) for name, count in counts.items()),

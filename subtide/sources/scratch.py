@@ -35,25 +35,28 @@ def scratch_folder(spark: SparkSession, purpose: str) -> str:
     return str(folder)
 
 
-def _write_and_reopen(rows: DataFrame, folder: OwnFolder) -> DataFrame:
+def _write_and_reopen(rows: DataFrame, folder: OwnFolder, spark: SparkSession) -> DataFrame:
     rows.write.parquet(str(folder))
-    return rows.sparkSession.read.schema(rows.schema).parquet(str(folder))
+    return spark.read.schema(rows.schema).parquet(str(folder))
 
 
 def materialize(rows: DataFrame) -> DataFrame:
     """Compute `rows` now and return the written copy, which lasts as long as the application."""
     folder = OwnFolder(rows.sparkSession, shared_folder(rows.sparkSession), "subtide-rows")
     try:
-        return _write_and_reopen(rows, folder)
+        return _write_and_reopen(rows, folder, rows.sparkSession)
     finally:
         folder.remove_at_exit()
 
 
 @contextmanager
-def staged(rows: DataFrame) -> Iterator[DataFrame]:
-    """Like `materialize`, but the copy is removed at the end of the block, so a long-running job leaves none behind."""
+def staged(rows: DataFrame, read_with: SparkSession | None = None) -> Iterator[DataFrame]:
+    """Like `materialize`, but the copy is removed at the end of the block, so a long-running job leaves none behind.
+
+    `read_with` hands the copy to another session. A stream's own one has adaptive execution switched off.
+    """
     folder = OwnFolder(rows.sparkSession, shared_folder(rows.sparkSession), "subtide-rows")
     try:
-        yield _write_and_reopen(rows, folder)
+        yield _write_and_reopen(rows, folder, read_with or rows.sparkSession)
     finally:
         folder.remove()

@@ -169,7 +169,7 @@ class Activity:
     @cached_property
     def rejected(self) -> Table:
         ddl = f"{self.incoming.ddl}, reason string not null"
-        return Table("quarantine", f"rejected_{self.name}", ddl, key=("arrival_id",))
+        return Table("quarantine", f"rejected_{self.name}", ddl, key=("arrival_id",), dated_by="received_at")
 
 
 EVENT_ACTIVITY = Activity("events", EVENTS, owners=USERS)

@@ -97,6 +97,7 @@ class Draft(Release):
 
     def __init__(self, base: Release):
         super().__init__(base.spark, base.root, base.number + 1, base.contents())
+        self.base = base
         self._loads: list[OwnFolder] = []
 
     def create(self, tables: Iterable[Table]) -> None:
@@ -142,6 +143,8 @@ class Draft(Release):
             dated.hint("rebalance", "period").write.partitionBy("period").parquet(str(load))
             names = [name for name in load.names() if name.startswith("period=")]
             written = [Folder(join(path, name), name.removeprefix("period=")) for name in names]
+        if not written:
+            load.remove()
         self.folders[table.full_name] = keep + written
         return self._scan(table, written)
 
@@ -183,16 +186,21 @@ class Warehouse:
     @contextmanager
     def change(self) -> Iterator[Draft]:
         """Open a draft, and publish it if the block ends without an error."""
-        base = self.current()
-        draft = Draft(base)
+        draft = Draft(self.current())
         try:
             yield draft
         except Exception:
             draft.discard()
             raise
-        self._publish(base, draft)
+        self._publish(draft)
+
+    def create(self, *tables: Table) -> None:
+        """Publish those of the tables that are missing, without rows. Existing ones keep theirs."""
+        with self.change() as draft:
+            draft.create(tables)
 
-    def _publish(self, base: Release, draft: Draft) -> None:
+    def _publish(self, draft: Draft) -> None:
+        base = draft.base
         tables = {name: folders for name, folders in draft.folders.items() if folders != base.folders.get(name)}
         batches = dict(draft.stream_batches.items() - base.stream_batches.items())
         if not tables and not batches:
