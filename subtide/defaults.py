@@ -10,6 +10,9 @@ from datetime import date
 OPENING_DAY = date(2023, 1, 1)
 CLOSING_DAY = date(2024, 12, 31)
 
+# The last day that a model learns from, which leaves the closing quarter to test it on.
+TRAINING_END = date(2024, 9, 30)
+
 # How far a bookmarked job looks back when it has never run.
 LOOKBACK_DAYS = 7
 

@@ -33,6 +33,12 @@ def ratio(part: Expression, whole: Expression) -> Column:
     return F.try_divide(as_column(part).cast("double"), as_column(whole).cast("double"))
 
 
+def on_scale(score: Expression, scale: tuple[int, int]) -> Column:
+    """A score if it lies on its scale, both ends included, and otherwise null."""
+    score = as_column(score)
+    return F.when(score.between(*scale), score)
+
+
 def clamp(value: Expression, low: Expression, high: Expression) -> Column:
     """A value held within two bounds."""
     return F.least(F.greatest(as_column(value), as_column(low)), as_column(high))

@@ -22,23 +22,25 @@ def fits_broadcast(rows: DataFrame) -> bool:
     return int(str(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())) <= threshold
 
 
-def lookup_join(rows: DataFrame, lookup: DataFrame, key: str, how: str = "inner") -> DataFrame:
+def lookup_join(rows: DataFrame, lookup: DataFrame, on: str | Sequence[str], how: str = "inner") -> DataFrame:
     """Join row-level data, in which one key may dominate, to a table with one row per key.
 
     A lookup of a checked small size is broadcast. Beyond that, one pass over the key column finds the hot keys. Their
     rows, and those without a key, are salted across all tasks, and only their lookup rows are copied to each. The salt
     is the number of the input partition, which splits identical rows too and is the same when a task is retried.
 
-    `how` is 'inner', 'left', 'left_semi' or 'left_anti'. Where rows can be aggregated first, do that instead.
+    `how` is 'inner', 'left', 'left_semi' or 'left_anti'. A composite key is hot if its first column is. Where rows can
+    be aggregated before the join, do that instead.
     """
+    key, *rest = [on] if isinstance(on, str) else on
     if fits_broadcast(lookup):
-        return rows.join(F.broadcast(lookup), key, how)
+        return rows.join(F.broadcast(lookup), [key, *rest], how)
     [frequent] = rows.where(F.col(key).isNotNull()).stat.freqItems([key], HOT_KEY_SHARE).first()
     is_hot = F.col(key).isNull() | F.col(key).isin(frequent)
     salts = shuffle_width(rows.sparkSession)
     salted = rows.withColumn("_salt", F.when(is_hot, F.spark_partition_id() % salts).otherwise(0))
     copied = lookup.withColumn("_salt", F.explode(F.sequence(F.lit(0), F.when(is_hot, salts - 1).otherwise(0))))
-    return salted.join(copied, [key, "_salt"], how).drop("_salt")
+    return salted.join(copied, [key, *rest, "_salt"], how).drop("_salt")
 
 
 def followed_within(
