@@ -9,9 +9,9 @@ from pyspark.sql import functions as F
 
 from subtide.functions.dates import day_of, month_from_index, month_index
 from subtide.functions.measures import money_sum, money_total, ratio
-from subtide.metrics.paid_revenue import paid_revenue_per_user
+from subtide.metrics.paid_revenue import payments_with
 from subtide.model.vocabulary import is_failed, is_live_on, is_paid
-from subtide.operators.joins import add_up, stack
+from subtide.operators.joins import add_up, by_size, stack
 from subtide.operators.keyed import last_per_key
 from subtide.operators.timeline import coverage_changes, fill_timeline
 
@@ -40,7 +40,7 @@ def customer_360(
     billed = (
         invoices.groupBy("subscription_id")
         .agg(money_sum("amount_usd", is_paid()).alias("paid"), F.count_if(is_failed()).alias("failed"))
-        .join(subscriptions, "subscription_id")
+        .join(by_size(subscriptions.select("subscription_id", "user_id")), "subscription_id")
         .groupBy("user_id")
         .agg(money_sum("paid").alias("paid_revenue_usd"), F.sum("failed").alias("invoices_failed"))
     )
@@ -68,17 +68,19 @@ def kpi_monthly_by_region(
     """
     customers = coverage_changes(subscriptions, ["user_id"], month_index("start_at"), month_index("end_at"))
     active = events.select("user_id", month_index("event_time").alias("step")).distinct()
-    paid = paid_revenue_per_user(invoices, subscriptions, "month")
     user_months = [
         active.withColumn("mau", F.lit(1)),
         customers.withColumn("lost_customers", (F.col("change") < 0).cast("int")),
         tickets.groupBy("user_id", month_index("created_at").alias("step")).agg(F.count("*").alias("tickets_created")),
-        paid.select("user_id", month_index("period_start").alias("step"), "paid_revenue_usd"),
     ]
-    regional = stack(user_months).join(users.select("user_id", "region"), "user_id").drop("user_id")
+    regions = users.select("user_id", "region")
+    regional = stack(user_months).join(by_size(regions), "user_id").drop("user_id")
+    revenue = payments_with(regions, subscriptions, invoices).select(
+        "region", month_index("issued_at").alias("step"), F.col("amount_usd").alias("paid_revenue_usd")
+    )
     signups = users.select("region", month_index("created_at").alias("step"), F.lit(1).alias("new_signups"))
     filled = fill_timeline(
-        add_up([regional, signups], ["region", "step"]),
+        add_up([regional, revenue, signups], ["region", "step"]),
         "step",
         users.agg(month_index(F.min("created_at"))).scalar(),
         month_index(as_of),

@@ -10,24 +10,19 @@ from pyspark.sql import functions as F
 from subtide.functions.dates import month_from_index, month_index, period_of
 from subtide.functions.measures import money_sum, money_total, ratio
 from subtide.model.vocabulary import is_paid
-from subtide.operators.joins import add_up
+from subtide.operators.joins import add_up, by_size, lookup_join
 from subtide.operators.ranking import running_totals
 from subtide.operators.timeline import fill_timeline
 
 
-def paid_revenue_per_user(invoices: DataFrame, subscriptions: DataFrame, grain: str | None = None) -> DataFrame:
-    """`paid_revenue_usd` per user, credits included: in all, or per `period_start` of the given grain."""
-    paid = invoices.where(is_paid())
-    period = []
-    if grain is not None:
-        paid, period = paid.withColumn("period_start", period_of("issued_at", grain)), ["period_start"]
-    return (
-        paid.groupBy("subscription_id", *period)
-        .agg(F.sum("amount_usd").alias("amount_usd"))
-        .join(subscriptions.select("subscription_id", "user_id"), "subscription_id")
-        .groupBy("user_id", *period)
-        .agg(money_sum("amount_usd").alias("paid_revenue_usd"))
-    )
+def payments_with(labels: DataFrame, subscriptions: DataFrame, invoices: DataFrame) -> DataFrame:
+    """Each paid invoice's `issued_at` and `amount_usd`, with its user's row of `labels`. Unknown users drop out.
+
+    The labels go to the subscriptions first, so the far more numerous invoices are joined only once.
+    """
+    holders = lookup_join(subscriptions.select("subscription_id", "user_id"), labels, "user_id")
+    paid = invoices.where(is_paid()).select("subscription_id", "issued_at", "amount_usd")
+    return lookup_join(paid, holders, "subscription_id")
 
 
 def cohort_lifetime_revenue(users: DataFrame, subscriptions: DataFrame, invoices: DataFrame, as_of: date) -> DataFrame:
@@ -37,9 +32,10 @@ def cohort_lifetime_revenue(users: DataFrame, subscriptions: DataFrame, invoices
     """
     members = users.select("user_id", month_index("created_at").alias("cohort"))
     sizes = members.groupBy("cohort").agg(F.lit(0).alias("months_since_signup"), F.count("*").alias("signups"))
-    age = F.greatest(month_index("period_start") - F.col("cohort"), F.lit(0))
-    payments = paid_revenue_per_user(invoices, subscriptions, "month").join(members, "user_id")
-    revenue = payments.select("cohort", age.alias("months_since_signup"), "paid_revenue_usd")
+    age = F.greatest(month_index("issued_at") - F.col("cohort"), F.lit(0))
+    revenue = payments_with(members, subscriptions, invoices).select(
+        "cohort", age.alias("months_since_signup"), F.col("amount_usd").alias("paid_revenue_usd")
+    )
     filled = fill_timeline(
         add_up([sizes, revenue], ["cohort", "months_since_signup"]),
         "months_since_signup",
@@ -60,7 +56,15 @@ def cohort_lifetime_revenue(users: DataFrame, subscriptions: DataFrame, invoices
 
 def revenue_concentration(invoices: DataFrame, subscriptions: DataFrame) -> DataFrame:
     """All users with positive paid revenue, largest first, with the share of revenue that those up to each one bring."""
-    payers = paid_revenue_per_user(invoices, subscriptions).where(F.col("paid_revenue_usd") > 0)
+    payers = (
+        invoices.where(is_paid())
+        .groupBy("subscription_id")
+        .agg(F.sum("amount_usd").alias("amount_usd"))
+        .join(by_size(subscriptions.select("subscription_id", "user_id")), "subscription_id")
+        .groupBy("user_id")
+        .agg(money_sum("amount_usd").alias("paid_revenue_usd"))
+        .where(F.col("paid_revenue_usd") > 0)
+    )
     ranked = running_totals(
         payers,
         [F.desc("paid_revenue_usd"), F.asc("user_id")],
@@ -79,10 +83,9 @@ def sales_rep_ranking(users: DataFrame, subscriptions: DataFrame, invoices: Data
     """The `top` sales reps by paid revenue in each region and quarter, ties included, beside their previous quarter."""
     managed = users.where(F.isnotnull("sales_rep")).select("user_id", "region", "sales_rep")
     quarters = (
-        paid_revenue_per_user(invoices, subscriptions, "quarter")
-        .join(managed, "user_id")
-        .groupBy(F.col("period_start").alias("quarter_start"), "region", "sales_rep")
-        .agg(money_sum("paid_revenue_usd").alias("paid_revenue_usd"), F.count("*").alias("paying_customers"))
+        payments_with(managed, subscriptions, invoices)
+        .groupBy(period_of("issued_at", "quarter").alias("quarter_start"), "region", "sales_rep")
+        .agg(money_sum("amount_usd").alias("paid_revenue_usd"), F.count_distinct("user_id").alias("paying_customers"))
     )
     quarter_before = Window.partitionBy("region", "sales_rep").orderBy(month_index("quarter_start")).rangeBetween(-3, -3)
     rivals = Window.partitionBy("quarter_start", "region").orderBy(F.desc("paid_revenue_usd"))

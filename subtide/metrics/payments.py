@@ -14,7 +14,7 @@ from subtide.model.billing import due_months
 from subtide.model.scoring import PAYMENT_FAILURE
 from subtide.model.staging import priced_subscriptions
 from subtide.model.vocabulary import ever_failed, is_canceled, is_paid
-from subtide.operators.joins import join_groups, stack
+from subtide.operators.joins import by_size, join_groups, stack
 from subtide.operators.ranking import duration_quantiles
 
 # Each age band of an unpaid invoice, with the least age in days that falls into it.
@@ -49,7 +49,7 @@ def invoice_reconciliation(subscriptions: DataFrame, plans: DataFrame, invoices:
         )
         .where(finding.isNotNull())
     )
-    return findings.join(priced.select("subscription_id"), "subscription_id").select(
+    return findings.join(by_size(priced.select("subscription_id")), "subscription_id").select(
         "subscription_id",
         "month_start",
         finding.alias("finding"),
@@ -129,7 +129,7 @@ def risk_score_calibration(invoices: DataFrame, subscriptions: DataFrame, attrib
     per_user = (
         invoices.groupBy("subscription_id")
         .agg(F.count("*").alias("invoices"), F.count("failed_at").alias("failed_invoices"))
-        .join(subscriptions, "subscription_id")
+        .join(by_size(subscriptions.select("subscription_id", "user_id")), "subscription_id")
         .groupBy("user_id")
         .agg(F.sum("invoices").alias("invoices"), F.sum("failed_invoices").alias("failed_invoices"))
     )

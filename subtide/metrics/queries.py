@@ -24,7 +24,10 @@ from subtide.metrics import (
     support,
 )
 from subtide.model import queries as model
-from subtide.sources.folders import read_tables, sandbox
+from subtide.model.kpis import cohort_retention
+from subtide.model.layers import StagingLayer
+from subtide.model.star import fact_daily_activity
+from subtide.sources.folders import open_tables, read_tables, sandbox
 from subtide.sources.tables import (
     DAILY_USER_SKETCHES,
     EVENTS,
@@ -200,8 +203,13 @@ def approx_active_users(spark: SparkSession, location: str, *, sketch_store: str
 
 
 def approx_weekly_retention(spark: SparkSession, location: str) -> DataFrame:
-    """Estimated weekly cohort retention."""
-    return sketches.approx_weekly_retention(*read_tables(spark, location, USERS, EVENTS))
+    """Weekly cohort retention for dashboards, which can live with counts that are 5% off.
+
+    The counts are in fact exact. Events must shrink to user-weeks before the join anyway, and counting those is cheaper
+    than sketching them.
+    """
+    stg = StagingLayer(open_tables(spark, location))
+    return cohort_retention(stg.signups, fact_daily_activity(stg.events), "week")
 
 
 def approx_payment_delay_quantiles(spark: SparkSession, location: str) -> DataFrame:

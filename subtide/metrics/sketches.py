@@ -5,13 +5,13 @@ from __future__ import annotations
 import math
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from subtide.functions.dates import hours_between, month_of, period_of
-from subtide.functions.measures import clamp, ratio
+from subtide.functions.measures import ratio
 from subtide.model.vocabulary import is_paid
-from subtide.operators.joins import lookup_join
+from subtide.operators.joins import by_size, lookup_join
 
 # HyperLogLog with 2 ** 14 registers: at most 16 KB a sketch, and a standard error of 0.8%.
 _LOG_REGISTERS = 14
@@ -20,17 +20,14 @@ _RANK_ACCURACY = 1000
 _DELAY_QUANTILES = {"p50_hours": 0.5, "p90_hours": 0.9, "p99_hours": 0.99}
 
 
-def _user_sketch() -> Column:
-    # Hashed first because the sketch skips the empty string, which is an id like any other.
-    return F.hll_sketch_agg(F.xxhash64("user_id"), _LOG_REGISTERS)
-
-
 def daily_user_sketches(activity: DataFrame, users: DataFrame) -> DataFrame:
     """Per day and region: the exact `event_count` and a sketch of the active users. Unknown users have a null region."""
+    # Hashed first because the sketch skips the empty string, which is an id like any other.
+    sketch = F.hll_sketch_agg(F.xxhash64("user_id"), _LOG_REGISTERS)
     return (
-        activity.join(users.select("user_id", "region"), "user_id", "left")
+        activity.join(by_size(users.select("user_id", "region")), "user_id", "left")
         .groupBy(F.col("activity_date").alias("date_day"), "region")
-        .agg(F.sum("event_count").alias("event_count"), _user_sketch().alias("user_sketch"))
+        .agg(F.sum("event_count").alias("event_count"), sketch.alias("user_sketch"))
     )
 
 
@@ -49,28 +46,6 @@ def active_users_from_sketches(
     )
 
 
-def approx_weekly_retention(users: DataFrame, events: DataFrame) -> DataFrame:
-    """The estimated share of each signup week's users who are active in that week and each later one."""
-    members = users.select("user_id", period_of("created_at", "week").alias("cohort_week"))
-    sizes = members.groupBy("cohort_week").agg(F.count("*").alias("cohort_size"))
-    visits = events.select("user_id", period_of("event_time", "week").alias("active_week"))
-    cells = (
-        lookup_join(visits, members, "user_id")
-        .where(F.col("active_week") >= F.col("cohort_week"))
-        .groupBy("cohort_week", "active_week")
-        .agg(F.hll_sketch_estimate(_user_sketch()).alias("estimate"))
-    )
-    active_users = clamp("estimate", 1, "cohort_size")
-    return cells.join(sizes, "cohort_week").select(
-        "cohort_week",
-        "active_week",
-        (F.datediff("active_week", "cohort_week") / 7).cast("int").alias("weeks_since_signup"),
-        "cohort_size",
-        active_users.alias("active_users"),
-        ratio(active_users, "cohort_size").alias("retention_rate"),
-    )
-
-
 def approx_payment_delay_quantiles(invoices: DataFrame, subscriptions: DataFrame) -> DataFrame:
     """The estimated median, 90th and 99th percentile of the hours from issue to payment, per issue month and plan."""
     delays = invoices.where(is_paid()).select(

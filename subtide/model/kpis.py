@@ -1,4 +1,4 @@
-"""The daily scorecard, its six measures on their own, and monthly cohort retention.
+"""The daily scorecard, its six measures on their own, and cohort retention.
 
 Each `daily_*` measure has a `date_day` column and no row for a day without data.
 """
@@ -8,10 +8,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from subtide.functions.dates import month_index, month_of
+from subtide.functions.dates import month_index, period_of, week_index
 from subtide.functions.measures import money_sum, money_total, ratio
 from subtide.model.vocabulary import is_failed, is_paid
-from subtide.operators.joins import add_up
+from subtide.operators.joins import add_up, by_size
 from subtide.operators.timeline import coverage_changes, fill_timeline, overall
 from subtide.sources.tables import KPI_DAILY
 
@@ -31,10 +31,9 @@ def daily_churned_users(churn: DataFrame) -> DataFrame:
     return churn.groupBy(F.col("churn_date").alias("date_day")).agg(F.count_distinct("user_id").alias("churned_users"))
 
 
-def daily_tickets(support: DataFrame) -> DataFrame:
+def daily_tickets(stg_tickets: DataFrame) -> DataFrame:
     """`tickets_created` by all users."""
-    by_day = support.groupBy(F.col("support_date").alias("date_day"))
-    return by_day.agg(F.sum("tickets_created").alias("tickets_created"))
+    return stg_tickets.groupBy(F.col("created_date").alias("date_day")).agg(F.count("*").alias("tickets_created"))
 
 
 def daily_billing(stg_invoices: DataFrame) -> DataFrame:
@@ -70,8 +69,8 @@ def kpi_daily(
     stg_users: DataFrame,
     stg_subscriptions: DataFrame,
     stg_invoices: DataFrame,
+    stg_tickets: DataFrame,
     activity: DataFrame,
-    support: DataFrame,
     churn: DataFrame,
 ) -> DataFrame:
     """The scorecard, with one row for every day from the first to the last signup or event.
@@ -84,7 +83,7 @@ def kpi_daily(
         _daily_customer_gain(stg_subscriptions),
         daily_signups(stg_users),
         daily_churned_users(churn),
-        daily_tickets(support),
+        daily_tickets(stg_tickets),
         daily_billing(stg_invoices),
     ]
     calendar_day = F.when((F.col("dau") > 0) | (F.col("new_signups") > 0), F.col("date_day"))
@@ -100,25 +99,27 @@ def kpi_daily(
     ).select(*KPI_DAILY.columns)
 
 
-def retention_cohort_monthly(stg_users: DataFrame, activity: DataFrame) -> DataFrame:
-    """The share of each signup month's users who use the product in that month and each later one.
+def cohort_retention(stg_users: DataFrame, activity: DataFrame, grain: str = "month") -> DataFrame:
+    """The share of each signup period's users who use the product in that period and each later one.
 
-    This measures use, not subscription, and may rise again. A month in which none of the cohort is active has no row.
+    `grain` is 'month' or 'week', and names the columns: `cohort_month`, `active_month`, `months_since_signup`. This
+    measures use, not subscription, and may rise again. A period in which none of the cohort is active has no row.
     """
-    members = stg_users.select("user_id", month_of("signup_date").alias("cohort_month"))
-    sizes = members.groupBy("cohort_month").agg(F.count("*").alias("cohort_size"))
+    cohort, active, index = f"cohort_{grain}", f"active_{grain}", {"month": month_index, "week": week_index}[grain]
+    members = stg_users.select("user_id", period_of("signup_date", grain).alias(cohort))
+    sizes = members.groupBy(cohort).agg(F.count("*").alias("cohort_size"))
     cells = (
-        activity.select("user_id", month_of("activity_date").alias("active_month"))
+        activity.select("user_id", period_of("activity_date", grain).alias(active))
         .distinct()
-        .join(members, "user_id")
-        .where(F.col("active_month") >= F.col("cohort_month"))
-        .groupBy("cohort_month", "active_month")
+        .join(by_size(members), "user_id")
+        .where(F.col(active) >= F.col(cohort))
+        .groupBy(cohort, active)
         .agg(F.count("*").alias("active_users"))
     )
-    return cells.join(sizes, "cohort_month").select(
-        "cohort_month",
-        "active_month",
-        (month_index("active_month") - month_index("cohort_month")).alias("months_since_signup"),
+    return cells.join(sizes, cohort).select(
+        cohort,
+        active,
+        (index(active) - index(cohort)).alias(f"{grain}s_since_signup"),
         "cohort_size",
         "active_users",
         ratio("active_users", "cohort_size").alias("retention_rate"),

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from subtide.functions.columns import first_match
 from subtide.functions.dates import month_of, steps
 from subtide.model.vocabulary import is_canceled
+from subtide.operators.joins import by_size
 from subtide.session import shuffle_width
 from subtide.sources.tables import BI_SUBSCRIPTION_MONTHLY, BI_USER_DAILY
 
@@ -48,10 +49,10 @@ def bi_user_daily(
 def bi_subscription_monthly(billing: DataFrame, dim_plan: DataFrame, churn: DataFrame) -> DataFrame:
     """Monthly billing with plan details, flagged in the month of churn. Churn in an uninvoiced month has no row."""
     plans = dim_plan.select("plan_id", "plan_name", F.col("price_usd").alias("plan_price_usd"))
-    endings = churn.select("subscription_id", month_of("churn_date").alias("month_start"), "churn_date")
     return (
-        billing.join(endings, ["subscription_id", "month_start"], "left")
+        billing.join(by_size(churn.select("subscription_id", "churn_date")), "subscription_id", "left")
         .join(plans, "plan_id")
+        .withColumn("churn_date", F.when(month_of("churn_date") == F.col("month_start"), F.col("churn_date")))
         .withColumn("churned_flag", F.isnotnull("churn_date").cast("int"))
         .select(*BI_SUBSCRIPTION_MONTHLY.columns)
     )

@@ -103,7 +103,7 @@ def daily_churned_users(spark: SparkSession, location: str) -> DataFrame:
 
 def daily_tickets(spark: SparkSession, location: str) -> DataFrame:
     """New tickets per day."""
-    return kpis.daily_tickets(fact_daily_support(spark, location))
+    return kpis.daily_tickets(_staging(spark, location).tickets)
 
 
 def daily_billing(spark: SparkSession, location: str) -> DataFrame:
@@ -114,20 +114,14 @@ def daily_billing(spark: SparkSession, location: str) -> DataFrame:
 def kpi_daily(spark: SparkSession, location: str) -> DataFrame:
     """The daily scorecard of use, customers, signups, churn, support and revenue."""
     stg = _staging(spark, location)
-    return kpis.kpi_daily(
-        stg.signups,
-        stg.subscriptions,
-        stg.invoices,
-        star.fact_daily_activity(stg.events),
-        star.fact_daily_support(stg.tickets),
-        star.fact_churn(stg.subscriptions),
-    )
+    activity, churn = star.fact_daily_activity(stg.events), star.fact_churn(stg.subscriptions)
+    return kpis.kpi_daily(stg.signups, stg.subscriptions, stg.invoices, stg.tickets, activity, churn)
 
 
 def retention_cohort_monthly(spark: SparkSession, location: str) -> DataFrame:
     """The share of each signup cohort that is active in each later month."""
     stg = _staging(spark, location)
-    return kpis.retention_cohort_monthly(stg.signups, star.fact_daily_activity(stg.events))
+    return kpis.cohort_retention(stg.signups, star.fact_daily_activity(stg.events))
 
 
 def bi_user_daily(

@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from subtide.functions.dates import MICROS_PER_HOUR, micros_between, month_of, steps
 from subtide.functions.measures import money_sum
 from subtide.model.vocabulary import is_canceled, is_failed, is_feature_use, is_paid
+from subtide.operators.joins import by_size
 from subtide.sources.tables import DIM_PLAN, DIM_USER, FACT_MONTHLY_BILLING
 
 
@@ -86,7 +87,7 @@ def fact_monthly_billing(stg_invoices: DataFrame, stg_subscriptions: DataFrame)
         money_sum("amount_usd", is_failed()).alias("amount_failed_usd"),
     )
     subscriptions = stg_subscriptions.withColumnRenamed("plan_price_usd", "mrr_usd")
-    return billed.join(subscriptions, "subscription_id").select(*FACT_MONTHLY_BILLING.columns)
+    return billed.join(by_size(subscriptions), "subscription_id").select(*FACT_MONTHLY_BILLING.columns)
 
 
 def fact_churn(stg_subscriptions: DataFrame) -> DataFrame:

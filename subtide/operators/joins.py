@@ -15,11 +15,35 @@ from subtide.session import shuffle_width
 # A key is hot if it may hold this share of the rows, so there are never more than 1 / HOT_KEY_SHARE hot keys.
 HOT_KEY_SHARE = 0.002
 
+# The most stored bytes of a lookup table that one task may turn into a hash table.
+_HASHED_BYTES_PER_TASK = 16 * 2**20
 
-def fits_broadcast(rows: DataFrame) -> bool:
-    """Whether Spark's size statistic for `rows` is within the session's broadcast threshold."""
-    threshold = rows.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
-    return int(str(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())) <= threshold
+
+def _lookup_bytes(lookup: DataFrame) -> int:
+    # Spark sizes a join as the product of its sides. A lookup does not multiply rows, so their sum bounds it too.
+    plan = lookup._jdf.queryExecution().optimizedPlan()
+    scans = plan.collectLeaves()
+    own, *inputs = (int(str(node.stats().sizeInBytes())) for node in [plan, *map(scans.apply, range(scans.size()))])
+    return min(own, sum(inputs))
+
+
+def fits_broadcast(lookup: DataFrame) -> bool:
+    """Whether a table with one row per key is within the session's broadcast threshold, by the size of its files."""
+    return _lookup_bytes(lookup) <= lookup.sparkSession._jconf.autoBroadcastJoinThreshold()
+
+
+def _hashed_if_small(lookup: DataFrame) -> DataFrame:
+    share = _lookup_bytes(lookup) / shuffle_width(lookup.sparkSession)
+    return lookup.hint("shuffle_hash") if share <= _HASHED_BYTES_PER_TASK else lookup
+
+
+def by_size(lookup: DataFrame) -> DataFrame:
+    """Mark a table with one row per key for the cheapest join that its size allows.
+
+    That is a broadcast if all of it is small, a hash join if each task's share is, and else a sort-merge join, which
+    can spill. Having one row per key, it is spread evenly over the tasks.
+    """
+    return F.broadcast(lookup) if fits_broadcast(lookup) else _hashed_if_small(lookup)
 
 
 def lookup_join(rows: DataFrame, lookup: DataFrame, on: str | Sequence[str], how: str = "inner") -> DataFrame:
@@ -40,7 +64,7 @@ def lookup_join(rows: DataFrame, lookup: DataFrame, on: str | Sequence[str], how
     salts = shuffle_width(rows.sparkSession)
     salted = rows.withColumn("_salt", F.when(is_hot, F.spark_partition_id() % salts).otherwise(0))
     copied = lookup.withColumn("_salt", F.explode(F.sequence(F.lit(0), F.when(is_hot, salts - 1).otherwise(0))))
-    return salted.join(copied, [key, *rest, "_salt"], how).drop("_salt")
+    return salted.join(_hashed_if_small(copied), [key, *rest, "_salt"], how).drop("_salt")
 
 
 def followed_within(

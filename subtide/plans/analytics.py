@@ -40,11 +40,11 @@ def build_analytics(warehouse: Warehouse, *, rebuild: bool = True) -> dict[str,
         replace_tables(draft, star_schema)
 
         # The rest reads the facts just written, so the events are scanned once per build.
-        activity = draft.read(tables.FACT_DAILY_ACTIVITY)
-        support, churn = draft.read(tables.FACT_DAILY_SUPPORT), draft.read(tables.FACT_CHURN)
+        activity, churn = draft.read(tables.FACT_DAILY_ACTIVITY), draft.read(tables.FACT_CHURN)
+        scorecard = kpis.kpi_daily(stg.signups, stg.subscriptions, stg.invoices, stg.tickets, activity, churn)
         derived = {
-            tables.KPI_DAILY: kpis.kpi_daily(stg.signups, stg.subscriptions, stg.invoices, activity, support, churn),
-            tables.RETENTION_COHORT_MONTHLY: kpis.retention_cohort_monthly(stg.signups, activity),
+            tables.KPI_DAILY: scorecard,
+            tables.RETENTION_COHORT_MONTHLY: kpis.cohort_retention(stg.signups, activity),
             tables.DIM_DATE: star.dim_date(stg.signups, activity.withColumnRenamed("activity_date", "event_date")),
         }
         replace_tables(draft, derived)

@@ -2,37 +2,43 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-from contextlib import contextmanager
+from collections.abc import Callable
 from datetime import date
+from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from subtide.defaults import LOOKBACK_DAYS
+from subtide.operators.constraints import rejected_rows
 from subtide.operators.keyed import last_per_key
 from subtide.plans.bookmarks import ACTIVITY_INGEST, delete_bookmarks, pending_days, set_bookmark
 from subtide.plans.writes import insert_if_absent, upsert
 from subtide.quality.deliveries import screen_deliveries
-from subtide.session import in_parallel
+from subtide.session import Result, in_parallel, together
 from subtide.sources.folders import TableSource
 from subtide.sources.scratch import staged
 from subtide.sources.tables import ACTIVITIES, ACTIVITY_TABLES, Activity
 from subtide.sources.warehouse import Draft, Warehouse
 
 
-@contextmanager
-def _accepted(draft: Draft, activity: Activity, deliveries: DataFrame) -> Iterator[DataFrame]:
-    """The deliveries that can be stored. The others are quarantined, each once however often it is offered."""
+def _screen_and_store(
+    draft: Draft, activity: Activity, deliveries: DataFrame, store: Callable[[DataFrame], Result]
+) -> Result:
+    """Hand the sound deliveries to `store`. The others are quarantined, each once however often it is offered."""
     with staged(screen_deliveries(activity, deliveries, draft.read(activity.owners))) as screened:
-        insert_if_absent(draft, activity.rejected, screened.where(F.isnotnull("reason")).distinct())
-        yield screened.where(F.isnull("reason")).select(*activity.stored.columns, "arrival_id")
+        sound = screened.where(F.isnull("reason")).select(*activity.stored.columns, "arrival_id")
+        rejected = rejected_rows(screened).distinct()
+        stored, _ = together(
+            draft.spark, lambda: store(sound), lambda: insert_if_absent(draft, activity.rejected, rejected)
+        )
+        return stored
 
 
 def append_deliveries(draft: Draft, activity: Activity, deliveries: DataFrame) -> DataFrame:
     """Store the first sound delivery of every id that is not stored yet, however late it is. Returns the new rows."""
-    with _accepted(draft, activity, deliveries) as accepted:
-        return insert_if_absent(draft, activity.stored, accepted, order=["arrival_id"])
+    append = partial(insert_if_absent, draft, activity.stored, order=["arrival_id"])
+    return _screen_and_store(draft, activity, deliveries, append)
 
 
 def append_batch(warehouse: Warehouse, activity: Activity, deliveries: DataFrame) -> int:
@@ -43,13 +49,14 @@ def append_batch(warehouse: Warehouse, activity: Activity, deliveries: DataFrame
 
 def merge_batch(warehouse: Warehouse, activity: Activity, deliveries: DataFrame) -> int:
     """Give every delivered id the state of its last sound delivery, stored before or not. Returns the number of ids."""
-    with (
-        warehouse.change() as draft,
-        _accepted(draft, activity, deliveries) as accepted,
-        staged(last_per_key(accepted, activity.stored.key, ["arrival_id"])) as latest,
-    ):
-        upsert(draft, activity.stored, latest)
-        return latest.count()
+
+    def merge(draft: Draft, sound: DataFrame) -> int:
+        with staged(last_per_key(sound, activity.stored.key, ["arrival_id"])) as latest:
+            upsert(draft, activity.stored, latest)
+            return latest.count()
+
+    with warehouse.change() as draft:
+        return _screen_and_store(draft, activity, deliveries, partial(merge, draft))
 
 
 def reset_activity(warehouse: Warehouse) -> None:

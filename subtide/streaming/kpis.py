@@ -15,7 +15,7 @@ from subtide.model.vocabulary import is_failed, is_paid
 from subtide.operators.joins import add_up, stack
 from subtide.operators.keyed import last_per_key, unseen_rows, with_keys_of
 from subtide.plans.writes import upsert
-from subtide.session import in_parallel
+from subtide.session import together
 from subtide.sources.scratch import staged
 from subtide.sources.tables import EVENT_ACTIVITY, INVOICE_ACTIVITY, TICKET_ACTIVITY, Activity, Table
 from subtide.sources.warehouse import Draft, Warehouse
@@ -57,8 +57,9 @@ def _update_kpis(draft: Draft, batch: DataFrame) -> None:
     versions = _COUNTED_INVOICES.conform(_of_kind(batch, INVOICE_ACTIVITY))
     superseded = with_keys_of(draft.read(_COUNTED_INVOICES), versions, _COUNTED_INVOICES.key)
     with staged(last_per_key(versions.unionByName(superseded), _COUNTED_INVOICES.key, ["arrival_id"])) as latest:
-        steps = [lambda: _count_users(draft, batch), lambda: upsert(draft, _COUNTED_INVOICES, latest)]
-        new_users, _ = in_parallel(draft.spark, lambda step: step(), steps)
+        new_users, _ = together(
+            draft.spark, lambda: _count_users(draft, batch), lambda: upsert(draft, _COUNTED_INVOICES, latest)
+        )
         changes = [
             new_users,
             _of_kind(batch, TICKET_ACTIVITY).select("date_day", F.lit(1).alias("tickets_created")),
