@@ -11,7 +11,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from subtide.defaults import CLOSING_DAY, TRAINING_END
 from subtide.learning import churn, forecast, hazard, markov, payments, satisfaction, segments
-from subtide.model import queries as model
+from subtide.model.staging import stg_tickets
+from subtide.model.star import fact_daily_activity
 from subtide.sources.folders import read_tables
 from subtide.sources.scratch import scratch_folder
 from subtide.sources.tables import EVENTS, INVOICES, NPS, PLANS, SUBSCRIPTIONS, TICKETS, USER_ATTRIBUTES, USERS
@@ -69,8 +70,8 @@ def csat_prediction(
     spark: SparkSession, location: str, *, as_of: date = TRAINING_END, model_dir: str | None = None
 ) -> DataFrame:
     """The predicted rating of each resolved ticket created after `as_of`, beside its real one."""
-    tables = [model.stg_tickets(spark, location), *read_tables(spark, location, USER_ATTRIBUTES)]
-    return satisfaction.csat_prediction(*tables, as_of, _folder(spark, model_dir)).predictions
+    tickets, attributes = read_tables(spark, location, TICKETS, USER_ATTRIBUTES)
+    return satisfaction.csat_prediction(stg_tickets(tickets), attributes, as_of, _folder(spark, model_dir)).predictions
 
 
 def customer_segments(spark: SparkSession, location: str, *, count: int = 4, model_dir: str | None = None) -> DataFrame:
@@ -87,5 +88,5 @@ def dau_forecast(
     model_dir: str | None = None,
 ) -> DataFrame:
     """Each region's forecast of daily active users for the days after `as_of`, beside what happened."""
-    tables = [*read_tables(spark, location, USERS), model.fact_daily_activity(spark, location)]
-    return forecast.dau_forecast(*tables, as_of, days, _folder(spark, model_dir)).predictions
+    users, events = read_tables(spark, location, USERS, EVENTS)
+    return forecast.dau_forecast(users, fact_daily_activity(events), as_of, days, _folder(spark, model_dir)).predictions

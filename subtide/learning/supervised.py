@@ -7,12 +7,11 @@ signal by signal.
 from __future__ import annotations
 
 import logging
-from collections.abc import Mapping, Sequence
+from collections.abc import Mapping
 from dataclasses import dataclass
 
-from pyspark.ml.classification import LogisticRegression, LogisticRegressionModel
 from pyspark.ml.functions import array_to_vector
-from pyspark.ml.regression import LinearRegression, LinearRegressionModel
+from pyspark.ml.regression import GeneralizedLinearRegression, GeneralizedLinearRegressionModel
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -48,8 +47,8 @@ class LinearModel:
     intercept: float
 
     @classmethod
-    def load(cls, kind: type[LinearRegressionModel | LogisticRegressionModel], model_dir: str, signals: Signals):
-        saved = kind.load(join(model_dir, "model"))
+    def load(cls, model_dir: str, signals: Signals) -> LinearModel:
+        saved = GeneralizedLinearRegressionModel.load(join(model_dir, "model"))
         return cls(signals, dict(zip(signals, saved.coefficients.toArray().tolist(), strict=True)), saved.intercept)
 
     def term(self, name: str) -> Column:
@@ -68,29 +67,31 @@ def _value(signal: Column) -> Column:
     return F.coalesce(signal.cast("double"), F.lit(0.0))
 
 
-def _training_rows(examples: DataFrame, signals: Signals, label: str, prior_labels: Sequence[int]) -> DataFrame:
-    # One neutral example per prior label, as in Laplace's rule, keeps a fit defined with no history or one outcome only.
-    prior = examples.sparkSession.range(1, numPartitions=1).select(
-        F.array_repeat(F.lit(0.0), len(signals)), F.explode(F.array(*map(F.lit, prior_labels)))
-    )
-    rows = examples.select(F.array(*map(_value, signals.values())).alias("features"), label).union(prior)
-    return rows.select(array_to_vector(F.col("features")).alias("features"), F.col(label).cast("double").alias("label"))
+def _fit(
+    examples: DataFrame, signals: Signals, label: str, family: str, extremes: tuple[int, int], model_dir: str
+) -> LinearModel:
+    # Four examples that favour neither extreme of the label, as in Laplace's rule of succession. They keep the fit
+    # defined without any history, with one outcome only, and with a signal that never varies.
+    prior = [F.struct(F.array_repeat(F.lit(x), len(signals)), F.lit(y)) for x in (-0.1, 0.1) for y in extremes]
+    rows = examples.select(F.array(*map(_value, signals.values())).alias("features"), F.col(label).alias("label"))
+    rows = rows.union(examples.sparkSession.tvf.inline(F.array(*prior)))
+    # Reweighted least squares takes a handful of passes. Unlike a line search, it does not magnify the rounding noise
+    # that comes with row order, so the same examples give the same model.
+    estimator = GeneralizedLinearRegression(family=family, regParam=_RIDGE)
+    estimator.fit(rows.withColumn("features", array_to_vector(F.col("features")))).save(join(model_dir, "model"))
+    return LinearModel.load(model_dir, signals)
 
 
 def fit_classifier(examples: DataFrame, signals: Signals, label: str, model_dir: str) -> LinearModel:
     """Fit a logistic regression to a 0/1 label, save it in the new folder `model_dir`, and return it as saved."""
-    fitted = LogisticRegression(regParam=_RIDGE).fit(_training_rows(examples, signals, label, (0, 1)))
-    fitted.save(join(model_dir, "model"))
-    return LinearModel.load(LogisticRegressionModel, model_dir, signals)
+    return _fit(examples, signals, label, "binomial", (0, 1), model_dir)
 
 
 def fit_regression(
     examples: DataFrame, signals: Signals, label: str, scale: tuple[int, int], model_dir: str
 ) -> LinearModel:
     """Fit a linear regression to a label on a scale, save it in the new folder `model_dir`, and return it as saved."""
-    fitted = LinearRegression(regParam=_RIDGE, solver="normal").fit(_training_rows(examples, signals, label, scale))
-    fitted.save(join(model_dir, "model"))
-    return LinearModel.load(LinearRegressionModel, model_dir, signals)
+    return _fit(examples, signals, label, "gaussian", scale, model_dir)
 
 
 def attribute_signals() -> dict[str, Column]:

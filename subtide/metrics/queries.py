@@ -23,10 +23,10 @@ from subtide.metrics import (
     sketches,
     support,
 )
-from subtide.model import queries as model
+from subtide.model import staging
 from subtide.model.kpis import cohort_retention
 from subtide.model.layers import StagingLayer
-from subtide.model.star import fact_daily_activity
+from subtide.model.star import fact_daily_activity, fact_daily_support
 from subtide.sources.folders import open_tables, read_tables, sandbox
 from subtide.sources.tables import (
     DAILY_USER_SKETCHES,
@@ -99,27 +99,27 @@ def risk_score_calibration(spark: SparkSession, location: str) -> DataFrame:
 
 def rolling_active_users(spark: SparkSession, location: str) -> DataFrame:
     """Exact daily, 7-day and 30-day active users."""
-    return engagement.rolling_active_users(model.fact_daily_activity(spark, location))
+    return engagement.rolling_active_users(fact_daily_activity(*read_tables(spark, location, EVENTS)))
 
 
 def growth_accounting_weekly(spark: SparkSession, location: str) -> DataFrame:
     """New, retained, returning and lapsed users per week."""
-    return engagement.growth_accounting_weekly(model.fact_daily_activity(spark, location))
+    return engagement.growth_accounting_weekly(fact_daily_activity(*read_tables(spark, location, EVENTS)))
 
 
 def dau_anomalies(spark: SparkSession, location: str) -> DataFrame:
     """Days on which active users drop or spike against the same weekday of recent weeks."""
-    return engagement.dau_anomalies(model.fact_daily_activity(spark, location))
+    return engagement.dau_anomalies(fact_daily_activity(*read_tables(spark, location, EVENTS)))
 
 
 def feature_adoption_monthly(spark: SparkSession, location: str) -> DataFrame:
     """Users and first-time users of each feature per month."""
-    return features.feature_adoption_monthly(model.stg_events(spark, location))
+    return features.feature_adoption_monthly(staging.stg_events(*read_tables(spark, location, EVENTS)))
 
 
 def feature_affinity(spark: SparkSession, location: str) -> DataFrame:
     """Features that the same customers use more often than chance would have it."""
-    return features.feature_affinity(model.stg_events(spark, location))
+    return features.feature_affinity(staging.stg_events(*read_tables(spark, location, EVENTS)))
 
 
 def user_sessions(spark: SparkSession, location: str) -> DataFrame:
@@ -134,14 +134,14 @@ def activation_funnel(spark: SparkSession, location: str) -> DataFrame:
 
 def usage_by_plan(spark: SparkSession, location: str) -> DataFrame:
     """Monthly use under each plan, and without any."""
-    activity = model.fact_daily_activity(spark, location)
-    return plan_usage.usage_by_plan(activity, *read_tables(spark, location, SUBSCRIPTIONS))
+    events, subscriptions = read_tables(spark, location, EVENTS, SUBSCRIPTIONS)
+    return plan_usage.usage_by_plan(fact_daily_activity(events), subscriptions)
 
 
 def dormant_paying_customers(spark: SparkSession, location: str, *, as_of: date = CLOSING_DAY) -> DataFrame:
     """Paying customers who have been idle for 30 days, with the recurring revenue at stake."""
-    activity = model.fact_daily_activity(spark, location)
-    return plan_usage.dormant_paying_customers(*read_tables(spark, location, SUBSCRIPTIONS, PLANS), activity, as_of)
+    subscriptions, plans, events = read_tables(spark, location, SUBSCRIPTIONS, PLANS, EVENTS)
+    return plan_usage.dormant_paying_customers(subscriptions, plans, fact_daily_activity(events), as_of)
 
 
 def churn_by_segment(spark: SparkSession, location: str) -> DataFrame:
@@ -156,21 +156,18 @@ def subscription_survival(spark: SparkSession, location: str, *, as_of: date = C
 
 def activity_before_churn(spark: SparkSession, location: str) -> DataFrame:
     """Use and support contact in the weeks around a cancellation."""
-    return churn.activity_before_churn(
-        *read_tables(spark, location, SUBSCRIPTIONS),
-        model.fact_daily_activity(spark, location),
-        model.fact_daily_support(spark, location),
-    )
+    subscriptions, events, tickets = read_tables(spark, location, SUBSCRIPTIONS, EVENTS, TICKETS)
+    return churn.activity_before_churn(subscriptions, fact_daily_activity(events), fact_daily_support(tickets))
 
 
 def ticket_resolution_percentiles(spark: SparkSession, location: str) -> DataFrame:
     """Exact resolution time percentiles and satisfaction per month and category."""
-    return support.ticket_resolution_percentiles(model.stg_tickets(spark, location))
+    return support.ticket_resolution_percentiles(staging.stg_tickets(*read_tables(spark, location, TICKETS)))
 
 
 def ticket_backlog_daily(spark: SparkSession, location: str) -> DataFrame:
     """Open tickets, and the oldest of them, per category and day."""
-    return support.ticket_backlog_daily(model.stg_tickets(spark, location))
+    return support.ticket_backlog_daily(staging.stg_tickets(*read_tables(spark, location, TICKETS)))
 
 
 def nps_by_industry(spark: SparkSession, location: str) -> DataFrame:
@@ -196,9 +193,9 @@ def approx_active_users(spark: SparkSession, location: str, *, sketch_store: str
     The sketches are kept in the warehouse at `sketch_store`, or for the life of the application if there is none.
     """
     store = sandbox(spark, location) if sketch_store is None else Warehouse(spark, sketch_store)
-    activity = model.fact_daily_activity(spark, location)
+    events, users = read_tables(spark, location, EVENTS, USERS)
     with store.change() as draft:
-        draft.replace(DAILY_USER_SKETCHES, sketches.daily_user_sketches(activity, *read_tables(spark, location, USERS)))
+        draft.replace(DAILY_USER_SKETCHES, sketches.daily_user_sketches(fact_daily_activity(events), users))
     return sketches.active_users_from_sketches(store.read(DAILY_USER_SKETCHES))
 
 

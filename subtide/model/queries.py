@@ -14,7 +14,7 @@ from subtide.defaults import CLOSING_DAY, DAYS_BACK, OPENING_DAY
 from subtide.model import billing, feed, kpis, marts, scoring, star
 from subtide.model.layers import StagingLayer
 from subtide.operators.sampling import sample_exactly
-from subtide.sources.folders import open_tables, read_tables
+from subtide.sources.folders import TableFolder, open_tables, read_tables
 from subtide.sources.scratch import materialize
 from subtide.sources.tables import CUSTOMER_FEED, PLANS, SUBSCRIPTIONS, USER_ATTRIBUTES, USERS
 
@@ -149,10 +149,10 @@ def bi_subscription_monthly(spark: SparkSession, location: str) -> DataFrame:
     )
 
 
-def plan_median_prices(spark: SparkSession, location: str) -> DataFrame:
+def plan_median_prices(spark: SparkSession, location: str, *, inbox: str | None = None) -> DataFrame:
     """The price list that the unscreened feed implies, beside the stored prices: a preview of what a reload changes."""
-    rows, plans = read_tables(spark, location, CUSTOMER_FEED, PLANS)
-    stored = plans.select("plan_id", F.col("price_usd").alias("stored_price_usd"))
+    rows = TableFolder(spark, inbox or location).read(CUSTOMER_FEED)
+    stored = open_tables(spark, location).read(PLANS).select("plan_id", F.col("price_usd").alias("stored_price_usd"))
     return feed.raw_plans(feed.parse_feed(rows)).join(stored, "plan_id", "left")
 
 

@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from subtide.functions.dates import MICROS_PER_HOUR, micros_between, month_of, steps
+from subtide.functions.dates import MICROS_PER_HOUR, day_of, micros_between, month_of, steps
 from subtide.functions.measures import money_sum
 from subtide.model.vocabulary import is_canceled, is_failed, is_feature_use, is_paid
 from subtide.operators.joins import by_size
@@ -44,9 +44,9 @@ def dim_date(stg_users: DataFrame, stg_events: DataFrame) -> DataFrame:
     )
 
 
-def fact_daily_activity(stg_events: DataFrame) -> DataFrame:
-    """Events and feature uses per user and day."""
-    return stg_events.groupBy(F.col("event_date").alias("activity_date"), "user_id").agg(
+def fact_daily_activity(events: DataFrame) -> DataFrame:
+    """Events and feature uses per user and day, from raw or staged events."""
+    return events.groupBy(day_of("event_time").alias("activity_date"), "user_id").agg(
         F.count("*").alias("event_count"),
         F.lit(1).alias("active_flag"),
         F.count_if(is_feature_use()).alias("feature_used_count"),
@@ -66,11 +66,11 @@ def add_daily_activity(activity: DataFrame, more: DataFrame) -> DataFrame:
     )
 
 
-def fact_daily_support(stg_tickets: DataFrame) -> DataFrame:
+def fact_daily_support(tickets: DataFrame) -> DataFrame:
     """Tickets per user and creation day, with their mean resolution time and satisfaction where those are known."""
     # Whole microseconds add up exactly, so the mean does not depend on the order in which tasks finish.
     mean_micros = F.avg(micros_between("created_at", "resolved_at"))
-    return stg_tickets.groupBy(F.col("created_date").alias("support_date"), "user_id").agg(
+    return tickets.groupBy(day_of("created_at").alias("support_date"), "user_id").agg(
         F.count("*").alias("tickets_created"),
         (mean_micros / MICROS_PER_HOUR).alias("avg_resolution_hours"),
         F.avg("csat").alias("avg_csat"),

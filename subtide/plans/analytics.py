@@ -6,7 +6,6 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from subtide.errors import AlreadyBuiltError
-from subtide.functions.dates import day_of
 from subtide.model import kpis, marts, star
 from subtide.model.layers import StagingLayer
 from subtide.operators.constraints import rejected_rows
@@ -53,7 +52,7 @@ def build_analytics(warehouse: Warehouse, *, rebuild: bool = True) -> dict[str,
 
 def count_new_events(draft: Draft, fact: tables.Table, events: DataFrame) -> None:
     """Add events that were never counted before to a daily activity fact, rewriting only the periods they fall in."""
-    more = star.fact_daily_activity(events.withColumn("event_date", day_of("event_time")))
+    more = star.fact_daily_activity(events)
     if periods := draft.periods_of(fact, more):
         draft.rewrite(fact, periods, lambda stored: star.add_daily_activity(stored, more))
 

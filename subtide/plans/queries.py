@@ -86,8 +86,8 @@ def export_bi_csv(spark: SparkSession, location: str) -> DataFrame:
     paths = reporting.export_bi_report(warehouse, scratch_folder(spark, "export"))
 
     def profile(table: tables.Table) -> DataFrame:
-        name = reporting.export_name(table)
-        return column_profile(read_csv(spark, paths[name], table.schema)).select(F.lit(name).alias("export_name"), "*")
+        exported = read_csv(spark, paths[table.flat_name], table.schema)
+        return column_profile(exported).select(F.lit(table.flat_name).alias("export_name"), "*")
 
     return stack(map(profile, contents))
 

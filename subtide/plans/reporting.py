@@ -48,11 +48,6 @@ def build_bi_report(
         return count_tables(draft, tables.BI_TABLES)
 
 
-def export_name(table: tables.Table) -> str:
-    """The name of a table's export folder, such as `bi_report_kpi_daily`."""
-    return f"{table.layer}_{table.name}"
-
-
 def export_table(release: Release, table: tables.Table, out_dir: str, *, limit: int | None = None) -> str:
     """Write a stored table as a folder of header CSV files, and return its path.
 
@@ -61,7 +56,7 @@ def export_table(release: Release, table: tables.Table, out_dir: str, *, limit:
     rows = release.read(table)
     if limit is not None and limit > 0:
         rows = rows.orderBy(*table.key).limit(limit)
-    path = join(out_dir, export_name(table))
+    path = join(out_dir, table.flat_name)
     write_csv(rows, path)
     return path
 
@@ -76,6 +71,6 @@ def export_bi_report(
         limits[tables.BI_USER_DAILY] = user_daily_limit
 
     def export(table: tables.Table) -> tuple[str, str]:
-        return export_name(table), export_table(release, table, out_dir, limit=limits[table])
+        return table.flat_name, export_table(release, table, out_dir, limit=limits[table])
 
     return dict(in_parallel(warehouse.spark, export, limits))

@@ -1,4 +1,7 @@
-"""Quality reports over the stored and the incoming tables at a location."""
+"""Quality reports over the stored and the incoming tables at a location.
+
+A report that needs both takes an `inbox`: the folder with the feed and the incoming tables, if they lie elsewhere.
+"""
 
 from __future__ import annotations
 
@@ -10,7 +13,7 @@ from subtide.operators import constraints
 from subtide.operators.joins import stack
 from subtide.quality import audits
 from subtide.quality.deliveries import arrival_delays
-from subtide.sources.folders import TableFolder, open_tables, read_tables
+from subtide.sources.folders import TableFolder, TableSource, open_tables, read_tables
 from subtide.sources.tables import (
     ACTIVITIES,
     CUSTOMER_FEED,
@@ -56,21 +59,22 @@ def check_required_values(spark: SparkSession, location: str) -> DataFrame:
     return counts.withColumn("passed", F.col("null_count") == 0)
 
 
-def check_foreign_keys(spark: SparkSession, location: str) -> DataFrame:
+def check_foreign_keys(spark: SparkSession, location: str, *, inbox: str | None = None) -> DataFrame:
     """Ids that stored or incoming rows point to, but that the parent table lacks."""
-    source = open_tables(spark, location)
+    stored, received = open_tables(spark, location), TableFolder(spark, inbox or location)
 
-    def missing_parents(child: Table, parent: Table) -> DataFrame:
+    def missing_parents(source: TableSource, child: Table, parent: Table) -> DataFrame:
         (key,) = parent.key
-        return constraints.orphans(source.read(child), source.read(parent), key).select(
+        return _about(child, constraints.orphans(source.read(child), stored.read(parent), key)).select(
+            "table_name",
             F.lit(key).alias("column_name"),
             F.col(key).alias("key_value"),
             F.lit(parent.name).alias("parent_table"),
             "row_count",
         )
 
-    links = [*FOREIGN_KEYS, *((activity.incoming, activity.owners) for activity in ACTIVITIES)]
-    return stack(_about(child, missing_parents(child, parent)) for child, parent in links)
+    findings = [missing_parents(stored, child, parent) for child, parent in FOREIGN_KEYS]
+    return stack(findings + [missing_parents(received, a.incoming, a.owners) for a in ACTIVITIES])
 
 
 def row_counts(spark: SparkSession, location: str) -> DataFrame:
@@ -90,6 +94,7 @@ def late_arrival_audit(spark: SparkSession, location: str) -> DataFrame:
     return stack(_about(a.incoming, arrival_delays(a, inbox.read(a.incoming))) for a in ACTIVITIES)
 
 
-def feed_changes(spark: SparkSession, location: str) -> DataFrame:
+def feed_changes(spark: SparkSession, location: str, *, inbox: str | None = None) -> DataFrame:
     """Which users a forced reload of the feed would add, drop or relabel."""
-    return audits.feed_changes(*read_tables(spark, location, CUSTOMER_FEED, USERS))
+    feed = TableFolder(spark, inbox or location).read(CUSTOMER_FEED)
+    return audits.feed_changes(feed, *read_tables(spark, location, USERS))

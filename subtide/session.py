@@ -12,7 +12,7 @@ from pyspark.sql import SparkSession
 Item = TypeVar("Item")
 Result = TypeVar("Result")
 
-_PREFERRED_SETTINGS = {
+PREFERRED_SETTINGS = {
     "spark.ui.enabled": "false",
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
@@ -25,7 +25,7 @@ _PREFERRED_SETTINGS = {
 def build_session(app_name: str = "subtide") -> SparkSession:
     """Start a session with the library's preferred settings; whatever `spark-submit` sets takes precedence."""
     conf = SparkConf()
-    for name, value in _PREFERRED_SETTINGS.items():
+    for name, value in PREFERRED_SETTINGS.items():
         conf.setIfMissing(name, value)
     return SparkSession.builder.appName(app_name).config(conf=conf).getOrCreate()
 

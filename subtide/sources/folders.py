@@ -7,6 +7,7 @@ from typing import Protocol
 
 from pyspark.sql import DataFrame, SparkSession
 
+from subtide.errors import AlreadyBuiltError
 from subtide.sources.scratch import scratch_folder
 from subtide.sources.storage import Location, join
 from subtide.sources.tables import Table
@@ -55,6 +56,8 @@ def adopt_tables(warehouse: Warehouse, folder: TableFolder, tables: Iterable[Tab
     """Start warehouse tables as copies of a folder's. This takes no time at any size, as no row is moved."""
     with warehouse.change() as draft:
         for table in tables:
+            if draft.has_rows(table):
+                raise AlreadyBuiltError(f"{table.full_name} holds rows already")
             draft.adopt(table, folder.path_of(table))
 
 

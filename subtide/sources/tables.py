@@ -28,6 +28,11 @@ class Table:
     def full_name(self) -> str:
         return f"{self.layer}.{self.name}"
 
+    @property
+    def flat_name(self) -> str:
+        """The full name as one identifier, for views and export folders."""
+        return f"{self.layer}_{self.name.removeprefix(self.layer + '_')}"
+
     @cached_property
     def schema(self) -> StructType:
         return StructType.fromDDL(self.ddl)

@@ -59,21 +59,21 @@ class Release:
 
     def read(self, table: Table) -> DataFrame:
         """All rows of a table."""
-        return self._scan(table, self._folders_of(table))
+        return self._scan(table, self.folders_of(table))
 
     def read_periods(self, table: Table, periods: Collection[str]) -> DataFrame:
         """The folders of a table that may hold rows of the given periods."""
-        return self._scan(table, [f for f in self._folders_of(table) if f.period is None or f.period in periods])
+        return self._scan(table, [f for f in self.folders_of(table) if f.period is None or f.period in periods])
 
     def read_since(self, table: Table, day: date) -> DataFrame:
         """The folders of a table that may hold rows dated `day` or later."""
         too_early = str(day - timedelta(days=GRAINS[self.grain]))
-        return self._scan(table, [f for f in self._folders_of(table) if f.period is None or f.period > too_early])
+        return self._scan(table, [f for f in self.folders_of(table) if f.period is None or f.period > too_early])
 
     def read_unshared(self, table: Table, other: Release) -> DataFrame:
         """The folders of a table that another release lacks: after an append, exactly the appended rows."""
         shared = set(other.folders.get(table.full_name, ()))
-        return self._scan(table, [folder for folder in self._folders_of(table) if folder not in shared])
+        return self._scan(table, [folder for folder in self.folders_of(table) if folder not in shared])
 
     def periods_of(self, table: Table, rows: DataFrame) -> set[str]:
         """The periods of a table that `rows` fall into. The calendar bounds their number."""
@@ -82,7 +82,7 @@ class Release:
         periods = rows.select(period_of(table.dated_by, self.grain).cast("string")).distinct()
         return {period for (period,) in periods.collect()}
 
-    def _folders_of(self, table: Table) -> list[Folder]:
+    def folders_of(self, table: Table) -> list[Folder]:
         if not self.exists(table):
             raise SubtideError(f"the warehouse at {self.root} has no table {table.full_name}")
         return self.folders[table.full_name]
@@ -118,11 +118,11 @@ class Draft(Release):
 
     def append(self, table: Table, rows: DataFrame) -> DataFrame:
         """Add `rows` to a table, and return them as written."""
-        return self._write(table, rows, keep=self._folders_of(table))
+        return self._write(table, rows, keep=self.folders_of(table))
 
     def rewrite(self, table: Table, periods: Collection[str], change: Callable[[DataFrame], DataFrame]) -> None:
         """Replace the rows of some periods by what `change` makes of them. Other periods are not even read."""
-        untouched = [f for f in self._folders_of(table) if f.period is not None and f.period not in periods]
+        untouched = [f for f in self.folders_of(table) if f.period is not None and f.period not in periods]
         self._write(table, change(self.read_periods(table, periods)), keep=untouched)
 
     def discard(self) -> None:

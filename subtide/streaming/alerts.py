@@ -25,14 +25,14 @@ PAYMENT_ALERTS = Table(
     key=("invoice_id", "ticket_id"),
     dated_by="failed_at",
 )
-_SEEN_FAILURES = Table(
+SEEN_FAILURES = Table(
     "live",
     "alert_seen_failures",
     "invoice_id string, user_id string, failed_at timestamp_ntz",
     key=("invoice_id",),
     dated_by="failed_at",
 )
-_SEEN_TICKETS = Table(
+SEEN_TICKETS = Table(
     "live",
     "alert_seen_tickets",
     "ticket_id string, user_id string, ticket_created_at timestamp_ntz, category string",
@@ -49,8 +49,8 @@ def _raise_alerts(draft: Draft, batch: DataFrame) -> None:
     failures = batch.where(F.isnotnull("invoice_id")).select("invoice_id", "subscription_id", "failed_at", "arrival_id")
     owners = draft.read(SUBSCRIPTIONS).select("subscription_id", "user_id")
     offered = {
-        _SEEN_FAILURES: lookup_join(failures, owners, "subscription_id"),
-        _SEEN_TICKETS: batch.where(F.isnotnull("ticket_id")).select(*_SEEN_TICKETS.columns, "arrival_id"),
+        SEEN_FAILURES: lookup_join(failures, owners, "subscription_id"),
+        SEEN_TICKETS: batch.where(F.isnotnull("ticket_id")).select(*SEEN_TICKETS.columns, "arrival_id"),
     }
     new_failures, new_tickets = in_parallel(
         draft.spark, lambda table: insert_if_absent(draft, table, offered[table], order=["arrival_id"]), offered
@@ -61,8 +61,8 @@ def _raise_alerts(draft: Draft, batch: DataFrame) -> None:
     since = (earliest - ALERT_WINDOW).date()
     # A pair is due in the batch that brings the later of its two sides, and so in exactly one of these two joins.
     alerts = [
-        _matches(new_failures, draft.read_since(_SEEN_TICKETS, since)),
-        _matches(draft.base.read_since(_SEEN_FAILURES, since), new_tickets),
+        _matches(new_failures, draft.read_since(SEEN_TICKETS, since)),
+        _matches(draft.base.read_since(SEEN_FAILURES, since), new_tickets),
     ]
     draft.append(PAYMENT_ALERTS, stack(alerts))
 
@@ -72,7 +72,7 @@ def start_payment_alerts(warehouse: Warehouse, inbox: Inbox) -> StreamingQuery:
 
     Either may arrive first, by any margin. Both count as first delivered, so a later payment withdraws no alert.
     """
-    warehouse.create(PAYMENT_ALERTS, _SEEN_FAILURES, _SEEN_TICKETS)
+    warehouse.create(PAYMENT_ALERTS, SEEN_FAILURES, SEEN_TICKETS)
     failure_columns = ["invoice_id", "subscription_id", "failed_at", "arrival_id"]
     failures = inbox.deliveries(warehouse.spark, INVOICE_ACTIVITY).select(*failure_columns).dropna()
     tickets = inbox.complete_deliveries(warehouse.spark, TICKET_ACTIVITY).select(

@@ -28,10 +28,10 @@ LIVE_KPIS = Table(
     invoices_issued bigint""",
     key=("date_day",),
 )
-_COUNTED_USERS = Table(
+COUNTED_USERS = Table(
     "live", "kpi_counted_users", "date_day date, user_id string", key=("date_day", "user_id"), dated_by="date_day"
 )
-_COUNTED_INVOICES = Table(
+COUNTED_INVOICES = Table(
     "live",
     "kpi_counted_invoices",
     """row_id string, arrival_id bigint, date_day date, invoices_issued int, invoices_failed int,
@@ -47,18 +47,18 @@ def _of_kind(batch: DataFrame, activity: Activity) -> DataFrame:
 
 
 def _count_users(draft: Draft, batch: DataFrame) -> DataFrame:
-    user_days = _COUNTED_USERS.conform(_of_kind(batch, EVENT_ACTIVITY)).distinct()
-    counted = draft.read_periods(_COUNTED_USERS, draft.periods_of(_COUNTED_USERS, user_days))
-    added = draft.append(_COUNTED_USERS, unseen_rows(user_days, counted, _COUNTED_USERS.key))
+    user_days = COUNTED_USERS.conform(_of_kind(batch, EVENT_ACTIVITY)).distinct()
+    counted = draft.read_periods(COUNTED_USERS, draft.periods_of(COUNTED_USERS, user_days))
+    added = draft.append(COUNTED_USERS, unseen_rows(user_days, counted, COUNTED_USERS.key))
     return added.select("date_day", F.lit(1).alias("dau"))
 
 
 def _update_kpis(draft: Draft, batch: DataFrame) -> None:
-    versions = _COUNTED_INVOICES.conform(_of_kind(batch, INVOICE_ACTIVITY))
-    superseded = with_keys_of(draft.read(_COUNTED_INVOICES), versions, _COUNTED_INVOICES.key)
-    with staged(last_per_key(versions.unionByName(superseded), _COUNTED_INVOICES.key, ["arrival_id"])) as latest:
+    versions = COUNTED_INVOICES.conform(_of_kind(batch, INVOICE_ACTIVITY))
+    superseded = with_keys_of(draft.read(COUNTED_INVOICES), versions, COUNTED_INVOICES.key)
+    with staged(last_per_key(versions.unionByName(superseded), COUNTED_INVOICES.key, ["arrival_id"])) as latest:
         new_users, _ = together(
-            draft.spark, lambda: _count_users(draft, batch), lambda: upsert(draft, _COUNTED_INVOICES, latest)
+            draft.spark, lambda: _count_users(draft, batch), lambda: upsert(draft, COUNTED_INVOICES, latest)
         )
         changes = [
             new_users,
@@ -82,7 +82,7 @@ def start_daily_kpis(warehouse: Warehouse, inbox: Inbox) -> StreamingQuery:
             *columns,
         )
 
-    warehouse.create(LIVE_KPIS, _COUNTED_USERS, _COUNTED_INVOICES)
+    warehouse.create(LIVE_KPIS, COUNTED_USERS, COUNTED_INVOICES)
     invoices = tagged(
         INVOICE_ACTIVITY,
         F.lit(1).alias("invoices_issued"),

@@ -95,6 +95,17 @@ def start_stream(
         return writer.start()
 
 
+def await_streams(started: StreamingQuery | list[StreamingQuery]) -> None:
+    """Wait until the streams have ended. If one fails, the others are stopped and its error is raised."""
+    running = started if isinstance(started, list) else [started]
+    try:
+        while running:
+            running = [stream for stream in running if not stream.awaitTermination(timeout=1)]
+    finally:
+        for stream in running:
+            stream.stop()
+
+
 @contextmanager
 def _state_on_disk(spark: SparkSession) -> Iterator[None]:
     """State that never expires must not live on the heap. A stream copies these settings as it starts."""
