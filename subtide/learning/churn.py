@@ -97,23 +97,25 @@ def customer_snapshots(records: CustomerRecords, days: Sequence[date]) -> DataFr
         structs = [F.struct(*(fact.alias(field) for field, fact in facts(day).items())) for day in days]
         return rows.groupBy("user_id").agg(F.array(*structs).alias(name))
 
-    failures = records.invoices.where(ever_failed()).select(
-        "subscription_id", F.greatest("issued_at", "failed_at").alias("known_at")
-    )
-    owners = records.subscriptions.select("subscription_id", "user_id")
+    # A failure is known of a user only once its invoice and its subscription are, too.
+    failures = lookup_join(
+        records.invoices.where(ever_failed()).select("subscription_id", "issued_at", "failed_at"),
+        records.subscriptions.select("subscription_id", "user_id", "start_at"),
+        "subscription_id",
+    ).withColumn("known_at", F.greatest("issued_at", "failed_at", F.col("start_at").cast("timestamp_ntz")))
     sources = {
         "subscription": (records.subscriptions.join(records.plans, "plan_id", "left"), _subscription_facts),
         "usage": (records.events.where(on_or_before("event_time", max(days))), _usage_facts),
-        "billing": (lookup_join(failures, owners, "subscription_id"), _billing_facts),
+        "billing": (failures, _billing_facts),
         "support": (records.tickets, _support_facts),
         "sentiment": (records.nps, _sentiment_facts),
     }
-    users = records.users.select("user_id")
+    users = records.users.select("user_id", F.col("created_at").alias("signup_date"))
     for name, (rows, facts) in sources.items():
         users = users.join(per_day(rows, facts, name), "user_id", "left")
     snapshots = users.withColumn("place", F.explode(F.sequence(F.lit(0), F.lit(len(days) - 1))))
     snapshots = snapshots.withColumns({name: F.get(name, "place") for name in sources})
-    return snapshots.select("user_id", *(f"{name}.*" for name in sources)).where("is_customer")
+    return snapshots.select("user_id", "signup_date", *(f"{name}.*" for name in sources)).where("is_customer")
 
 
 def _signals_by_reason() -> dict[tuple[str, str], dict[str, Column]]:
@@ -152,7 +154,8 @@ def _train_and_score(records: CustomerRecords, as_of: date, model_dir: str) -> t
     past_days = [month_end(last_full_month, -HORIZON_MONTHS * back) for back in range(1, TRAINING_SNAPSHOTS + 1)]
     snapshots = materialize(customer_snapshots(records, [as_of, *past_days]))
     signals = {name: signal for group in _signals_by_reason().values() for name, signal in group.items()}
-    model = fit_classifier(snapshots.where(F.col("snapshot_day") < as_of), signals, "churned", model_dir)
+    history = snapshots.where((F.col("snapshot_day") < as_of) & (F.col("signup_date") <= as_of))
+    model = fit_classifier(history, signals, "churned", model_dir)
     return model, snapshots.where(F.col("snapshot_day") == as_of).withColumn("churn_probability", model.probability())
 
 

@@ -7,7 +7,7 @@ from itertools import pairwise
 
 import numpy as np
 import pytest
-from pyspark.ml.regression import GeneralizedLinearRegressionModel
+from pyspark.ml.classification import LogisticRegressionModel
 
 from subtide.catalog import QUERIES
 from subtide.defaults import CLOSING_DAY, TRAINING_END
@@ -133,7 +133,7 @@ class TestChurn:
         assert roc_auc(rows) >= 0.66
         assert abs(np.mean([probability - churned for _, probability, churned in rows])) <= 0.05
         assert stored_quality(tmp_path)["model"]["roc_auc"] == pytest.approx(roc_auc(rows), abs=1e-3)
-        assert GeneralizedLinearRegressionModel.load(str(tmp_path / "model")).getFamily() == "binomial"
+        assert LogisticRegressionModel.load(str(tmp_path / "model")).numClasses == 2
 
     def test_later_facts_change_no_probability(self, spark, odd_dir, tmp_path):
         def known(moment):
