@@ -59,23 +59,26 @@ def _with_reason(feed: DataFrame, faults: dict[str, Column]) -> DataFrame:
 
 
 def screen_customers(feed: DataFrame) -> DataFrame:
-    """The feed with the first `reason`, if any, why a row cannot become a customer.
+    """The feed with each row's `plan_id` and the first `reason`, if any, why its own fields cannot become a customer.
 
-    Every copy of a repeated id is rejected, as nothing tells which one is right. A plan's price comes from its
-    customers' revenue, so the rows of a plan that has none are rejected too.
+    Every copy of a repeated id is rejected, as nothing tells which one is right.
     """
     faults = {
         **_id_faults(),
         "bad_signup_date": parse_day("signup_date").isNull(),
-        "missing_plan": plan_id().isNull(),
+        "missing_plan": F.isnull("plan_id"),
         "bad_churned": parse_integer("churned").isNull(),
         **_number_faults(),
     }
-    checked = _with_reason(feed, faults).withColumn("plan_id", plan_id())
-    plans = checked.where(F.isnull("reason")).groupBy("plan_id").agg((F.count("monthly_revenue") == 0).alias("_unpriced"))
-    marked = lookup_join(checked, materialize(plans.where("_unpriced")), "plan_id", "left")
-    reason = F.coalesce("reason", F.when(F.col("_unpriced"), "unpriced_plan"))
-    return marked.select(*feed.columns, reason.alias("reason"))
+    return _with_reason(feed.withColumn("plan_id", plan_id()), faults)
+
+
+def screen_plans(screened: DataFrame) -> DataFrame:
+    """Also reject the rows of a plan that cannot be priced, because none of its sound rows has any revenue."""
+    plans = screened.where(F.isnull("reason")).groupBy("plan_id")
+    unpriced = plans.agg((F.count("monthly_revenue") == 0).alias("_unpriced")).where("_unpriced")
+    marked = lookup_join(screened, materialize(unpriced), "plan_id", "left")
+    return marked.withColumn("reason", F.coalesce("reason", F.when(F.col("_unpriced"), "unpriced_plan"))).drop("_unpriced")
 
 
 def screen_attributes(feed: DataFrame) -> DataFrame:
@@ -111,7 +114,8 @@ def raw_users(customers: DataFrame) -> DataFrame:
 
 def raw_plans(customers: DataFrame) -> DataFrame:
     """One monthly plan per `plan_id`, priced at the exact median revenue of its `priced_rows`, half cents rounded up."""
-    priced = customers.where(F.isnotnull("plan_id") & F.isnotnull("monthly_revenue"))
+    # Written down first, so that the three passes below do not each parse the text again.
+    priced = materialize(customers.select("plan_id", "plan_name", "monthly_revenue")).dropna()
     cents = (F.col("monthly_revenue") * 100).cast("long")
     medians = exact_quantiles(priced, ["plan_id"], cents, {"median_cents": 0.5}, _CENTS_PER_PRICE_BUCKET)
     spellings = priced.groupBy("plan_id", "plan_name").count()

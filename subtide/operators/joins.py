@@ -6,7 +6,7 @@ from collections.abc import Iterable, Sequence
 from datetime import timedelta
 from functools import reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from subtide.functions.dates import slot_of
@@ -18,6 +18,9 @@ HOT_KEY_SHARE = 0.002
 # The most stored bytes of a lookup table that one task may turn into a hash table.
 _HASHED_BYTES_PER_TASK = 16 * 2**20
 
+# In a join over time, about how many rows of the other side one row is compared with in one task.
+_ROWS_PER_TILE = 128
+
 
 def _lookup_bytes(lookup: DataFrame) -> int:
     # Spark sizes a join as the product of its sides. A lookup does not multiply rows, so their sum bounds it too.
@@ -72,13 +75,24 @@ def followed_within(
 ) -> DataFrame:
     """Each cause with the effects of the same key that come at most `limit` later, both ends included.
 
-    The join is on the key and a time slot as long as `limit`. A cause meets only its own slot and the next, so a busy
-    key's history is spread over many tasks and rows far apart in time are never compared.
+    The join is on the key and a time slot as long as `limit`. A cause meets only its own slot and the next, so rows far
+    apart in time are never compared. A crowded slot's effects are dealt into tiles that different tasks work on.
     """
-    slot = slot_of(cause_time, limit)
+    cell, slot = [key, "_slot"], slot_of(cause_time, limit)
     reaching = causes.withColumn("_slot", F.explode(F.array(slot, slot + 1)))
-    near = reaching.join(effects.withColumn("_slot", slot_of(effect_time, limit)), [key, "_slot"])
-    return near.where(F.col(effect_time).between(F.col(cause_time), F.col(cause_time) + F.lit(limit))).drop("_slot")
+    slotted = effects.withColumn("_slot", slot_of(effect_time, limit))
+    sizes = slotted.groupBy(*cell).agg(F.ceil(F.count("*") / _ROWS_PER_TILE).alias("_tiles"))
+    crowded, tiles = by_size(sizes.where(F.col("_tiles") > 1)), F.coalesce("_tiles", F.lit(1))
+
+    def spread(rows: DataFrame, tile: Column) -> DataFrame:
+        tiled = rows.join(crowded, cell, "left").withColumn("_tile", tile).drop("_tiles")
+        # A fixed width, because adaptive execution would size the tasks by the rows and not by their matches.
+        return tiled.repartition(shuffle_width(rows.sparkSession), *cell, "_tile")
+
+    in_every_tile = spread(reaching, F.explode(F.sequence(F.lit(0), tiles - 1)))
+    in_one_tile = spread(slotted, F.pmod(F.xxhash64(*effects.columns), tiles))
+    near = in_every_tile.join(in_one_tile, [*cell, "_tile"]).drop("_slot", "_tile")
+    return near.where(F.col(effect_time).between(F.col(cause_time), F.col(cause_time) + F.lit(limit)))
 
 
 def join_groups(left: DataFrame, right: DataFrame, by: Sequence[str], how: str = "inner") -> DataFrame:

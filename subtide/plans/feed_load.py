@@ -29,13 +29,14 @@ from subtide.sources.warehouse import Warehouse
 
 def open_feed(spark: SparkSession, path: str) -> AbstractContextManager[DataFrame]:
     """Parse the feed's CSV once for all the jobs in a `with` block. Raises if a required column is missing."""
-    return staged(model.bind_feed(read_csv(spark, path)))
+    # One task parses each file. Rebalancing lets the whole cluster work on the rows from there on.
+    return staged(model.bind_feed(read_csv(spark, path)).hint("rebalance"))
 
 
 def validate_feed(warehouse: Warehouse, feed: DataFrame) -> DataFrame:
     """Quarantine the rows that a load would reject, whole and with their reason, and return them. Nothing is loaded."""
-    with warehouse.change() as draft:
-        return draft.replace(REJECTED_CUSTOMERS, rejected_rows(model.screen_customers(feed)))
+    with staged(model.screen_customers(feed)) as checked, warehouse.change() as draft:
+        return draft.replace(REJECTED_CUSTOMERS, rejected_rows(model.screen_plans(checked)))
 
 
 def load_customers(
@@ -49,7 +50,8 @@ def load_customers(
     """
     if not force and warehouse.current().has_rows(USERS):
         return {table.name: 0 for table in CUSTOMER_TABLES}
-    with staged(model.screen_customers(feed)) as screened, warehouse.change() as draft:
+    with staged(model.screen_customers(feed)) as checked, warehouse.change() as draft:
+        screened = model.screen_plans(checked)
         customers = model.accepted_customers(screened)
         contents = {
             REJECTED_CUSTOMERS: rejected_rows(screened, strict=strict),

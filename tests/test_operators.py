@@ -47,7 +47,9 @@ class TestJoins:
         assert "ShuffledHashJoin" in plan_of(large.join(joins.by_size(medium), "key"))
         assert "SortMergeJoin" in plan_of(large.join(joins.by_size(large), "key"))
 
-    def test_followed_within_equals_comparing_all_pairs(self, spark, dice):
+    @pytest.mark.parametrize("rows_per_tile", [1, 1000])
+    def test_followed_within_equals_comparing_all_pairs(self, spark, dice, monkeypatch, rows_per_tile):
+        monkeypatch.setattr(joins, "_ROWS_PER_TILE", rows_per_tile)
         limit = timedelta(hours=5)
         causes, effects = (
             [(dice.choice("aab"), datetime(2024, 3, 9) + timedelta(hours=dice.randrange(60))) for _ in range(50)]
