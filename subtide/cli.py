@@ -209,7 +209,8 @@ def _export(spark: SparkSession, args: Namespace) -> object:
 @_command("stream", "--warehouse", "--grain", "--inbox", "--interval", "--files-per-batch")
 def _stream(spark: SparkSession, args: Namespace) -> None:
     """Start or resume a stream."""
-    await_streams(_STREAMS[args.stream](_warehouse(spark, args), Inbox(args.inbox, args.interval, args.files_per_batch)))
+    inbox = Inbox(args.inbox, args.interval, args.files_per_batch)
+    await_streams(_STREAMS[args.stream](_warehouse(spark, args), inbox))
 
 
 @_command("table", "--warehouse")

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import re
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -45,14 +47,23 @@ def strip(text: Expression) -> Column:
     return F.regexp_replace(as_column(text), r"(?U)\A\s+|\s+\z", "")
 
 
+def _flat_object(key: str) -> str:
+    """A pattern for a whole JSON object of a few plain strings and integers, which captures the string under `key`."""
+    plain, name = r'[^"\\\x00-\x1f]*+', re.escape(key)
+    other = rf'"(?!{name}"){plain}": ?(?:"{plain}"|-?(?:0|[1-9][0-9]*+))'
+    return rf'\A\{{(?:{other}, ?){{0,32}}+"{name}": ?"({plain})"(?:, ?{other}){{0,32}}+\}}\z'
+
+
 def json_field(document: Expression, key: str) -> Column:
     """The value of a top-level key as text; null unless the whole document is one valid JSON object.
 
-    Spark's JSON readers stop at the first closing brace and overlook what follows, so the document is parsed inside
-    an envelope that trailing text breaks. Documents that cannot hold the key, even escaped, are not parsed at all.
+    Parsing is the costliest thing done to an event, so it is the last resort. A document that cannot hold the key, even
+    escaped, is skipped, and a flat one is read by a pattern. The rest are parsed inside an envelope that trailing text
+    breaks, since Spark's JSON readers overlook whatever follows the closing brace.
     """
     document = as_column(document)
+    matched = F.regexp_extract_all(document, F.lit(_flat_object(key)), 1)
     enveloped = F.concat(F.lit('[{"document":'), document, F.lit("}]"))
     parsed = F.from_json(enveloped, f"array<struct<document:struct<`{key}`:string>>>", _STANDARD_JSON)
     may_hold_key = document.contains(f'"{key}"') | document.contains("\\u")
-    return F.when(may_hold_key, F.get(parsed, 0)["document"][key])
+    return F.when(may_hold_key, F.coalesce(F.get(matched, 0), F.get(parsed, 0)["document"][key]))

@@ -174,14 +174,16 @@ def churn_risk_reasons(
 ) -> DataFrame:
     """The `top` reasons of each customer whose churn probability is at least `risk_multiple` times the average.
 
-    A reason's `odds_multiplier` is the factor by which its signals raise the customer's odds of leaving over those of an
-    average customer. In a linear model these factors are exact. Reasons that lower the odds are not listed.
+    A reason's `odds_multiplier` is the factor by which its signals raise the customer's odds of leaving over those of
+    an average customer. In a linear model these factors are exact. Reasons that lower the odds are not listed.
     """
     model, scored = _train_and_score(records, as_of, model_dir)
     terms = {label: sum(map(model.term, signals)) for label, signals in _signals_by_reason().items()}
     mean_probability, *mean_terms = scored.agg(F.avg("churn_probability"), *map(F.avg, terms.values())).first()
     reasons = [
-        F.struct(F.exp(term - F.lit(mean)).alias("odds_multiplier"), F.lit(area).alias("area"), F.lit(name).alias("reason"))
+        F.struct(
+            F.exp(term - F.lit(mean)).alias("odds_multiplier"), F.lit(area).alias("area"), F.lit(name).alias("reason")
+        )
         for ((area, name), term), mean in zip(terms.items(), mean_terms, strict=True)
     ]
     strongest = F.slice(F.sort_array(F.array(*reasons), asc=False), 1, top)

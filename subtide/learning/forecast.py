@@ -60,6 +60,8 @@ def dau_forecast(users: DataFrame, activity: DataFrame, as_of: date, days: int,
         "forecast_dau": F.greatest(F.coalesce(trend, F.avg(level).over(region)) * F.col("factor"), F.lit(0.0)),
         "yardstick_dau": F.avg(F.when(ahead.between(1 - _YARDSTICK.days, 0), F.col("actual_dau"))).over(region),
     }
-    scored = materialize(series.join(_weekday_pattern(series, as_of), "date_day").withColumns(forecasts).where(ahead > 0))
+    patterned = series.join(_weekday_pattern(series, as_of), "date_day")
+    scored = materialize(patterned.withColumns(forecasts).where(ahead > 0))
     quality = regression_quality(scored, "actual_dau", {"model": "forecast_dau", "yardstick": "yardstick_dau"})
-    return ModelRun(scored.select("region", "date_day", "forecast_dau", "actual_dau"), report_quality(quality, model_dir))
+    predictions = scored.select("region", "date_day", "forecast_dau", "actual_dau")
+    return ModelRun(predictions, report_quality(quality, model_dir))

@@ -60,7 +60,8 @@ def _penalised_likelihood(cells: DataFrame, covariates: Sequence[str], beta: np.
 def fit_cox(lifetimes: DataFrame, covariates: Sequence[str], max_passes: int = 40) -> dict[str, float]:
     """The coefficients that maximise the partial log-likelihood, with Breslow ties, minus half their sum of squares.
 
-    `lifetimes` has `duration_days`, `churned` and the covariates. Raises rather than return a fit that has not converged.
+    `lifetimes` has `duration_days`, `churned` and the covariates. Raises rather than return a fit that has not
+    converged.
     """
     alike = lifetimes.groupBy("duration_days", *covariates)
     with staged(alike.agg(F.count("*").alias("subjects"), F.count_if("churned").alias("churns"))) as cells:

@@ -104,8 +104,9 @@ def engagement_moves(users: DataFrame, events: DataFrame, as_of: date) -> DataFr
 def engagement_steady_state(users: DataFrame, events: DataFrame, as_of: date) -> DataFrame:
     """Per region, the share of users at each engagement level in the long run, if they keep moving as they have.
 
-    Every possible move is counted once more than it was seen, so each region has exactly one long-run mix. By the Markov
-    chain tree theorem, a level's share is proportional to the determinant of I - P without that level's row and column.
+    Every possible move is counted once more than it was seen, so each region has exactly one long-run mix. By the
+    Markov chain tree theorem, a level's share is proportional to the determinant of I - P without that level's row and
+    column.
     """
     places = range(len(ENGAGEMENT_LEVELS))
     rows = (

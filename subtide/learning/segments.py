@@ -22,7 +22,7 @@ _SEEDS = range(10)
 
 def usage_profiles(events: DataFrame) -> DataFrame:
     """Per user: `event_count`, and the share of it that each standard event has."""
-    shares = [ratio(F.count_if(F.col("event_name") == name), F.count("*")).alias(f"{name}_share") for name in EVENT_NAMES]
+    shares = [F.avg((F.col("event_name") == name).cast("int")).alias(f"{name}_share") for name in EVENT_NAMES]
     return events.groupBy("user_id").agg(F.count("*").alias("event_count"), *shares)
 
 

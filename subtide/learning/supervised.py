@@ -69,7 +69,7 @@ def _value(signal: Column) -> Column:
 
 
 def _training_rows(examples: DataFrame, signals: Signals, label: str, prior_labels: Sequence[int]) -> DataFrame:
-    # One neutral example per prior label, as in Laplace's rule, keeps a fit defined with no history or one outcome only.
+    # One neutral example per prior label, as in Laplace's rule, keeps a fit defined with no history or one outcome.
     prior = examples.sparkSession.range(1, numPartitions=1).select(
         F.array_repeat(F.lit(0.0), len(signals)), F.explode(F.array(*map(F.lit, prior_labels)))
     )
@@ -113,12 +113,15 @@ def earlier_outcomes(rows: DataFrame, key: str, outcome: Column) -> DataFrame:
 
 
 def _by_scorer(scored: DataFrame, actual: str, scores: Mapping[str, str]) -> DataFrame:
-    named = [F.struct(F.lit(name).alias("scorer"), F.col(c).cast("double").alias("score")) for name, c in scores.items()]
+    named = [
+        F.struct(F.lit(name).alias("scorer"), F.col(column).cast("double").alias("score"))
+        for name, column in scores.items()
+    ]
     return scored.where(F.isnotnull(actual)).select(F.col(actual).alias("actual"), F.inline(F.array(*named)))
 
 
 def classification_quality(scored: DataFrame, actual: str, scores: Mapping[str, str]) -> DataFrame:
-    """Per named probability column: `cases`, the area under the ROC curve, and the mean predicted and actual outcome."""
+    """Per named probability column: `cases`, the area under the ROC curve, and mean predicted and actual outcomes."""
     levels = (
         _by_scorer(scored, actual, scores)
         .groupBy("scorer", F.floor(F.col("score") * 10**_SCORE_DECIMALS).alias("level"))

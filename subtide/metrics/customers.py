@@ -1,4 +1,4 @@
-"""Reports that draw on every table at once. Each table is reduced on its own first, so none multiplies another's rows."""
+"""Reports that draw on every table at once. Each table is reduced first, so none multiplies another's rows."""
 
 from __future__ import annotations
 

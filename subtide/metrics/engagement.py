@@ -23,7 +23,8 @@ def rolling_active_users(activity: DataFrame) -> DataFrame:
     A user counts in a window of n days from each active day until their next one, for n days at most. Only the wait
     until that next day is needed, so the user-days are never multiplied by the length of the window.
     """
-    wait = F.datediff(F.lead("activity_date").over(Window.partitionBy("user_id").orderBy("activity_date")), "activity_date")
+    next_active = F.lead("activity_date").over(Window.partitionBy("user_id").orderBy("activity_date"))
+    wait = F.datediff(next_active, "activity_date")
     waits = (
         activity.select("activity_date", F.least(wait, F.lit(max(ROLLING_WINDOWS.values()))).alias("wait"))
         .groupBy("activity_date", "wait")

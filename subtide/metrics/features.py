@@ -15,10 +15,9 @@ _FEATURES_PER_STRIP = 64
 
 
 def _uses(stg_events: DataFrame) -> DataFrame:
-    # Filtering on `feature` would make Spark parse each document twice, for the filter and for the column. Exploding
-    # a list of at most one feature drops the same rows after one parse.
-    named = F.explode(F.array_except(F.array("feature"), F.array(F.lit(None).cast("string"))))
-    return stg_events.where(is_feature_use()).select("user_id", "event_date", named.alias("feature"))
+    # A plain filter on `feature` would be pushed down, and each document read twice. It cannot pass an explode.
+    named = stg_events.where(is_feature_use()).withColumn("feature", F.explode(F.array("feature")))
+    return named.where(F.isnotnull("feature"))
 
 
 def feature_adoption_monthly(stg_events: DataFrame) -> DataFrame:
@@ -68,5 +67,6 @@ def feature_affinity(stg_events: DataFrame) -> DataFrame:
     return (
         together.join(popularity.toDF("feature_a", "users_a"), "feature_a")
         .join(popularity.toDF("feature_b", "users_b"), "feature_b")
-        .select("feature_a", "feature_b", "users_a", "users_b", "users_both", ratio("users_both", expected).alias("lift"))
+        .withColumn("lift", ratio("users_both", expected))
+        .select("feature_a", "feature_b", "users_a", "users_b", "users_both", "lift")
     )

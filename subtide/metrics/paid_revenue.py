@@ -55,7 +55,7 @@ def cohort_lifetime_revenue(users: DataFrame, subscriptions: DataFrame, invoices
 
 
 def revenue_concentration(invoices: DataFrame, subscriptions: DataFrame) -> DataFrame:
-    """All users with positive paid revenue, largest first, with the share of revenue that those up to each one bring."""
+    """All users with positive paid revenue, largest first, with the share of revenue that those up to each bring."""
     payers = (
         invoices.where(is_paid())
         .groupBy("subscription_id")
@@ -87,7 +87,8 @@ def sales_rep_ranking(users: DataFrame, subscriptions: DataFrame, invoices: Data
         .groupBy(period_of("issued_at", "quarter").alias("quarter_start"), "region", "sales_rep")
         .agg(money_sum("amount_usd").alias("paid_revenue_usd"), F.count_distinct("user_id").alias("paying_customers"))
     )
-    quarter_before = Window.partitionBy("region", "sales_rep").orderBy(month_index("quarter_start")).rangeBetween(-3, -3)
+    career = Window.partitionBy("region", "sales_rep").orderBy(month_index("quarter_start"))
+    quarter_before = career.rangeBetween(-3, -3)
     rivals = Window.partitionBy("quarter_start", "region").orderBy(F.desc("paid_revenue_usd"))
     return (
         quarters.withColumn("previous_revenue_usd", money_total(F.sum("paid_revenue_usd").over(quarter_before)))

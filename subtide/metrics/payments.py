@@ -61,7 +61,7 @@ def invoice_reconciliation(subscriptions: DataFrame, plans: DataFrame, invoices:
 
 
 def failed_payment_recovery(invoices: DataFrame) -> DataFrame:
-    """Per issue month and failure reason: how many failed invoices were paid in the end, and the median time it took."""
+    """Per issue month and failure reason: how many failed invoices were paid in the end, and the median time taken."""
     group = ["month_start", "failure_reason"]
     failures = invoices.where(ever_failed()).withColumn("month_start", month_of("issued_at"))
     totals = failures.groupBy(*group).agg(

@@ -19,7 +19,9 @@ def _deciding_subscriptions(subscriptions: DataFrame) -> DataFrame:
 
     However many subscriptions a user has, those that remain differ in their dates, so the calendar bounds them.
     """
-    spans = subscriptions.select("user_id", "start_at", or_never("end_at").alias("end_at"), "subscription_id", "plan_id")
+    spans = subscriptions.select(
+        "user_id", "start_at", or_never("end_at").alias("end_at"), "subscription_id", "plan_id"
+    )
     preferred = Window.partitionBy("user_id", "start_at").orderBy(F.desc("subscription_id"))
     hidden_until = F.max("end_at").over(preferred.rowsBetween(Window.unboundedPreceding, -1))
     return (

@@ -19,7 +19,7 @@ from subtide.operators.timeline import fill_timeline, level_changes, presence_ch
 
 
 def _mrr_changes(subscriptions: DataFrame, plans: DataFrame) -> DataFrame:
-    # A subscription is live on the last days of the months from that of its start up to, not including, that of its end.
+    # A subscription is live at the month ends from the month of its start up to, not including, that of its end.
     priced = priced_subscriptions(subscriptions, plans)
     return level_changes(priced, ["user_id"], month_index("start_at"), month_index("end_at"), "price_usd")
 

@@ -21,7 +21,7 @@ _DELAY_QUANTILES = {"p50_hours": 0.5, "p90_hours": 0.9, "p99_hours": 0.99}
 
 
 def daily_user_sketches(activity: DataFrame, users: DataFrame) -> DataFrame:
-    """Per day and region: the exact `event_count` and a sketch of the active users. Unknown users have a null region."""
+    """Per day and region: the exact `event_count` and a sketch of the active users. Unknown users have no region."""
     # Hashed first because the sketch skips the empty string, which is an id like any other.
     sketch = F.hll_sketch_agg(F.xxhash64("user_id"), _LOG_REGISTERS)
     return (

@@ -7,5 +7,6 @@ WITH plan_days AS (
 SELECT date_day, p.plan_id, count(user_id) AS active_subscriptions, count(DISTINCT user_id) AS active_customers,
        CAST(count(user_id) * price_usd AS DECIMAL(20, 2)) AS mrr_usd
 FROM plan_days p
-LEFT JOIN raw_subscriptions s ON s.plan_id = p.plan_id AND start_at <= date_day AND ifnull(end_at, 'infinity') > date_day
+LEFT JOIN raw_subscriptions s
+  ON s.plan_id = p.plan_id AND start_at <= date_day AND ifnull(end_at, 'infinity') > date_day
 GROUP BY date_day, p.plan_id, price_usd

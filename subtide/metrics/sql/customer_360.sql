@@ -13,5 +13,6 @@ SELECT user_id, industry, region, created_at AS signup_date,
        (SELECT count(*) FROM raw_tickets WHERE user_id = u.user_id) AS tickets_created,
        (SELECT count(*) FROM raw_tickets WHERE user_id = u.user_id AND resolved_at IS NULL) AS open_tickets,
        (SELECT avg(csat) FROM raw_tickets WHERE user_id = u.user_id) AS avg_csat,
-       (SELECT nps_score FROM raw_nps WHERE user_id = u.user_id ORDER BY survey_at DESC, nps_id DESC LIMIT 1) AS latest_nps
+       (SELECT nps_score FROM raw_nps WHERE user_id = u.user_id
+        ORDER BY survey_at DESC, nps_id DESC LIMIT 1) AS latest_nps
 FROM raw_users u

@@ -12,7 +12,8 @@ billed AS (
     GROUP BY ALL
 )
 SELECT subscription_id, month_start,
-       CASE WHEN issued IS NULL THEN 'missing' WHEN price_usd IS NULL THEN 'not_due' ELSE 'amount_differs' END AS finding,
+       CASE WHEN issued IS NULL THEN 'missing' WHEN price_usd IS NULL THEN 'not_due'
+            ELSE 'amount_differs' END AS finding,
        ifnull(issued, 0) AS invoices, CAST(ifnull(price_usd, 0) AS DECIMAL(10, 2)) AS due_usd,
        CAST(ifnull(amount, 0) AS DECIMAL(20, 2)) AS billed_usd,
        CAST(billed_usd - due_usd AS DECIMAL(20, 2)) AS difference_usd

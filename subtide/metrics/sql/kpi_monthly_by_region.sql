@@ -1,6 +1,7 @@
 WITH user_months AS (
     SELECT user_id, region, created_at,
-           CAST(unnest((SELECT generate_series(date_trunc('month', min(created_at)), DATE '2024-12-01', INTERVAL 1 MONTH)
+           CAST(unnest((SELECT generate_series(date_trunc('month', min(created_at)), DATE '2024-12-01',
+                                               INTERVAL 1 MONTH)
                         FROM raw_users)) AS DATE) AS month_start
     FROM raw_users
 ),
@@ -12,7 +13,9 @@ standing AS (
                    AND ifnull(end_at, 'infinity') > last_day(month_start)) AS closes
     FROM user_months m
 ),
-used AS (SELECT user_id, date_trunc('month', event_time) AS month_start, count(*) AS events FROM raw_events GROUP BY ALL),
+used AS (
+    SELECT user_id, date_trunc('month', event_time) AS month_start, count(*) AS events FROM raw_events GROUP BY ALL
+),
 asked AS (
     SELECT user_id, date_trunc('month', created_at) AS month_start, count(*) AS tickets FROM raw_tickets GROUP BY ALL
 ),

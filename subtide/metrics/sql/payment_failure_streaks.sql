@@ -17,5 +17,6 @@ streaks AS (
     GROUP BY ALL
     HAVING count(*) >= 2
 )
-SELECT streaks.*, ifnull(status = 'canceled' AND date_diff('month', last_month, end_at) IN (0, 1), false) AS canceled_after
+SELECT streaks.*,
+       ifnull(status = 'canceled' AND date_diff('month', last_month, end_at) IN (0, 1), false) AS canceled_after
 FROM streaks LEFT JOIN raw_subscriptions USING (subscription_id)

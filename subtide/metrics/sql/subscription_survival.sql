@@ -6,7 +6,8 @@ WITH observed AS (
 ),
 points AS (
     SELECT plan_id, duration_days,
-           (SELECT count(*) FROM observed r WHERE r.plan_id = o.plan_id AND r.duration_days >= o.duration_days) AS at_risk,
+           (SELECT count(*) FROM observed r
+            WHERE r.plan_id = o.plan_id AND r.duration_days >= o.duration_days) AS at_risk,
            count(*) AS churned
     FROM observed o
     WHERE churns

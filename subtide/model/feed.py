@@ -25,7 +25,7 @@ _CENTS_PER_PRICE_BUCKET = 100_000
 
 
 def bind_feed(fields: DataFrame) -> DataFrame:
-    """Pick the feed's eleven columns by name, with empty fields as null. Other columns go into the map `other_fields`."""
+    """Pick the feed's eleven columns by name, with empty fields as null. Others go into the map `other_fields`."""
     require_columns(fields, CUSTOMER_FEED.columns)
     extras = [name for name in fields.columns if name not in CUSTOMER_FEED.columns]
     values = [F.col("`" + name.replace("`", "``") + "`").cast("string") for name in extras]
@@ -78,7 +78,8 @@ def screen_plans(screened: DataFrame) -> DataFrame:
     plans = screened.where(F.isnull("reason")).groupBy("plan_id")
     unpriced = plans.agg((F.count("monthly_revenue") == 0).alias("_unpriced")).where("_unpriced")
     marked = lookup_join(screened, materialize(unpriced), "plan_id", "left")
-    return marked.withColumn("reason", F.coalesce("reason", F.when(F.col("_unpriced"), "unpriced_plan"))).drop("_unpriced")
+    reason = F.coalesce("reason", F.when(F.col("_unpriced"), "unpriced_plan"))
+    return marked.withColumn("reason", reason).drop("_unpriced")
 
 
 def screen_attributes(feed: DataFrame) -> DataFrame:
@@ -113,7 +114,7 @@ def raw_users(customers: DataFrame) -> DataFrame:
 
 
 def raw_plans(customers: DataFrame) -> DataFrame:
-    """One monthly plan per `plan_id`, priced at the exact median revenue of its `priced_rows`, half cents rounded up."""
+    """One monthly plan per `plan_id`, at the exact median revenue of its `priced_rows`, half cents rounded up."""
     # Written down first, so that the three passes below do not each parse the text again.
     priced = materialize(customers.select("plan_id", "plan_name", "monthly_revenue")).dropna()
     cents = (F.col("monthly_revenue") * 100).cast("long")

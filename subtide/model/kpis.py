@@ -17,7 +17,7 @@ from subtide.sources.tables import KPI_DAILY
 
 
 def daily_active_users(activity: DataFrame) -> DataFrame:
-    """`dau`: users with an event, subscribed or not. The activity fact has each user once a day, so rows are counted."""
+    """`dau`: users with an event, subscribed or not. The activity fact has each user once a day, so rows add up."""
     return activity.groupBy(F.col("activity_date").alias("date_day")).agg(F.sum("active_flag").alias("dau"))
 
 

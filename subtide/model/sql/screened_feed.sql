@@ -12,6 +12,7 @@ WITH checked AS (
            END AS fault
     FROM {{parsed_feed}}
 )
-SELECT *, ifnull(fault, if(count(revenue) FILTER (fault IS NULL) OVER (PARTITION BY plan_id) = 0, 'unpriced_plan', NULL))
+SELECT *,
+       ifnull(fault, if(count(revenue) FILTER (fault IS NULL) OVER (PARTITION BY plan_id) = 0, 'unpriced_plan', NULL))
           AS reason
 FROM checked

@@ -44,7 +44,8 @@ def _bloom_filtered(stored: DataFrame, batch: DataFrame, key: Sequence[str]) ->
     single_bits = (F.call_function("shiftleft", F.lit(1).cast("long"), place) for place in places)
     bits = reduce(lambda left, right: left.bitwiseOR(right), single_bits)
     words = batch.groupBy(word.alias("_filter_word")).agg(F.bit_or(bits).alias("_filter_bits"))
-    passes = [F.col("_word") == F.col("_filter_word"), F.col("_bits").bitwiseAND(F.col("_filter_bits")) == F.col("_bits")]
+    all_bits_set = F.col("_bits").bitwiseAND(F.col("_filter_bits")) == F.col("_bits")
+    passes = (F.col("_word") == F.col("_filter_word")) & all_bits_set
     probing = stored.withColumns({"_word": word, "_bits": bits})
     return probing.join(F.broadcast(words), passes, "left_semi").drop("_word", "_bits")
 
@@ -52,8 +53,9 @@ def _bloom_filtered(stored: DataFrame, batch: DataFrame, key: Sequence[str]) ->
 def with_keys_of(stored: DataFrame, batch: DataFrame, key: Sequence[str]) -> DataFrame:
     """The stored rows whose key occurs in a batch.
 
-    The stored table is by far the larger, so it is only scanned: against the batch's keys if those can be broadcast, and
-    else against a Bloom filter of them. Only a batch of tens of millions of rows makes all stored rows go into a shuffle.
+    The stored table is by far the larger, so it is only scanned: against the batch's keys if those can be broadcast,
+    and else against a Bloom filter of them. Only a batch of tens of millions of rows makes all stored rows go into a
+    shuffle.
     """
     keys = batch.select(*key)
     if fits_broadcast(keys):

@@ -17,8 +17,9 @@ def running_totals(rows: DataFrame, order: Sequence[Column], amounts: Mapping[st
 
     The running total of the constant 1 is a row number. `order` must not leave ties.
 
-    Rows are cut into ranges of the order, each range sums its own rows, and the totals of the ranges before it are added
-    on. The ranges are written down first: their bounds come from a sample, and both later reads must see the same ones.
+    Rows are cut into ranges of the order, each range sums its own rows, and the totals of the ranges before it are
+    added on. The ranges are written down first: their bounds come from a sample, and both later reads must see the same
+    ones.
     """
     ranged = materialize(rows.repartitionByRange(*order).withColumn("_range", F.spark_partition_id()))
     subtotals = ranged.groupBy("_range").agg(*(F.sum(amount).alias(name) for name, amount in amounts.items()))

@@ -1,8 +1,8 @@
 """Series over time, computed from the points at which something changes.
 
-"How many spans cover each day" is a range join if asked directly, at a cost of spans times days. Here every span becomes
-two edges, and a running sum over the edges gives the same answer. A *step* is a date, or a week or month index. Every
-window below runs over rows that are already one per step, so the calendar bounds its size, whatever the data's.
+"How many spans cover each day" is a range join if asked directly, at a cost of spans times days. Here every span
+becomes two edges, and a running sum over the edges gives the same answer. A *step* is a date, or a week or month index.
+Every window below runs over rows that are already one per step, so the calendar bounds its size, whatever the data's.
 """
 
 from __future__ import annotations

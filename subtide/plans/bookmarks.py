@@ -43,7 +43,7 @@ def read_bookmark(release: Release, job: str) -> date | None:
 
 
 def pending_days(release: Release, job: str, run_day: date, lookback_days: int | None) -> PendingDays:
-    """The days after a job's bookmark through `run_day`. A first run looks back `lookback_days`; None means for ever."""
+    """The days after a job's bookmark through `run_day`. A first run looks back `lookback_days`, for ever if None."""
     bookmark = read_bookmark(release, job)
     if bookmark is not None:
         return PendingDays(bookmark + timedelta(days=1), run_day, resumed=True)

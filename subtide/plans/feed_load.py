@@ -44,9 +44,9 @@ def load_customers(
 ) -> dict[str, int]:
     """Split the feed into users, plans, subscriptions and NPS answers. Returns the rows written to each.
 
-    A warehouse that has users is left alone unless `force` is set. A load replaces all customers, so in the same release
-    it empties the activity tables that point to the old ones, and drops the bookmarks of the jobs that fill them.
-    Unsound rows are quarantined, or with `strict` fail the load before anything is written.
+    A warehouse that has users is left alone unless `force` is set. A load replaces all customers, so in the same
+    release it empties the activity tables that point to the old ones, and drops the bookmarks of the jobs that fill
+    them. Unsound rows are quarantined, or with `strict` fail the load before anything is written.
     """
     if not force and warehouse.current().has_rows(USERS):
         return {table.name: 0 for table in CUSTOMER_TABLES}

@@ -45,8 +45,8 @@ def run_warehouse(
 ) -> RunReport:
     """Run every stage in order, stopping at the first that fails. Running again after that, or at any time, is safe.
 
-    `force_reload` replaces customers that are loaded already, and `force_rebuild` the activity. `strict` fails on a feed
-    row that would otherwise be quarantined.
+    `force_reload` replaces customers that are loaded already, and `force_rebuild` the activity. `strict` fails on a
+    feed row that would otherwise be quarantined.
     """
     report = RunReport()
     warehouse.create(*RAW_TABLES, RUN_LOG, *ANALYTICS_TABLES)

@@ -10,7 +10,7 @@ from subtide.sources.warehouse import Warehouse
 
 
 def compact(warehouse: Warehouse, table: Table, max_folders: int = 1) -> int:
-    """Rewrite each period that appends have spread over more than `max_folders` folders as one. Returns their number."""
+    """Rewrite as one folder each period that appends have spread over more than `max_folders`. Returns how many."""
     with warehouse.change() as draft:
         spread = Counter(folder.period for folder in draft.folders_of(table))
         scattered = {period for period, folders in spread.items() if folders > max_folders}

@@ -95,7 +95,7 @@ def export_bi_csv(spark: SparkSession, location: str) -> DataFrame:
 def export_user_daily_csv(
     spark: SparkSession, location: str, *, as_of: date = CLOSING_DAY, days_back: int = DAYS_BACK
 ) -> DataFrame:
-    """Store and export the customer-by-day table, and total the files, as they read back, by day, industry and region."""
+    """Store and export the customer-by-day table, and total the files as read back by day, industry and region."""
     warehouse = sandbox(spark, location)
     with warehouse.change() as draft:
         draft.replace(tables.BI_USER_DAILY, model.bi_user_daily(spark, location, as_of=as_of, days_back=days_back))

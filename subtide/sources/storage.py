@@ -59,7 +59,7 @@ class Location:
 
 
 class OwnFolder(Location):
-    """A folder under a new random name. Nobody else can have files in it, so it is the only kind that may be removed."""
+    """A folder under a new random name. Nobody else has files in it, so it is the only kind that may be removed."""
 
     def __init__(self, spark: SparkSession, parent: str, prefix: str):
         self.name = f"{prefix}-{uuid4().hex}"

@@ -17,7 +17,9 @@ def start_ingest(warehouse: Warehouse, inbox: Inbox, activity: Activity) -> Stre
     """
     deliveries = inbox.deliveries(warehouse.spark, activity)
     name = f"ingest_{activity.name}"
-    return start_stream(warehouse, inbox, name, deliveries, lambda draft, rows: append_deliveries(draft, activity, rows))
+    return start_stream(
+        warehouse, inbox, name, deliveries, lambda draft, batch: append_deliveries(draft, activity, batch)
+    )
 
 
 def start_activity_ingest(warehouse: Warehouse, inbox: Inbox) -> list[StreamingQuery]:

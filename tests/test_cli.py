@@ -42,7 +42,8 @@ def test_the_daily_run_goes_from_csv_to_csv_and_can_be_repeated(spark, subtide):
     assert {*second["row_counts"]["customers"].values(), *second["row_counts"]["activity"].values()} == {0}
     for stage in ("attributes", "analytics", "bi_report"):
         assert second["row_counts"][stage] == first["row_counts"][stage]
-    assert_lines(read_csv(spark, second["exports"]["bi_report_kpi_daily"], tables.KPI_DAILY.schema), small_shop.KPI_DAILY)
+    exported = read_csv(spark, second["exports"]["bi_report_kpi_daily"], tables.KPI_DAILY.schema)
+    assert_lines(exported, small_shop.KPI_DAILY)
 
 
 def test_the_daily_run_stops_at_the_first_failed_stage(subtide, tmp_path):
@@ -79,6 +80,7 @@ def test_queries_and_sql_read_an_adopted_and_streamed_warehouse(spark, subtide,
     subtide("sql --warehouse {dir}/w --csv {dir}/regions", statement)
     assert_lines(read_csv(spark, str(tmp_path / "regions")), "NA,2\nEU,1")
 
-    subtide("query billing_schedule --location {dir}/w --set start=2024-02-10 --set as_of=2024-03-05 --parquet {dir}/due")
+    period = ["--set=start=2024-02-10", "--set=as_of=2024-03-05"]
+    subtide("query billing_schedule --location {dir}/w --parquet {dir}/due", *period)
     assert spark.read.parquet(str(tmp_path / "due")).count() == 8
     assert "it takes: start, as_of" in subtide("query billing_schedule --location {dir}/w --set day=1", status=1)

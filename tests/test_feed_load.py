@@ -40,7 +40,8 @@ def test_the_feed_is_split_into_four_tables_once(warehouse, feed_of):
 
 def test_columns_bind_by_name_and_rejected_rows_are_kept_whole(warehouse, feed_of):
     names = ",".join(reversed(HEADER.split(",")))
-    text = f'notes.`x`,{names}\n"line one\nline ""two""",1,2,r,,0,5,Pro,never,EU,,c1\n,1,2,r,,0,5,Pro,2024-01-01,NA,,c2\n'
+    lines = ['"line one\nline ""two""",1,2,r,,0,5,Pro,never,EU,,c1', ",1,2,r,,0,5,Pro,2024-01-01,NA,,c2"]
+    text = "\n".join([f"notes.`x`,{names}", *lines])
     with feed_of(text) as feed:
         load_customers(warehouse, feed)
     assert_lines(warehouse.read(tables.USERS), "c2,2024-01-01,,NA,r")

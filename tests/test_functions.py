@@ -1,5 +1,7 @@
 """Column expressions."""
 
+import json
+import random
 from datetime import date, datetime, timedelta
 from decimal import Decimal
 
@@ -53,6 +55,25 @@ def test_json_field_needs_one_valid_object(spark):
     assert_reads(spark, lambda text: parsing.json_field(text, "feature"), found | dict.fromkeys(absent + invalid))
 
 
+def test_json_field_agrees_with_a_strict_parser_on_mutated_documents(spark):
+    dice = random.Random(3)
+    documents = set()
+    while len(documents) < 3000:
+        letters = list('{"source": "web", "score": -10, "feature": "map view", "n": 0}')
+        for _ in range(dice.randrange(3)):
+            place = dice.randrange(len(letters) + 1)
+            letters[place : place + dice.randrange(2)] = dice.choice(["", *'"\\{}[],: \t\n0x'])
+        documents.add("".join(letters))
+
+    def strictly(document):
+        try:
+            return json.loads(document).get("feature")
+        except json.JSONDecodeError:
+            return None
+
+    assert_reads(spark, lambda text: parsing.json_field(text, "feature"), {text: strictly(text) for text in documents})
+
+
 @pytest.mark.parametrize("zone", ["UTC", "America/New_York", "America/Asuncion", "Pacific/Kiritimati"])
 def test_calendar_arithmetic_ignores_the_session_zone(spark, zone):
     # The first two do not exist on the clocks of New York and of Asuncion.

@@ -70,7 +70,7 @@ def test_lifetime_value_equals_value_iteration(spark, folder):
     values = {}
     for _ in range(4000):
         values = {
-            plan: price + 0.99 * sum(values.get(to, 0) * count / moves[plan].total() for to, count in moves[plan].items())
+            plan: price + 0.99 * sum(values.get(to, 0) * n / moves[plan].total() for to, n in moves[plan].items())
             for plan, price in prices.items()
         }
     months = {plan: moves[plan].total() for plan in prices}
@@ -169,7 +169,7 @@ class TestChurn:
             assert [row.reason_rank for row in listed] == [1, 2, 3][: len(listed)]
             assert all(first.odds_multiplier >= second.odds_multiplier > 1 for first, second in pairwise(listed))
         evidence = {
-            "failed_payments": "raw_invoices JOIN raw_subscriptions USING (subscription_id) WHERE failed_at IS NOT NULL",
+            "failed_payments": "raw_invoices JOIN raw_subscriptions USING (subscription_id) WHERE failed_at NOTNULL",
             "low_nps": "raw_nps WHERE nps_score <= 7",
         }
         for reason, source in evidence.items():
@@ -199,7 +199,8 @@ class TestPaymentFailure:
 class TestSatisfaction:
     def test_beats_the_mean_and_the_rule_on_the_held_out_quarter(self, spark, large, tmp_path):
         rows = queries.csat_prediction(spark, large, model_dir=str(tmp_path)).collect()
-        resolved = "(SELECT *, if(csat BETWEEN 1 AND 5, csat, NULL) AS valid FROM raw_tickets WHERE resolved_at NOTNULL)"
+        resolved = """(SELECT *, if(csat BETWEEN 1 AND 5, csat, NULL) AS valid
+            FROM raw_tickets WHERE resolved_at IS NOT NULL)"""
         expected = select(f"SELECT ticket_id, valid FROM {resolved} WHERE created_at >= '2024-10-01'", large)
         assert_rows([(ticket, csat) for ticket, _, csat in rows], expected)
         [(mean,)] = select(f"SELECT avg(valid) FROM {resolved} WHERE created_at < '2024-10-01'", large)
@@ -210,7 +211,8 @@ class TestSatisfaction:
 
     def test_ratings_of_scored_tickets_change_no_prediction(self, spark, odd_dir, tmp_path):
         changes = {tables.TICKETS: lambda row: row if row["created_at"] < AFTER_TRAINING else row | {"csat": 1}}
-        full, angry = (queries.csat_prediction(spark, each).drop("csat") for each in (odd_dir, altered(tmp_path, changes)))
+        folders = odd_dir, altered(tmp_path, changes)
+        full, angry = (queries.csat_prediction(spark, each).drop("csat") for each in folders)
         assert_rows(full, angry)
         assert all(1 <= predicted <= 5 for _, predicted in full.collect())
 
@@ -219,10 +221,12 @@ class TestSegments:
     def test_explain_most_of_the_variance_and_place_new_customers(self, spark, large, tmp_path):
         result = queries.customer_segments(spark, large, model_dir=str(tmp_path))
         names = ", ".join(f"count(*) FILTER (event_name = '{share[:-6]}') / count(*)" for share in segments.SHARES)
-        assert_rows(result.drop("segment"), select(f"SELECT user_id, count(*), {names} FROM raw_events GROUP BY 1", large))
+        profiles = select(f"SELECT user_id, count(*), {names} FROM raw_events GROUP BY user_id", large)
+        assert_rows(result.drop("segment"), profiles)
         rows = np.array(result.select("segment", *segments.SHARES).collect())
         members = [rows[rows[:, 0] == segment, 1:] for segment in range(4)]
-        assert sum(len(part) * part.var(axis=0).sum() for part in members) <= 0.45 * len(rows) * rows[:, 1:].var(axis=0).sum()
+        unexplained = sum(len(part) * part.var(axis=0).sum() for part in members)
+        assert unexplained <= 0.45 * len(rows) * rows[:, 1:].var(axis=0).sum()
 
         summary = [(segment, len(part), *part.mean(axis=0).tolist()) for segment, part in enumerate(members)]
         assert_rows(spark.read.parquet(str(tmp_path / "segments")), summary)

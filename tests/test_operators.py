@@ -113,8 +113,10 @@ class TestRanking:
         groups = {"one": [5], "two": [-3, 40], None: [dice.choice([9, dice.randrange(-50, 50)]) for _ in range(200)]}
         rows = [(name, value) for name, values in groups.items() for value in values] + [("two", None), ("no", None)]
         quantiles = {"low": 0.0, "median": 0.5, "tail": 0.9, "high": 1.0}
-        found = ranking.exact_quantiles(frame(spark, "g string, v bigint", rows), ["g"], F.col("v"), quantiles, bucket_width)
-        assert_rows(found, [(name, *np.quantile(values, [*quantiles.values()]).tolist()) for name, values in groups.items()])
+        grouped = frame(spark, "g string, v bigint", rows)
+        found = ranking.exact_quantiles(grouped, ["g"], F.col("v"), quantiles, bucket_width)
+        expected = [(name, *np.quantile(values, [*quantiles.values()]).tolist()) for name, values in groups.items()]
+        assert_rows(found, expected)
 
     def test_running_totals_span_many_ranges(self, spark, dice):
         rows = [(dice.choice([10, 10, dice.randrange(100)]), name) for name in range(500)]

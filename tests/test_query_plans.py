@@ -28,7 +28,8 @@ def test_no_report_pairs_all_rows_or_leaves_the_jvm(plan, name):
 
 
 @pytest.mark.parametrize(
-    "name", ["kpi_daily", "retention_cohort_monthly", "rolling_active_users", "growth_accounting_weekly", "customer_360"]
+    "name",
+    ["kpi_daily", "retention_cohort_monthly", "rolling_active_users", "growth_accounting_weekly", "customer_360"],
 )
 def test_events_are_scanned_once_and_for_two_columns(plan, name):
     assert event_scans(plan(name)) == [{"user_id", "event_time"}]

@@ -143,7 +143,8 @@ class TestScratch:
 
 class TestCsv:
     def test_awkward_text_survives_a_round_trip(self, spark, tmp_path):
-        texts = [None, "NA", "null", " padded\t", "a,b", '"quoted"', 'a""b', "back\\", '\\"', "#first", "製造", "x" * 50_000]
+        texts = [None, "NA", "null", " padded\t", "a,b", '"quoted"', 'a""b', "back\\", '\\"', "#first", "製造"]
+        texts += ["x" * 50_000]
         texts += ["two\nlines", "two\r\nlines", "two\rlines"]
         rows = frame(spark, "text string, rate double", [(text, 1e-7 / 3) for text in texts]).coalesce(1)
         write_csv(rows, str(tmp_path))

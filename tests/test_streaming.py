@@ -149,7 +149,7 @@ def test_kpis_are_corrected_as_invoices_settle_or_move(warehouse, courier):
 
 def test_reopenings_are_counted_within_and_across_batches(warehouse, courier):
     def updates(*resolved_by_arrival):
-        return "\n".join(f"t,u,2025-01-01,bug,{resolved},,{arrival},2025-01-09" for arrival, resolved in resolved_by_arrival)
+        return "\n".join(f"t,u,2025-01-01,bug,{day},,{arrival},2025-01-09" for arrival, day in resolved_by_arrival)
 
     courier.deliver(TICKETS, updates((2, "2025-01-02"), (1, ""), (1, "")))
     courier.run(warehouse, tickets.start_ticket_state)
