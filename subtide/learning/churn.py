@@ -104,7 +104,7 @@ def customer_snapshots(records: CustomerRecords, days: Sequence[date]) -> DataFr
         "subscription_id",
     ).withColumn("known_at", F.greatest("issued_at", "failed_at", F.col("start_at").cast("timestamp_ntz")))
     sources = {
-        "subscription": (records.subscriptions.join(records.plans, "plan_id", "left"), _subscription_facts),
+        "subscription": (lookup_join(records.subscriptions, records.plans, "plan_id", "left"), _subscription_facts),
         "usage": (records.events.where(on_or_before("event_time", max(days))), _usage_facts),
         "billing": (failures, _billing_facts),
         "support": (records.tickets, _support_facts),

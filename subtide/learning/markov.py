@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from subtide.errors import ModelFitError
 from subtide.functions.dates import month_index, steps
 from subtide.functions.measures import count_sum, ratio
-from subtide.model.staging import priced_subscriptions
+from subtide.metrics.recurring_revenue import plan_migrations
 from subtide.sources.scratch import materialize
 
 # Each engagement level, with the fewest events in a month that reach it.
@@ -22,25 +22,6 @@ ENGAGEMENT_LEVELS = {"idle": 0, "light": 1, "regular": 5, "heavy": 20}
 MAX_PLANS = 1000
 
 
-def plan_moves(subscriptions: DataFrame, plans: DataFrame, as_of: date) -> DataFrame:
-    """How many `moves` users made from `plan_id` at one month end to `next_plan_id` at the next; null is leaving.
-
-    At a month end a user is on the dearest of their live plans, and of equally dear ones on that with the smallest id.
-    """
-    last_month = month_index(as_of)
-    live_months = steps(month_index("start_at"), F.least(month_index("end_at") - 1, last_month))
-    held = (
-        priced_subscriptions(subscriptions, plans)
-        .withColumn("month", F.explode(live_months))
-        .groupBy("user_id", "month")
-        .agg(F.min(F.struct(-F.col("price_usd"), "plan_id"))["plan_id"].alias("plan_id"))
-    )
-    history = Window.partitionBy("user_id").orderBy("month")
-    next_plan = F.when(F.lead("month").over(history) == F.col("month") + 1, F.lead("plan_id").over(history))
-    observed = held.withColumn("next_plan_id", next_plan).where(F.col("month") < last_month)
-    return observed.groupBy("plan_id", "next_plan_id").agg(F.count("*").alias("moves"))
-
-
 def plan_lifetime_value(subscriptions: DataFrame, plans: DataFrame, as_of: date, discount: float = 0.99) -> DataFrame:
     """The expected revenue of a customer on each plan until they leave, this month's included, discounted monthly.
 
@@ -49,13 +30,12 @@ def plan_lifetime_value(subscriptions: DataFrame, plans: DataFrame, as_of: date,
     prices = dict(plans.select("plan_id", F.col("price_usd").cast("double")).take(MAX_PLANS + 1))
     if len(prices) > MAX_PLANS:
         raise ModelFitError(f"lifetime value is limited to a price list of {MAX_PLANS} plans")
-    moves = materialize(plan_moves(subscriptions, plans, as_of))
+    moves = materialize(plan_migrations(subscriptions, plans, as_of))
 
-    place = {plan_id: number for number, plan_id in enumerate([*prices, None])}
-    counts = np.zeros((len(prices), len(place)))
-    for plan_id, next_plan_id, count in moves.collect():
-        counts[place[plan_id], place[next_plan_id]] = count
-    chances = counts[:, :-1] / np.maximum(counts.sum(axis=1, keepdims=True), 1)
+    place = {plan_id: number for number, plan_id in enumerate(prices)}
+    chances = np.zeros((len(prices), len(prices)))
+    for move in moves.where(F.isnotnull("next_plan_id")).collect():
+        chances[place[move.plan_id], place[move.next_plan_id]] = move.share
     values = np.linalg.solve(np.eye(len(prices)) - discount * chances, np.array(list(prices.values())))
 
     value_of = F.map_from_arrays(F.lit(list(prices)), F.lit(values.tolist())).cast("map<string,double>")

@@ -7,10 +7,12 @@ from datetime import date
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from subtide.functions.dates import month_of
 from subtide.functions.measures import count_sum, money_sum, ratio
 from subtide.model.staging import priced_subscriptions
 from subtide.model.vocabulary import is_canceled
 from subtide.operators.joins import add_up, stack
+from subtide.operators.timeline import coverage_changes
 
 
 def churn_by_segment(users: DataFrame, subscriptions: DataFrame, plans: DataFrame) -> DataFrame:
@@ -93,6 +95,27 @@ def subscription_survival(subscriptions: DataFrame, as_of: date) -> DataFrame:
     )
 
 
+def customer_win_backs(subscriptions: DataFrame, as_of: date, quick_days: int = 90) -> DataFrame:
+    """Per month in which customers lost their last live subscription: how many were back by `as_of`, and how soon.
+
+    A plan change without a gap is no departure. Recent months have had less time to win anybody back.
+    """
+    changes = coverage_changes(subscriptions, ["user_id"], "start_at", "end_at").where(F.col("step") <= as_of)
+    days_away = F.datediff(F.lead("step").over(Window.partitionBy("user_id").orderBy("step")), "step")
+    return (
+        changes.withColumn("days_away", days_away)
+        .where(F.col("change") < 0)
+        .groupBy(month_of("step").alias("month_start"))
+        .agg(
+            F.count("*").alias("departures"),
+            F.count("days_away").alias("returns"),
+            F.count_if(F.col("days_away") <= quick_days).alias("quick_returns"),
+            ratio(F.count("days_away"), F.count("*")).alias("win_back_rate"),
+            F.avg("days_away").alias("avg_days_away"),
+        )
+    )
+
+
 def activity_before_churn(
     subscriptions: DataFrame, activity: DataFrame, support: DataFrame, weeks_before: int = 12, weeks_after: int = 4
 ) -> DataFrame:

@@ -11,7 +11,7 @@ from subtide.functions.dates import day_of, month_from_index, month_index
 from subtide.functions.measures import money_sum, money_total, ratio
 from subtide.metrics.paid_revenue import payments_with
 from subtide.model.vocabulary import is_failed, is_live_on, is_paid
-from subtide.operators.joins import add_up, by_size, stack
+from subtide.operators.joins import add_up, by_size, lookup_join, stack
 from subtide.operators.keyed import last_per_key
 from subtide.operators.timeline import coverage_changes, fill_timeline
 
@@ -28,7 +28,7 @@ def customer_360(
 ) -> DataFrame:
     """One row per user: MRR on `as_of`, and their whole history of use, billing, support and NPS."""
     subscribed = (
-        subscriptions.join(plans, "plan_id", "left")
+        lookup_join(subscriptions, plans, "plan_id", "left")
         .groupBy("user_id")
         .agg(F.count("*").alias("subscriptions"), money_sum("price_usd", is_live_on(as_of)).alias("mrr_usd"))
     )

@@ -57,6 +57,11 @@ def active_customers_by_plan(spark: SparkSession, location: str, *, as_of: date
     return recurring_revenue.active_customers_by_plan(*read_tables(spark, location, SUBSCRIPTIONS, PLANS), as_of)
 
 
+def plan_migrations(spark: SparkSession, location: str, *, as_of: date = CLOSING_DAY) -> DataFrame:
+    """Where each plan's customers are a month later: on the same plan, on which other one, or gone."""
+    return recurring_revenue.plan_migrations(*read_tables(spark, location, SUBSCRIPTIONS, PLANS), as_of)
+
+
 def cohort_lifetime_revenue(spark: SparkSession, location: str, *, as_of: date = CLOSING_DAY) -> DataFrame:
     """Cumulative paid revenue per signed-up user, by cohort and age."""
     return paid_revenue.cohort_lifetime_revenue(*read_tables(spark, location, USERS, SUBSCRIPTIONS, INVOICES), as_of)
@@ -154,6 +159,11 @@ def subscription_survival(spark: SparkSession, location: str, *, as_of: date = C
     return churn.subscription_survival(*read_tables(spark, location, SUBSCRIPTIONS), as_of)
 
 
+def customer_win_backs(spark: SparkSession, location: str, *, as_of: date = CLOSING_DAY) -> DataFrame:
+    """How many customers who left have come back, and after how long."""
+    return churn.customer_win_backs(*read_tables(spark, location, SUBSCRIPTIONS), as_of)
+
+
 def activity_before_churn(spark: SparkSession, location: str) -> DataFrame:
     """Use and support contact in the weeks around a cancellation."""
     subscriptions, events, tickets = read_tables(spark, location, SUBSCRIPTIONS, EVENTS, TICKETS)

@@ -11,7 +11,7 @@ from datetime import date
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from subtide.functions.dates import month_from_index, month_index
+from subtide.functions.dates import month_from_index, month_index, steps
 from subtide.functions.measures import money_sum, money_total, ratio
 from subtide.model.staging import priced_subscriptions
 from subtide.operators.joins import add_up
@@ -121,3 +121,28 @@ def active_customers_by_plan(subscriptions: DataFrame, plans: DataFrame, as_of:
         "active_customers",
         money_total(F.col("active_subscriptions") * F.col("price_usd")).alias("mrr_usd"),
     )
+
+
+def plan_migrations(subscriptions: DataFrame, plans: DataFrame, as_of: date) -> DataFrame:
+    """How many `moves` users made from `plan_id` at one month end to `next_plan_id` at the next; null is leaving.
+
+    `share` is among all moves from the same plan. At a month end a user is on the dearest of their live plans, and of
+    equally dear ones on that with the smallest id.
+    """
+    last_month = month_index(as_of)
+    live_months = steps(month_index("start_at"), F.least(month_index("end_at") - 1, last_month))
+    held = (
+        priced_subscriptions(subscriptions, plans)
+        .withColumn("month", F.explode(live_months))
+        .groupBy("user_id", "month")
+        .agg(F.min(F.struct(-F.col("price_usd"), "plan_id"))["plan_id"].alias("plan_id"))
+    )
+    history = Window.partitionBy("user_id").orderBy("month")
+    next_plan = F.when(F.lead("month").over(history) == F.col("month") + 1, F.lead("plan_id").over(history))
+    return (
+        held.withColumn("next_plan_id", next_plan)
+        .where(F.col("month") < last_month)
+        .groupBy("plan_id", "next_plan_id")
+        .agg(F.count("*").alias("moves"))
+        .withColumn("share", ratio("moves", F.sum("moves").over(Window.partitionBy("plan_id"))))
+    )

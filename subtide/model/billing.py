@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from subtide.functions.dates import month_from_index, month_index, shift_month, steps
 from subtide.model.staging import priced_subscriptions
+from subtide.operators.joins import lookup_join, stack
 
 # Monthly invoices go out on the 1st at 09:00.
 ISSUE_TIME = timedelta(hours=9)
@@ -45,8 +46,9 @@ def billing_schedule(
 
 
 def sampled_subscriptions(subscriptions: DataFrame, plans: DataFrame, sample: DataFrame) -> DataFrame:
-    """The priced subscriptions of the users in a sample."""
-    theirs = subscriptions.join(sample.select("user_id"), "user_id", "left_semi")
-    return priced_subscriptions(theirs, plans).select(
-        "user_id", "subscription_id", "plan_id", "start_at", "end_at", "status", "price_usd"
-    )
+    """The priced subscriptions of the users in a sample. A user without one has a single row of nulls."""
+    drawn = sample.select("user_id")
+    theirs = lookup_join(priced_subscriptions(subscriptions, plans), drawn, "user_id", "left_semi")
+    without_any = drawn.join(theirs.select("user_id").distinct(), "user_id", "left_anti")
+    columns = ["user_id", "subscription_id", "plan_id", "start_at", "end_at", "status", "price_usd"]
+    return stack([theirs.select(*columns), without_any])

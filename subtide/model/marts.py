@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from subtide.functions.columns import first_match
 from subtide.functions.dates import month_of, steps
 from subtide.model.vocabulary import is_canceled
-from subtide.operators.joins import by_size
+from subtide.operators.joins import by_size, lookup_join
 from subtide.session import shuffle_width
 from subtide.sources.tables import BI_SUBSCRIPTION_MONTHLY, BI_USER_DAILY
 
@@ -51,7 +51,7 @@ def bi_subscription_monthly(billing: DataFrame, dim_plan: DataFrame, churn: Data
     plans = dim_plan.select("plan_id", "plan_name", F.col("price_usd").alias("plan_price_usd"))
     return (
         billing.join(by_size(churn.select("subscription_id", "churn_date")), "subscription_id", "left")
-        .join(plans, "plan_id")
+        .transform(lookup_join, plans, "plan_id")
         .withColumn("churn_date", F.when(month_of("churn_date") == F.col("month_start"), F.col("churn_date")))
         .withColumn("churned_flag", F.isnotnull("churn_date").cast("int"))
         .select(*BI_SUBSCRIPTION_MONTHLY.columns)
@@ -65,7 +65,7 @@ def churn_summary_candidates(users: DataFrame, subscriptions: DataFrame, plans:
     `subscriptions` and `surveys` counts mean anything. Both are counted before they meet, so they are never multiplied.
     """
     held = (
-        subscriptions.join(plans, "plan_id")
+        lookup_join(subscriptions, plans, "plan_id")
         .groupBy("user_id")
         .agg(
             F.count("*").alias("subscriptions"),

@@ -172,7 +172,7 @@ def sample_users_with_subscriptions(
     """A repeatable random sample of users with their priced subscriptions. A user without one has a row of nulls."""
     users, subscriptions, plans = read_tables(spark, location, USERS, SUBSCRIPTIONS, PLANS)
     sample = materialize(sample_exactly(users.select("user_id"), "user_id", size, seed))
-    return sample.join(billing.sampled_subscriptions(subscriptions, plans, sample), "user_id", "left")
+    return billing.sampled_subscriptions(subscriptions, plans, sample)
 
 
 def billing_schedule(

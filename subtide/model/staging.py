@@ -12,14 +12,12 @@ from subtide.functions.dates import day_of, hours_between, month_of
 from subtide.functions.measures import MONEY
 from subtide.functions.parsing import json_field
 from subtide.model.vocabulary import is_failed, is_paid
+from subtide.operators.joins import lookup_join
 
 
 def priced_subscriptions(subscriptions: DataFrame, plans: DataFrame) -> DataFrame:
-    """Subscriptions with their plan's `price_usd`. Those of an unknown plan drop out.
-
-    Spark broadcasts the plan list after checking its size, so a popular plan causes no skew.
-    """
-    return subscriptions.join(plans.select("plan_id", "price_usd"), "plan_id")
+    """Subscriptions with their plan's `price_usd`. Those of an unknown plan drop out."""
+    return lookup_join(subscriptions, plans.select("plan_id", "price_usd"), "plan_id")
 
 
 def stg_users(users: DataFrame, attributes: DataFrame) -> DataFrame:

@@ -6,7 +6,8 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from subtide.functions.columns import all_matches, first_match
-from subtide.functions.dates import day_of, or_never
+from subtide.functions.dates import day_of, month_of, or_never
+from subtide.functions.measures import ratio
 from subtide.functions.parsing import empty_as_null
 from subtide.model.vocabulary import CSAT_SCALE, is_canceled
 from subtide.operators.joins import lookup_join, stack
@@ -68,6 +69,19 @@ def inconsistent_rows(
     )
 
 
+def double_counted_events(events: DataFrame) -> DataFrame:
+    """Per month and event name: how many events repeat another's user, name and exact time under a different id.
+
+    Such retries pass the key check, and each inflates the activity fact.
+    """
+    return (
+        events.groupBy(month_of("event_time").alias("month_start"), "event_name")
+        .agg(F.count("*").alias("event_count"), F.count_distinct("user_id", "event_time").alias("actions"))
+        .withColumn("surplus_events", F.col("event_count") - F.col("actions"))
+        .withColumn("surplus_share", ratio("surplus_events", "event_count"))
+    )
+
+
 def feed_changes(feed: DataFrame, users: DataFrame) -> DataFrame:
     """The users that a feed repeats, adds, removes or relabels, with the `changed_columns` of the relabelled ones."""
     labels = F.struct(*(empty_as_null(name).alias(name) for name in _LABELS))

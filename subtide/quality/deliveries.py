@@ -7,7 +7,11 @@ from pyspark.sql import functions as F
 
 from subtide.functions.columns import first_match
 from subtide.functions.dates import day_of
+from subtide.functions.measures import count_sum
+from subtide.operators.constraints import rejected_rows
 from subtide.operators.joins import lookup_join
+from subtide.operators.keyed import with_keys_of
+from subtide.sources.scratch import materialize
 from subtide.sources.tables import Activity
 
 
@@ -47,3 +51,24 @@ def arrival_delays(activity: Activity, deliveries: DataFrame) -> DataFrame:
         )
     )
     return volume.join(firsts, "received_date", "left").fillna(0, ["first_deliveries", "late_rows", "future_rows"])
+
+
+def delivery_outcomes(activity: Activity, deliveries: DataFrame, owners: DataFrame, stored: DataFrame) -> DataFrame:
+    """What an append would do with every delivered row, as the `row_count` of each `outcome`.
+
+    An outcome is a reason for rejection, 'already_stored', 'inserted', or 'repeat' for the further rows of an inserted
+    id.
+    """
+    key = activity.id_column
+    screened = screen_deliveries(activity, deliveries.select(*activity.stored.required), owners)
+    per_id = materialize(screened.groupBy(F.when(F.isnull("reason"), F.col(key)).alias(key), "reason").count())
+    sound = per_id.where(F.isnull("reason"))
+    known = with_keys_of(stored.select(key), sound, [key]).withColumn("is_stored", F.lit(True))
+    is_new = F.isnull("is_stored")
+    totals = sound.join(known, key, "left").agg(
+        count_sum("count", ~is_new).alias("already_stored"),
+        F.count_if(is_new).alias("inserted"),
+        count_sum(F.col("count") - 1, is_new).alias("repeat"),
+    )
+    outcomes = totals.unpivot([], totals.columns, "outcome", "row_count")
+    return outcomes.union(rejected_rows(per_id).select("reason", "count")).where(F.col("row_count") > 0)

@@ -11,8 +11,8 @@ from pyspark.sql import functions as F
 from subtide.functions.parsing import empty_as_null
 from subtide.operators import constraints
 from subtide.operators.joins import stack
-from subtide.quality import audits
-from subtide.quality.deliveries import arrival_delays
+from subtide.quality import audits, deliveries
+from subtide.session import in_parallel
 from subtide.sources.folders import TableFolder, TableSource, open_tables, read_tables
 from subtide.sources.tables import (
     ACTIVITIES,
@@ -24,6 +24,7 @@ from subtide.sources.tables import (
     SUBSCRIPTIONS,
     TICKETS,
     USERS,
+    Activity,
     Table,
 )
 
@@ -88,10 +89,26 @@ def audit_inconsistent_rows(spark: SparkSession, location: str) -> DataFrame:
     return audits.inconsistent_rows(*read_tables(spark, location, USERS, SUBSCRIPTIONS, EVENTS, INVOICES, TICKETS))
 
 
+def double_counted_events(spark: SparkSession, location: str) -> DataFrame:
+    """How many stored events are the same action under another id."""
+    return audits.double_counted_events(*read_tables(spark, location, EVENTS))
+
+
+def delivery_outcomes(spark: SparkSession, location: str, *, inbox: str | None = None) -> DataFrame:
+    """How many incoming rows an append would insert, skip or reject, so that every row is accounted for."""
+    stored, received = open_tables(spark, location), TableFolder(spark, inbox or location)
+
+    def outcomes(kind: Activity) -> DataFrame:
+        inputs = received.read(kind.incoming), stored.read(kind.owners), stored.read(kind.stored)
+        return _about(kind.incoming, deliveries.delivery_outcomes(kind, *inputs))
+
+    return stack(in_parallel(spark, outcomes, ACTIVITIES))
+
+
 def late_arrival_audit(spark: SparkSession, location: str) -> DataFrame:
     """How often and how late each kind of activity is delivered, per day of receipt."""
     inbox = TableFolder(spark, location)
-    return stack(_about(a.incoming, arrival_delays(a, inbox.read(a.incoming))) for a in ACTIVITIES)
+    return stack(_about(a.incoming, deliveries.arrival_delays(a, inbox.read(a.incoming))) for a in ACTIVITIES)
 
 
 def feed_changes(spark: SparkSession, location: str, *, inbox: str | None = None) -> DataFrame:

@@ -2,11 +2,15 @@
 
 from __future__ import annotations
 
+import csv
+import io
+import re
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from subtide.errors import AlreadyBuiltError
-from subtide.sources.storage import Location
+from subtide.sources.storage import Location, OwnFolder, join
 
 # Quotes are doubled rather than escaped by a backslash, and white space belongs to its field.
 _DIALECT = {
@@ -29,15 +33,30 @@ def read_csv(spark: SparkSession, path: str, schema: StructType | None = None) -
 
 
 def write_csv(rows: DataFrame, folder: str) -> None:
-    """Write a folder of CSV files, each with a header. No rows still give one file with the header.
+    """Write a folder of numbered CSV files, each with a header. No rows still give one file with the header.
 
-    An earlier export in the folder is replaced. A folder that holds anything else is refused and left as it is.
+    The files are written aside first, so a job that fails leaves an earlier export as it was. They then take the place
+    of the earlier files of the same number, and any beyond those are cut to their header. No path is ever removed. A
+    folder that holds other files is refused, since whoever reads the export would read them too.
     """
-    foreign = [name for name in Location(rows.sparkSession, folder).names() if not _is_export_file(name)]
-    if foreign:
+    spark = rows.sparkSession
+    earlier = [name for name in Location(spark, folder).names() if not name.startswith(("_", "."))]
+    if foreign := [name for name in earlier if not re.fullmatch(r"part-\d+\.csv", name)]:
         raise AlreadyBuiltError(f"{folder} holds files that are not an export, such as {foreign[0]}")
-    rows.write.options(**_DIALECT).mode("overwrite").csv(folder)
-
-
-def _is_export_file(name: str) -> bool:
-    return name in ("_SUCCESS", "_temporary") or (name.startswith("part-") and name.endswith(".csv"))
+    aside = OwnFolder(spark, folder, "_export")
+    try:
+        rows.write.options(**_DIALECT).csv(str(aside))
+        written = [name for name in aside.names() if name.endswith(".csv")]
+        parts = {f"part-{number:05d}.csv": name for number, name in enumerate(written)}
+        for part, name in parts.items():
+            Location(spark, join(str(aside), name)).move_to(join(folder, part))
+    finally:
+        aside.remove()
+    for surplus in set(earlier).difference(parts):
+        Location(spark, join(folder, surplus)).write_text(_header_line(rows.columns))
+
+
+def _header_line(columns: list[str]) -> str:
+    line = io.StringIO()
+    csv.writer(line, lineterminator="\n").writerow(columns)
+    return line.getvalue()

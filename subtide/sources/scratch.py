@@ -36,7 +36,7 @@ def scratch_folder(spark: SparkSession, purpose: str) -> str:
 
 
 def _write_and_reopen(rows: DataFrame, folder: OwnFolder, spark: SparkSession) -> DataFrame:
-    rows.write.parquet(str(folder))
+    folder.write_parquet(rows)
     return spark.read.schema(rows.schema).parquet(str(folder))
 
 

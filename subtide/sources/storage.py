@@ -2,9 +2,10 @@
 
 from __future__ import annotations
 
+from contextlib import closing
 from uuid import uuid4
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 
 def join(folder: str, *names: str) -> str:
@@ -38,25 +39,33 @@ class Location:
         return sorted(status.getPath().getName() for status in self._fs.listStatus(self._path))
 
     def read_text(self) -> str:
-        stream = self._fs.open(self._path)
-        try:
+        with closing(self._fs.open(self._path)) as stream:
             return bytes(stream.readAllBytes()).decode()
-        finally:
-            stream.close()
+
+    def write_text(self, text: str) -> None:
+        with closing(self._fs.create(self._path)) as stream:
+            stream.write(bytearray(text.encode()))
 
     def create_text(self, text: str) -> bool:
         """Make a new file appear whole or not at all. Returns false, and changes nothing, if it exists already."""
-        pending = self._path.suffix(f".{uuid4().hex}.pending")
-        stream = self._fs.create(pending, False)
-        try:
-            stream.write(bytearray(text.encode()))
-        finally:
-            stream.close()
-        created = not self.exists() and self._fs.rename(pending, self._path)
+        pending = Location(self._spark, f"{self}.{uuid4().hex}.pending")
+        pending.write_text(text)
+        created = not self.exists() and self._fs.rename(pending._path, self._path)
         if not created:
-            self._fs.delete(pending, False)
+            self._fs.delete(pending._path, False)
         return created
 
+    def make_folder(self) -> None:
+        self._fs.mkdirs(self._path)
+
+    def move_to(self, target: str) -> None:
+        """Rename within one file system. A file at `target` gets this one's content."""
+        hadoop = self._spark._jvm.org.apache.hadoop.fs
+        options = self._spark.sparkContext._gateway.new_array(hadoop.Options.Rename, 1)
+        options[0] = hadoop.Options.Rename.OVERWRITE
+        context = hadoop.FileContext.getFileContext(self._fs.getUri(), self._fs.getConf())
+        context.rename(self._path, hadoop.Path(target), options)
+
 
 class OwnFolder(Location):
     """A folder under a new random name. Nobody else has files in it, so it is the only kind that may be removed."""
@@ -65,10 +74,15 @@ class OwnFolder(Location):
         self.name = f"{prefix}-{uuid4().hex}"
         super().__init__(spark, join(parent, self.name))
 
+    def write_parquet(self, rows: DataFrame, *partition_by: str) -> None:
+        # No success marker is needed: nothing refers to this folder until the write has returned.
+        writer = rows.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "false")
+        writer.partitionBy(*partition_by).parquet(str(self))
+
     def remove(self) -> None:
         self._fs.delete(self._path, True)
 
     def remove_at_exit(self) -> None:
         """Have the folder, and whatever is in it by then, removed when the application ends."""
-        self._fs.mkdirs(self._path)
+        self.make_folder()
         self._fs.deleteOnExit(self._path)

@@ -135,12 +135,12 @@ class Draft(Release):
         self._loads.append(load)
         path = join(table.layer, table.name, load.name)
         if table.dated_by is None:
-            table.conform(rows).write.parquet(str(load))
+            load.write_parquet(table.conform(rows))
             written = [Folder(path)]
         else:
             dated = table.conform(rows).withColumn("period", period_of(table.dated_by, self.grain))
             # Rebalancing splits a heavy period over many tasks and packs light ones, so files come out evenly sized.
-            dated.hint("rebalance", "period").write.partitionBy("period").parquet(str(load))
+            load.write_parquet(dated.hint("rebalance", "period"), "period")
             names = [name for name in load.names() if name.startswith("period=")]
             written = [Folder(join(path, name), name.removeprefix("period=")) for name in names]
         if not written:

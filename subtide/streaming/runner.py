@@ -37,8 +37,8 @@ class Inbox:
     files_per_batch: int | None = None
 
     def deliveries(self, spark: SparkSession, activity: Activity) -> DataFrame:
-        """One kind of activity as a stream."""
-        reader = spark.readStream.schema(activity.incoming.schema)
+        """One kind of activity as a stream. Its files may lie in subfolders."""
+        reader = spark.readStream.schema(activity.incoming.schema).option("recursiveFileLookup", "true")
         if self.files_per_batch is not None:
             reader = reader.option("maxFilesPerTrigger", self.files_per_batch)
         return reader.parquet(TableFolder(spark, self.root).path_of(activity.incoming))

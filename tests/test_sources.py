@@ -155,9 +155,16 @@ class TestCsv:
         assert_rows(read_csv(spark, str(tmp_path)).select("a", "b"), [("1", "x\ny"), ("2", None)])
 
     def test_an_empty_export_replaces_a_full_one_and_has_a_header(self, spark, tmp_path):
-        write_csv(frame(spark, NAMES, "1,a\n2,b"), str(tmp_path))
+        write_csv(spark.range(3, numPartitions=3).selectExpr("id", "'a' AS name"), str(tmp_path))
         write_csv(NAMES.empty(spark), str(tmp_path))
-        assert [path.read_text() for path in tmp_path.glob("*.csv")] == ["id,name\n"]
+        assert [path.read_text() for path in tmp_path.glob("*.csv")] == ["id,name\n"] * 3
+        assert read_csv(spark, str(tmp_path)).isEmpty()
+
+    def test_a_failed_export_leaves_the_earlier_one(self, spark, tmp_path):
+        write_csv(spark.range(2), str(tmp_path))
+        with pytest.raises(Exception, match="USER_RAISED_EXCEPTION"):
+            write_csv(spark.range(2).selectExpr("if(id = 1, raise_error('lost'), 7) AS id"), str(tmp_path))
+        assert_lines(read_csv(spark, str(tmp_path)), "0\n1")
 
     def test_a_folder_with_other_files_is_refused(self, spark, tmp_path):
         (tmp_path / "notes.csv").write_text("mine")
