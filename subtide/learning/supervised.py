@@ -1,7 +1,6 @@
 """What the predictive models share: leak-free history, fitting and saving, and the quality report.
 
-All are regularised linear models. They fit in a few passes over the data, come out calibrated, and can be explained
-signal by signal.
+All are regularised linear models. They are cheap to fit, come out calibrated, and can be explained signal by signal.
 """
 
 from __future__ import annotations
@@ -19,6 +18,7 @@ from pyspark.sql import functions as F
 from subtide.functions.measures import on_scale, ratio
 from subtide.model.scoring import PROFILE_DEFAULTS
 from subtide.model.vocabulary import NPS_SCALE, USAGE_SCALE
+from subtide.sources.scratch import staged
 from subtide.sources.storage import join
 
 logger = logging.getLogger(__name__)
@@ -48,7 +48,10 @@ class LinearModel:
     intercept: float
 
     @classmethod
-    def load(cls, kind: type[LinearRegressionModel | LogisticRegressionModel], model_dir: str, signals: Signals):
+    def load(
+        cls, kind: type[LinearRegressionModel | LogisticRegressionModel], model_dir: str, signals: Signals
+    ) -> LinearModel:
+        """Read a model that was fitted to these signals, in this order."""
         saved = kind.load(join(model_dir, "model"))
         return cls(signals, dict(zip(signals, saved.coefficients.toArray().tolist(), strict=True)), saved.intercept)
 
@@ -73,13 +76,18 @@ def _training_rows(examples: DataFrame, signals: Signals, label: str, prior_labe
     prior = examples.sparkSession.range(1, numPartitions=1).select(
         F.array_repeat(F.lit(0.0), len(signals)), F.explode(F.array(*map(F.lit, prior_labels)))
     )
-    rows = examples.select(F.array(*map(_value, signals.values())).alias("features"), label).union(prior)
-    return rows.select(array_to_vector(F.col("features")).alias("features"), F.col(label).cast("double").alias("label"))
+    return examples.select(F.array(*map(_value, signals.values())), label).union(prior).toDF("features", "label")
+
+
+def _with_vectors(rows: DataFrame) -> DataFrame:
+    return rows.withColumn("features", array_to_vector(F.col("features")))
 
 
 def fit_classifier(examples: DataFrame, signals: Signals, label: str, model_dir: str) -> LinearModel:
     """Fit a logistic regression to a 0/1 label, save it in the new folder `model_dir`, and return it as saved."""
-    fitted = LogisticRegression(regParam=_RIDGE).fit(_training_rows(examples, signals, label, (0, 1)))
+    # The solver passes over its rows dozens of times, so equal examples become one weighted row first.
+    with staged(_training_rows(examples, signals, label, (0, 1)).groupBy("features", "label").count()) as distinct:
+        fitted = LogisticRegression(regParam=_RIDGE, weightCol="count").fit(_with_vectors(distinct))
     fitted.save(join(model_dir, "model"))
     return LinearModel.load(LogisticRegressionModel, model_dir, signals)
 
@@ -88,7 +96,8 @@ def fit_regression(
     examples: DataFrame, signals: Signals, label: str, scale: tuple[int, int], model_dir: str
 ) -> LinearModel:
     """Fit a linear regression to a label on a scale, save it in the new folder `model_dir`, and return it as saved."""
-    fitted = LinearRegression(regParam=_RIDGE, solver="normal").fit(_training_rows(examples, signals, label, scale))
+    rows = _with_vectors(_training_rows(examples, signals, label, scale))
+    fitted = LinearRegression(regParam=_RIDGE, solver="normal").fit(rows)
     fitted.save(join(model_dir, "model"))
     return LinearModel.load(LinearRegressionModel, model_dir, signals)
 

@@ -13,9 +13,6 @@ from subtide.operators.joins import lookup_join, stack
 from subtide.operators.sessions import bursts, merge_into_sessions
 from subtide.sources.scratch import materialize
 
-# The steps of activation in order: the column that counts each, and the event that completes it.
-ACTIVATION_STEPS = {"logged_in": LOGIN, "used_feature": FEATURE_USED, "exported": EXPORT_REPORT}
-
 
 def user_sessions(events: DataFrame, gap: timedelta = SESSION_GAP) -> DataFrame:
     """Each user's numbered sessions. A session ends only after more than `gap` without an event."""
@@ -23,37 +20,43 @@ def user_sessions(events: DataFrame, gap: timedelta = SESSION_GAP) -> DataFrame:
     return merge_into_sessions(bursts(events, "user_id", "event_time", gap, counts), "user_id", gap)
 
 
+def _next_step(events: DataFrame, event_name: str, reached: DataFrame) -> DataFrame:
+    """Those of the users in `reached` who have the named event strictly later, with `reached_at` moved on to it."""
+    attempts = events.where(F.col("event_name") == event_name).select("user_id", "event_time")
+    return (
+        lookup_join(attempts, reached, "user_id")
+        .where(F.col("event_time") > F.col("reached_at"))
+        .groupBy("user_id", "created_at", "logged_in_at")
+        .agg(F.min("event_time").alias("reached_at"))
+    )
+
+
 def activation_funnel(users: DataFrame, events: DataFrame, days: int = 14) -> DataFrame:
     """Per signup month, how many users log in, then use a feature, then export a report, within their first `days`.
 
     Each step is the earliest matching event strictly after the step before. That is one minimum per user and step, so
     no user's events are ever gathered or sorted.
     """
-    candidates = events.where(F.col("event_name").isin(*ACTIVATION_STEPS.values()))
-    owned = lookup_join(
-        candidates.select("user_id", "event_name", "event_time"), users.select("user_id", "created_at"), "user_id"
-    )
+    signups = users.select("user_id", "created_at")
+    relevant = events.where(F.col("event_name").isin(LOGIN, FEATURE_USED, EXPORT_REPORT))
+    owned = lookup_join(relevant.select("user_id", "event_name", "event_time"), signups, "user_id")
     early = materialize(owned.where(F.datediff(day_of("event_time"), "created_at").between(0, days - 1)))
 
-    reached: list[DataFrame] = []
-    for event_name in ACTIVATION_STEPS.values():
-        attempts = early.where(F.col("event_name") == event_name)
-        if reached:
-            reached[-1] = materialize(reached[-1])
-            so_far = reached[-1].select("user_id", "started_at", "reached_at")
-            attempts = lookup_join(attempts, so_far, "user_id").where(F.col("event_time") > F.col("reached_at"))
-        else:
-            attempts = attempts.withColumn("started_at", F.col("event_time"))
-        by_user = attempts.groupBy("user_id", "created_at", "event_name")
-        reached.append(by_user.agg(F.min("started_at").alias("started_at"), F.min("event_time").alias("reached_at")))
-
-    to_export = F.when(F.col("event_name") == EXPORT_REPORT, micros_between("started_at", "reached_at"))
+    logged_in = (
+        early.where(F.col("event_name") == LOGIN)
+        .groupBy("user_id", "created_at")
+        .agg(F.min("event_time").alias("logged_in_at"), F.min("event_time").alias("reached_at"))
+    )
+    used_feature = _next_step(early, FEATURE_USED, logged_in)
+    exported = _next_step(early, EXPORT_REPORT, used_feature)
+
+    funnel = {"signups": signups, "logged_in": logged_in, "used_feature": used_feature, "exported": exported}
+    to_export = F.when(F.col("step") == "exported", micros_between("logged_in_at", "reached_at"))
     return (
-        stack([users.select("created_at"), *reached])
+        stack(members.withColumn("step", F.lit(step)) for step, members in funnel.items())
         .groupBy(month_of("created_at").alias("cohort_month"))
         .agg(
-            F.count_if(F.isnull("event_name")).alias("signups"),
-            *(F.count_if(F.col("event_name") == event).alias(step) for step, event in ACTIVATION_STEPS.items()),
+            *(F.count_if(F.col("step") == step).alias(step) for step in funnel),
             (F.avg(to_export) / MICROS_PER_HOUR).alias("avg_hours_to_export"),
         )
     )

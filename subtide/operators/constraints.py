@@ -10,7 +10,7 @@ from pyspark.sql.types import NumericType, StructField
 
 from subtide.errors import DataQualityError, MissingColumnsError
 from subtide.functions.measures import count_sum
-from subtide.operators.joins import stack
+from subtide.operators.joins import by_size, stack
 
 
 def require_columns(rows: DataFrame, names: Iterable[str]) -> None:
@@ -61,7 +61,7 @@ def null_counts(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
 def orphans(children: DataFrame, parents: DataFrame, key: str) -> DataFrame:
     """The non-null values of `key` that the parent table lacks, each with the `row_count` of its children."""
     used = children.where(F.col(key).isNotNull()).groupBy(key).agg(F.count("*").alias("row_count"))
-    return used.join(parents.select(key), key, "left_anti")
+    return used.join(by_size(parents.select(key)), key, "left_anti")
 
 
 def row_counts(tables: Mapping[str, DataFrame]) -> DataFrame:

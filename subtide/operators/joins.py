@@ -6,6 +6,7 @@ from collections.abc import Iterable, Sequence
 from datetime import timedelta
 from functools import reduce
 
+from py4j.java_gateway import JavaObject
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -22,22 +23,27 @@ _HASHED_BYTES_PER_TASK = 16 * 2**20
 _ROWS_PER_TILE = 128
 
 
-def _lookup_bytes(lookup: DataFrame) -> int:
-    # Spark sizes a join as the product of its sides. A lookup does not multiply rows, so their sum bounds it too.
-    plan = lookup._jdf.queryExecution().optimizedPlan()
-    scans = plan.collectLeaves()
-    own, *inputs = (int(str(node.stats().sizeInBytes())) for node in [plan, *map(scans.apply, range(scans.size()))])
-    return min(own, sum(inputs))
+def _is_within(lookup: DataFrame, limit: int) -> bool:
+    """Whether Spark's size statistics, which start from the sizes of the files, put a lookup within `limit` bytes."""
+
+    def size(plan: JavaObject) -> int:
+        # Spark sizes a join as the product of its sides. A lookup does not multiply rows, so their sum bounds it too.
+        own, inputs = int(str(plan.stats().sizeInBytes())), plan.children()
+        if own <= limit or inputs.isEmpty():
+            return own
+        return min(own, sum(size(inputs.apply(place)) for place in range(inputs.size())))
+
+    return limit >= 0 and size(lookup._jdf.queryExecution().optimizedPlan()) <= limit
 
 
 def fits_broadcast(lookup: DataFrame) -> bool:
-    """Whether a table with one row per key is within the session's broadcast threshold, by the size of its files."""
-    return _lookup_bytes(lookup) <= lookup.sparkSession._jconf.autoBroadcastJoinThreshold()
+    """Whether a table with one row per key is within the session's broadcast threshold."""
+    return _is_within(lookup, lookup.sparkSession._jconf.autoBroadcastJoinThreshold())
 
 
 def _hashed_if_small(lookup: DataFrame) -> DataFrame:
-    share = _lookup_bytes(lookup) / shuffle_width(lookup.sparkSession)
-    return lookup.hint("shuffle_hash") if share <= _HASHED_BYTES_PER_TASK else lookup
+    fits = _is_within(lookup, _HASHED_BYTES_PER_TASK * shuffle_width(lookup.sparkSession))
+    return lookup.hint("shuffle_hash") if fits else lookup
 
 
 def by_size(lookup: DataFrame) -> DataFrame:

@@ -14,7 +14,7 @@ from subtide.operators.constraints import rejected_rows
 from subtide.operators.keyed import last_per_key
 from subtide.plans.bookmarks import ACTIVITY_INGEST, delete_bookmarks, pending_days, set_bookmark
 from subtide.plans.writes import insert_if_absent, upsert
-from subtide.quality.deliveries import screen_deliveries
+from subtide.quality.deliveries import screened_deliveries
 from subtide.session import Result, in_parallel, together
 from subtide.sources.folders import TableSource
 from subtide.sources.scratch import staged
@@ -26,7 +26,7 @@ def _screen_and_store(
     draft: Draft, activity: Activity, deliveries: DataFrame, store: Callable[[DataFrame], Result]
 ) -> Result:
     """Hand the sound deliveries to `store`. The others are quarantined, each once however often it is offered."""
-    with staged(screen_deliveries(activity, deliveries, draft.read(activity.owners))) as screened:
+    with screened_deliveries(activity, deliveries, draft.read(activity.owners)) as screened:
         sound = screened.where(F.isnull("reason")).select(*activity.stored.columns, "arrival_id")
         rejected = rejected_rows(screened).distinct()
         stored, _ = together(

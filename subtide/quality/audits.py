@@ -10,7 +10,8 @@ from subtide.functions.dates import day_of, month_of, or_never
 from subtide.functions.measures import ratio
 from subtide.functions.parsing import empty_as_null
 from subtide.model.vocabulary import CSAT_SCALE, is_canceled
-from subtide.operators.joins import lookup_join, stack
+from subtide.operators.joins import by_size, lookup_join, stack
+from subtide.sources.scratch import materialize
 
 _LABELS = ("industry", "region", "sales_rep")
 
@@ -41,6 +42,18 @@ def overlapping_subscriptions(subscriptions: DataFrame) -> DataFrame:
     return covering.join(neighbours, ["user_id", "start_at"]).where(overlaps).select(*subscriptions.columns)
 
 
+def events_before_signup(events: DataFrame, users: DataFrame) -> DataFrame:
+    """The events dated before their user's signup day.
+
+    Each user's first event shows the few who have any, and only those users are joined to the events themselves.
+    """
+    is_early = day_of("event_time") < F.col("created_at")
+    first_events = events.groupBy("user_id").agg(F.min("event_time").alias("event_time"))
+    signups = users.select("user_id", "created_at")
+    early_starters = materialize(first_events.join(by_size(signups), "user_id").where(is_early).drop("event_time"))
+    return lookup_join(events.select("event_id", "user_id", "event_time"), early_starters, "user_id").where(is_early)
+
+
 def inconsistent_rows(
     users: DataFrame, subscriptions: DataFrame, events: DataFrame, invoices: DataFrame, tickets: DataFrame
 ) -> DataFrame:
@@ -55,14 +68,12 @@ def inconsistent_rows(
         "resolved_before_created": F.col("resolved_at") < F.col("created_at"),
         "csat_out_of_range": ~F.col("csat").between(*CSAT_SCALE),
     }
-    event_days = events.select("event_id", "user_id", day_of("event_time").alias("event_date"))
-    owned_events = lookup_join(event_days, users.select("user_id", "created_at"), "user_id")
     overlapping = overlapping_subscriptions(subscriptions)
     return stack(
         [
             _findings(subscriptions, "subscription_id", subscription_checks),
             _findings(overlapping, "subscription_id", {"overlapping_subscription": F.lit(True)}),
-            _findings(owned_events, "event_id", {"event_before_signup": F.col("event_date") < F.col("created_at")}),
+            _findings(events_before_signup(events, users), "event_id", {"event_before_signup": F.lit(True)}),
             _findings(invoices, "invoice_id", {"paid_before_issue": F.col("paid_at") < F.col("issued_at")}),
             _findings(tickets, "ticket_id", ticket_checks),
         ]

@@ -2,26 +2,35 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+from contextlib import contextmanager
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from subtide.functions.columns import first_match
 from subtide.functions.dates import day_of
 from subtide.functions.measures import count_sum
-from subtide.operators.constraints import rejected_rows
+from subtide.operators.constraints import orphans, rejected_rows
 from subtide.operators.joins import lookup_join
 from subtide.operators.keyed import with_keys_of
-from subtide.sources.scratch import materialize
+from subtide.sources.scratch import materialize, staged
 from subtide.sources.tables import Activity
 
 
-def screen_deliveries(activity: Activity, deliveries: DataFrame, owners: DataFrame) -> DataFrame:
-    """Deliveries with the first `reason`, if any, why they cannot be stored: a missing value or an unknown owner."""
-    known = owners.select(activity.owner_column, F.lit(True).alias("_known"))
+@contextmanager
+def screened_deliveries(activity: Activity, deliveries: DataFrame, owners: DataFrame) -> Iterator[DataFrame]:
+    """Deliveries with the first `reason`, if any, why they cannot be stored: a missing value or an unknown owner.
+
+    The unknown owners are worked out first and kept for the length of the block. They are far fewer than the known
+    ones, so marking the wide delivery rows usually takes no shuffle.
+    """
+    owner = activity.owner_column
     faults = {f"missing_{name}": F.isnull(name) for name in activity.stored.required}
-    faults[f"unknown_{activity.owner_column}"] = F.isnull("_known")
-    marked = lookup_join(deliveries, known, activity.owner_column, "left")
-    return marked.select(*deliveries.columns, first_match(faults).alias("reason"))
+    faults[f"unknown_{owner}"] = F.col("_unknown")
+    with staged(orphans(deliveries, owners, owner).select(owner, F.lit(True).alias("_unknown"))) as unknown:
+        marked = lookup_join(deliveries, unknown, owner, "left")
+        yield marked.select(*deliveries.columns, first_match(faults).alias("reason"))
 
 
 def arrival_delays(activity: Activity, deliveries: DataFrame) -> DataFrame:
@@ -60,8 +69,8 @@ def delivery_outcomes(activity: Activity, deliveries: DataFrame, owners: DataFra
     id.
     """
     key = activity.id_column
-    screened = screen_deliveries(activity, deliveries.select(*activity.stored.required), owners)
-    per_id = materialize(screened.groupBy(F.when(F.isnull("reason"), F.col(key)).alias(key), "reason").count())
+    with screened_deliveries(activity, deliveries.select(*activity.stored.required), owners) as screened:
+        per_id = materialize(screened.groupBy(F.when(F.isnull("reason"), F.col(key)).alias(key), "reason").count())
     sound = per_id.where(F.isnull("reason"))
     known = with_keys_of(stored.select(key), sound, [key]).withColumn("is_stored", F.lit(True))
     is_new = F.isnull("is_stored")
