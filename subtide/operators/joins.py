@@ -88,7 +88,7 @@ def followed_within(
     reaching = causes.withColumn("_slot", F.explode(F.array(slot, slot + 1)))
     slotted = effects.withColumn("_slot", slot_of(effect_time, limit))
     sizes = slotted.groupBy(*cell).agg(F.ceil(F.count("*") / _ROWS_PER_TILE).alias("_tiles"))
-    crowded, tiles = by_size(sizes.where(F.col("_tiles") > 1)), F.coalesce("_tiles", F.lit(1))
+    crowded, tiles = sizes.where(F.col("_tiles") > 1), F.coalesce("_tiles", F.lit(1))
 
     def spread(rows: DataFrame, tile: Column) -> DataFrame:
         tiled = rows.join(crowded, cell, "left").withColumn("_tile", tile).drop("_tiles")

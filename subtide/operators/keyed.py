@@ -57,10 +57,10 @@ def with_keys_of(stored: DataFrame, batch: DataFrame, key: Sequence[str]) -> Dat
     and else against a Bloom filter of them. Only a batch of tens of millions of rows makes all stored rows go into a
     shuffle.
     """
-    keys = batch.select(*key)
+    keys = batch.select(*key).distinct()
     if fits_broadcast(keys):
         return stored.join(F.broadcast(keys), list(key), "left_semi")
-    return _bloom_filtered(stored, keys, key).join(by_size(keys.distinct()), list(key), "left_semi")
+    return _bloom_filtered(stored, batch, key).join(by_size(keys), list(key), "left_semi")
 
 
 def unseen_rows(batch: DataFrame, stored: DataFrame, key: Sequence[str], order: Sequence[str] = ()) -> DataFrame:

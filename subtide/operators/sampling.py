@@ -2,24 +2,34 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from subtide.operators.ranking import running_totals
 
-# Up to this size, one task can merge the best rows of every partition.
+# Up to this size, one task can pick the winners.
 _TOP_ROWS_LIMIT = 10_000
 
 
+def _front_runners(rows: DataFrame, ticket: Column, size: int) -> DataFrame:
+    """Rows that include the `size` lowest tickets: those below a generous cut-off, or all if those are too few."""
+    share = (2 * size + 100) / max(rows.count(), 1)
+    if share >= 1:
+        return rows
+    below = rows.where(ticket < int(share * 2**64) - 2**63)
+    return below if below.count() >= size else rows
+
+
 def sample_exactly(rows: DataFrame, key: str, size: int, seed: int) -> DataFrame:
     """Draw `size` rows with equal chances and without replacement; all rows if there are no more, or if `size` <= 0.
 
-    The rows with the smallest seeded hash of their unique `key` are drawn. The sample thus depends on nothing but the
-    seed and the keys, and a smaller sample is always part of a larger one.
+    Each row's ticket is a seeded hash of its unique `key`, and the lowest tickets win. The sample thus depends on
+    nothing but the seed and the keys, and a smaller sample is always part of a larger one.
     """
     if size <= 0:
         return rows
-    lottery = [F.xxhash64(F.lit(seed).cast("long"), key), F.col(key)]
+    ticket = F.xxhash64(F.lit(seed).cast("long"), key)
+    contenders, order = _front_runners(rows, ticket, size), [ticket, F.col(key)]
     if size <= _TOP_ROWS_LIMIT:
-        return rows.orderBy(*lottery).limit(size)
-    return running_totals(rows, lottery, {"_draw": F.lit(1)}).where(F.col("_draw") <= size).select(*rows.columns)
+        return contenders.orderBy(*order).limit(size)
+    return running_totals(contenders, order, {"_draw": F.lit(1)}).where(F.col("_draw") <= size).select(*rows.columns)

@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Iterator
-from contextlib import contextmanager
+from contextlib import contextmanager, nullcontext
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -22,15 +22,17 @@ from subtide.sources.tables import Activity
 def screened_deliveries(activity: Activity, deliveries: DataFrame, owners: DataFrame) -> Iterator[DataFrame]:
     """Deliveries with the first `reason`, if any, why they cannot be stored: a missing value or an unknown owner.
 
-    The unknown owners are worked out first and kept for the length of the block. They are far fewer than the known
-    ones, so marking the wide delivery rows usually takes no shuffle.
+    The result is cheap to read again for the length of the block. Unknown owners are far fewer than known ones and can
+    usually be broadcast; if not, the rows are joined once and staged.
     """
     owner = activity.owner_column
     faults = {f"missing_{name}": F.isnull(name) for name in activity.stored.required}
     faults[f"unknown_{owner}"] = F.col("_unknown")
     with staged(orphans(deliveries, owners, owner).select(owner, F.lit(True).alias("_unknown"))) as unknown:
         marked = lookup_join(deliveries, unknown, owner, "left")
-        yield marked.select(*deliveries.columns, first_match(faults).alias("reason"))
+        screened = marked.select(*deliveries.columns, first_match(faults).alias("reason"))
+        with nullcontext(screened) if fits_broadcast(unknown) else staged(screened) as rows:
+            yield rows
 
 
 def arrival_delays(activity: Activity, deliveries: DataFrame) -> DataFrame:

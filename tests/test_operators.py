@@ -41,7 +41,11 @@ class TestJoins:
             per_task = Counter(task for (task,) in joined.select(F.spark_partition_id()).collect())
         assert max(per_task.values()) < 24_000 / 3
 
-    def test_a_lookup_is_broadcast_only_within_the_threshold(self, spark, hot_rows):
+    @pytest.mark.usefixtures("no_broadcast")
+    def test_salted_lookup_of_no_rows(self, spark, hot_rows):
+        assert joins.lookup_join(hot_rows.where("key < 0"), spark.range(5).toDF("key"), "key").isEmpty()
+
+    def test_a_lookup_is_broadcast_only_within_the_threshold(self, spark):
         small, medium, large = (spark.range(rows).toDF("key") for rows in (10**3, 10**7, 10**12))
         assert "BroadcastHashJoin" in plan_of(large.join(joins.by_size(small), "key"))
         assert "ShuffledHashJoin" in plan_of(large.join(joins.by_size(medium), "key"))
