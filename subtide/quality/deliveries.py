@@ -12,7 +12,7 @@ from subtide.functions.columns import first_match
 from subtide.functions.dates import day_of
 from subtide.functions.measures import count_sum
 from subtide.operators.constraints import orphans, rejected_rows
-from subtide.operators.joins import lookup_join
+from subtide.operators.joins import fits_broadcast, lookup_join
 from subtide.operators.keyed import with_keys_of
 from subtide.sources.scratch import materialize, staged
 from subtide.sources.tables import Activity
