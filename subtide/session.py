@@ -2,11 +2,12 @@
 
 from __future__ import annotations
 
+import os
 from collections.abc import Callable, Iterable
 from concurrent.futures import ThreadPoolExecutor
 from typing import TypeVar
 
-from pyspark import SparkConf, inheritable_thread_target
+from pyspark import SparkConf, SparkContext, inheritable_thread_target
 from pyspark.sql import SparkSession
 
 Item = TypeVar("Item")
@@ -25,9 +26,18 @@ PREFERRED_SETTINGS = {
 }
 
 
+def is_local(master: str) -> bool:
+    """Whether a master URL runs everything in one process."""
+    return master.partition("[")[0] == "local"
+
+
 def build_session(app_name: str = "subtide") -> SparkSession:
     """Start a session with the library's preferred settings; whatever `spark-submit` sets takes precedence."""
+    # Until the JVM is connected, a configuration knows nothing of what was submitted.
+    SparkContext._ensure_initialized()
     conf = SparkConf()
+    if is_local(conf.get("spark.master", "local")):
+        conf.setIfMissing("spark.sql.shuffle.partitions", str(os.cpu_count()))
     for name, value in PREFERRED_SETTINGS.items():
         conf.setIfMissing(name, value)
     return SparkSession.builder.appName(app_name).config(conf=conf).getOrCreate()

@@ -13,6 +13,7 @@ from contextlib import contextmanager
 from pyspark.sql import DataFrame, SparkSession
 
 from subtide.errors import SubtideError
+from subtide.session import is_local
 from subtide.sources.storage import OwnFolder
 
 
@@ -22,7 +23,7 @@ def shared_folder(spark: SparkSession) -> str:
     configured = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
     if configured:
         return configured
-    if context.master.partition("[")[0] != "local":
+    if not is_local(context.master):
         raise SubtideError("set spark.checkpoint.dir to a folder that every executor can reach")
     context.setCheckpointDir(tempfile.mkdtemp(prefix="subtide-"))
     return context.getCheckpointDir()
