@@ -69,7 +69,7 @@ def fit_cox(lifetimes: DataFrame, covariates: Sequence[str], max_passes: int = 4
         best = -np.inf
         for _ in range(max_passes):
             trial = _penalised_likelihood(cells, covariates, beta + step)
-            if trial.value > best or np.isclose(trial.value, best, rtol=1e-12):
+            if trial.value > best or np.isclose(trial.value, best, rtol=1e-10):
                 beta, best, step = beta + step, trial.value, np.linalg.solve(trial.curvature, trial.gradient)
                 if np.abs(step).max() < _FINAL_STEP:
                     return dict(zip(covariates, (beta + step).tolist(), strict=True))

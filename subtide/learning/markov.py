@@ -9,17 +9,42 @@ import numpy as np
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from subtide.errors import ModelFitError
 from subtide.functions.dates import month_index, steps
 from subtide.functions.measures import count_sum, ratio
 from subtide.metrics.recurring_revenue import plan_migrations
+from subtide.operators.joins import add_up
 from subtide.sources.scratch import materialize
 
 # Each engagement level, with the fewest events in a month that reach it.
 ENGAGEMENT_LEVELS = {"idle": 0, "light": 1, "regular": 5, "heavy": 20}
 
-# The plan-by-plan system is solved in memory, so the price list may be no longer than this.
-MAX_PLANS = 1000
+# The longest price list whose plan-by-plan matrix is solved on one machine.
+MOST_PLANS_IN_MEMORY = 1000
+
+
+def _values_in_memory(prices: DataFrame, weights: DataFrame) -> DataFrame:
+    """Solve V = prices + weights * V directly, for a price list that was checked to be short."""
+    listed = prices.collect()
+    place = {row.plan_id: number for number, row in enumerate(listed)}
+    matrix = np.zeros((len(place), len(place)))
+    for move in weights.collect():
+        matrix[place[move.plan_id], place[move.next_plan_id]] = move.weight
+    values = np.linalg.solve(np.eye(len(place)) - matrix, np.array([row.value for row in listed]))
+    value_of = F.map_from_arrays(F.lit(list(place)), F.lit(values.tolist())).cast("map<string,double>")
+    return prices.withColumn("value", value_of[F.col("plan_id")])
+
+
+def _values_by_doubling(prices: DataFrame, weights: DataFrame, discount: float) -> DataFrame:
+    """Solve the same system by joins. Each step doubles the months covered, until the rest is worth nothing."""
+    values, left_over = prices, discount
+    while left_over > np.finfo(float).eps:
+        onward = weights.join(values.toDF("next_plan_id", "value"), "next_plan_id")
+        later = onward.select("plan_id", (F.col("weight") * F.col("value")).alias("value"))
+        values = materialize(add_up([values, later], ["plan_id"]))
+        paths = weights.toDF("plan_id", "via", "first").join(weights.toDF("via", "next_plan_id", "second"), "via")
+        squared = F.sum(F.col("first") * F.col("second")).alias("weight")
+        weights, left_over = materialize(paths.groupBy("plan_id", "next_plan_id").agg(squared)), left_over**2
+    return values
 
 
 def plan_lifetime_value(subscriptions: DataFrame, plans: DataFrame, as_of: date, discount: float = 0.99) -> DataFrame:
@@ -27,24 +52,23 @@ def plan_lifetime_value(subscriptions: DataFrame, plans: DataFrame, as_of: date,
 
     A plan's value is its price plus the discounted value of wherever its customers are a month later.
     """
-    prices = dict(plans.select("plan_id", F.col("price_usd").cast("double")).take(MAX_PLANS + 1))
-    if len(prices) > MAX_PLANS:
-        raise ModelFitError(f"lifetime value is limited to a price list of {MAX_PLANS} plans")
+    if not 0 <= discount < 1:
+        raise ValueError(f"discount must be at least 0 and below 1, not {discount}")
     moves = materialize(plan_migrations(subscriptions, plans, as_of))
-
-    place = {plan_id: number for number, plan_id in enumerate(prices)}
-    chances = np.zeros((len(prices), len(prices)))
-    for move in moves.where(F.isnotnull("next_plan_id")).collect():
-        chances[place[move.plan_id], place[move.next_plan_id]] = move.share
-    values = np.linalg.solve(np.eye(len(prices)) - discount * chances, np.array(list(prices.values())))
-
-    value_of = F.map_from_arrays(F.lit(list(prices)), F.lit(values.tolist())).cast("map<string,double>")
-    exits = count_sum("moves", F.isnull("next_plan_id"))
+    prices = plans.select("plan_id", F.col("price_usd").cast("double").alias("value"))
+    weights = moves.dropna().select("plan_id", "next_plan_id", (discount * F.col("share")).alias("weight"))
+    if plans.count() <= MOST_PLANS_IN_MEMORY:
+        values = _values_in_memory(prices, weights)
+    else:
+        values = _values_by_doubling(prices, weights, discount)
     return (
-        plans.join(moves, "plan_id", "left")
+        values.join(moves, "plan_id", "left")
         .groupBy("plan_id")
-        .agg(count_sum("moves").alias("observed_months"), ratio(exits, count_sum("moves")).alias("exit_rate"))
-        .withColumn("lifetime_value_usd", value_of[F.col("plan_id")])
+        .agg(
+            count_sum("moves").alias("observed_months"),
+            ratio(count_sum("moves", F.isnull("next_plan_id")), count_sum("moves")).alias("exit_rate"),
+            F.any_value("value").alias("lifetime_value_usd"),
+        )
     )
 
 

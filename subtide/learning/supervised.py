@@ -5,6 +5,7 @@ All are regularised linear models. They are cheap to fit, come out calibrated, a
 
 from __future__ import annotations
 
+import json
 import logging
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
@@ -19,7 +20,7 @@ from subtide.functions.measures import on_scale, ratio
 from subtide.model.scoring import PROFILE_DEFAULTS
 from subtide.model.vocabulary import NPS_SCALE, USAGE_SCALE
 from subtide.sources.scratch import staged
-from subtide.sources.storage import join
+from subtide.sources.storage import Location, join
 
 logger = logging.getLogger(__name__)
 
@@ -36,7 +37,7 @@ class ModelRun:
     """A model's predictions for a period that it did not learn from, and how good they were."""
 
     predictions: DataFrame
-    quality: DataFrame
+    quality: dict[str, dict[str, float]]
 
 
 @dataclass(frozen=True)
@@ -160,11 +161,9 @@ def regression_quality(scored: DataFrame, actual: str, scores: Mapping[str, str]
     )
 
 
-def report_quality(quality: DataFrame, model_dir: str) -> DataFrame:
-    """Store a quality table, which has one row per scorer, beside its model, and log it. Returns it as stored."""
-    path = join(model_dir, "quality")
-    quality.write.json(path)
-    stored = quality.sparkSession.read.schema(quality.schema).json(path)
-    for scorer in stored.collect():
-        logger.info("held-out quality in %s: %s", model_dir, scorer.asDict())
-    return stored
+def report_quality(quality: DataFrame, model_dir: str) -> dict[str, dict[str, float]]:
+    """Log a quality table, which has one row per scorer, and store it beside its model. Returns it by scorer."""
+    report = {scorer: dict(zip(quality.columns[1:], measures, strict=True)) for scorer, *measures in quality.collect()}
+    Location(quality.sparkSession, join(model_dir, "quality.json")).write_text(json.dumps(report, indent=2))
+    logger.info("held-out quality in %s: %s", model_dir, report)
+    return report

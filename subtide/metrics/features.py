@@ -43,9 +43,10 @@ def feature_adoption_monthly(stg_events: DataFrame) -> DataFrame:
 def feature_affinity(stg_events: DataFrame) -> DataFrame:
     """For each two features that someone used both of, how much more often that happens than by chance (`lift`).
 
-    Neither events nor users are paired. Users are reduced to their *repertoire*, the set of features they ever used,
-    which the product's feature list bounds. Equal repertoires are counted, and each adds its count to the feature pairs
-    in it. A large repertoire is cut into strips, which different tasks work on.
+    Neither events nor users are paired. Users are reduced to their *repertoire*, the set of features they ever used.
+    Equal repertoires are counted, and each adds its count to the feature pairs in it. Every such pair is a row of the
+    result, so a repertoire is about the square root of the result at most. A large one is cut into strips, which
+    different tasks work on.
     """
     repertoires = _uses(stg_events).groupBy("user_id").agg(F.sort_array(F.collect_set("feature")).alias("features"))
     strip_starts = F.sequence(F.lit(1), F.size("features"), F.lit(_FEATURES_PER_STRIP))

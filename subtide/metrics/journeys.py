@@ -31,7 +31,7 @@ def _next_step(events: DataFrame, event_name: str, reached: DataFrame) -> DataFr
     )
 
 
-def activation_funnel(users: DataFrame, events: DataFrame, days: int = 14) -> DataFrame:
+def activation_funnel(users: DataFrame, events: DataFrame, days: int) -> DataFrame:
     """Per signup month, how many users log in, then use a feature, then export a report, within their first `days`.
 
     Each step is the earliest matching event strictly after the step before. That is one minimum per user and step, so

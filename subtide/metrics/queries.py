@@ -132,9 +132,9 @@ def user_sessions(spark: SparkSession, location: str) -> DataFrame:
     return journeys.user_sessions(*read_tables(spark, location, EVENTS))
 
 
-def activation_funnel(spark: SparkSession, location: str) -> DataFrame:
-    """How far new users get in their first 14 days: login, feature use, export."""
-    return journeys.activation_funnel(*read_tables(spark, location, USERS, EVENTS))
+def activation_funnel(spark: SparkSession, location: str, *, days: int = 14) -> DataFrame:
+    """How far new users get in their first days: login, feature use, export."""
+    return journeys.activation_funnel(*read_tables(spark, location, USERS, EVENTS), days)
 
 
 def usage_by_plan(spark: SparkSession, location: str) -> DataFrame:

@@ -13,7 +13,7 @@ from subtide.catalog import QUERIES
 from subtide.defaults import CLOSING_DAY, TRAINING_END
 from subtide.errors import ModelFitError
 from subtide.functions.dates import month_end
-from subtide.learning import hazard, queries, segments
+from subtide.learning import hazard, markov, queries, segments
 from subtide.sources import tables
 from tests.odd_tables import odd_tables
 from tests.support import assert_rows, frame, run_sql, write_tables
@@ -42,8 +42,7 @@ def roc_auc(rows) -> float:
 
 
 def stored_quality(model_dir) -> dict:
-    lines = (line for path in (model_dir / "quality").glob("*.json") for line in path.read_text().splitlines())
-    return {entry["scorer"]: entry for entry in map(json.loads, lines)}
+    return json.loads((model_dir / "quality.json").read_text())
 
 
 def altered(tmp_path, changes) -> str:
@@ -78,6 +77,12 @@ def test_lifetime_value_equals_value_iteration(spark, folder):
     assert_rows(queries.plan_lifetime_value(spark, folder), expected)
 
 
+def test_a_long_price_list_gives_the_same_values(spark, odd_dir, monkeypatch):
+    in_memory = queries.plan_lifetime_value(spark, odd_dir)
+    monkeypatch.setattr(markov, "MOST_PLANS_IN_MEMORY", 0)
+    assert_rows(queries.plan_lifetime_value(spark, odd_dir), in_memory)
+
+
 def test_steady_state_equals_a_high_matrix_power(spark, folder):
     events = Counter(select("SELECT user_id, last_day(event_time) FROM raw_events", folder))
     moves = defaultdict(lambda: np.zeros((4, 4), int))
