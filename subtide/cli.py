@@ -63,6 +63,7 @@ _OPTIONS = {
     "--user-daily-limit": {"type": int, "help": "export only this many of its rows"},
     "--interval": {"help": "keep running with a batch this often, such as '5 minutes'"},
     "--files-per-batch": {"type": int, "help": "most files of one kind in a batch"},
+    "--state-partitions": {"type": int, "help": "partitions of a new stream's state"},
     "--keep-releases": {"required": True, "type": int, "help": "how many of the latest releases must stay readable"},
     "--set": {"action": "append", "default": [], "metavar": "NAME=VALUE", "help": "a parameter of the query"},
     "--parquet": {"help": "write the result to this new folder"},
@@ -206,10 +207,10 @@ def _export(spark: SparkSession, args: Namespace) -> object:
     return reporting.export_bi_report(_warehouse(spark, args), args.export_dir, **options)
 
 
-@_command("stream", "--warehouse", "--grain", "--inbox", "--interval", "--files-per-batch")
+@_command("stream", "--warehouse", "--grain", "--inbox", "--interval", "--files-per-batch", "--state-partitions")
 def _stream(spark: SparkSession, args: Namespace) -> None:
     """Start or resume a stream."""
-    inbox = Inbox(args.inbox, args.interval, args.files_per_batch)
+    inbox = Inbox(args.inbox, args.interval, args.files_per_batch, args.state_partitions)
     await_streams(_STREAMS[args.stream](_warehouse(spark, args), inbox))
 
 

@@ -5,6 +5,7 @@ The folder itself is never changed, so these show what a job would do before it
 
 from __future__ import annotations
 
+import logging
 from collections.abc import Mapping
 from datetime import date
 
@@ -25,6 +26,8 @@ from subtide.sources.folders import TableFolder, sandbox
 from subtide.sources.scratch import scratch_folder
 from subtide.sources.warehouse import Warehouse
 
+logger = logging.getLogger(__name__)
+
 _ANALYTICS_INPUTS = tuple(table for table in tables.RAW_TABLES if table != tables.NPS)
 
 
@@ -84,6 +87,7 @@ def export_bi_csv(spark: SparkSession, location: str) -> DataFrame:
     with warehouse.change() as draft:
         replace_tables(draft, contents)
     paths = reporting.export_bi_report(warehouse, scratch_folder(spark, "export"))
+    logger.info("exported %s", paths)
 
     def profile(table: tables.Table) -> DataFrame:
         exported = read_csv(spark, paths[table.flat_name], table.schema)
@@ -100,6 +104,7 @@ def export_user_daily_csv(
     with warehouse.change() as draft:
         draft.replace(tables.BI_USER_DAILY, model.bi_user_daily(spark, location, as_of=as_of, days_back=days_back))
     path = reporting.export_table(warehouse.current(), tables.BI_USER_DAILY, scratch_folder(spark, "export"))
+    logger.info("exported %s", path)
     return (
         read_csv(spark, path, tables.BI_USER_DAILY.schema)
         .groupBy("date_day", "industry", "region")
@@ -115,7 +120,8 @@ def export_user_daily_csv(
 def customer_churn_summary(spark: SparkSession, location: str) -> DataFrame:
     """Build and return the churn mart: each subscribed customer with plan, price, status and NPS."""
     warehouse = sandbox(spark, location, tables.CUSTOMER_TABLES)
-    analytics.build_churn_summary(warehouse)
+    row_count = analytics.build_churn_summary(warehouse)
+    logger.info("the churn mart has %d rows", row_count)
     return warehouse.read(tables.CUSTOMER_CHURN_SUMMARY)
 
 
@@ -123,7 +129,8 @@ def append_new_events(spark: SparkSession, location: str) -> DataFrame:
     """Append all incoming events with an unseen id, and return the whole events table afterwards."""
     events = tables.EVENT_ACTIVITY
     warehouse = sandbox(spark, location, [events.stored, events.owners])
-    ingest.append_batch(warehouse, events, TableFolder(spark, location).read(events.incoming))
+    inserted = ingest.append_batch(warehouse, events, TableFolder(spark, location).read(events.incoming))
+    logger.info("inserted %d events", inserted)
     return warehouse.read(events.stored)
 
 

@@ -22,14 +22,17 @@ def insert_if_absent(draft: Draft, table: Table, batch: DataFrame, order: Sequen
     return draft.append(table, unseen_rows(batch, draft.read(table), table.key, order))
 
 
-def upsert(draft: Draft, table: Table, updates: DataFrame) -> None:
+def upsert(draft: Draft, table: Table, updates: DataFrame, superseded: DataFrame | None = None) -> None:
     """Insert new keys and replace stored ones whole. Only periods that hold an old or a new version are rewritten.
 
-    `updates` has one row per key. It is read several times, so stage a costly one.
+    `updates` has one row per key. It is read several times, so stage a costly one. A caller who has already looked up
+    the stored versions passes them as `superseded`, which spares searching the table again.
     """
     draft.create([table])
     updates = table.conform(updates)
-    periods = draft.periods_of(table, with_keys_of(draft.read(table), updates, table.key).unionByName(updates))
+    if superseded is None:
+        superseded = with_keys_of(draft.read(table), updates, table.key)
+    periods = draft.periods_of(table, superseded.unionByName(updates))
     draft.rewrite(table, periods, lambda stored: upsert_by_key(stored, updates, table.key))
 
 

@@ -60,11 +60,14 @@ class Location:
 
     def move_to(self, target: str) -> None:
         """Rename within one file system. A file at `target` gets this one's content."""
+        destination = Location(self._spark, target)
+        if not destination.exists() and self._fs.rename(self._path, destination._path):
+            return
         hadoop = self._spark._jvm.org.apache.hadoop.fs
         options = self._spark.sparkContext._gateway.new_array(hadoop.Options.Rename, 1)
         options[0] = hadoop.Options.Rename.OVERWRITE
         context = hadoop.FileContext.getFileContext(self._fs.getUri(), self._fs.getConf())
-        context.rename(self._path, hadoop.Path(target), options)
+        context.rename(self._path, destination._path, options)
 
 
 class OwnFolder(Location):

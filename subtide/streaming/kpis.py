@@ -14,9 +14,7 @@ from subtide.functions.dates import day_of
 from subtide.model.vocabulary import is_failed, is_paid
 from subtide.operators.joins import add_up, stack
 from subtide.operators.keyed import last_per_key, unseen_rows, with_keys_of
-from subtide.plans.writes import upsert
 from subtide.session import together
-from subtide.sources.scratch import staged
 from subtide.sources.tables import EVENT_ACTIVITY, INVOICE_ACTIVITY, TICKET_ACTIVITY, Activity, Table
 from subtide.sources.warehouse import Draft, Warehouse
 from subtide.streaming.runner import Inbox, first_deliveries, start_stream
@@ -53,21 +51,28 @@ def _count_users(draft: Draft, batch: DataFrame) -> DataFrame:
     return added.select("date_day", F.lit(1).alias("dau"))
 
 
-def _update_kpis(draft: Draft, batch: DataFrame) -> None:
+def _recount_invoices(draft: Draft, batch: DataFrame) -> DataFrame:
     versions = COUNTED_INVOICES.conform(_of_kind(batch, INVOICE_ACTIVITY))
     superseded = with_keys_of(draft.read(COUNTED_INVOICES), versions, COUNTED_INVOICES.key)
-    with staged(last_per_key(versions.unionByName(superseded), COUNTED_INVOICES.key, ["arrival_id"])) as latest:
-        new_users, _ = together(
-            draft.spark, lambda: _count_users(draft, batch), lambda: upsert(draft, COUNTED_INVOICES, latest)
-        )
-        changes = [
-            new_users,
-            _of_kind(batch, TICKET_ACTIVITY).select("date_day", F.lit(1).alias("tickets_created")),
-            latest.select("date_day", *_INVOICE_MEASURES),
-            superseded.select("date_day", *((-F.col(name)).alias(name) for name in _INVOICE_MEASURES)),
-        ]
-        days = add_up([draft.read(LIVE_KPIS), *changes], ["date_day"])
-        draft.replace(LIVE_KPIS, days.where(F.greatest("dau", "tickets_created", "invoices_issued") > 0))
+    periods = draft.periods_of(COUNTED_INVOICES, versions.unionByName(superseded))
+
+    def merge(stored: DataFrame) -> DataFrame:
+        return last_per_key(stored.unionByName(versions), COUNTED_INVOICES.key, ["arrival_id"])
+
+    draft.rewrite(COUNTED_INVOICES, periods, merge)
+    before, after = (release.read_periods(COUNTED_INVOICES, periods) for release in (draft.base, draft))
+    taken_back = before.select("date_day", *((-F.col(name)).alias(name) for name in _INVOICE_MEASURES))
+    return taken_back.union(after.select("date_day", *_INVOICE_MEASURES))
+
+
+def _count_tickets(batch: DataFrame) -> DataFrame:
+    return _of_kind(batch, TICKET_ACTIVITY).select("date_day", F.lit(1).alias("tickets_created"))
+
+
+def _update_kpis(draft: Draft, batch: DataFrame) -> None:
+    changes = together(draft.spark, lambda: _count_users(draft, batch), lambda: _recount_invoices(draft, batch))
+    days = add_up([draft.read(LIVE_KPIS), _count_tickets(batch), *changes], ["date_day"])
+    draft.replace(LIVE_KPIS, days.where(F.greatest("dau", "tickets_created", "invoices_issued") > 0))
 
 
 def start_daily_kpis(warehouse: Warehouse, inbox: Inbox) -> StreamingQuery:

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import threading
 from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 from dataclasses import dataclass
@@ -22,6 +23,7 @@ _STATE_ON_DISK = {
     "spark.sql.streaming.stateStore.providerClass": _ROCKSDB,
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
 }
+_STARTING = threading.Lock()
 
 
 @dataclass(frozen=True)
@@ -30,11 +32,13 @@ class Inbox:
 
     `root` holds the folders `incoming_events.parquet` and so on. With an `interval` such as "5 minutes" a stream runs
     until it is stopped. Without one it works off the files that are there and ends, which suits a scheduler.
+    `state_partitions` defaults to the session's shuffle width, and is fixed for good by a stream's first start.
     """
 
     root: str
     interval: str | None = None
     files_per_batch: int | None = None
+    state_partitions: int | None = None
 
     def deliveries(self, spark: SparkSession, activity: Activity) -> DataFrame:
         """One kind of activity as a stream. Its files may lie in subfolders."""
@@ -91,7 +95,7 @@ def start_stream(
         .trigger(**trigger)
         .foreachBatch(lambda batch, batch_id: apply_once(warehouse, name, batch, batch_id, apply))
     )
-    with _state_on_disk(warehouse.spark):
+    with _state_settings(warehouse.spark, inbox.state_partitions):
         return writer.start()
 
 
@@ -107,13 +111,23 @@ def await_streams(started: StreamingQuery | list[StreamingQuery]) -> None:
 
 
 @contextmanager
-def _state_on_disk(spark: SparkSession) -> Iterator[None]:
-    """State that never expires must not live on the heap. A stream copies these settings as it starts."""
-    unset = {name: value for name, value in _STATE_ON_DISK.items() if spark.conf.get(name, None) is None}
-    for name, value in unset.items():
-        spark.conf.set(name, value)
-    try:
-        yield
-    finally:
-        for name in unset:
-            spark.conf.unset(name)
+def _state_settings(spark: SparkSession, partitions: int | None) -> Iterator[None]:
+    """Set how state is kept for just as long as a stream needs to start, which is when it copies the settings.
+
+    State that never expires must not live on the heap, so it goes to disk unless the session says otherwise.
+    """
+    with _STARTING:
+        wanted = {name: value for name, value in _STATE_ON_DISK.items() if spark.conf.get(name, None) is None}
+        if partitions is not None:
+            wanted["spark.sql.shuffle.partitions"] = str(partitions)
+        before = {name: spark.conf.get(name, None) for name in wanted}
+        for name, value in wanted.items():
+            spark.conf.set(name, value)
+        try:
+            yield
+        finally:
+            for name, value in before.items():
+                if value is None:
+                    spark.conf.unset(name)
+                else:
+                    spark.conf.set(name, value)

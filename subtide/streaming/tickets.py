@@ -71,7 +71,7 @@ def _update_tickets(draft: Draft, updates: DataFrame) -> None:
         staged(with_keys_of(draft.read(LIVE_TICKETS), updates, LIVE_TICKETS.key)) as stored,
         staged(advance_tickets(stored, updates)) as advanced,
     ):
-        upsert(draft, LIVE_TICKETS, advanced)
+        upsert(draft, LIVE_TICKETS, advanced, superseded=stored)
 
 
 def start_ticket_state(warehouse: Warehouse, inbox: Inbox) -> StreamingQuery:

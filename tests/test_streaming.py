@@ -34,9 +34,10 @@ class Courier:
     def deliver(self, table, *files):
         for rows in files:
             self.files += 1
-            path = self.root / f"{table.name}.parquet" / f"{self.files}.parquet"
+            path = self.root / f"{self.files}.parquet"
             write_table(path, table, rows)
             os.utime(path, (self.files, 1_700_000_000 + self.files))
+            path.rename(self.root / f"{table.name}.parquet" / path.name)
 
     def run(self, warehouse, start):
         """Start the stream from its stored progress, and let it take the new files one by one."""
@@ -99,6 +100,20 @@ def test_a_crash_on_either_side_of_publishing_loses_and_repeats_nothing(
     assert_lines(warehouse.read(activity.LIVE_DAILY_ACTIVITY), "2025-01-01,u,2,1,0")
 
 
+def test_a_running_stream_keeps_its_state_on_disk_and_the_session_as_it_was(spark, warehouse, courier):
+    before = spark.conf.getAll
+    stream = activity.start_daily_activity(warehouse, Inbox(str(courier.root), "100 milliseconds", state_partitions=2))
+    try:
+        courier.deliver(EVENTS, "a,u,2025-01-01 10:00:00,login,,1,2025-01-01")
+        stream.processAllAvailable()
+    finally:
+        stream.stop()
+    assert_lines(warehouse.read(activity.LIVE_DAILY_ACTIVITY), "2025-01-01,u,1,1,0")
+    [state] = [progress.stateOperators[0] for progress in stream.recentProgress if progress.numInputRows]
+    assert state.numShufflePartitions == 2 and "rocksdbPutCount" in state.customMetrics
+    assert spark.conf.getAll == before
+
+
 def test_a_stream_that_lost_its_progress_is_refused(spark, warehouse):
     applied = []
     for batch_id in (0, 1, 1):
