@@ -19,9 +19,9 @@ from subtide.errors import SubtideError
 from subtide.plans import analytics, billing_run, feed_load, full_run, ingest, maintenance, reporting
 from subtide.session import build_session
 from subtide.sources.csv_files import write_csv
-from subtide.sources.folders import TableFolder, adopt_tables
+from subtide.sources.folders import TableFolder, adopt_tables, open_tables
 from subtide.sources.tables import ACTIVITIES, EVENT_ACTIVITY, RAW_TABLES
-from subtide.sources.warehouse import GRAINS, Warehouse
+from subtide.sources.warehouse import DEFAULT_GRAIN, GRAINS, Warehouse
 from subtide.streaming import activity, alerts, kpis, tickets
 from subtide.streaming.ingest import start_activity_ingest
 from subtide.streaming.runner import Inbox, await_streams
@@ -45,7 +45,7 @@ def _days_or_all(text: str) -> int | None:
 
 _OPTIONS = {
     "--warehouse": {"required": True, "help": "root folder of the warehouse"},
-    "--grain": {"choices": GRAINS, "default": "month", "help": "period by which a new warehouse splits its tables"},
+    "--grain": {"choices": GRAINS, "default": DEFAULT_GRAIN, "help": "period by which a new warehouse splits tables"},
     "--feed": {"required": True, "help": "the customer CSV: a file or a folder of files"},
     "--inbox": {"required": True, "help": "folder that holds incoming_events.parquet and its two siblings"},
     "--location": {"required": True, "help": "a warehouse, or a folder of <table>.parquet"},
@@ -87,7 +87,7 @@ def _command(*options: str) -> Callable[[Command], Command]:
 
 
 def _warehouse(spark: SparkSession, args: Namespace) -> Warehouse:
-    return Warehouse(spark, args.warehouse, getattr(args, "grain", "month"))
+    return Warehouse(spark, args.warehouse, getattr(args, "grain", DEFAULT_GRAIN))
 
 
 def _deliver(rows: DataFrame, args: Namespace) -> None:
@@ -122,8 +122,8 @@ def _run(spark: SparkSession, args: Namespace) -> object:
 
 @_command("--warehouse", "--grain", "--location")
 def _adopt(spark: SparkSession, args: Namespace) -> None:
-    """Start a warehouse from a folder of raw tables, without copying them."""
-    adopt_tables(_warehouse(spark, args), TableFolder(spark, args.location), RAW_TABLES)
+    """Start a warehouse from existing raw tables, without copying them."""
+    adopt_tables(_warehouse(spark, args), open_tables(spark, args.location), RAW_TABLES)
 
 
 @_command("--warehouse", "--grain", "--feed")

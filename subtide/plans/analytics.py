@@ -61,7 +61,7 @@ def refresh_daily_activity(warehouse: Warehouse, deliveries: DataFrame) -> int:
     """Store the new events among some deliveries, and bring the daily activity fact up to date. Returns their number.
 
     The events and the fact are published together. An event is therefore counted exactly when it is stored, and a
-    repeated or restarted refresh cannot count it again.
+    repeated or restarted refresh cannot count it again. Events that another job stored wait for the next full build.
     """
     with warehouse.change() as draft:
         new_events = append_deliveries(draft, tables.EVENT_ACTIVITY, deliveries)

@@ -1,6 +1,7 @@
-"""Trial runs: each runs a job on a sandbox copy of the tables in a folder, and returns what the job wrote.
+"""Trial runs: each runs a job on a sandbox copy of a warehouse or a folder of tables, and returns what it wrote.
 
-The folder itself is never changed, so these show what a job would do before it is run on a real warehouse.
+The original is never changed, so these show what a job would do before it is really run. `inbox` is the folder with the
+incoming tables, if they lie elsewhere.
 """
 
 from __future__ import annotations
@@ -31,6 +32,10 @@ logger = logging.getLogger(__name__)
 _ANALYTICS_INPUTS = tuple(table for table in tables.RAW_TABLES if table != tables.NPS)
 
 
+def _deliveries(spark: SparkSession, inbox: str, activity: tables.Activity) -> DataFrame:
+    return TableFolder(spark, inbox).read(activity.incoming)
+
+
 def _control_totals(warehouse: Warehouse, totals: Mapping[tables.Table, Column], total_type: str) -> DataFrame:
     return stack(
         warehouse.read(table).agg(
@@ -125,32 +130,32 @@ def customer_churn_summary(spark: SparkSession, location: str) -> DataFrame:
     return warehouse.read(tables.CUSTOMER_CHURN_SUMMARY)
 
 
-def append_new_events(spark: SparkSession, location: str) -> DataFrame:
+def append_new_events(spark: SparkSession, location: str, *, inbox: str | None = None) -> DataFrame:
     """Append all incoming events with an unseen id, and return the whole events table afterwards."""
     events = tables.EVENT_ACTIVITY
     warehouse = sandbox(spark, location, [events.stored, events.owners])
-    inserted = ingest.append_batch(warehouse, events, TableFolder(spark, location).read(events.incoming))
+    inserted = ingest.append_batch(warehouse, events, _deliveries(spark, inbox or location, events))
     logger.info("inserted %d events", inserted)
     return warehouse.read(events.stored)
 
 
-def upsert_invoices(spark: SparkSession, location: str) -> DataFrame:
+def upsert_invoices(spark: SparkSession, location: str, *, inbox: str | None = None) -> DataFrame:
     """Merge all incoming invoices, and return the whole invoices table afterwards with each row's `outcome`."""
     invoices = tables.INVOICE_ACTIVITY
     warehouse = sandbox(spark, location, [invoices.stored, invoices.owners])
     before = warehouse.read(invoices.stored)
-    ingest.merge_batch(warehouse, invoices, TableFolder(spark, location).read(invoices.incoming))
+    ingest.merge_batch(warehouse, invoices, _deliveries(spark, inbox or location, invoices))
     return label_changes(warehouse.read(invoices.stored), before, invoices.stored.key)
 
 
-def refresh_daily_activity(spark: SparkSession, location: str) -> DataFrame:
+def refresh_daily_activity(spark: SparkSession, location: str, *, inbox: str | None = None) -> DataFrame:
     """Store the daily activity fact, refresh it with the incoming events, and return the rows added or changed."""
     events, fact = tables.EVENT_ACTIVITY, tables.FACT_DAILY_ACTIVITY
     warehouse = sandbox(spark, location, [events.stored, events.owners])
     with warehouse.change() as draft:
         draft.replace(fact, model.fact_daily_activity(spark, location))
     before = warehouse.current()
-    analytics.refresh_daily_activity(warehouse, TableFolder(spark, location).read(events.incoming))
+    analytics.refresh_daily_activity(warehouse, _deliveries(spark, inbox or location, events))
     after = warehouse.current()
     replaced = before.read_unshared(fact, after).select(*fact.key, F.col("event_count").alias("previous_event_count"))
     compared = after.read_unshared(fact, before).join(replaced, list(fact.key), "left")

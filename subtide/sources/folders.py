@@ -11,7 +11,7 @@ from subtide.errors import AlreadyBuiltError
 from subtide.sources.scratch import scratch_folder
 from subtide.sources.storage import Location, join
 from subtide.sources.tables import Table
-from subtide.sources.warehouse import Warehouse
+from subtide.sources.warehouse import DEFAULT_GRAIN, Folder, Release, Warehouse
 
 
 class TableSource(Protocol):
@@ -38,8 +38,12 @@ class TableFolder:
         """All columns that the files have, declared or not."""
         return self.spark.read.parquet(self.path_of(table))
 
+    def lend(self, table: Table) -> list[Folder]:
+        """A table's files in the form in which a warehouse can adopt them."""
+        return [Folder(Location(self.spark, self.path_of(table)).absolute(), external=True)]
 
-def open_tables(spark: SparkSession, location: str) -> TableSource:
+
+def open_tables(spark: SparkSession, location: str) -> Release | TableFolder:
     """The latest release if `location` is a warehouse, or else the folder of Parquet tables there."""
     if Location(spark, join(location, "releases")).exists():
         return Warehouse(spark, location).current()
@@ -52,17 +56,21 @@ def read_tables(spark: SparkSession, location: str, *tables: Table) -> list[Data
     return [source.read(table) for table in tables]
 
 
-def adopt_tables(warehouse: Warehouse, folder: TableFolder, tables: Iterable[Table]) -> None:
-    """Start warehouse tables as copies of a folder's. This takes no time at any size, as no row is moved."""
+def adopt_tables(warehouse: Warehouse, source: Release | TableFolder, tables: Iterable[Table]) -> None:
+    """Start warehouse tables as copies of another source's. This takes no time at any size, as no row is moved."""
     with warehouse.change() as draft:
+        if isinstance(source, Release) and source.grain != draft.grain:
+            raise ValueError(f"tables split by {source.grain} do not fit a warehouse split by {draft.grain}")
         for table in tables:
             if draft.has_rows(table):
                 raise AlreadyBuiltError(f"{table.full_name} holds rows already")
-            draft.adopt(table, folder.path_of(table))
+            draft.adopt(table, source.lend(table))
 
 
 def sandbox(spark: SparkSession, location: str, tables: Iterable[Table] = ()) -> Warehouse:
-    """A throwaway warehouse that starts as a copy of a folder's tables, for trying a job without touching them."""
-    warehouse = Warehouse(spark, scratch_folder(spark, "sandbox"))
-    adopt_tables(warehouse, TableFolder(spark, location), tables)
+    """A throwaway warehouse that starts as a copy of a location's tables, for trying a job without touching them."""
+    source = open_tables(spark, location)
+    grain = source.grain if isinstance(source, Release) else DEFAULT_GRAIN
+    warehouse = Warehouse(spark, scratch_folder(spark, "sandbox"), grain)
+    adopt_tables(warehouse, source, tables)
     return warehouse

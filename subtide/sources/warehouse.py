@@ -26,10 +26,15 @@ from subtide.sources.tables import Table
 
 # The periods that dated tables can be split into, with the most days that one can have.
 GRAINS = {"day": 1, "week": 7, "month": 31}
+DEFAULT_GRAIN = "month"
 
 
 class Folder(NamedTuple):
-    """Some of a table's rows. `period` is the first day of the period they lie in, or None if they may lie in any."""
+    """Some of a table's rows.
+
+    `period` is the first day of the period they lie in, or None if they may lie in any. The path is relative to the
+    warehouse, unless the folder is `external`: adopted from elsewhere.
+    """
 
     path: str
     period: str | None = None
@@ -82,13 +87,20 @@ class Release:
         periods = rows.select(period_of(table.dated_by, self.grain).cast("string")).distinct()
         return {period for (period,) in periods.collect()}
 
+    def lend(self, table: Table) -> list[Folder]:
+        """A table's folders in the form in which another warehouse can adopt them."""
+        return [Folder(Location(self.spark, self._path(f)).absolute(), f.period, True) for f in self.folders_of(table)]
+
     def folders_of(self, table: Table) -> list[Folder]:
         if not self.exists(table):
             raise SubtideError(f"the warehouse at {self.root} has no table {table.full_name}")
         return self.folders[table.full_name]
 
+    def _path(self, folder: Folder) -> str:
+        return folder.path if folder.external else join(self.root, folder.path)
+
     def _scan(self, table: Table, folders: list[Folder]) -> DataFrame:
-        paths = [folder.path if folder.external else join(self.root, folder.path) for folder in folders]
+        paths = [self._path(folder) for folder in folders]
         return self.spark.read.schema(table.schema).parquet(*paths) if paths else table.empty(self.spark)
 
 
@@ -108,9 +120,9 @@ class Draft(Release):
     def truncate(self, table: Table) -> None:
         self.folders[table.full_name] = []
 
-    def adopt(self, table: Table, path: str) -> None:
+    def adopt(self, table: Table, folders: list[Folder]) -> None:
         """Start a table as a copy of existing Parquet data. The files are shared, not duplicated, and never changed."""
-        self.folders[table.full_name] = [Folder(Location(self.spark, path).absolute(), external=True)]
+        self.folders[table.full_name] = folders
 
     def replace(self, table: Table, rows: DataFrame) -> DataFrame:
         """Make `rows` the whole of a table, and return them as written."""
@@ -156,12 +168,13 @@ class Warehouse:
     fixed by the first release. One application writes at a time; its threads may change different tables at once.
     """
 
-    def __init__(self, spark: SparkSession, root: str, grain: str = "month"):
+    _lock = threading.RLock()
+
+    def __init__(self, spark: SparkSession, root: str, grain: str = DEFAULT_GRAIN):
         if grain not in GRAINS:
             raise ValueError(f"grain must be one of {', '.join(GRAINS)}, not {grain!r}")
         self.spark = spark
         self.root = root
-        self._lock = threading.RLock()
         published = [name for name in Location(spark, join(root, "releases")).names() if name.endswith(".json")]
         if published:
             self._latest = self.release(int(published[-1].removesuffix(".json")))

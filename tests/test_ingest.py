@@ -4,7 +4,7 @@ from datetime import date, datetime
 
 import pytest
 
-from subtide.plans import ingest
+from subtide.plans import ingest, queries
 from subtide.plans.billing_run import issue_due_invoices
 from subtide.plans.bookmarks import ACTIVITY_INGEST, BILLING_RUN, read_bookmark, set_bookmark
 from subtide.sources.folders import TableFolder
@@ -89,6 +89,13 @@ def test_a_repeated_or_empty_batch_changes_nothing(spark, shop, inbox):
     assert shop.current() is appended
 
 
+def test_a_trial_run_shows_the_result_and_leaves_the_warehouse_alone(spark, shop, inbox):
+    ingest.ingest_activity(shop, inbox, RUN_DAY, lookback_days=0)
+    before = shop.current()
+    assert queries.append_new_events(spark, shop.root, inbox=inbox.root).count() == 11
+    assert shop.current() is before and shop.read(EVENTS).count() == 8
+
+
 def test_a_merge_that_stops_midway_is_repeated_without_loss(spark, shop, monkeypatch):
     lines = """
         i4,sub_c3,20.00,2024-02-01 09:00:00,2024-02-09 09:00:00,,,2,2024-02-09
