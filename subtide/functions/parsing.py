@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import re
+from functools import reduce
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -16,6 +17,10 @@ _AMOUNT = r"-?[0-9]{1,8}(\.[0-9]{1,2})?"
 _ISO_DAY = r"[0-9]{4}-[0-9]{2}-[0-9]{2}"
 
 _STANDARD_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
+_JSON_STRING = r'"(?:[^"\\]++|\\.)*+"'
+_JSON_NUMBER = r"-?(?:0|[1-9][0-9]*+)(?:\.[0-9]++)?+(?:[eE][+-]?[0-9]++)?+"
+# From the end of the last match, everything up to the next number outside a string, and then that number.
+_NEXT_JSON_NUMBER = rf'\G((?:{_JSON_STRING}|[^"0-9-]++)*+)({_JSON_NUMBER})(?=\s*+[,}}\]])'
 
 
 def _cast_matching(text: Column, pattern: str, data_type: str) -> Column:
@@ -32,8 +37,13 @@ def parse_money(text: Expression) -> Column:
     return _cast_matching(as_column(text), _AMOUNT, MONEY)
 
 
-def parse_day(text: Expression) -> Column:
-    """The real yyyy-MM-dd day that a field starts with. A time of day after it is dropped."""
+def parse_day(text: Expression, date_format: str | None = None) -> Column:
+    """The real yyyy-MM-dd day that a field starts with. A time of day after it is dropped.
+
+    With a `date_format`, a Spark pattern such as `MM/dd/yyyy[ HH:mm]`, the whole field must have that form instead.
+    """
+    if date_format:
+        return F.try_to_timestamp(as_column(text), F.lit(date_format)).cast("date")
     return _cast_matching(F.substring(as_column(text), 1, len("yyyy-MM-dd")), _ISO_DAY, "date")
 
 
@@ -54,16 +64,35 @@ def _flat_object(key: str) -> str:
     return rf'\A\{{(?:{other}, ?){{0,32}}+"{name}": ?"({plain})"(?:, ?{other}){{0,32}}+\}}\z'
 
 
+def _parsed_field(document: Column, key: str) -> Column:
+    """Spark's JSON reader overlooks what follows the closing brace, and prints numbers in its own way.
+
+    The document's hash, which it cannot contain, mends both. The document is parsed in an array that must end with that
+    hash, and each number goes through the parser as a string between two copies of it.
+    """
+    seal, quote = F.md5(document), F.lit('"')
+    sealed_number = F.concat(F.lit('$1"'), seal, F.lit("$2<"), seal, quote)
+    protected = F.regexp_replace(document, F.lit(_NEXT_JSON_NUMBER), sealed_number)
+    enveloped = F.concat(F.lit("["), protected, F.lit(f',{{"{key}":"'), seal, F.lit('"}]'))
+    values = F.from_json(enveloped, f"array<struct<`{key}`:string>>", _STANDARD_JSON)[key]
+
+    def first_if_sealed(found: Column) -> Column:
+        return F.when((F.size(found) == 2) & (F.get(found, 1) == seal), F.get(found, 0))
+
+    # Passing the values to a function lets it look at them three times while they are parsed once.
+    value = F.transform(F.array(values), first_if_sealed)[0]
+    # A number inside an object or array still has its quotes; one that is the whole value has lost them.
+    closing = F.concat(F.lit("<"), seal)
+    return reduce(F.replace, [F.concat(closing, quote), closing, F.concat(quote, seal), seal], value)
+
+
 def json_field(document: Expression, key: str) -> Column:
     """The value of a top-level key as text; null unless the whole document is one valid JSON object.
 
-    Parsing is the costliest thing done to an event, so it is the last resort. A document that cannot hold the key, even
-    escaped, is skipped, and a flat one is read by a pattern. The rest are parsed inside an envelope that trailing text
-    breaks, since Spark's JSON readers overlook whatever follows the closing brace.
+    A string comes unescaped, and a number exactly as written. Parsing is the costliest thing done to an event, so it is
+    the last resort: a document that cannot hold the key, even escaped, is skipped, and a flat one is read by a pattern.
     """
     document = as_column(document)
     matched = F.regexp_extract_all(document, F.lit(_flat_object(key)), 1)
-    enveloped = F.concat(F.lit('[{"document":'), document, F.lit("}]"))
-    parsed = F.from_json(enveloped, f"array<struct<document:struct<`{key}`:string>>>", _STANDARD_JSON)
     may_hold_key = document.contains(f'"{key}"') | document.contains("\\u")
-    return F.when(may_hold_key, F.coalesce(F.get(matched, 0), F.get(parsed, 0)["document"][key]))
+    return F.when(may_hold_key, F.coalesce(F.get(matched, 0), _parsed_field(document, key)))

@@ -33,6 +33,12 @@ def test_days_are_real_and_drop_their_time(spark):
     assert_reads(spark, parsing.parse_day, readable | unreadable)
 
 
+def test_days_in_a_given_format(spark):
+    readable = {"01/31/2024": date(2024, 1, 31), "03/10/2024 02:30": date(2024, 3, 10)}
+    unreadable = dict.fromkeys(["02/30/2024", "31/01/2024", "2024-01-31", "01/31/2024 soon", "", None])
+    assert_reads(spark, lambda text: parsing.parse_day(text, "MM/dd/yyyy[ HH:mm]"), readable | unreadable)
+
+
 def test_strip_removes_all_kinds_of_white_space(spark):
     assert_reads(spark, parsing.strip, {" \tScale Up \r\n": "Scale Up", " ": "", None: None})
 
@@ -43,6 +49,12 @@ def test_json_field_needs_one_valid_object(spark):
         ' { "feature" : "" } ': "",
         '{"f\\u0065ature": "r\\u00e9"}': "ré",
         '{"feature": 17}': "17",
+        '{"feature": 1.50}': "1.50",
+        '{"a": "1, 2]", "feature": 1e3 }': "1e3",
+        '{"f\\u0065ature": -0.12345678901234567890123}': "-0.12345678901234567890123",
+        '{"feature": 1e999}': "1e999",
+        '{"feature": [1.0, "2", {"feature": 3E0}]}': '[1.0,"2",{"feature":3E0}]',
+        '{"feature": "a\\" 1.50, <"}': 'a" 1.50, <',
         '{"feature": false}': "false",
         '{"feature": "null"}': "null",
         '{"feature": {"a": [1, 2]}}': '{"a":[1,2]}',
@@ -52,6 +64,8 @@ def test_json_field_needs_one_valid_object(spark):
     # Corrupted documents, made up for this test.
     invalid = ['[{"feature": "x"}]', '{"feature": "x", "cut', '{"feature": "x"} junk', '{"feature": "x"}}']
     invalid += ["{\"feature\": 'x'}", '{"feature": "x",}', '{"feature": "x"},{"a": 1}', '{"feature": "x", "a": NaN}']
+    invalid += ['{"feature":"x"},"k":1', '{"feature":"x"}}] junk', '{"feature":"x"},{"feature":"y"}] junk']
+    invalid += ['{"feature": 01}', '{"feature": 1.}', '{"feature": 1 2}', '{"feature": "x", 1: 2}']
     assert_reads(spark, lambda text: parsing.json_field(text, "feature"), found | dict.fromkeys(absent + invalid))
 
 
