@@ -8,10 +8,11 @@ from pyspark.sql import functions as F
 from subtide.functions.dates import month_of
 from subtide.functions.measures import ratio
 from subtide.model.vocabulary import is_feature_use
+from subtide.operators.joins import by_size
+from subtide.session import shuffle_width
 from subtide.sources.scratch import materialize
 
-# How many features of one repertoire a single task pairs with the rest.
-_FEATURES_PER_STRIP = 64
+_FEATURES_PER_BLOCK = 128
 
 
 def _uses(stg_events: DataFrame) -> DataFrame:
@@ -40,30 +41,31 @@ def feature_adoption_monthly(stg_events: DataFrame) -> DataFrame:
     return adoption.join(active, "month_start").withColumn("adoption_rate", ratio("feature_users", "active_users"))
 
 
-def feature_affinity(stg_events: DataFrame) -> DataFrame:
-    """For each two features that someone used both of, how much more often that happens than by chance (`lift`).
+def feature_pairs(used: DataFrame) -> DataFrame:
+    """From distinct (`user_id`, `feature`) rows, each user's pairs with `feature_a` before `feature_b`.
 
-    Neither events nor users are paired. Users are reduced to their *repertoire*, the set of features they ever used.
-    Equal repertoires are counted, and each adds its count to the feature pairs in it. Every such pair is a row of the
-    result, so a repertoire is about the square root of the result at most. A large one is cut into strips, which
-    different tasks work on.
+    A user's features are dealt by hash into blocks of a fixed size, and each pair of blocks is joined on its own. So no
+    row holds all of a user's features, and even one user with thousands of them keeps many tasks busy.
     """
-    repertoires = _uses(stg_events).groupBy("user_id").agg(F.sort_array(F.collect_set("feature")).alias("features"))
-    strip_starts = F.sequence(F.lit(1), F.size("features"), F.lit(_FEATURES_PER_STRIP))
-    strips = materialize(
-        repertoires.withColumn("start", F.explode(strip_starts))
-        .groupBy("features", "start")
-        .agg(F.count("*").alias("users"))
-    )
-    members = strips.select("*", F.posexplode(F.slice("features", F.col("start"), _FEATURES_PER_STRIP)))
-    popularity = members.groupBy("col").agg(F.sum("users"))
-    later_features = F.slice("features", F.col("start") + F.col("pos") + 1, F.size("features"))
-    together = (
-        members.select(F.col("col").alias("feature_a"), F.explode(later_features).alias("feature_b"), "users")
-        .groupBy("feature_a", "feature_b")
-        .agg(F.sum("users").alias("users_both"))
-    )
-    everyone = strips.where(F.col("start") == 1).agg(F.sum("users")).scalar()
+    n_blocks = used.groupBy("user_id").agg(F.ceil(F.count("*") / _FEATURES_PER_BLOCK).alias("n_blocks"))
+    dealt = used.join(by_size(n_blocks), "user_id").withColumn("own", F.pmod(F.xxhash64("feature"), "n_blocks"))
+    offered = dealt.select("user_id", "feature", "own", F.explode(F.sequence(F.lit(0), F.col("n_blocks") - 1)))
+    cell = ["user_id", "block_a", "block_b"]
+
+    def side(own: str, other: str) -> DataFrame:
+        named = offered.toDF("user_id", f"feature_{own}", f"block_{own}", f"block_{other}")
+        # A fixed width, because adaptive execution would size the tasks by the rows and not by their pairs.
+        return named.repartition(shuffle_width(used.sparkSession), *cell)
+
+    return side("a", "b").join(side("b", "a"), cell).where(F.col("feature_a") < F.col("feature_b"))
+
+
+def feature_affinity(stg_events: DataFrame) -> DataFrame:
+    """For each two features that someone used both of, how much more often that happens than by chance (`lift`)."""
+    used = materialize(_uses(stg_events).select("user_id", "feature").distinct())
+    together = feature_pairs(used).groupBy("feature_a", "feature_b").agg(F.count("*").alias("users_both"))
+    popularity = used.groupBy("feature").count()
+    everyone = used.agg(F.count_distinct("user_id")).scalar()
     expected = F.col("users_a").cast("double") * F.col("users_b") / everyone
     return (
         together.join(popularity.toDF("feature_a", "users_a"), "feature_a")

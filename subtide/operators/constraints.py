@@ -9,13 +9,14 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import NumericType, StructField
 
 from subtide.errors import DataQualityError, MissingColumnsError
+from subtide.functions.columns import row_digest
 from subtide.functions.measures import count_sum
 from subtide.operators.joins import by_size, stack
 
 
-def require_columns(rows: DataFrame, names: Iterable[str]) -> None:
-    """Raise with the sorted names of the columns that are missing. Case matters."""
-    missing = sorted(set(names).difference(rows.columns))
+def require_columns(present: DataFrame | Sequence[str], names: Iterable[str]) -> None:
+    """Raise with the sorted names of the columns that a frame or a header lacks. Case matters."""
+    missing = sorted(set(names).difference(present.columns if isinstance(present, DataFrame) else present))
     if missing:
         raise MissingColumnsError(missing)
 
@@ -24,9 +25,9 @@ def key_violations(rows: DataFrame, key: Sequence[str]) -> DataFrame:
     """The values of a single or composite key that are repeated or have a null part.
 
     Adds `problem` ('null' or 'repeated'), `row_count`, and `versions`: how many different rows share the value, so that
-    1 means harmless copies.
+    1 means harmless copies. Rows are told apart by their digest, so no other column enters a shuffle.
     """
-    versions = rows.groupBy(*rows.columns).agg(F.count("*").alias("_copies"))
+    versions = rows.select(*key, row_digest()).groupBy(*key, "digest").agg(F.count("*").alias("_copies"))
     keys = versions.groupBy(*key).agg(F.sum("_copies").alias("row_count"), F.count("*").alias("versions"))
     has_null = F.array_contains(F.array(*(F.isnull(name) for name in key)), True)
     problem = F.when(has_null, "null").when(F.col("row_count") > 1, "repeated")

@@ -6,7 +6,6 @@ from collections.abc import Iterable, Sequence
 from datetime import timedelta
 from functools import reduce
 
-from py4j.java_gateway import JavaObject
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -25,15 +24,7 @@ _ROWS_PER_TILE = 128
 
 def _is_within(lookup: DataFrame, limit: int) -> bool:
     """Whether Spark's size statistics, which start from the sizes of the files, put a lookup within `limit` bytes."""
-
-    def size(plan: JavaObject) -> int:
-        # Spark sizes a join as the product of its sides. A lookup does not multiply rows, so their sum bounds it too.
-        own, inputs = int(str(plan.stats().sizeInBytes())), plan.children()
-        if own <= limit or inputs.isEmpty():
-            return own
-        return min(own, sum(size(inputs.apply(place)) for place in range(inputs.size())))
-
-    return limit >= 0 and size(lookup._jdf.queryExecution().optimizedPlan()) <= limit
+    return int(str(lookup._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())) <= limit
 
 
 def fits_broadcast(lookup: DataFrame) -> bool:

@@ -38,17 +38,23 @@ def running_totals(rows: DataFrame, order: Sequence[Column], amounts: Mapping[st
 
 
 def exact_quantiles(
-    rows: DataFrame, by: Sequence[str], value: Column, quantiles: Mapping[str, float], bucket_width: int
+    rows: DataFrame,
+    by: Sequence[str],
+    value: Column,
+    quantiles: Mapping[str, float],
+    bucket_width: int,
+    frequency: Column | None = None,
 ) -> DataFrame:
     """Exact quantiles of an integer `value` per group: the value at position q * (n - 1), interpolated linearly.
 
-    Nulls are skipped, and a group without values gets no row.
+    Nulls are skipped, and a group without values gets no row. A row counts `frequency` times, by default once.
 
-    Spark's `percentile` holds all of a group's values in the memory of one task. Here a first pass counts the values in
-    buckets of `bucket_width`, which shows the few buckets that hold a wanted position, and a second pass sorts only the
-    distinct values in those. No task sorts more than `bucket_width` values, or more than one row per bucket.
+    Spark's `percentile` holds all of a group's values in the memory of one task. Here equal values are counted first.
+    The counts per bucket of `bucket_width` show the few buckets that hold a wanted position, and only those are sorted.
+    No task joins or sorts more than `bucket_width` rows of one bucket, or more than one row per bucket of one group.
     """
-    values = rows.select(*by, value.alias("_value")).where(F.col("_value").isNotNull())
+    occurrences = F.count("*") if frequency is None else F.sum(frequency)
+    values = rows.groupBy(*by, value.alias("_value")).agg(occurrences.alias("count")).where(F.isnotnull("_value"))
     values = values.withColumn("_bucket", F.floor(F.col("_value") / bucket_width))
     positions = {name: (F.col("_size") - 1) * quantile for name, quantile in quantiles.items()}
     neighbours = [side(position) for position in positions.values() for side in (F.floor, F.ceil)]
@@ -57,16 +63,16 @@ def exact_quantiles(
         return (position >= F.col("_before")) & (position < F.col("_before") + F.col("count"))
 
     group = Window.partitionBy(*by)
-    histogram = values.groupBy(*by, "_bucket").count()
+    histogram = values.groupBy(*by, "_bucket").agg(F.sum("count").alias("count"))
     histogram = histogram.withColumns(
         {
             "_size": F.sum("count").over(group),
             "_before": F.sum("count").over(group.orderBy("_bucket")) - F.col("count"),
         }
     )
-    wanted = materialize(histogram.where(F.exists(F.array(*neighbours), holds)).drop("count"))
+    wanted = histogram.where(F.exists(F.array(*neighbours), holds)).drop("count")
 
-    candidates = join_groups(values, wanted, [*by, "_bucket"]).groupBy(*wanted.columns, "_value").count()
+    candidates = join_groups(values, wanted, [*by, "_bucket"])
     in_bucket = Window.partitionBy(*by, "_bucket").orderBy("_value")
     placed = candidates.withColumn("_before", F.col("_before") + F.sum("count").over(in_bucket) - F.col("count"))
 

@@ -1,9 +1,10 @@
 """The general operators, against brute force on random rows with a hot key."""
 
 import random
+import re
 from collections import Counter
 from datetime import datetime, timedelta
-from itertools import accumulate
+from itertools import accumulate, pairwise
 
 import numpy as np
 import pytest
@@ -76,7 +77,7 @@ class TestKeyed:
         assert_lines(keyed.last_per_key(rows, ["k"], ["n"]), ",a,3\nonly,b,9")
 
     @pytest.mark.usefixtures("no_broadcast")
-    def test_bloom_filter_loses_and_adds_no_key(self, spark):
+    def test_composite_keys_are_matched_whole(self, spark):
         def keys(numbers):
             return numbers.select(F.col("id").cast("string").alias("a"), (F.col("id") % 3).alias("b"))
 
@@ -122,6 +123,11 @@ class TestRanking:
         expected = [(name, *np.quantile(values, [*quantiles.values()]).tolist()) for name, values in groups.items()]
         assert_rows(found, expected)
 
+    def test_quantiles_count_equal_values_before_any_join(self, spark, hot_rows):
+        found = ranking.exact_quantiles(hot_rows, [], F.col("key"), {"median": 0.5}, 100)
+        steps = re.findall(r"- (HashAggregate|Exchange|\w+Join|Range)\b", plan_of(found))
+        assert [above for above, step in pairwise(steps) if step == "Range"] == ["HashAggregate"] * 2
+
     def test_running_totals_span_many_ranges(self, spark, dice):
         rows = [(dice.choice([10, 10, dice.randrange(100)]), name) for name in range(500)]
         with settings(spark, {"spark.sql.adaptive.coalescePartitions.enabled": "false"}):
@@ -175,6 +181,11 @@ class TestConstraints:
         rows = frame(spark, "a int, b int, v string", "1,1,x\n1,2,x\n2,2,x\n2,2,x\n3,3,x\n3,3,\n3,3,\n4,,x")
         assert_lines(constraints.key_violations(rows, ["a", "b"]), "2,2,repeated,2,1\n3,3,repeated,3,2\n4,,null,1,1")
 
+    def test_key_violations_shuffle_no_payload(self, spark):
+        rows = spark.range(9).selectExpr("id % 4 AS k", "repeat('x', int(id)) AS payload")
+        shuffled = re.findall(r"(?:Exchange hashpartitioning|HashAggregate)\(.*", plan_of(constraints.key_violations(rows, ["k"])))
+        assert shuffled and not any("payload" in line for line in shuffled)
+
     def test_enforce_names_every_fault(self, spark):
         assert constraints.enforce(frame(spark, "k int, v int", "1,1\n2,"), "good", ["k"], []) == 2
         with pytest.raises(DataQualityError, match=r"bad: k is null; v is null; 1 repeated values of \(k\)"):

@@ -3,14 +3,16 @@
 import json
 from datetime import date, datetime
 
+from pyspark.sql import functions as F
+
 from subtide.definitions import definition
-from subtide.metrics import queries
+from subtide.metrics import features, queries
 from subtide.model.queries import dim_date, kpi_daily
 from subtide.sources import tables
 from tests.support import assert_lines, assert_matches_sql, write_tables
 
 
-def test_affinity_of_a_repertoire_that_spans_several_strips(spark, tmp_path):
+def test_affinity_of_a_repertoire_that_spans_several_blocks(spark, tmp_path):
     repertoires = {"explorer": range(150), "twin": range(150), "narrow": range(60, 70), "single": [149]}
     events = [
         (f"{user}{number}", user, datetime(2024, 1, 1), "feature_used", json.dumps({"feature": f"f{number}"}))
@@ -21,6 +23,12 @@ def test_affinity_of_a_repertoire_that_spans_several_strips(spark, tmp_path):
     assert_matches_sql(queries.feature_affinity(spark, folder), definition("feature_affinity"), folder)
 
 
+def test_one_users_feature_pairs_are_made_by_many_tasks(spark):
+    used = spark.range(3000, numPartitions=1).selectExpr("'explorer' AS user_id", "string(id) AS feature")
+    per_task = [count for _, count in features.feature_pairs(used).groupBy(F.spark_partition_id()).count().collect()]
+    assert sum(per_task) == 3000 * 2999 // 2 and max(per_task) < sum(per_task) / 4
+
+
 def test_the_revenue_bridge_tells_a_switch_from_churn(spark, tmp_path):
     contents = {
         tables.PLANS: "small,Small,10,monthly\nlarge,Large,30,monthly",
