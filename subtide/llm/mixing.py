@@ -13,7 +13,8 @@ from collections.abc import Callable, Mapping, Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from subtide.llm.rows import numbered_copies, repeat_rows, row_digest
+from subtide.functions.columns import row_digest
+from subtide.llm.rows import numbered_copies, repeat_rows
 from subtide.llm.words import word_count
 from subtide.operators.joins import lookup_join, stack
 from subtide.operators.ranking import running_totals

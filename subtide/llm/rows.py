@@ -5,10 +5,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-_FULL_PRECISION = {
-    "timestampFormat": "yyyy-MM-dd HH:mm:ss.SSSSSSXXX",
-    "timestampNTZFormat": "yyyy-MM-dd HH:mm:ss.SSSSSS",
-}
+from subtide.functions.columns import row_digest
+
 _COPIES_AT_ONCE = 2**16
 
 
@@ -26,11 +24,6 @@ def labelled_sample(documents: DataFrame, labels: DataFrame, max_rows: int) -> D
     return documents.select("doc_id", "text").join(F.broadcast(ids), "doc_id", "left_semi")
 
 
-def row_digest() -> Column:
-    """A 128-bit `digest` of all columns. Unlike an id it is never null, and only identical rows share it."""
-    return F.unhex(F.md5(F.to_json(F.struct("*"), _FULL_PRECISION))).alias("digest")
-
-
 def numbered_copies(rows: DataFrame, count: Column, name: str) -> DataFrame:
     """Each row `count` times, numbered from 0 in column `name`. A huge count is unfolded in steps, not in one array."""
     first = F.col(name)
@@ -44,7 +37,6 @@ def repeat_rows(rows: DataFrame, wanted: DataFrame) -> DataFrame:
 
     Rows are shuffled once. Identical ones are merged before that, so no number of them makes a hot key.
     """
-    slots = {f"column_{place}": name for place, name in enumerate(rows.columns)}
-    distinct = rows.select(row_digest(), "*").toDF("digest", *slots).dropDuplicates(["digest"])
-    repeated = numbered_copies(distinct.join(wanted.select("digest", "copies"), "digest"), F.col("copies"), "copy")
-    return repeated.select(*(F.col(slot).alias(name) for slot, name in slots.items()))
+    distinct = rows.select(row_digest(), F.struct("*").alias("row")).dropDuplicates(["digest"])
+    counted = distinct.join(wanted.select("digest", "copies"), "digest")
+    return numbered_copies(counted, F.col("copies"), "copy").select("row.*")

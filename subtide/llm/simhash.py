@@ -10,9 +10,10 @@ import xxhash
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from subtide.functions.columns import row_digest
 from subtide.llm.batches import as_numpy, map_texts
 from subtide.llm.components import connected_components
-from subtide.llm.rows import repeat_rows, row_digest
+from subtide.llm.rows import repeat_rows
 from subtide.llm.trie_join import BITS, hamming_links
 from subtide.operators.joins import lookup_join
 from subtide.sources.scratch import materialize

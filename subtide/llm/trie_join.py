@@ -109,7 +109,7 @@ def _small_node_pairs(fingerprints: DataFrame, budget: int, node_size: int) -> I
         is_small = F.col("size") <= node_size
         n_small, largest = reached.agg(F.count_if(is_small), F.max(F.when(~is_small, F.col("size")))).first()
         pairs = reached.where(~is_small).drop("size")
-        if n_small:
+        if n_small or not largest:
             small = reached.where(is_small)
             needed = small.select(F.explode(F.array("left", "right")).alias("node")).distinct()
             members = lookup_join(placed, needed, "node").groupBy("node").agg(F.collect_list("fingerprint"))
