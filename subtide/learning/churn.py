@@ -22,7 +22,7 @@ from subtide.operators.joins import lookup_join
 from subtide.sources.scratch import materialize
 
 HORIZON_MONTHS = 3
-TRAINING_SNAPSHOTS = 4
+MAX_TRAINING_QUARTERS = 40
 
 _MONTH, _QUARTER = timedelta(days=30), timedelta(days=90)
 
@@ -149,9 +149,18 @@ def _signals_by_reason() -> dict[tuple[str, str], dict[str, Column]]:
     }
 
 
-def _train_and_score(records: CustomerRecords, as_of: date, model_dir: str) -> tuple[LinearModel, DataFrame]:
+def training_days(subscriptions: DataFrame, as_of: date, max_quarters: int) -> list[date]:
+    """The day before each quarter that was complete by `as_of`, latest first, back to the first subscription."""
     last_full_month = as_of if as_of == month_end(as_of) else month_end(as_of, -1)
-    past_days = [month_end(last_full_month, -HORIZON_MONTHS * back) for back in range(1, TRAINING_SNAPSHOTS + 1)]
+    [first_start] = subscriptions.agg(F.min("start_at")).first()
+    days = (month_end(last_full_month, -HORIZON_MONTHS * back) for back in range(1, max_quarters + 1))
+    return [day for day in days if first_start and day >= first_start]
+
+
+def _train_and_score(
+    records: CustomerRecords, as_of: date, model_dir: str, max_quarters: int
+) -> tuple[LinearModel, DataFrame]:
+    past_days = training_days(records.subscriptions, as_of, max_quarters)
     snapshots = materialize(customer_snapshots(records, [as_of, *past_days]))
     signals = {name: signal for group in _signals_by_reason().values() for name, signal in group.items()}
     history = snapshots.where((F.col("snapshot_day") < as_of) & (F.col("signup_date") <= as_of))
@@ -159,25 +168,35 @@ def _train_and_score(records: CustomerRecords, as_of: date, model_dir: str) -> t
     return model, snapshots.where(F.col("snapshot_day") == as_of).withColumn("churn_probability", model.probability())
 
 
-def churn_prediction(records: CustomerRecords, as_of: date, model_dir: str) -> ModelRun:
+def churn_prediction(
+    records: CustomerRecords, as_of: date, model_dir: str, *, max_quarters: int = MAX_TRAINING_QUARTERS
+) -> ModelRun:
     """Each customer of `as_of` with the chance that they are none at the end of the third month after.
 
-    Nothing dated after `as_of` affects a probability. `churned` is what happened, as far as the tables know.
+    The model learns from every complete quarter since the first subscription, up to the latest `max_quarters`. Nothing
+    dated after `as_of` affects a probability. `churned` is what happened, as far as the tables know.
     """
-    _, scored = _train_and_score(records, as_of, model_dir)
+    _, scored = _train_and_score(records, as_of, model_dir, max_quarters)
     quality = classification_quality(scored, "churned", {"model": "churn_probability"})
     return ModelRun(scored.select("user_id", "churn_probability", "churned"), report_quality(quality, model_dir))
 
 
 def churn_risk_reasons(
-    records: CustomerRecords, as_of: date, model_dir: str, risk_multiple: float = 1.5, top: int = 3
+    records: CustomerRecords,
+    as_of: date,
+    model_dir: str,
+    *,
+    risk_multiple: float = 1.5,
+    top: int = 3,
+    max_quarters: int = MAX_TRAINING_QUARTERS,
 ) -> DataFrame:
     """The `top` reasons of each customer whose churn probability is at least `risk_multiple` times the average.
 
     A reason's `odds_multiplier` is the factor by which its signals raise the customer's odds of leaving over those of
-    an average customer. In a linear model these factors are exact. Reasons that lower the odds are not listed.
+    an average customer. In a linear model these factors are exact. Reasons that lower the odds are not listed. The
+    model is that of `churn_prediction`.
     """
-    model, scored = _train_and_score(records, as_of, model_dir)
+    model, scored = _train_and_score(records, as_of, model_dir, max_quarters)
     terms = {label: sum(map(model.term, signals)) for label, signals in _signals_by_reason().items()}
     mean_probability, *mean_terms = scored.agg(F.avg("churn_probability"), *map(F.avg, terms.values())).first()
     reasons = [

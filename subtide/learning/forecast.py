@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from datetime import date, timedelta
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from subtide.functions.measures import ratio
@@ -13,15 +13,18 @@ from subtide.operators.joins import add_up
 from subtide.operators.timeline import fill_timeline
 from subtide.sources.scratch import materialize
 
-_HISTORY = timedelta(weeks=16)
+HALF_LIFE_DAYS = 42
+
 _YARDSTICK = timedelta(days=28)
+# A variance of days below this is rounding error.
+_LEAST_SPREAD = 1e-3
 # A day that is further than this share from its weekday's norm was an outage or a campaign, and is not learned from.
 _ORDINARY_DEVIATION = 0.4
 
 
-def _regional_series(users: DataFrame, activity: DataFrame, first: date, as_of: date, last: date) -> DataFrame:
+def _regional_series(users: DataFrame, activity: DataFrame, as_of: date, last: date) -> DataFrame:
     counted = (
-        activity.where(F.col("activity_date").between(first, last))
+        activity.where(F.col("activity_date") <= last)
         .join(users, "user_id")
         .select(
             "region",
@@ -30,8 +33,10 @@ def _regional_series(users: DataFrame, activity: DataFrame, first: date, as_of:
             (F.greatest("activity_date", "created_at") <= as_of).cast("int").alias("known_dau"),
         )
     )
-    regions = users.select("region", F.lit(first).alias("date_day"))
-    return fill_timeline(add_up([counted, regions], ["region", "date_day"]), "date_day", first, last, by=["region"])
+    regions = users.select("region", F.lit(as_of - _YARDSTICK + timedelta(days=1)).alias("date_day"))
+    sparse = materialize(add_up([counted, regions], ["region", "date_day"]))
+    [first] = sparse.agg(F.min("date_day")).first()
+    return fill_timeline(sparse, "date_day", first or as_of, last, by=["region"])
 
 
 def _weekday_pattern(series: DataFrame, as_of: date) -> DataFrame:
@@ -45,19 +50,33 @@ def _weekday_pattern(series: DataFrame, as_of: date) -> DataFrame:
     return relative.withColumn("factor", factor).select("date_day", "factor", ordinary.alias("ordinary"))
 
 
-def dau_forecast(users: DataFrame, activity: DataFrame, as_of: date, days: int, model_dir: str) -> ModelRun:
+def _weighted_trend(level: Column, day: Column, weight: Column) -> Column:
+    """Each region's weighted least-squares line through its known levels; flat if they lie on a single day."""
+
+    def mean(value: Column) -> Column:
+        region, known = Window.partitionBy("region"), F.when(level.isNotNull(), weight)
+        return ratio(F.sum(known * value).over(region), F.sum(known).over(region))
+
+    spread = mean(day * day) - mean(day) * mean(day)
+    slope = F.when(spread > _LEAST_SPREAD, (mean(day * level) - mean(day) * mean(level)) / spread).otherwise(0)
+    return mean(level) + slope * (day - mean(day))
+
+
+def dau_forecast(
+    users: DataFrame, activity: DataFrame, as_of: date, days: int, model_dir: str, half_life_days: int = HALF_LIFE_DAYS
+) -> ModelRun:
     """Each region's forecast for the `days` after `as_of`, beside what happened. Later events affect no forecast.
 
-    The quality report compares it with a yardstick that repeats the mean of the last 28 days.
+    It is fitted to every day from the first event through `as_of`. In the trend, a day's weight halves for each
+    `half_life_days` of its age. The quality report compares it with repeating the mean of the last 28 days.
     """
-    first = as_of - _HISTORY + timedelta(days=1)
-    series = materialize(_regional_series(users, activity, first, as_of, as_of + timedelta(days=days)))
+    series = _regional_series(users, activity, as_of, as_of + timedelta(days=days))
     region = Window.partitionBy("region")
     ahead = F.datediff("date_day", F.lit(as_of))
     level = F.when(F.col("ordinary"), ratio("known_dau", "factor"))
-    trend = F.regr_intercept(level, ahead).over(region) + F.regr_slope(level, ahead).over(region) * ahead
+    trend = _weighted_trend(level, ahead.cast("double"), F.pow(2.0, ahead / half_life_days))
     forecasts = {
-        "forecast_dau": F.greatest(F.coalesce(trend, F.avg(level).over(region)) * F.col("factor"), F.lit(0.0)),
+        "forecast_dau": F.greatest(trend * F.col("factor"), F.lit(0.0)),
         "yardstick_dau": F.avg(F.when(ahead.between(1 - _YARDSTICK.days, 0), F.col("actual_dau"))).over(region),
     }
     patterned = series.join(_weekday_pattern(series, as_of), "date_day")

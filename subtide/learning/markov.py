@@ -2,10 +2,10 @@
 
 from __future__ import annotations
 
+import sys
 from collections.abc import Sequence
 from datetime import date
 
-import numpy as np
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -18,26 +18,11 @@ from subtide.sources.scratch import materialize
 # Each engagement level, with the fewest events in a month that reach it.
 ENGAGEMENT_LEVELS = {"idle": 0, "light": 1, "regular": 5, "heavy": 20}
 
-# The longest price list whose plan-by-plan matrix is solved on one machine.
-MOST_PLANS_IN_MEMORY = 1000
-
-
-def _values_in_memory(prices: DataFrame, weights: DataFrame) -> DataFrame:
-    """Solve V = prices + weights * V directly, for a price list that was checked to be short."""
-    listed = prices.collect()
-    place = {row.plan_id: number for number, row in enumerate(listed)}
-    matrix = np.zeros((len(place), len(place)))
-    for move in weights.collect():
-        matrix[place[move.plan_id], place[move.next_plan_id]] = move.weight
-    values = np.linalg.solve(np.eye(len(place)) - matrix, np.array([row.value for row in listed]))
-    value_of = F.map_from_arrays(F.lit(list(place)), F.lit(values.tolist())).cast("map<string,double>")
-    return prices.withColumn("value", value_of[F.col("plan_id")])
-
 
 def _values_by_doubling(prices: DataFrame, weights: DataFrame, discount: float) -> DataFrame:
-    """Solve the same system by joins. Each step doubles the months covered, until the rest is worth nothing."""
+    """Solve V = prices + weights * V by joins. Each step doubles the months covered, until the rest is negligible."""
     values, left_over = prices, discount
-    while left_over > np.finfo(float).eps:
+    while left_over > sys.float_info.epsilon:
         onward = weights.join(values.toDF("next_plan_id", "value"), "next_plan_id")
         later = onward.select("plan_id", (F.col("weight") * F.col("value")).alias("value"))
         values = materialize(add_up([values, later], ["plan_id"]))
@@ -57,10 +42,7 @@ def plan_lifetime_value(subscriptions: DataFrame, plans: DataFrame, as_of: date,
     moves = materialize(plan_migrations(subscriptions, plans, as_of))
     prices = plans.select("plan_id", F.col("price_usd").cast("double").alias("value"))
     weights = moves.dropna().select("plan_id", "next_plan_id", (discount * F.col("share")).alias("weight"))
-    if plans.count() <= MOST_PLANS_IN_MEMORY:
-        values = _values_in_memory(prices, weights)
-    else:
-        values = _values_by_doubling(prices, weights, discount)
+    values = _values_by_doubling(prices, weights, discount)
     return (
         values.join(moves, "plan_id", "left")
         .groupBy("plan_id")

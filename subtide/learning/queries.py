@@ -45,17 +45,33 @@ def churn_hazard_model(spark: SparkSession, location: str, *, as_of: date = CLOS
 
 
 def churn_prediction(
-    spark: SparkSession, location: str, *, as_of: date = TRAINING_END, model_dir: str | None = None
+    spark: SparkSession,
+    location: str,
+    *,
+    as_of: date = TRAINING_END,
+    max_quarters: int = churn.MAX_TRAINING_QUARTERS,
+    model_dir: str | None = None,
 ) -> DataFrame:
-    """Each customer's chance of being gone three months after `as_of`, beside what happened."""
-    return churn.churn_prediction(_customer_records(spark, location), as_of, _folder(spark, model_dir)).predictions
+    """Each customer's chance of being gone three months after `as_of`, beside what happened.
+
+    The model learns from all complete quarters, up to the latest `max_quarters`.
+    """
+    records = _customer_records(spark, location)
+    return churn.churn_prediction(records, as_of, _folder(spark, model_dir), max_quarters=max_quarters).predictions
 
 
 def churn_risk_reasons(
-    spark: SparkSession, location: str, *, as_of: date = CLOSING_DAY, model_dir: str | None = None
+    spark: SparkSession,
+    location: str,
+    *,
+    as_of: date = CLOSING_DAY,
+    top: int = 3,
+    max_quarters: int = churn.MAX_TRAINING_QUARTERS,
+    model_dir: str | None = None,
 ) -> DataFrame:
-    """The customers at risk on `as_of`, each with the usage, billing or support signals that put them there."""
-    return churn.churn_risk_reasons(_customer_records(spark, location), as_of, _folder(spark, model_dir))
+    """The customers at risk on `as_of`, each with the `top` usage, billing or support signals that put them there."""
+    records = _customer_records(spark, location)
+    return churn.churn_risk_reasons(records, as_of, _folder(spark, model_dir), top=top, max_quarters=max_quarters)
 
 
 def payment_failure_prediction(
@@ -85,8 +101,10 @@ def dau_forecast(
     *,
     as_of: date = CLOSING_DAY - timedelta(days=_FORECAST_DAYS),
     days: int = _FORECAST_DAYS,
+    half_life_days: int = forecast.HALF_LIFE_DAYS,
     model_dir: str | None = None,
 ) -> DataFrame:
     """Each region's forecast of daily active users for the days after `as_of`, beside what happened."""
     users, events = read_tables(spark, location, USERS, EVENTS)
-    return forecast.dau_forecast(users, fact_daily_activity(events), as_of, days, _folder(spark, model_dir)).predictions
+    activity = fact_daily_activity(events)
+    return forecast.dau_forecast(users, activity, as_of, days, _folder(spark, model_dir), half_life_days).predictions

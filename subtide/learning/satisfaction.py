@@ -23,8 +23,8 @@ from subtide.model.vocabulary import CSAT_SCALE
 from subtide.operators.joins import lookup_join
 from subtide.sources.scratch import materialize
 
-# Categories are free text. Hashing them into a fixed number of signals keeps the model's size independent of the data.
-_CATEGORY_BUCKETS = 31
+# A category's mean rating is shrunk as if it had this many more tickets rated at the overall mean.
+_CATEGORY_PRIOR_TICKETS = 20
 
 
 def _signals() -> dict[str, Column]:
@@ -38,10 +38,18 @@ def _signals() -> dict[str, Column]:
         "has_rated": F.col("earlier_count") > 0,
         "earlier_ratings": temper,
         "earlier_ratings_without_nps": F.when(attributes["nps"].isNull(), temper),
-        **{f"category_{bucket}": F.col("category_bucket") == bucket for bucket in range(_CATEGORY_BUCKETS)},
+        "category": F.col("category_effect"),
     }
 
 
+def _category_effects(rated: DataFrame) -> DataFrame:
+    """How far each category's mean rating lies from the overall one. Free text so takes up a single signal."""
+    overall = rated.agg(F.avg("csat")).scalar()
+    sums = rated.groupBy("category").agg(F.sum("csat").alias("total"), F.count("csat").alias("ratings"))
+    effect = (F.col("total") - overall * F.col("ratings")) / (F.col("ratings") + _CATEGORY_PRIOR_TICKETS)
+    return sums.select("category", effect.alias("category_effect"))
+
+
 def csat_prediction(stg_tickets: DataFrame, attributes: DataFrame, as_of: date, model_dir: str) -> ModelRun:
     """Each resolved ticket created after `as_of` with its predicted rating, and its own `csat` if that is valid.
 
@@ -51,14 +59,15 @@ def csat_prediction(stg_tickets: DataFrame, attributes: DataFrame, as_of: date,
         "ticket_id",
         "user_id",
         "resolution_hours",
-        F.pmod(F.xxhash64(F.lower(strip("category"))), _CATEGORY_BUCKETS).alias("category_bucket"),
+        F.coalesce(F.lower(strip("category")), F.lit("")).alias("category"),
         month_of("created_date").alias("month"),
         (F.col("created_date") <= as_of).alias("is_past"),
         on_scale("csat", CSAT_SCALE).alias("csat"),
     )
     ratings = earlier_outcomes(cases, "user_id", F.when(F.col("is_past"), F.col("csat")))
     context = ratings.join(attributes.select("user_id", "usage_score", "nps_score"), "user_id", "left")
-    examples = materialize(lookup_join(cases, context, ["user_id", "month"]))
+    categorised = lookup_join(cases, materialize(_category_effects(cases.where("is_past"))), "category", "left")
+    examples = materialize(lookup_join(categorised, context, ["user_id", "month"]))
     model = fit_regression(examples.where("is_past").dropna(subset="csat"), _signals(), "csat", CSAT_SCALE, model_dir)
     scored = examples.where(~F.col("is_past")).select(
         "ticket_id",

@@ -19,6 +19,7 @@ from pyspark.sql import functions as F
 from subtide.functions.measures import on_scale, ratio
 from subtide.model.scoring import PROFILE_DEFAULTS
 from subtide.model.vocabulary import NPS_SCALE, USAGE_SCALE
+from subtide.operators.ranking import running_totals
 from subtide.sources.scratch import staged
 from subtide.sources.storage import Location, join
 
@@ -28,8 +29,6 @@ logger = logging.getLogger(__name__)
 Signals = Mapping[str, Column]
 
 _RIDGE = 0.01
-# Scores are compared to this many decimals for the area under the ROC curve, which bounds the rows that are sorted.
-_SCORE_DECIMALS = 4
 
 
 @dataclass(frozen=True)
@@ -132,22 +131,21 @@ def _by_scorer(scored: DataFrame, actual: str, scores: Mapping[str, str]) -> Dat
 
 def classification_quality(scored: DataFrame, actual: str, scores: Mapping[str, str]) -> DataFrame:
     """Per named probability column: `cases`, the area under the ROC curve, and mean predicted and actual outcomes."""
+    hits, misses = F.col("hits"), F.col("misses")
     levels = (
         _by_scorer(scored, actual, scores)
-        .groupBy("scorer", F.floor(F.col("score") * 10**_SCORE_DECIMALS).alias("level"))
-        .agg(F.sum("actual").alias("hits"), F.sum(1 - F.col("actual")).alias("misses"), F.sum("score").alias("score"))
+        .groupBy("scorer", "score")
+        .agg(F.sum("actual").alias("hits"), F.sum(1 - F.col("actual")).alias("misses"))
     )
-    outranked = F.sum("misses").over(Window.partitionBy("scorer").orderBy("level")) - F.col("misses") / 2
-    cases = F.sum("hits") + F.sum("misses")
-    return (
-        levels.withColumn("outranked", outranked)
-        .groupBy("scorer")
-        .agg(
-            cases.alias("cases"),
-            ratio(ratio(F.sum(F.col("hits") * F.col("outranked")), F.sum("hits")), F.sum("misses")).alias("roc_auc"),
-            ratio(F.sum("score"), cases).alias("mean_predicted"),
-            ratio(F.sum("hits"), cases).alias("mean_actual"),
-        )
+    ranked = running_totals(levels, [F.col("scorer"), F.col("score")], {"misses_so_far": misses})
+    of_other_scorers = F.min(F.col("misses_so_far") - misses)
+    outranked = ratio(F.sum(hits * (F.col("misses_so_far") - misses / 2)), F.sum(hits)) - of_other_scorers
+    cases = F.sum(hits + misses)
+    return ranked.groupBy("scorer").agg(
+        cases.alias("cases"),
+        ratio(outranked, F.sum(misses)).alias("roc_auc"),
+        ratio(F.sum(F.col("score") * (hits + misses)), cases).alias("mean_predicted"),
+        ratio(F.sum(hits), cases).alias("mean_actual"),
     )
 
 

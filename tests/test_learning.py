@@ -13,7 +13,7 @@ from subtide.catalog import QUERIES
 from subtide.defaults import CLOSING_DAY, TRAINING_END
 from subtide.errors import ModelFitError
 from subtide.functions.dates import month_end
-from subtide.learning import hazard, markov, queries, segments
+from subtide.learning import churn, hazard, queries, segments
 from subtide.sources import tables
 from tests.odd_tables import odd_tables
 from tests.support import assert_rows, frame, run_sql, write_tables
@@ -77,12 +77,6 @@ def test_lifetime_value_equals_value_iteration(spark, folder):
     assert_rows(queries.plan_lifetime_value(spark, folder), expected)
 
 
-def test_a_long_price_list_gives_the_same_values(spark, odd_dir, monkeypatch):
-    in_memory = queries.plan_lifetime_value(spark, odd_dir)
-    monkeypatch.setattr(markov, "MOST_PLANS_IN_MEMORY", 0)
-    assert_rows(queries.plan_lifetime_value(spark, odd_dir), in_memory)
-
-
 def test_steady_state_equals_a_high_matrix_power(spark, folder):
     events = Counter(select("SELECT user_id, last_day(event_time) FROM raw_events", folder))
     moves = defaultdict(lambda: np.zeros((4, 4), int))
@@ -137,9 +131,15 @@ class TestChurn:
         assert_rows([(user, churned) for user, _, churned in rows], select(sql, large))
         assert roc_auc(rows) >= 0.66
         assert abs(np.mean([probability - churned for _, probability, churned in rows])) <= 0.05
-        assert stored_quality(tmp_path)["model"]["roc_auc"] == pytest.approx(roc_auc(rows), abs=1e-3)
+        assert stored_quality(tmp_path)["model"]["roc_auc"] == pytest.approx(roc_auc(rows), abs=1e-12)
         assert LogisticRegressionModel.load(str(tmp_path / "model")).numClasses == 2
 
+    def test_learns_from_every_complete_quarter_unless_bounded(self, spark):
+        subscriptions = frame(spark, tables.SUBSCRIPTIONS, "s,u,p,2023-01-01,,active")
+        days = churn.training_days(subscriptions, TRAINING_END, churn.MAX_TRAINING_QUARTERS)
+        assert (len(days), days[0], days[-1]) == (6, date(2024, 6, 30), date(2023, 3, 31))
+        assert churn.training_days(subscriptions, TRAINING_END, 2) == days[:2]
+
     def test_later_facts_change_no_probability(self, spark, odd_dir, tmp_path):
         def known(moment):
             return moment if moment and moment < AFTER_TRAINING else None
@@ -267,6 +267,18 @@ class TestForecast:
         full, blind = (queries.dau_forecast(spark, each) for each in (folder, write_tables(tmp_path, past_only)))
         assert_rows(full.drop("actual_dau"), blind.drop("actual_dau"))
 
+    def test_events_of_long_ago_still_move_the_forecast(self, spark, samples, tmp_path):
+        folder = str(samples / "sf0.01")
+        thinned = {
+            tables.USERS: select("FROM raw_users", folder),
+            tables.EVENTS: select("FROM raw_events WHERE event_time >= '2024-06-01' OR hash(user_id) % 2 = 0", folder),
+        }
+        full = queries.dau_forecast(spark, folder, model_dir=str(tmp_path / "model")).collect()
+        changed = queries.dau_forecast(spark, write_tables(tmp_path, thinned)).collect()
+        assert sum(row.forecast_dau for row in full) != pytest.approx(sum(row.forecast_dau for row in changed))
+        quality = stored_quality(tmp_path / "model")
+        assert quality["model"]["mae"] <= 1.1 * quality["yardstick"]["mae"]
+
     def test_a_patchy_history_gives_no_null_or_negative_forecast(self, spark, odd_dir):
         assert all(row.forecast_dau >= 0 for row in queries.dau_forecast(spark, odd_dir).collect())
 
