@@ -56,6 +56,11 @@ def as_lists(lengths: np.ndarray, values: np.ndarray | pa.Array) -> pa.ListArray
     return pa.ListArray.from_arrays(pa.array(offsets_of(lengths), pa.int32()), values)
 
 
+def as_one_row(**columns: np.ndarray | pa.Array) -> dict[str, pa.ListArray]:
+    """Whole columns as the lists of a single row."""
+    return {name: as_lists([len(values)], values) for name, values in columns.items()}
+
+
 def as_structs(**fields: np.ndarray | pa.Array) -> pa.StructArray:
     return pa.StructArray.from_arrays(list(fields.values()), list(fields))
 
@@ -78,7 +83,8 @@ def _slices_of(texts: pa.Array, limit: int) -> Iterator[slice]:
 
 
 def text_or_empty(text: Column | str = "text") -> Column:
-    return F.coalesce(text, F.lit("")).alias("text")
+    """A `text` that Arrow and Python can take: empty if it is null, and with invalid bytes replaced."""
+    return F.coalesce(F.make_valid_utf8(text), F.lit("")).alias("text")
 
 
 def text_slices(batches: Iterable[pa.RecordBatch], limit: int = SLICE_BYTES) -> Iterator[pa.RecordBatch]:

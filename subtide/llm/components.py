@@ -40,7 +40,8 @@ def connected_components(links: DataFrame) -> DataFrame:
         merged = materialize(ends.groupBy("node").agg(F.min("lowest")["node"].alias("component")))
         contractions.append(merged)
         moved = _relabel(_relabel(links, "left", merged), "right", merged).where(left != right)
-        links = materialize(moved.select(F.least(left, right), F.greatest(left, right)).toDF("left", "right").distinct())
+        ordered = moved.select(F.least(left, right).alias("left"), F.greatest(left, right).alias("right"))
+        links = materialize(ordered.distinct())
 
     labels = contractions.pop()
     while contractions:

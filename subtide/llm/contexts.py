@@ -100,7 +100,7 @@ def _locally_frequent(block: Block, max_depth: int, min_share: float) -> Iterato
 
 
 def frequent_contexts(blocks: DataFrame, train_tokens: int, max_depth: int, min_share: float) -> ContextTree:
-    """Exactly the contexts of up to `max_depth` words that precede `min_share` of the training tokens, and two at least.
+    """Exactly the contexts of up to `max_depth` words that precede `min_share`, and two, of the training tokens.
 
     There are at most `max_depth` / `min_share`, whatever the corpus. Blocks report only contexts that reach half that
     share locally. What they leave out is less than half the share overall, so no frequent context is missed, and a

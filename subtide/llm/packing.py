@@ -52,15 +52,15 @@ def shortest_pack_first(histogram: Mapping[int, int], capacity: int) -> Iterator
     for length, waiting in sorted(histogram.items(), reverse=True):
         while waiting:
             if patterns and patterns[0].filled + length <= capacity:
-                pattern = heapq.heappop(patterns)
+                filled, first_sequence, count = heapq.heappop(patterns)
             else:
-                pattern = Pattern(0, n_sequences, -(-waiting // (capacity // length)))
-                n_sequences += pattern.count
-            placed = min(waiting, pattern.count)
-            yield Placement(length, rank, placed, pattern.first_sequence, pattern.filled)
-            heapq.heappush(patterns, Pattern(pattern.filled + length, pattern.first_sequence, placed))
-            if placed < pattern.count:
-                heapq.heappush(patterns, Pattern(pattern.filled, pattern.first_sequence + placed, pattern.count - placed))
+                filled, first_sequence, count = 0, n_sequences, -(-waiting // (capacity // length))
+                n_sequences += count
+            placed = min(waiting, count)
+            yield Placement(length, rank, placed, first_sequence, filled)
+            heapq.heappush(patterns, Pattern(filled + length, first_sequence, placed))
+            if placed < count:
+                heapq.heappush(patterns, Pattern(filled, first_sequence + placed, count - placed))
             rank, waiting = rank + placed, waiting - placed
 
 
@@ -68,8 +68,8 @@ def cut_into_pieces(documents: DataFrame, encoder: Encoder, *, capacity: int, en
     """Each document's ids and then `end_id`, cut after every `capacity` ids.
 
     Returns `doc_id`, `start` (the document's ids before the piece), `length`, `ids` (see `ID_TYPE`) and `doc_tokens`. A
-    null or empty text is just its end id. Every row is cut on its own, whether its id is repeated or null. Other columns
-    are ignored.
+    null or empty text is just its end id. Every row is cut on its own, whether its id is repeated or null. Other
+    columns are ignored.
     """
 
     def cut(texts: pa.Array) -> pa.Array:
@@ -92,12 +92,12 @@ def pack_pieces(pieces: DataFrame, *, capacity: int) -> DataFrame:
     """Add to each piece its `sequence_id` and its `offset` there. Both are gapless from 0.
 
     Pieces have `doc_id`, `start` and a `length` from 1 to `capacity`; any other length raises `ValueError`. Equal
-    lengths rank by `doc_id` and `start`, so reruns agree, and repeated rows each get a place. Other columns are shuffled
-    once and pass through, except `sequence_id`, `offset` and `piece_number`. No pieces give no rows.
+    lengths rank by `doc_id` and `start`, so reruns agree, and repeated rows each get a place. Other columns are
+    shuffled once and pass through, except `sequence_id`, `offset` and `piece_number`. No pieces give no rows.
     """
     # Pieces are numbered as they are written, so their numbers hold whatever is computed again later.
-    stored = materialize(pieces.drop("sequence_id", "offset").withColumn("piece_number", F.monotonically_increasing_id()))
-    length = F.col("length")
+    numbered = pieces.drop("sequence_id", "offset").withColumn("piece_number", F.monotonically_increasing_id())
+    stored, length = materialize(numbered), F.col("length")
     histogram = dict(stored.groupBy(F.when(length.between(1, capacity), length)).count().collect())
     if None in histogram:
         raise ValueError(f"{histogram[None]} pieces do not have a length from 1 to {capacity}")

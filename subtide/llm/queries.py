@@ -36,7 +36,7 @@ def learn_languages(documents: DataFrame) -> language_id.LanguageProfiles:
 
 
 def plan_standard_mix(documents: DataFrame) -> DataFrame:
-    """A mix of one and a half times the corpus, in which the sources weigh 5, 2 and 1 in turn and none is over doubled."""
+    """A mix of 150% of the corpus, in which the sources weigh 5, 2 and 1 in turn and none is more than doubled."""
     return mixing.plan_mix(documents, mixing.cyclic_weights([5, 2, 1]), budget_ratio=1.5, max_copies=2)
 
 

@@ -179,7 +179,8 @@ def find_secrets(documents: DataFrame, scanner: Scanner = Scanner()) -> DataFram
 def redact_secrets(documents: DataFrame, scanner: Scanner = Scanner(), marker: str = "[SECRET]") -> DataFrame:
     """Replace what `find_secrets` finds in `text` by `marker`, once for findings that overlap.
 
-    All rows and other columns stay as they are, and so does a text that is null or has no findings.
+    A column `n_chars` follows the change. All rows and other columns stay as they are, and so does a row whose text is
+    null or has no findings.
     """
 
     def without(text: str, spans: list[Span]) -> str:
@@ -187,6 +188,9 @@ def redact_secrets(documents: DataFrame, scanner: Scanner = Scanner(), marker: s
         return marker.join(text[start:end] for start, end in zip(edges[::2], edges[1::2], strict=True))
 
     def redact(texts: pa.Array) -> pa.Array:
-        return pa.array(map(without, as_numpy(texts), scanner.scan(texts)), pa.string())
+        found = zip(texts, scanner.scan(texts), strict=True)
+        return pa.array([without(text.as_py(), spans) if spans else None for text, spans in found], pa.string())
 
-    return documents.withColumn("text", F.when(F.col("text").isNotNull(), map_texts("text", redact, "string")))
+    changed = map_texts("text", redact, "string")
+    updates = {"text": changed, "n_chars": F.length(changed)}
+    return documents.withColumns({name: F.coalesce(updates[name], name) for name in updates.keys() & documents.columns})

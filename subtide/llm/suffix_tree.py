@@ -19,7 +19,7 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 
-from subtide.llm.batches import as_lists, as_numpy, find, offsets_of
+from subtide.llm.batches import as_lists, as_numpy, as_one_row, find, offsets_of
 from subtide.llm.contexts import ROOT, ContextTree, frequent_contexts, node_amounts, sum_by_node
 from subtide.llm.token_blocks import Block, store_blocks, token_totals
 from subtide.llm.words import bucket_of, extend_hashes
@@ -131,12 +131,12 @@ def _count_next_words(blocks: DataFrame, tree: ContextTree, n_shards: int) -> Da
         reached = [(tree.node_of_word(words) < 0)[places], *(tree.depths[nodes] > up for up in range(tree.height))]
         at_suffixes = [places[at] * len(tree) + tree.ancestors_at(depth)[nodes[at]] for depth, at in enumerate(reached)]
         pairs, of_entry = np.unique(np.concatenate(at_suffixes), return_inverse=True)
-        lists = {
-            "nodes": (pairs % len(tree)).astype(np.int32),
-            "symbols": words[pairs // len(tree)].view(np.int64),
-            "counts": np.bincount(of_entry, np.concatenate([counts[at] for at in reached])).astype(np.int64),
-        }
-        return pa.table({"shard": received["shard"][:1]} | {name: as_lists([len(pairs)], lists[name]) for name in lists})
+        lists = as_one_row(
+            nodes=(pairs % len(tree)).astype(np.int32),
+            symbols=words[pairs // len(tree)].view(np.int64),
+            counts=np.bincount(of_entry, np.concatenate([counts[at] for at in reached])).astype(np.int64),
+        )
+        return pa.table({"shard": received["shard"][:1]} | lists)
 
     return materialize(blocks.mapInArrow(send, _COUNT_COLUMNS).groupBy("shard").applyInArrow(add_up, _COUNT_COLUMNS))
 

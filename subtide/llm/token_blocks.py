@@ -11,7 +11,7 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from subtide.llm.batches import as_lists, as_numpy, offsets_of, text_or_empty, text_slices
+from subtide.llm.batches import as_numpy, as_one_row, offsets_of, text_or_empty, text_slices
 from subtide.llm.words import Words, hash_strings
 from subtide.sources.scratch import materialize
 
@@ -40,12 +40,11 @@ class Block:
         return cls(documents["doc_id"], as_numpy(documents["trains"]), words.per_text() + 1, symbols, codes)
 
     def to_row(self) -> pa.RecordBatch:
-        lists = {"doc_ids": self.doc_ids, "trains": self.trains, "lengths": self.lengths}
-        lists["symbols"] = self.symbols.view(np.int64)
+        symbols = self.symbols.view(np.int64)
+        lists = as_one_row(doc_ids=self.doc_ids, trains=self.trains, lengths=self.lengths, symbols=symbols)
         # Most codes are small, so their high bytes compress to almost nothing once they stand together.
         planes = self.codes.astype("<i4").view(np.uint8).reshape(-1, 4).T.tobytes()
-        codes = pa.array([pa.compress(planes, "zstd", asbytes=True)])
-        return pa.record_batch({name: as_lists([len(values)], values) for name, values in lists.items()} | {"codes": codes})
+        return pa.record_batch(lists | {"codes": [pa.compress(planes, "zstd", asbytes=True)]})
 
     @classmethod
     def read(cls, batches: Iterable[pa.RecordBatch]) -> Iterator[tuple[int, Block]]:

@@ -4,7 +4,7 @@ A chunk's first and last tokens can be wrong, because its edges cut through word
 pieces from left to right and encodes each piece alone, so two encodings that open a piece at the same character stay in
 step from there on. An *anchor* is such a place inside an overlap: both chunks have the same piece before it and after
 it, at the same offsets and with the same ids, clear of the edges. The left chunk is right up to an anchor and the right
-chunk from it on. A document with an overlap that has no anchor is cut again with wider overlaps, at worst into one chunk.
+chunk from it on. If an overlap has no anchor, the document is cut again with wider ones, at worst into one chunk.
 """
 
 from __future__ import annotations

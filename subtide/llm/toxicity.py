@@ -145,7 +145,9 @@ def _disguises(insults: pa.Table) -> dict[str, float]:
     }
 
 
-def fit_on_sentences(toxic: dict[str, float], clean: dict[str, float], landmarks: Landmarks, cost: float) -> ToxicityModel:
+def fit_on_sentences(
+    toxic: dict[str, float], clean: dict[str, float], landmarks: Landmarks, cost: float
+) -> ToxicityModel:
     """Train the machine on labelled sentences of plain words, each with its weight."""
     texts, whitening, features = pa.array([*toxic, *clean]), landmarks.whitening(), []
     for start in range(0, len(texts), _SENTENCES_AT_ONCE):
@@ -210,4 +212,5 @@ def score_toxicity(documents: DataFrame, model: ToxicityModel | None) -> DataFra
     A text that is null or has no letter scores 0, and so does any text without a model. Repeated rows stay. Other
     columns pass through, except that one named `score` is replaced.
     """
-    return documents.withColumn("score", map_texts("text", model.scores, "double", _SLICE_BYTES) if model else F.lit(0.0))
+    score = map_texts("text", model.scores, "double", _SLICE_BYTES) if model else F.lit(0.0)
+    return documents.withColumn("score", score)

@@ -91,8 +91,8 @@ def _descend(pairs: DataFrame, nodes: DataFrame, levels: int, budget: int) -> Da
         pairs = pairs.join(children.toDF(side, f"{side}_child", f"{side}_size"), side)
     left, right = F.col("left_child"), F.col("right_child")
     spent = F.col("spent") + F.bit_count(left.bitwiseXOR(right).bitwiseAND(2**levels - 1))
-    reached = pairs.where((left <= right) & (spent <= budget))
-    return reached.select(left, right, spent, F.greatest("left_size", "right_size")).toDF("left", "right", "spent", "size")
+    reached, size = pairs.where((left <= right) & (spent <= budget)), F.greatest("left_size", "right_size")
+    return reached.select(left, right, spent, size).toDF("left", "right", "spent", "size")
 
 
 def _small_node_pairs(fingerprints: DataFrame, budget: int, node_size: int) -> Iterator[DataFrame]:

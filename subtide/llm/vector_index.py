@@ -55,7 +55,9 @@ class Quantizer:
         """The `count` nearest lists of each row, nearest first."""
 
         def rank(nearness: np.ndarray) -> np.ndarray:
-            return nearness.argmax(axis=1)[:, None] if count == 1 else np.argsort(-nearness, stable=True)[:, :count].copy()
+            if count == 1:
+                return nearness.argmax(axis=1, keepdims=True)
+            return np.argsort(-nearness, stable=True)[:, :count].copy()
 
         chunks = row_chunks(len(rotated), len(self.centroids))
         return np.concatenate([rank(rotated[rows] @ self.centroids.T) for rows in chunks])
@@ -82,8 +84,9 @@ class Shard:
     def read(cls, batches: Iterable[pa.RecordBatch]) -> Iterator[Shard]:
         for row in (row for batch in batches for row in batch.to_struct_array()):
             ids = as_numpy(row["ids"].values)
-            blocks = [np.frombuffer(block.as_buffer(), np.float32).reshape(len(ids), -1) for block in row["column_blocks"]]
-            yield cls(row["list"].as_py(), ids, blocks, np.frombuffer(row["originals"].as_buffer()).reshape(len(ids), -1))
+            blocks = (np.frombuffer(block.as_buffer(), np.float32) for block in row["column_blocks"])
+            originals = np.frombuffer(row["originals"].as_buffer()).reshape(len(ids), -1)
+            yield cls(row["list"].as_py(), ids, [block.reshape(len(ids), -1) for block in blocks], originals)
 
 
 @dataclass(frozen=True)

@@ -95,7 +95,7 @@ def _top(matches: DataFrame, k: int) -> DataFrame:
 
 
 def _scan(index: VectorIndex, queries: DataFrame, lists: Column, k: int, confidence: float) -> DataFrame:
-    """Scan each query's `lists` for scores of at least its `floor`. A task meets one shard with one party of queries."""
+    """Scan each query's `lists` for scores of at least its `floor`, one shard and one party of queries at a time."""
     quantizer = index.quantizer
 
     def meet(stored: pa.Table, party: pa.Table) -> pa.Table:

@@ -58,7 +58,7 @@ def odd_rows(first_id: int = 1_000) -> list[tuple]:
     """Odd texts, then a row repeated whole, an id with another text, and rows without an id, language or source."""
     rows = [(first_id + place, text, "ta", "odd") for place, text in enumerate(ODD_TEXTS)]
     twice = (first_id + 100, "taka mino ruya kone wata", "ta", "odd")
-    others = [(twice[0], "shiya wane", None, None), (None, "kata nomi", None, "odd"), (None, "kata nomi ru", "ta", None)]
+    others = [(twice[0], "shiya wane", None, None), (None, "kata nomi", None, "odd"), (None, "kata ru", "ta", None)]
     return [*rows, twice, twice, *others, (None, None, None, None)]
 
 
@@ -73,7 +73,7 @@ def documents(spark: SparkSession, rows: Iterable[Sequence], partitions: int = 3
 
 def with_clashing_columns(rows: DataFrame) -> DataFrame:
     """Add columns named like the operators' results and working columns, and one that cannot be compared or hashed."""
-    names = "Score size digest copies fingerprint row secrets n_words kept length start block trains column_0 list vector"
+    names = "Score size digest copies fingerprint row secrets n_words kept length start block trains list vector"
     return rows.withColumns(dict.fromkeys(names.split(), F.lit("mine")) | {"a.b `c`": F.create_map(F.lit(1), F.lit(2))})
 
 

@@ -37,6 +37,13 @@ def test_counts_equal_plain_python(spark):
     assert judged.where("kept = base_failed OR log_ratio != 0").isEmpty()
 
 
+def test_invalid_bytes_count_as_replacement_characters(spark):
+    # Corrupted text, made up for this test.
+    corpus = spark.range(1).select(F.lit(b"caf\xe9 ol\xe9").cast("string").alias("text"))
+    judged = quality.judge_quality(corpus, quality.fit_quality_model(corpus, corpus))
+    assert_rows(judged.select("n_words", "word_chars"), [(2, 7)])
+
+
 def test_the_ratio_is_the_mean_over_unigrams_and_bigrams(spark):
     def ngrams(text):
         tokens = re.findall(r"\w+|[^\w\s]+", text)

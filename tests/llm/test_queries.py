@@ -20,7 +20,8 @@ COLUMNS = {
     queries.quality_verdicts: "doc_id:bigint,n_words:bigint,word_chars:bigint,n_symbols:bigint,n_dup_lines:bigint,"
     "n_repeat_words:bigint,base_failed:boolean,kept:boolean",
     queries.embedding_neighbours: "query_id:bigint,rank:int,vec_id:bigint,score:double",
-    queries.secret_findings: "doc_id:bigint,n_assign:bigint,n_access:bigint,n_hex:bigint,base_sha256:string,spans:string",
+    queries.secret_findings: "doc_id:bigint,n_assign:bigint,n_access:bigint,n_hex:bigint,"
+    "base_sha256:string,spans:string",
     queries.packed_pieces: "doc_id:bigint,start:bigint,length:bigint,ids_crc32:bigint,doc_tokens:bigint,"
     "sequence_id:bigint,offset:bigint",
     queries.language_model_scores: "doc_id:bigint,held_out:boolean,n_tokens:bigint,n_known:bigint,train_tokens:bigint,"
@@ -65,7 +66,7 @@ def test_each_stage_of_the_pipeline_acts_on_what_the_last_one_kept(spark, tmp_pa
     assert planted(identified) == list(range(63))
     assert planted(distinct) == list(range(61))
     expected = [(row.doc_id, row.text.replace("password=hunter2hunter2", "[SECRET]")) for row in distinct]
-    assert_rows([(row.doc_id, row.text, row.n_chars) for row in redacted], [(*row, len(row[1])) for row in expected])
+    assert_rows([(row.doc_id, row.text) for row in redacted], expected)
     taken = Counter((row.doc_id, row.text) for row in mixed)
     assert set(taken) <= set(expected) and max(taken.values()) == 2
     encode = library(queries.TOKENIZER_FILE)

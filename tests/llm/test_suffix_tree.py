@@ -40,8 +40,11 @@ class PlainTree:
         return (max(count - 0.8, 0) + 0.8 * variety * self.probability(context[:-1], token, left_out)) / total
 
     def divergence(self, context: tuple) -> float:
-        ratios = {t: self.probability(context, t, 1) / self.probability(context[:-1], t, 1) for t in self.counts[context]}
-        return sum(self.counts[context][token] * math.log(ratio) for token, ratio in ratios.items()) / self.totals[context]
+        gains = (
+            count * math.log(self.probability(context, token, 1) / self.probability(context[:-1], token, 1))
+            for token, count in self.counts[context].items()
+        )
+        return sum(gains) / self.totals[context]
 
     def score(self, text: str | None) -> tuple:
         known = base = score = 0

@@ -28,7 +28,8 @@ def plain_kernel(kernel: SubsequenceKernel, first: str, second: str) -> float:
     def dot(one, other):
         return sum(weight * features(other)[feature] for feature, weight in features(one).items())
 
-    return dot(first, second) and (dot(first, second) / (dot(first, first) * dot(second, second)) ** 0.5) ** kernel.degree
+    shared = dot(first, second)
+    return shared and (shared / (dot(first, first) * dot(second, second)) ** 0.5) ** kernel.degree
 
 
 @pytest.mark.parametrize("kernel", [SubsequenceKernel(), SubsequenceKernel(length=2, max_gap=9, decay=0.5, degree=1)])
@@ -92,6 +93,7 @@ def test_labels_of_one_kind_only(spark, label, flagged):
 
 def test_held_out_documents(spark, samples):
     folder = str(samples / "sf0.1")
-    scored = queries.toxicity_scores(spark, folder).where("held_out").join(queries.read_table(spark, folder, "labels"), "doc_id")
+    labels = queries.read_table(spark, folder, "labels")
+    scored = queries.toxicity_scores(spark, folder).where("held_out").join(labels, "doc_id")
     flagged = dict(scored.groupBy("toxic").agg(F.avg("predicted")).collect())
     assert flagged[1] >= 0.9 and flagged[0] <= 0.03

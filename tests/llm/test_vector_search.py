@@ -25,7 +25,8 @@ def brute_force(vectors: dict[int, list[float]], query_ids, k: int = 5) -> list[
 
 def clustered(count: int, dimensions: int) -> np.ndarray:
     dice = np.random.default_rng(16)
-    return dice.standard_normal((30, dimensions))[dice.integers(30, size=count)] + dice.normal(0, 0.3, (count, dimensions))
+    centres = dice.standard_normal((30, dimensions))
+    return dice.choice(centres, count) + dice.normal(0, 0.3, (count, dimensions))
 
 
 def test_most_candidates_are_abandoned_early_and_the_nearest_are_not(monkeypatch):
