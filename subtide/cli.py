@@ -46,7 +46,9 @@ def _days_or_all(text: str) -> int | None:
 _OPTIONS = {
     "--warehouse": {"required": True, "help": "root folder of the warehouse"},
     "--grain": {"choices": GRAINS, "default": DEFAULT_GRAIN, "help": "period by which a new warehouse splits tables"},
+    "--key-buckets": {"type": int, "help": "buckets of a new warehouse's key indexes; by default one per core"},
     "--feed": {"required": True, "help": "the customer CSV: a file or a folder of files"},
+    "--date-format": {"help": "Spark pattern of the feed's dates, such as MM/dd/yyyy; by default ISO"},
     "--inbox": {"required": True, "help": "folder that holds incoming_events.parquet and its two siblings"},
     "--location": {"required": True, "help": "a warehouse, or a folder of <table>.parquet"},
     "--export-dir": {"required": True, "help": "folder for the CSV exports"},
@@ -73,6 +75,8 @@ _OPTIONS = {
     "table": {"choices": TABLES, "metavar": "TABLE", "help": "such as raw.raw_events"},
     "statement": {"help": "Spark SQL over views such as raw_events and analytics_kpi_daily"},
 }
+_NEW_WAREHOUSE = ("--warehouse", "--grain", "--key-buckets")
+_FEED = ("--feed", "--date-format")
 _COMMANDS: dict[Command, Sequence[str]] = {}
 
 
@@ -87,7 +91,7 @@ def _command(*options: str) -> Callable[[Command], Command]:
 
 
 def _warehouse(spark: SparkSession, args: Namespace) -> Warehouse:
-    return Warehouse(spark, args.warehouse, getattr(args, "grain", DEFAULT_GRAIN))
+    return Warehouse(spark, args.warehouse, getattr(args, "grain", DEFAULT_GRAIN), getattr(args, "key_buckets", None))
 
 
 def _deliver(rows: DataFrame, args: Namespace) -> None:
@@ -100,7 +104,7 @@ def _deliver(rows: DataFrame, args: Namespace) -> None:
 
 
 @_command(
-    *("--warehouse", "--grain", "--feed", "--inbox", "--export-dir", "--run-day", "--lookback-days", "--days-back"),
+    *(*_NEW_WAREHOUSE, *_FEED, "--inbox", "--export-dir", "--run-day", "--lookback-days", "--days-back"),
     *("--force-reload", "--force-rebuild", "--strict"),
 )
 def _run(spark: SparkSession, args: Namespace) -> object:
@@ -120,30 +124,30 @@ def _run(spark: SparkSession, args: Namespace) -> object:
     return asdict(report)
 
 
-@_command("--warehouse", "--grain", "--location")
+@_command(*_NEW_WAREHOUSE, "--location")
 def _adopt(spark: SparkSession, args: Namespace) -> None:
     """Start a warehouse from existing raw tables, without copying them."""
     adopt_tables(_warehouse(spark, args), open_tables(spark, args.location), RAW_TABLES)
 
 
-@_command("--warehouse", "--grain", "--feed")
+@_command(*_NEW_WAREHOUSE, *_FEED)
 def _validate_feed(spark: SparkSession, args: Namespace) -> object:
     """Quarantine the feed rows that a load would reject, and count them by reason."""
-    with feed_load.open_feed(spark, args.feed) as feed:
+    with feed_load.open_feed(spark, args.feed, args.date_format) as feed:
         return dict(feed_load.validate_feed(_warehouse(spark, args), feed).groupBy("reason").count().collect())
 
 
-@_command("--warehouse", "--grain", "--feed", "--force-reload", "--strict")
+@_command(*_NEW_WAREHOUSE, *_FEED, "--force-reload", "--strict")
 def _load_feed(spark: SparkSession, args: Namespace) -> object:
     """Load users, plans, subscriptions and NPS from the customer CSV."""
-    with feed_load.open_feed(spark, args.feed) as feed:
+    with feed_load.open_feed(spark, args.feed, args.date_format) as feed:
         return feed_load.load_customers(_warehouse(spark, args), feed, force=args.force_reload, strict=args.strict)
 
 
-@_command("--warehouse", "--grain", "--feed", "--run-time", "--strict")
+@_command(*_NEW_WAREHOUSE, *_FEED, "--run-time", "--strict")
 def _refresh_attributes(spark: SparkSession, args: Namespace) -> object:
     """Replace the users' scores and revenue by those in the customer CSV."""
-    with feed_load.open_feed(spark, args.feed) as feed:
+    with feed_load.open_feed(spark, args.feed, args.date_format) as feed:
         return feed_load.refresh_attributes(_warehouse(spark, args), feed, args.run_time, strict=args.strict)
 
 
@@ -182,7 +186,7 @@ def _build_analytics(spark: SparkSession, args: Namespace) -> object:
 
 @_command("--warehouse", "--inbox")
 def _refresh_activity(spark: SparkSession, args: Namespace) -> object:
-    """Store new events and update only their periods of the daily activity fact."""
+    """Store new events and update only their rows of the daily activity fact."""
     deliveries = TableFolder(spark, args.inbox).read(EVENT_ACTIVITY.incoming)
     return analytics.refresh_daily_activity(_warehouse(spark, args), deliveries)
 
@@ -207,7 +211,7 @@ def _export(spark: SparkSession, args: Namespace) -> object:
     return reporting.export_bi_report(_warehouse(spark, args), args.export_dir, **options)
 
 
-@_command("stream", "--warehouse", "--grain", "--inbox", "--interval", "--files-per-batch", "--state-partitions")
+@_command("stream", *_NEW_WAREHOUSE, "--inbox", "--interval", "--files-per-batch", "--state-partitions")
 def _stream(spark: SparkSession, args: Namespace) -> None:
     """Start or resume a stream."""
     inbox = Inbox(args.inbox, args.interval, args.files_per_batch, args.state_partitions)

@@ -13,6 +13,10 @@ class MissingColumnsError(SubtideError, ValueError):
         self.missing = missing
 
 
+class MalformedFileError(SubtideError):
+    """A file cannot be read without losing or shifting fields. Nothing was published."""
+
+
 class DataQualityError(SubtideError):
     """Rows break a rule that the job was asked to enforce. Nothing was published."""
 

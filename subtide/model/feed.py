@@ -1,7 +1,7 @@
 """The customer feed: which of its rows can be loaded, and the raw tables that they are split into.
 
-The feed is one wide export with a row per customer, all text. Rows are *screened*, which adds a `reason` that is null
-if the row is sound; the sound rows are then typed and become `customers`.
+The feed is one wide export with a row per customer, all text. Once `with_feed_days` has read its dates, rows are
+*screened*, which adds a `reason` that is null if the row is sound; the sound rows are typed and become `customers`.
 """
 
 from __future__ import annotations
@@ -25,16 +25,28 @@ _CENTS_PER_PRICE_BUCKET = 100_000
 
 
 def bind_feed(fields: DataFrame) -> DataFrame:
-    """Pick the feed's eleven columns by name, with empty fields as null. Others go into the map `other_fields`."""
+    """Pick the feed's eleven columns by exact name, with empty fields as null. Others go into the map `other_fields`.
+
+    Of columns with one name the first counts; the others get their place in the header appended, as in `notes#14`.
+    """
     require_columns(fields, CUSTOMER_FEED.columns)
-    extras = [name for name in fields.columns if name not in CUSTOMER_FEED.columns]
-    values = [F.col("`" + name.replace("`", "``") + "`").cast("string") for name in extras]
+    # Spark resolves names without regard to case, so columns are addressed by their place.
+    slots = {}
+    for place, name in enumerate(fields.columns, start=1):
+        slots[f"{name}#{place}" if name in slots else name] = f"field_{place}"
+    extras = [name for name in slots if name not in CUSTOMER_FEED.columns]
+    values = [F.col(slots[name]).cast("string") for name in extras]
     other_fields = F.map_from_arrays(F.array(*map(F.lit, extras)), F.array(*values)).cast("map<string,string>")
-    return fields.select(
-        *(empty_as_null(name).alias(name) for name in CUSTOMER_FEED.columns), other_fields.alias("other_fields")
+    return fields.toDF(*slots.values()).select(
+        *(empty_as_null(slots[name]).alias(name) for name in CUSTOMER_FEED.columns), other_fields.alias("other_fields")
     )
 
 
+def with_feed_days(feed: DataFrame, date_format: str | None = None) -> DataFrame:
+    """Add `signup_day` and `renewal_day`: the feed's two dates as `parse_day` reads them. The text stays as it is."""
+    return feed.withColumns({f"{name}_day": parse_day(f"{name}_date", date_format) for name in ("signup", "renewal")})
+
+
 def plan_id() -> Column:
     """The id of a feed row's plan, the same for all spellings of its name; null if the name is blank."""
     return F.concat(F.lower(empty_as_null(strip("plan_type"))), F.lit("_m"))
@@ -65,7 +77,7 @@ def screen_customers(feed: DataFrame) -> DataFrame:
     """
     faults = {
         **_id_faults(),
-        "bad_signup_date": parse_day("signup_date").isNull(),
+        "bad_signup_date": F.isnull("signup_day"),
         "missing_plan": F.isnull("plan_id"),
         "bad_churned": parse_integer("churned").isNull(),
         **_number_faults(),
@@ -94,8 +106,8 @@ def parse_feed(feed: DataFrame) -> DataFrame:
         "industry",
         "region",
         "sales_rep",
-        parse_day("signup_date").alias("signup_date"),
-        parse_day("renewal_date").alias("renewal_date"),
+        F.col("signup_day").alias("signup_date"),
+        F.col("renewal_day").alias("renewal_date"),
         plan_id().alias("plan_id"),
         F.col("plan_type").alias("plan_name"),
         parse_money("monthly_revenue").alias("monthly_revenue"),
@@ -115,11 +127,13 @@ def raw_users(customers: DataFrame) -> DataFrame:
 
 def raw_plans(customers: DataFrame) -> DataFrame:
     """One monthly plan per `plan_id`, at the exact median revenue of its `priced_rows`, half cents rounded up."""
-    # Written down first, so that the three passes below do not each parse the text again.
-    priced = materialize(customers.select("plan_id", "plan_name", "monthly_revenue")).dropna()
-    cents = (F.col("monthly_revenue") * 100).cast("long")
-    medians = exact_quantiles(priced, ["plan_id"], cents, {"median_cents": 0.5}, _CENTS_PER_PRICE_BUCKET)
-    spellings = priced.groupBy("plan_id", "plan_name").count()
+    priced = customers.select("plan_id", "plan_name", (F.col("monthly_revenue") * 100).cast("long").alias("cents"))
+    # Everything below starts from these counts, so the feed is read and shuffled once.
+    tallies = priced.dropna().groupBy(*priced.columns).count()
+    medians = exact_quantiles(
+        tallies, ["plan_id"], F.col("cents"), {"median_cents": 0.5}, _CENTS_PER_PRICE_BUCKET, frequency=F.col("count")
+    )
+    spellings = tallies.groupBy("plan_id", "plan_name").agg(F.sum("count").alias("count"))
     commonest = F.max_by("plan_name", F.struct("count", "plan_name"))
     names = spellings.groupBy("plan_id").agg(commonest.alias("plan_name"), F.sum("count").alias("priced_rows"))
     return names.join(medians, "plan_id").select(

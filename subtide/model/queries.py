@@ -151,7 +151,7 @@ def bi_subscription_monthly(spark: SparkSession, location: str) -> DataFrame:
 
 def plan_median_prices(spark: SparkSession, location: str, *, inbox: str | None = None) -> DataFrame:
     """The price list that the unscreened feed implies, beside the stored prices: a preview of what a reload changes."""
-    rows = TableFolder(spark, inbox or location).read(CUSTOMER_FEED)
+    rows = feed.with_feed_days(TableFolder(spark, inbox or location).read(CUSTOMER_FEED))
     stored = open_tables(spark, location).read(PLANS).select("plan_id", F.col("price_usd").alias("stored_price_usd"))
     return feed.raw_plans(feed.parse_feed(rows)).join(stored, "plan_id", "left")
 

@@ -3,17 +3,11 @@
 from __future__ import annotations
 
 from collections.abc import Callable, Sequence
-from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from subtide.operators.joins import by_size, fits_broadcast
-
-# The Bloom filter of a batch's keys has one 64-bit word for every four keys, and never more words than this. It lets
-# about 0.5% of other keys through, rising to 17% at the sixteen keys a word beyond which it is not built.
-_MOST_FILTER_WORDS = 2**21
-_MOST_FILTER_KEYS = 16 * _MOST_FILTER_WORDS
+from subtide.operators.joins import by_size
 
 
 def _pick(rows: DataFrame, key: Sequence[str], order: Sequence[str], choose: Callable[..., Column]) -> DataFrame:
@@ -33,39 +27,13 @@ def last_per_key(rows: DataFrame, key: Sequence[str], order: Sequence[str]) -> D
     return _pick(rows, key, order, F.max_by)
 
 
-def _bloom_filtered(stored: DataFrame, batch: DataFrame, key: Sequence[str]) -> DataFrame:
-    """All stored rows whose key occurs in a batch and few others, found without shuffling the stored rows."""
-    size = batch.count()
-    if size > _MOST_FILTER_KEYS:
-        return stored
-    digest = F.xxhash64(*key)
-    word = F.pmod(F.shiftright(digest, 24), min(size // 4 + 1, _MOST_FILTER_WORDS))
-    places = (F.shiftright(digest, shift).bitwiseAND(63).cast("int") for shift in range(0, 24, 6))
-    single_bits = (F.call_function("shiftleft", F.lit(1).cast("long"), place) for place in places)
-    bits = reduce(lambda left, right: left.bitwiseOR(right), single_bits)
-    words = batch.groupBy(word.alias("_filter_word")).agg(F.bit_or(bits).alias("_filter_bits"))
-    all_bits_set = F.col("_bits").bitwiseAND(F.col("_filter_bits")) == F.col("_bits")
-    passes = (F.col("_word") == F.col("_filter_word")) & all_bits_set
-    probing = stored.withColumns({"_word": word, "_bits": bits})
-    return probing.join(F.broadcast(words), passes, "left_semi").drop("_word", "_bits")
-
-
 def with_keys_of(stored: DataFrame, batch: DataFrame, key: Sequence[str]) -> DataFrame:
-    """The stored rows whose key occurs in a batch.
-
-    The stored table is by far the larger, so it is only scanned: against the batch's keys if those can be broadcast,
-    and else against a Bloom filter of them. Only a batch of tens of millions of rows makes all stored rows go into a
-    shuffle.
-    """
-    keys = batch.select(*key).distinct()
-    if fits_broadcast(keys):
-        return stored.join(F.broadcast(keys), list(key), "left_semi")
-    return _bloom_filtered(stored, batch, key).join(by_size(keys), list(key), "left_semi")
+    """The stored rows whose key occurs in a batch."""
+    return stored.join(by_size(batch.select(*key).distinct()), list(key), "left_semi")
 
 
-def unseen_rows(batch: DataFrame, stored: DataFrame, key: Sequence[str], order: Sequence[str] = ()) -> DataFrame:
-    """The rows of a batch whose key is not stored. If the batch may repeat a key, the first row by `order` wins."""
-    known = with_keys_of(stored.select(*key), batch, key)
+def unseen_rows(batch: DataFrame, known: DataFrame, key: Sequence[str], order: Sequence[str] = ()) -> DataFrame:
+    """The rows of a batch whose key is not known. If the batch may repeat a key, the first row by `order` wins."""
     candidates = first_per_key(batch, key, order) if order else batch
     return candidates.join(known, list(key), "left_anti")
 

@@ -10,7 +10,7 @@ from subtide.model import kpis, marts, star
 from subtide.model.layers import StagingLayer
 from subtide.operators.constraints import rejected_rows
 from subtide.plans.ingest import append_deliveries
-from subtide.plans.writes import audit_tables, replace_tables
+from subtide.plans.writes import audit_tables, replace_tables, stored_versions
 from subtide.sources import tables
 from subtide.sources.scratch import staged
 from subtide.sources.warehouse import Draft, Warehouse
@@ -51,10 +51,9 @@ def build_analytics(warehouse: Warehouse, *, rebuild: bool = True) -> dict[str,
 
 
 def count_new_events(draft: Draft, fact: tables.Table, events: DataFrame) -> None:
-    """Add events that were never counted before to a daily activity fact, rewriting only the periods they fall in."""
-    more = star.fact_daily_activity(events)
-    if periods := draft.periods_of(fact, more):
-        draft.rewrite(fact, periods, lambda stored: star.add_daily_activity(stored, more))
+    """Add events that were never counted before to a daily activity fact, rewriting only the files that they change."""
+    with staged(star.fact_daily_activity(events)) as more:
+        draft.rewrite(fact, stored_versions(draft, fact, more), lambda stored: star.add_daily_activity(stored, more))
 
 
 def refresh_daily_activity(warehouse: Warehouse, deliveries: DataFrame) -> int:

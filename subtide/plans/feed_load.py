@@ -2,19 +2,21 @@
 
 from __future__ import annotations
 
-from contextlib import AbstractContextManager
+from collections.abc import Iterator
+from contextlib import AbstractContextManager, contextmanager
 from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
 from subtide.model import feed as model
-from subtide.operators.constraints import rejected_rows
+from subtide.operators.constraints import rejected_rows, require_columns
 from subtide.plans.bookmarks import ACTIVITY_INGEST, BILLING_RUN, delete_bookmarks
 from subtide.plans.writes import count_tables, replace_tables
-from subtide.sources.csv_files import read_csv
+from subtide.sources.csv_files import CsvFiles
 from subtide.sources.scratch import staged
 from subtide.sources.tables import (
     ACTIVITY_TABLES,
+    CUSTOMER_FEED,
     CUSTOMER_TABLES,
     NPS,
     PLANS,
@@ -27,16 +29,27 @@ from subtide.sources.tables import (
 from subtide.sources.warehouse import Warehouse
 
 
-def open_feed(spark: SparkSession, path: str) -> AbstractContextManager[DataFrame]:
-    """Parse the feed's CSV once for all the jobs in a `with` block. Raises if a required column is missing."""
-    # One task parses each file. Rebalancing lets the whole cluster work on the rows from there on.
-    return staged(model.bind_feed(read_csv(spark, path)).hint("rebalance"))
+def open_feed(spark: SparkSession, path: str, date_format: str | None = None) -> AbstractContextManager[DataFrame]:
+    """Parse the feed's CSV once for all the jobs in a `with` block. Dates are ISO unless a `date_format` is given.
+
+    Raises before any job can run if a required column is missing or the CSV is malformed.
+    """
+    files = CsvFiles.inspect(spark, path)
+    require_columns(files.header, CUSTOMER_FEED.columns)
+
+    @contextmanager
+    def opened() -> Iterator[DataFrame]:
+        with files.rows() as fields:
+            yield model.with_feed_days(model.bind_feed(fields), date_format)
+
+    return opened()
 
 
 def validate_feed(warehouse: Warehouse, feed: DataFrame) -> DataFrame:
     """Quarantine the rows that a load would reject, whole and with their reason, and return them. Nothing is loaded."""
     with staged(model.screen_customers(feed)) as checked, warehouse.change() as draft:
-        return draft.replace(REJECTED_CUSTOMERS, rejected_rows(model.screen_plans(checked)))
+        draft.replace(REJECTED_CUSTOMERS, rejected_rows(model.screen_plans(checked)))
+        return draft.read(REJECTED_CUSTOMERS)
 
 
 def load_customers(

@@ -42,15 +42,16 @@ def run_warehouse(
     force_reload: bool = False,
     force_rebuild: bool = False,
     strict: bool = False,
+    date_format: str | None = None,
 ) -> RunReport:
     """Run every stage in order, stopping at the first that fails. Running again after that, or at any time, is safe.
 
     `force_reload` replaces customers that are loaded already, and `force_rebuild` the activity. `strict` fails on a
-    feed row that would otherwise be quarantined.
+    feed row that would otherwise be quarantined. `date_format` is that of the feed, if not ISO.
     """
     report = RunReport()
     warehouse.create(*RAW_TABLES, RUN_LOG, *ANALYTICS_TABLES)
-    with open_feed(warehouse.spark, feed_path) as feed:
+    with open_feed(warehouse.spark, feed_path, date_format) as feed:
         report.record("customers", load_customers(warehouse, feed, force=force_reload, strict=strict))
         refreshed = refresh_attributes(warehouse, feed, datetime.combine(run_day, time(23, 59, 59)), strict=strict)
         report.record("attributes", {USER_ATTRIBUTES.name: refreshed})

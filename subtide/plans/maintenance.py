@@ -4,23 +4,26 @@ from __future__ import annotations
 
 from collections import Counter
 
-from subtide.sources.storage import join
+from subtide.sources.storage import join, lineage
 from subtide.sources.tables import Table
 from subtide.sources.warehouse import Warehouse
 
 
 def compact(warehouse: Warehouse, table: Table, max_folders: int = 1) -> int:
-    """Rewrite as one folder each period that appends have spread over more than `max_folders`. Returns how many."""
+    """Rewrite as one folder each period that writes have spread over more than `max_folders`. Returns how many.
+
+    The table's key index is then built afresh, as one folder, by the next write that needs it.
+    """
     with warehouse.change() as draft:
         spread = Counter(folder.period for folder in draft.folders_of(table))
         scattered = {period for period, folders in spread.items() if folders > max_folders}
         if scattered:
-            draft.rewrite(table, scattered, lambda rows: rows)
+            draft.consolidate(table, scattered)
         return len(scattered)
 
 
 def superseded_folders(warehouse: Warehouse, keep_releases: int) -> list[str]:
-    """The warehouse's own folders that an older release lists, but none of the last `keep_releases`.
+    """The warehouse's own folders that an older release lists, but of which the last `keep_releases` need nothing.
 
     They are only listed. Removing them is up to the operator, who knows how long readers and audits need old releases.
     """
@@ -30,4 +33,5 @@ def superseded_folders(warehouse: Warehouse, keep_releases: int) -> list[str]:
         for folders in warehouse.release(number).folders.values():
             last_listed.update({folder.path: number for folder in folders if not folder.external})
     oldest_kept = latest - max(keep_releases, 1) + 1
-    return sorted(join(warehouse.root, path) for path, number in last_listed.items() if number < oldest_kept)
+    needed = {above for path, number in last_listed.items() if number >= oldest_kept for above in lineage(path)}
+    return sorted(join(warehouse.root, path) for path in last_listed.keys() - needed)

@@ -17,14 +17,14 @@ from subtide.defaults import CLOSING_DAY, DAYS_BACK
 from subtide.functions.measures import MONEY_TOTAL
 from subtide.model import queries as model
 from subtide.operators.constraints import column_profile
-from subtide.operators.joins import stack
-from subtide.operators.keyed import label_changes
+from subtide.operators.joins import by_size, stack
+from subtide.operators.keyed import label_changes, with_keys_of
 from subtide.plans import analytics, ingest, reporting
 from subtide.plans.writes import replace_tables
 from subtide.sources import tables
 from subtide.sources.csv_files import read_csv
 from subtide.sources.folders import TableFolder, sandbox
-from subtide.sources.scratch import scratch_folder
+from subtide.sources.scratch import materialize, scratch_folder
 from subtide.sources.warehouse import Warehouse
 
 logger = logging.getLogger(__name__)
@@ -143,9 +143,14 @@ def upsert_invoices(spark: SparkSession, location: str, *, inbox: str | None = N
     """Merge all incoming invoices, and return the whole invoices table afterwards with each row's `outcome`."""
     invoices = tables.INVOICE_ACTIVITY
     warehouse = sandbox(spark, location, [invoices.stored, invoices.owners])
-    before = warehouse.read(invoices.stored)
-    ingest.merge_batch(warehouse, invoices, _deliveries(spark, inbox or location, invoices))
-    return label_changes(warehouse.read(invoices.stored), before, invoices.stored.key)
+    before, key = warehouse.current(), list(invoices.stored.key)
+    deliveries = _deliveries(spark, inbox or location, invoices)
+    ingest.merge_batch(warehouse, invoices, deliveries)
+    after = warehouse.current()
+    new, old = after.read_unshared(invoices.stored, before), before.read_unshared(invoices.stored, after)
+    outcomes = label_changes(with_keys_of(new, deliveries, key), with_keys_of(old, deliveries, key), key)
+    changed = materialize(outcomes.where(F.col("outcome") != "unchanged").select(*key, "outcome"))
+    return after.read(invoices.stored).join(by_size(changed), key, "left").fillna("unchanged", ["outcome"])
 
 
 def refresh_daily_activity(spark: SparkSession, location: str, *, inbox: str | None = None) -> DataFrame:

@@ -9,31 +9,55 @@ from pyspark.sql import DataFrame
 from subtide.operators.constraints import enforce, row_counts
 from subtide.operators.keyed import unseen_rows, upsert_by_key, with_keys_of
 from subtide.session import in_parallel
+from subtide.sources.key_index import KeyIndex
 from subtide.sources.tables import Table
 from subtide.sources.warehouse import Draft, Release
 
 
+def _needs_index(table: Table) -> bool:
+    """A key that includes the date tells where its row is stored."""
+    return table.dated_by not in table.key
+
+
 def insert_if_absent(draft: Draft, table: Table, batch: DataFrame, order: Sequence[str] = ()) -> DataFrame:
     """Append the rows whose key is not stored yet, and return them as written. Stored rows always win.
 
     If the batch may repeat a key, `order` says which row comes first. The batch is read twice, so stage a costly one.
     """
     draft.create([table])
-    return draft.append(table, unseen_rows(batch, draft.read(table), table.key, order))
+    if not _needs_index(table):
+        known = with_keys_of(draft.read_periods(table, draft.periods_of(table, batch)), batch, table.key)
+        return draft.append(table, unseen_rows(batch, known, table.key, order))
+    index = KeyIndex(draft, table)
+    with index.matching(batch) as known:
+        inserted = draft.append(table, unseen_rows(batch, known, table.key, order))
+    index.add(inserted)
+    return inserted
+
+
+def stored_versions(draft: Draft, table: Table, batch: DataFrame) -> DataFrame:
+    """The stored rows whose key occurs in a batch, as `Release.locate` gives them. Only their periods are read."""
+    if _needs_index(table):
+        with KeyIndex(draft, table).matching(batch) as known:
+            periods = {period for (period,) in known.select("period").distinct().collect()}
+    else:
+        periods = draft.periods_of(table, batch)
+    return with_keys_of(draft.locate(table, periods), batch, table.key)
 
 
 def upsert(draft: Draft, table: Table, updates: DataFrame, superseded: DataFrame | None = None) -> None:
-    """Insert new keys and replace stored ones whole. Only periods that hold an old or a new version are rewritten.
+    """Insert new keys and replace stored ones whole. Only the files that hold a replaced row are rewritten.
 
-    `updates` has one row per key. It is read several times, so stage a costly one. A caller who has already looked up
-    the stored versions passes them as `superseded`, which spares searching the table again.
+    `updates` has one row per key. It is read several times, so stage a costly one. A caller who already has their
+    `stored_versions` passes them as `superseded`, which spares searching the table again.
     """
     draft.create([table])
     updates = table.conform(updates)
-    if superseded is None:
-        superseded = with_keys_of(draft.read(table), updates, table.key)
-    periods = draft.periods_of(table, superseded.unionByName(updates))
-    draft.rewrite(table, periods, lambda stored: upsert_by_key(stored, updates, table.key))
+    superseded = stored_versions(draft, table, updates) if superseded is None else superseded
+    index = KeyIndex(draft, table) if _needs_index(table) else None
+    draft.rewrite(table, superseded, lambda stored: upsert_by_key(stored, updates, table.key))
+    if index:
+        index.add(updates)
 
 
 def replace_tables(draft: Draft, contents: Mapping[Table, DataFrame]) -> None:

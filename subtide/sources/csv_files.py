@@ -3,14 +3,24 @@
 from __future__ import annotations
 
 import csv
-import io
 import re
+from collections.abc import Iterator
+from contextlib import contextmanager
+from dataclasses import dataclass
+from functools import reduce
+from operator import or_
 
+from py4j.protocol import Py4JJavaError
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from subtide.errors import AlreadyBuiltError
-from subtide.sources.storage import Location, OwnFolder, join
+from subtide.errors import AlreadyBuiltError, MalformedFileError
+from subtide.sources.scratch import staged
+from subtide.sources.storage import NO_SUCCESS_MARKER, Location, OwnFolder, join
+
+# An export is whole if and only if its folder has this file.
+COMPLETE_MARKER = "_SUCCESS"
 
 # Quotes are doubled rather than escaped by a backslash, and white space belongs to its field.
 _DIALECT = {
@@ -20,43 +30,120 @@ _DIALECT = {
     "ignoreTrailingWhiteSpace": "false",
 }
 
+# A quote may only open a field, close it, or be doubled inside it.
+_FIELD = r'(?:"(?:[^"]++|"")*+"|[^",]*+)'
+_WELL_QUOTED = rf"\A{_FIELD}(?:,{_FIELD})*+\r?\z"
+
 
 def read_csv(spark: SparkSession, path: str, schema: StructType | None = None) -> DataFrame:
-    """Read a CSV file or a folder of them. Empty fields are null, and quoted line breaks survive.
+    """Read back what `write_csv` wrote; without a schema, as text. For files from elsewhere use `CsvFiles`.
 
-    Without a schema every column is text under its header name. A file whose header differs from the others, or from
-    the schema, fails the read instead of filling the wrong columns. A file that may hold quoted line breaks cannot be
-    split, so a large input should come as many files.
+    Empty fields are null. A row that does not fit, or a header that differs, fails the read.
     """
-    reader = spark.read.options(**_DIALECT, multiLine="true", enforceSchema="false")
-    return reader.csv(path) if schema is None else reader.schema(schema).csv(path, mode="FAILFAST")
+    return spark.read.options(**_DIALECT, multiLine="true", enforceSchema="false", mode="FAILFAST").csv(path, schema)
+
+
+def _file_summaries(spark: SparkSession, path: str) -> DataFrame:
+    """Per `file`: its `header` line, its `open_lines` with an odd number of quotes, and whether it `has_stray` ones."""
+    line = F.col("value")
+    quotes = F.octet_length(line) - F.octet_length(F.replace(line, F.lit('"')))
+    # Whether a line starts or ends inside quotes is not known here, so any of the four readings will do.
+    readings = (F.concat(F.lit(start), line, F.lit(end)) for start in ("", '"') for end in ("", '"'))
+    is_well_quoted = reduce(or_, (reading.rlike(_WELL_QUOTED) for reading in readings), quotes == 0)
+    place = F.struct("_metadata.file_block_start", F.monotonically_increasing_id())
+    lines = spark.read.text(path, lineSep="\n").select("_metadata.file_path", line, place, quotes % 2, ~is_well_quoted)
+    return (
+        lines.toDF("file", "line", "place", "is_open", "has_stray")
+        .groupBy("file")
+        .agg(
+            F.min_by("line", "place").alias("header"),
+            F.sum("is_open").alias("open_lines"),
+            F.bool_or("has_stray").alias("has_stray"),
+        )
+    )
+
+
+@contextmanager
+def _reporting_open_quotes(path: str) -> Iterator[None]:
+    """Two unclosed quotes pair up, so only the parser notices them."""
+    try:
+        yield
+    except Py4JJavaError as error:
+        if "TextParsingException" not in str(error):
+            raise
+        raise MalformedFileError(f"{path} has a quote that is not closed") from error
+
+
+@dataclass(frozen=True)
+class CsvFiles:
+    """A delivered CSV file, or a folder of them, that is read whole or not at all."""
+
+    spark: SparkSession
+    path: str
+    header: list[str]
+    has_crlf: bool
+    has_quoted_line_breaks: bool
+
+    @classmethod
+    def inspect(cls, spark: SparkSession, path: str) -> CsvFiles:
+        """Pass over the lines once. Raises `MalformedFileError` if headers differ or a file's quotes do not pair up.
+
+        Spark's reader would take everything after an unclosed quote for one field, and so lose those rows silently.
+        """
+        unpaired = F.min(F.when((F.col("open_lines") % 2 == 1) | F.col("has_stray"), F.col("file"))).alias("unpaired")
+        by_header = _file_summaries(spark, path).groupBy("header")
+        # One header can come with either line end, so a third kind is always one too many.
+        kinds = by_header.agg(F.max("open_lines").alias("open_lines"), unpaired).take(3)
+        if faulty := [kind.unpaired for kind in kinds if kind.unpaired]:
+            raise MalformedFileError(f"{faulty[0]} has a quote that is not closed, or one in the middle of a field")
+        headers = {kind.header.removesuffix("\r") for kind in kinds}
+        if len(headers) > 1 or any("\r" in header for header in headers):
+            raise MalformedFileError(f"the files of {path} do not all start with the same header line")
+        has_crlf = any(kind.header.endswith("\r") for kind in kinds)
+        return cls(spark, path, next(csv.reader(headers), []), has_crlf, any(kind.open_lines for kind in kinds))
+
+    @contextmanager
+    def rows(self) -> Iterator[DataFrame]:
+        """For the length of a block, all rows as text under their header names, parsed once. Empty fields are null.
+
+        A row with more or fewer fields than the header raises `MalformedFileError`. Quoted line breaks stay as they
+        are. Only if there are any must each file be parsed by a single task.
+        """
+        *slots, last = (f"field_{place}" for place in range(len(self.header)))
+        schema = ", ".join(f"{name} string" for name in (*slots, last, "ragged"))
+        # Lines are cut at the line feed alone. Told of CRLF, the parser would also rewrite it inside quotes.
+        options = {"multiLine": self.has_quoted_line_breaks, "lineSep": "\n", "unescapedQuoteHandling": "RAISE_ERROR"}
+        reader = self.spark.read.options(**_DIALECT, **options, columnNameOfCorruptRecord="ragged")
+        parsed = reader.csv(self.path, schema)
+        spread = parsed.hint("rebalance") if self.has_quoted_line_breaks else parsed
+        with _reporting_open_quotes(self.path), staged(spread) as stored:
+            if ragged := stored.where(F.col("ragged").rlike(r"\S")).select(F.left("ragged", F.lit(200))).first():
+                raise MalformedFileError(f"a row of {self.path} does not have {len(self.header)} fields: {ragged[0]!r}")
+            last_field = F.nullif(F.regexp_replace(last, r"\r\z", ""), F.lit("")) if self.has_crlf else last
+            yield stored.where(F.isnull("ragged")).select(*slots, last_field).toDF(*self.header)
 
 
 def write_csv(rows: DataFrame, folder: str) -> None:
-    """Write a folder of numbered CSV files, each with a header. No rows still give one file with the header.
+    """Write a folder of CSV files, each with a header. No rows still give one file with the header.
 
-    The files are written aside first, so a job that fails leaves an earlier export as it was. They then take the place
-    of the earlier files of the same number, and any beyond those are cut to their header. No path is ever removed. A
-    folder that holds other files is refused, since whoever reads the export would read them too.
+    Spark writes the files beside the folder, and the finished set then takes its place by one rename. `COMPLETE_MARKER`
+    comes last. So a reader finds the whole earlier export, the whole new one, or no marker, and never a mix. The
+    earlier export is kept under `_superseded` beside the folder. A folder that holds other files is refused.
     """
     spark = rows.sparkSession
-    earlier = [name for name in Location(spark, folder).names() if not name.startswith(("_", "."))]
-    if foreign := [name for name in earlier if not re.fullmatch(r"part-\d+\.csv", name)]:
+    target = Location(spark, folder)
+    present = [name for name in target.names() if not name.startswith(("_", "."))]
+    if foreign := [name for name in present if not re.fullmatch(r"part-[-\w]+\.csv", name)]:
         raise AlreadyBuiltError(f"{folder} holds files that are not an export, such as {foreign[0]}")
-    aside = OwnFolder(spark, folder, "_export")
+    parent, _, name = target.absolute().rpartition("/")
+    pending = OwnFolder(spark, parent, f"_pending-{name}")
     try:
-        rows.write.options(**_DIALECT).csv(str(aside))
-        written = [name for name in aside.names() if name.endswith(".csv")]
-        parts = {f"part-{number:05d}.csv": name for number, name in enumerate(written)}
-        for part, name in parts.items():
-            Location(spark, join(str(aside), name)).move_to(join(folder, part))
+        rows.write.options(**_DIALECT, **NO_SUCCESS_MARKER).csv(str(pending))
+        if target.exists():
+            superseded = Location(spark, join(parent, "_superseded"))
+            superseded.make_folder()
+            target.move_to(Location(spark, join(str(superseded), pending.name.removeprefix("_pending-"))))
+        pending.move_to(target)
     finally:
-        aside.remove()
-    for surplus in set(earlier).difference(parts):
-        Location(spark, join(folder, surplus)).write_text(_header_line(rows.columns))
-
-
-def _header_line(columns: list[str]) -> str:
-    line = io.StringIO()
-    csv.writer(line, lineterminator="\n").writerow(columns)
-    return line.getvalue()
+        pending.remove()
+    Location(spark, join(folder, COMPLETE_MARKER)).write_text("")

@@ -9,6 +9,7 @@ from __future__ import annotations
 import tempfile
 from collections.abc import Iterator
 from contextlib import contextmanager
+from functools import cache
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -17,6 +18,11 @@ from subtide.session import is_local
 from subtide.sources.storage import OwnFolder
 
 
+@cache
+def _single_machine_folder() -> str:
+    return f"file:{tempfile.mkdtemp(prefix='subtide-')}"
+
+
 def shared_folder(spark: SparkSession) -> str:
     """The folder named by `spark.checkpoint.dir`. Only a single-machine session may go without that setting."""
     context = spark.sparkContext
@@ -25,8 +31,7 @@ def shared_folder(spark: SparkSession) -> str:
         return configured
     if not is_local(context.master):
         raise SubtideError("set spark.checkpoint.dir to a folder that every executor can reach")
-    context.setCheckpointDir(tempfile.mkdtemp(prefix="subtide-"))
-    return context.getCheckpointDir()
+    return _single_machine_folder()
 
 
 def scratch_folder(spark: SparkSession, purpose: str) -> str:

@@ -2,17 +2,36 @@
 
 from __future__ import annotations
 
+import os
+from collections.abc import Iterator
 from contextlib import closing
+from urllib.parse import unquote
 from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
 
+from subtide.errors import WriteConflictError
+
+NO_SUCCESS_MARKER = {"mapreduce.fileoutputcommitter.marksuccessfuljobs": "false"}
+
 
 def join(folder: str, *names: str) -> str:
     """A path below `folder`, which may be a plain path or a URI."""
     return "/".join([folder.rstrip("/"), *names])
 
 
+def lineage(path: str) -> Iterator[str]:
+    """A path and then the folders above it, nearest first."""
+    while path:
+        yield path
+        path = path.rpartition("/")[0]
+
+
+def path_of_uri(uri: str) -> str:
+    """A file as Spark reports it, in the form of `Location.absolute`."""
+    return unquote(uri).replace(":///", ":/", 1)
+
+
 class Location:
     """A file or folder, reached through the session's Hadoop configuration."""
 
@@ -50,37 +69,36 @@ class Location:
         """Make a new file appear whole or not at all. Returns false, and changes nothing, if it exists already."""
         pending = Location(self._spark, f"{self}.{uuid4().hex}.pending")
         pending.write_text(text)
-        created = not self.exists() and self._fs.rename(pending._path, self._path)
-        if not created:
+        try:
+            if self._fs.getUri().getScheme() != "file":
+                return not self.exists() and self._fs.rename(pending._path, self._path)
+            # A local rename would replace a file that appeared meanwhile, whereas a link fails.
+            os.link(*(file.absolute().removeprefix("file:") for file in (pending, self)))
+            return True
+        except FileExistsError:
+            return False
+        finally:
             self._fs.delete(pending._path, False)
-        return created
 
     def make_folder(self) -> None:
         self._fs.mkdirs(self._path)
 
-    def move_to(self, target: str) -> None:
-        """Rename within one file system. A file at `target` gets this one's content."""
-        destination = Location(self._spark, target)
-        if not destination.exists() and self._fs.rename(self._path, destination._path):
-            return
-        hadoop = self._spark._jvm.org.apache.hadoop.fs
-        options = self._spark.sparkContext._gateway.new_array(hadoop.Options.Rename, 1)
-        options[0] = hadoop.Options.Rename.OVERWRITE
-        context = hadoop.FileContext.getFileContext(self._fs.getUri(), self._fs.getConf())
-        context.rename(self._path, destination._path, options)
+    def move_to(self, target: Location) -> None:
+        """Rename within one file system, to a path that does not exist yet."""
+        if target.exists() or not self._fs.rename(self._path, target._path):
+            raise WriteConflictError(f"cannot move {self} to {target}")
 
 
 class OwnFolder(Location):
     """A folder under a new random name. Nobody else has files in it, so it is the only kind that may be removed."""
 
-    def __init__(self, spark: SparkSession, parent: str, prefix: str):
-        self.name = f"{prefix}-{uuid4().hex}"
+    def __init__(self, spark: SparkSession, parent: str, prefix: str, separator: str = "-"):
+        self.name = f"{prefix}{separator}{uuid4().hex}"
         super().__init__(spark, join(parent, self.name))
 
     def write_parquet(self, rows: DataFrame, *partition_by: str) -> None:
         # No success marker is needed: nothing refers to this folder until the write has returned.
-        writer = rows.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "false")
-        writer.partitionBy(*partition_by).parquet(str(self))
+        rows.write.options(**NO_SUCCESS_MARKER).partitionBy(*partition_by).parquet(str(self))
 
     def remove(self) -> None:
         self._fs.delete(self._path, True)

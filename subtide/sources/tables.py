@@ -15,7 +15,8 @@ class Table:
     """A table's place, columns and key.
 
     `dated_by` names the column whose day, week or month decides which folder a row is stored in. Tables that grow with
-    time and are changed piecemeal have one.
+    time and are changed piecemeal have one. If `partitioned_by_date`, that column is a date and the partition column
+    itself, so any filter on it skips folders; otherwise the warehouse's grain applies.
     """
 
     layer: str
@@ -23,6 +24,7 @@ class Table:
     ddl: str
     key: tuple[str, ...] = ()
     dated_by: str | None = None
+    partitioned_by_date: bool = False
 
     @property
     def full_name(self) -> str:
@@ -46,6 +48,12 @@ class Table:
         """The columns that must never be null."""
         return [field.name for field in self.schema if not field.nullable]
 
+    @cached_property
+    def key_index(self) -> Table:
+        """The narrow table of this one's keys, each with the period that it is stored in."""
+        key_columns = ", ".join(f"{name} {self.schema[name].dataType.simpleString()}" for name in self.key)
+        return Table(self.layer, f"{self.name}_keys", f"{key_columns}, period string")
+
     def conform(self, rows: DataFrame) -> DataFrame:
         """Pick this table's columns from `rows` by name, in its order and types."""
         return rows.selectExpr(*(f"CAST({f.name} AS {f.dataType.simpleString()}) AS {f.name}" for f in self.schema))
@@ -214,6 +222,7 @@ FACT_DAILY_ACTIVITY = Table(
     feature_used_count bigint not null""",
     key=("activity_date", "user_id"),
     dated_by="activity_date",
+    partitioned_by_date=True,
 )
 FACT_DAILY_SUPPORT = Table(
     "analytics",
@@ -232,6 +241,7 @@ FACT_MONTHLY_BILLING = Table(
     amount_failed_usd decimal(20,2) not null""",
     key=("month_start", "subscription_id"),
     dated_by="month_start",
+    partitioned_by_date=True,
 )
 FACT_CHURN = Table(
     "analytics",
@@ -284,6 +294,8 @@ BI_USER_DAILY = Table(
     usage_score int, nps_score int, base_mrr decimal(10,2), event_count bigint, active_flag int,
     feature_used_count bigint, tickets_created bigint, avg_resolution_hours double, avg_csat double""",
     key=("date_day", "user_id"),
+    dated_by="date_day",
+    partitioned_by_date=True,
 )
 BI_SUBSCRIPTION_MONTHLY = Table(
     "bi_report",
@@ -293,6 +305,8 @@ BI_SUBSCRIPTION_MONTHLY = Table(
     invoices_failed bigint, amount_paid_usd decimal(20,2), amount_failed_usd decimal(20,2), churned_flag int,
     churn_date date""",
     key=("month_start", "subscription_id"),
+    dated_by="month_start",
+    partitioned_by_date=True,
 )
 BI_KPI_DAILY = replace(KPI_DAILY, layer="bi_report")
 BI_COHORT_RETENTION = replace(RETENTION_COHORT_MONTHLY, layer="bi_report", name="cohort_retention")

@@ -5,32 +5,38 @@ lists the folders of every table. Readers see a job's tables all at once or not
 stopped leaves the last release as it was. Published files are never changed or removed.
 
     <root>/releases/0000000007.json
-    <root>/<layer>/<table>/load-<id>/[period=<first day>/]part-*.parquet
+    <root>/<layer>/<table>/load=<id>/[<date column or period>=<first day>/]part-*.parquet
 """
 
 from __future__ import annotations
 
 import json
 import threading
+from collections import defaultdict
 from collections.abc import Callable, Collection, Iterable, Iterator
 from contextlib import contextmanager
 from datetime import date, timedelta
+from functools import reduce
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from subtide.errors import SubtideError, WriteConflictError
 from subtide.functions.dates import period_of
-from subtide.sources.storage import Location, OwnFolder, join
+from subtide.sources.storage import Location, OwnFolder, join, lineage, path_of_uri
 from subtide.sources.tables import Table
 
 # The periods that dated tables can be split into, with the most days that one can have.
 GRAINS = {"day": 1, "week": 7, "month": 31}
 DEFAULT_GRAIN = "month"
 
+# The column in which `Release.locate` names the file of each row.
+FILE = "_file"
+
 
 class Folder(NamedTuple):
-    """Some of a table's rows.
+    """Some of a table's rows: a folder, or one file of a folder whose other files were rewritten.
 
     `period` is the first day of the period they lie in, or None if they may lie in any. The path is relative to the
     warehouse, unless the folder is `external`: adopted from elsewhere.
@@ -49,12 +55,14 @@ class Release:
         self.root = root
         self.number = number
         self.grain: str = contents["grain"]
+        self.key_buckets: int = contents.get("key_buckets") or spark.sparkContext.defaultParallelism
         self.stream_batches: dict[str, int] = dict(contents["stream_batches"])
         self.folders = {name: [Folder(*entry) for entry in entries] for name, entries in contents["tables"].items()}
 
     def contents(self) -> dict:
         """What the release file holds."""
-        return {"grain": self.grain, "stream_batches": self.stream_batches, "tables": self.folders}
+        layout = {"grain": self.grain, "key_buckets": self.key_buckets}
+        return layout | {"stream_batches": self.stream_batches, "tables": self.folders}
 
     def exists(self, table: Table) -> bool:
         return table.full_name in self.folders
@@ -64,44 +72,77 @@ class Release:
 
     def read(self, table: Table) -> DataFrame:
         """All rows of a table."""
-        return self._scan(table, self.folders_of(table))
+        return self._scan(table, map(self._path, self.folders_of(table)))
 
     def read_periods(self, table: Table, periods: Collection[str]) -> DataFrame:
         """The folders of a table that may hold rows of the given periods."""
-        return self._scan(table, [f for f in self.folders_of(table) if f.period is None or f.period in periods])
+        return self._scan(table, self._paths_of(table, periods))
 
     def read_since(self, table: Table, day: date) -> DataFrame:
         """The folders of a table that may hold rows dated `day` or later."""
-        too_early = str(day - timedelta(days=GRAINS[self.grain]))
-        return self._scan(table, [f for f in self.folders_of(table) if f.period is None or f.period > too_early])
+        return self.read_periods(table, self.periods_since(table, day))
+
+    def locate(self, table: Table, periods: Collection[str]) -> DataFrame:
+        """`read_periods`, with each row's file in the column `FILE`."""
+        return self._scan(table, self._paths_of(table, periods), with_file=True)
 
     def read_unshared(self, table: Table, other: Release) -> DataFrame:
-        """The folders of a table that another release lacks: after an append, exactly the appended rows."""
-        shared = set(other.folders.get(table.full_name, ()))
-        return self._scan(table, [folder for folder in self.folders_of(table) if folder not in shared])
+        """The files of a table that another release lacks: after an append, exactly the appended rows."""
+        own, others = set(self.folders_of(table)), set(other.folders.get(table.full_name, ()))
+        gained, lost = (self._files(table, map(self._path, folders)) for folders in (own - others, others - own))
+        return self._scan(table, gained - lost)
+
+    def period(self, table: Table) -> Column:
+        """The first day, as text, of the period that a row of a table is stored in; null if the table is not dated."""
+        return (period_of(table.dated_by, self._grain_of(table)) if table.dated_by else F.lit(None)).cast("string")
 
     def periods_of(self, table: Table, rows: DataFrame) -> set[str]:
         """The periods of a table that `rows` fall into. The calendar bounds their number."""
         if table.dated_by is None:
             return set()
-        periods = rows.select(period_of(table.dated_by, self.grain).cast("string")).distinct()
-        return {period for (period,) in periods.collect()}
+        return {period for (period,) in rows.select(self.period(table)).distinct().collect()}
+
+    def periods_since(self, table: Table, day: date) -> set[str]:
+        """The stored periods of a table that may reach `day` or lie after it."""
+        too_early = str(day - timedelta(days=GRAINS[self._grain_of(table)]))
+        return {folder.period for folder in self.folders_of(table) if folder.period and folder.period > too_early}
 
     def lend(self, table: Table) -> list[Folder]:
         """A table's folders in the form in which another warehouse can adopt them."""
-        return [Folder(Location(self.spark, self._path(f)).absolute(), f.period, True) for f in self.folders_of(table)]
+        root = Location(self.spark, self.root).absolute()
+        return [f if f.external else Folder(join(root, f.path), f.period, True) for f in self.folders_of(table)]
 
     def folders_of(self, table: Table) -> list[Folder]:
         if not self.exists(table):
             raise SubtideError(f"the warehouse at {self.root} has no table {table.full_name}")
         return self.folders[table.full_name]
 
+    def _grain_of(self, table: Table) -> str:
+        return "day" if table.partitioned_by_date else self.grain
+
     def _path(self, folder: Folder) -> str:
         return folder.path if folder.external else join(self.root, folder.path)
 
-    def _scan(self, table: Table, folders: list[Folder]) -> DataFrame:
-        paths = [self._path(folder) for folder in folders]
-        return self.spark.read.schema(table.schema).parquet(*paths) if paths else table.empty(self.spark)
+    def _paths_of(self, table: Table, periods: Collection[str]) -> list[str]:
+        return [self._path(f) for f in self.folders_of(table) if f.period is None or f.period in periods]
+
+    def _files(self, table: Table, paths: Iterable[str]) -> set[str]:
+        return set(map(path_of_uri, self._scan(table, paths).inputFiles()))
+
+    def _scan(self, table: Table, paths: Iterable[str], with_file: bool = False) -> DataFrame:
+        # Spark reads partition columns off the paths below one base, and adopted folders have a base of their own.
+        by_base = defaultdict(list)
+        for path in paths:
+            by_base[path.rpartition("/load=")[0] if table.partitioned_by_date else ""].append(path)
+        if not by_base:
+            return table.empty(self.spark).withColumns({FILE: F.lit("")} if with_file else {})
+        columns = [*table.columns, F.col("_metadata.file_path").alias(FILE)] if with_file else table.columns
+
+        def scan(base: str) -> DataFrame:
+            reader = self.spark.read.schema(f"{table.ddl}, load string" if base else table.ddl)
+            return (reader.option("basePath", base) if base else reader).parquet(*by_base[base]).select(*columns)
+
+        return reduce(DataFrame.union, map(scan, by_base))
 
 
 class Draft(Release):
@@ -118,59 +159,88 @@ class Draft(Release):
             self.folders.setdefault(table.full_name, [])
 
     def truncate(self, table: Table) -> None:
-        self.folders[table.full_name] = []
+        self.adopt(table, [])
 
     def adopt(self, table: Table, folders: list[Folder]) -> None:
-        """Start a table as a copy of existing Parquet data. The files are shared, not duplicated, and never changed."""
+        """Make existing Parquet data the whole of a table. The files are shared, not duplicated, and never changed.
+
+        Like every change, this empties the table's key index. Only a write that knows the new keys restores it.
+        """
         self.folders[table.full_name] = folders
+        if self.exists(table.key_index):
+            self.folders[table.key_index.full_name] = []
 
-    def replace(self, table: Table, rows: DataFrame) -> DataFrame:
-        """Make `rows` the whole of a table, and return them as written."""
-        return self._write(table, rows, keep=[])
+    def replace(self, table: Table, rows: DataFrame) -> None:
+        """Make `rows` the whole of a table."""
+        self._write(table, rows, keep=[])
 
     def append(self, table: Table, rows: DataFrame) -> DataFrame:
         """Add `rows` to a table, and return them as written."""
-        return self._write(table, rows, keep=self.folders_of(table))
+        return self._scan(table, map(self._path, self._write(table, rows, keep=self.folders_of(table))))
 
-    def rewrite(self, table: Table, periods: Collection[str], change: Callable[[DataFrame], DataFrame]) -> None:
-        """Replace the rows of some periods by what `change` makes of them. Other periods are not even read."""
+    def consolidate(self, table: Table, periods: Collection[str]) -> None:
+        """Write the rows of some periods again, as one folder each."""
         untouched = [f for f in self.folders_of(table) if f.period is not None and f.period not in periods]
-        self._write(table, change(self.read_periods(table, periods)), keep=untouched)
+        self._write(table, self.read_periods(table, periods), keep=untouched)
+
+    def rewrite(self, table: Table, located: DataFrame, change: Callable[[DataFrame], DataFrame]) -> None:
+        """Replace the files that hold some rows of `locate` by what `change` makes of all their rows.
+
+        No other file is read, not even of the same period.
+        """
+        homes = {lent.path: folder for lent, folder in zip(self.lend(table), self.folders_of(table), strict=True)}
+
+        def home_of(file: str) -> str:
+            return next(path for path in lineage(file) if path in homes)
+
+        affected = {path_of_uri(uri) for (uri,) in located.select(FILE).distinct().collect()}
+        opened = set(map(home_of, affected))
+        keep = [folder for home, folder in homes.items() if home not in opened]
+        for file in sorted(self._files(table, opened) - affected):
+            home = home_of(file)
+            keep.append(homes[home]._replace(path=homes[home].path + file.removeprefix(home)))
+        self._write(table, change(self._scan(table, affected)), keep)
+
+    def new_load(self, table: Table) -> tuple[OwnFolder, str]:
+        """A new folder for some of a table's rows, and its path within the warehouse."""
+        load = OwnFolder(self.spark, join(self.root, table.layer, table.name), "load", separator="=")
+        self._loads.append(load)
+        return load, join(table.layer, table.name, load.name)
 
     def discard(self) -> None:
         """Remove the folders that this draft wrote."""
         for load in self._loads:
             load.remove()
 
-    def _write(self, table: Table, rows: DataFrame, keep: list[Folder]) -> DataFrame:
-        load = OwnFolder(self.spark, join(self.root, table.layer, table.name), "load")
-        self._loads.append(load)
-        path = join(table.layer, table.name, load.name)
+    def _write(self, table: Table, rows: DataFrame, keep: list[Folder]) -> list[Folder]:
+        load, path = self.new_load(table)
+        rows = table.conform(rows)
         if table.dated_by is None:
-            load.write_parquet(table.conform(rows))
+            load.write_parquet(rows)
             written = [Folder(path)]
         else:
-            dated = table.conform(rows).withColumn("period", period_of(table.dated_by, self.grain))
+            column = table.dated_by if table.partitioned_by_date else "period"
             # Rebalancing splits a heavy period over many tasks and packs light ones, so files come out evenly sized.
-            load.write_parquet(dated.hint("rebalance", "period"), "period")
-            names = [name for name in load.names() if name.startswith("period=")]
-            written = [Folder(join(path, name), name.removeprefix("period=")) for name in names]
+            load.write_parquet(rows.withColumn(column, self.period(table)).hint("rebalance", column), column)
+            names = [name for name in load.names() if name.startswith(f"{column}=")]
+            written = [Folder(join(path, name), name.removeprefix(f"{column}=")) for name in names]
         if not written:
             load.remove()
-        self.folders[table.full_name] = keep + written
-        return self._scan(table, written)
+        self.adopt(table, keep + written)
+        return written
 
 
 class Warehouse:
     """A warehouse under one root folder.
 
-    `grain` is the period by which dated tables are split into folders, and so the least that an update rewrites. It is
-    fixed by the first release. One application writes at a time; its threads may change different tables at once.
+    `grain` is the period by which tables dated by a time are split into folders. `key_buckets` is the number of tasks
+    that search a table's keys, by default the cluster's cores. Both are fixed by the first release. One application
+    writes at a time; its threads may change different tables at once.
     """
 
     _lock = threading.RLock()
 
-    def __init__(self, spark: SparkSession, root: str, grain: str = DEFAULT_GRAIN):
+    def __init__(self, spark: SparkSession, root: str, grain: str = DEFAULT_GRAIN, key_buckets: int | None = None):
         if grain not in GRAINS:
             raise ValueError(f"grain must be one of {', '.join(GRAINS)}, not {grain!r}")
         self.spark = spark
@@ -179,7 +249,8 @@ class Warehouse:
         if published:
             self._latest = self.release(int(published[-1].removesuffix(".json")))
         else:
-            self._latest = Release(spark, root, 0, {"grain": grain, "stream_batches": {}, "tables": {}})
+            contents = {"grain": grain, "key_buckets": key_buckets, "stream_batches": {}, "tables": {}}
+            self._latest = Release(spark, root, 0, contents)
 
     def release(self, number: int) -> Release:
         """An earlier release, for looking at tables as they were."""

@@ -11,9 +11,10 @@ from pyspark.sql.streaming import StreamingQuery
 from subtide.model.vocabulary import SESSION_GAP
 from subtide.operators.sessions import bursts, merge_into_sessions
 from subtide.plans.analytics import count_new_events
+from subtide.sources.scratch import staged
 from subtide.sources.tables import EVENT_ACTIVITY, FACT_DAILY_ACTIVITY, Table
 from subtide.sources.warehouse import Draft, Warehouse
-from subtide.streaming.runner import Inbox, first_deliveries, start_stream
+from subtide.streaming.runner import Inbox, first_deliveries, start_stream, with_delivery_counts
 
 LIVE_DAILY_ACTIVITY = replace(FACT_DAILY_ACTIVITY, layer="live")
 LIVE_SESSIONS = Table(
@@ -25,22 +26,22 @@ LIVE_SESSIONS = Table(
 )
 
 
-def _new_events(warehouse: Warehouse, inbox: Inbox) -> DataFrame:
+def _counted_events(warehouse: Warehouse, inbox: Inbox) -> DataFrame:
     events = inbox.complete_deliveries(warehouse.spark, EVENT_ACTIVITY)
-    return first_deliveries(events.drop("properties_json", "received_at"), "event_id")
+    return with_delivery_counts(events.drop("properties_json", "received_at"), "event_id")
 
 
-def _update_daily_activity(draft: Draft, events: DataFrame) -> None:
-    count_new_events(draft, LIVE_DAILY_ACTIVITY, events)
+def _update_daily_activity(draft: Draft, batch: DataFrame) -> None:
+    count_new_events(draft, LIVE_DAILY_ACTIVITY, first_deliveries(batch, "event_id"))
 
 
 def start_daily_activity(warehouse: Warehouse, inbox: Inbox) -> StreamingQuery:
     """Count each event once, on its own day however late it comes, in `live.fact_daily_activity`."""
     warehouse.create(LIVE_DAILY_ACTIVITY)
-    return start_stream(warehouse, inbox, "daily_activity", _new_events(warehouse, inbox), _update_daily_activity)
+    return start_stream(warehouse, inbox, "daily_activity", _counted_events(warehouse, inbox), _update_daily_activity)
 
 
-def _update_sessions(draft: Draft, events: DataFrame) -> None:
+def _extend_sessions(draft: Draft, events: DataFrame) -> None:
     [earliest] = events.agg(F.min("event_time")).first()
     if earliest is None:
         return
@@ -61,12 +62,16 @@ def _update_sessions(draft: Draft, events: DataFrame) -> None:
         return stored.join(reach, in_reach, "left_anti").unionByName(merged)
 
     # Sessions are filed under their end, so those that ended before the batch's reach are never opened.
-    recent = draft.read_since(LIVE_SESSIONS, (earliest - SESSION_GAP).date())
-    affected = recent.join(reach, in_reach, "left_semi").select("session_end").union(events.select("event_time"))
-    draft.rewrite(LIVE_SESSIONS, draft.periods_of(LIVE_SESSIONS, affected), merge)
+    recent = draft.locate(LIVE_SESSIONS, draft.periods_since(LIVE_SESSIONS, (earliest - SESSION_GAP).date()))
+    draft.rewrite(LIVE_SESSIONS, recent.join(reach, in_reach, "left_semi"), merge)
+
+
+def _update_sessions(draft: Draft, batch: DataFrame) -> None:
+    with staged(first_deliveries(batch, "event_id")) as events:
+        _extend_sessions(draft, events)
 
 
 def start_user_sessions(warehouse: Warehouse, inbox: Inbox) -> StreamingQuery:
     """Keep `live.user_sessions` current. A late event may start a session, extend one, or bridge several into one."""
     warehouse.create(LIVE_SESSIONS)
-    return start_stream(warehouse, inbox, "user_sessions", _new_events(warehouse, inbox), _update_sessions)
+    return start_stream(warehouse, inbox, "user_sessions", _counted_events(warehouse, inbox), _update_sessions)

@@ -13,11 +13,13 @@ from pyspark.sql.streaming import StreamingQuery
 from subtide.functions.dates import day_of
 from subtide.model.vocabulary import is_failed, is_paid
 from subtide.operators.joins import add_up, stack
-from subtide.operators.keyed import last_per_key, unseen_rows, with_keys_of
+from subtide.operators.keyed import last_per_key
+from subtide.plans.writes import insert_if_absent, stored_versions, upsert
 from subtide.session import together
+from subtide.sources.scratch import staged
 from subtide.sources.tables import EVENT_ACTIVITY, INVOICE_ACTIVITY, TICKET_ACTIVITY, Activity, Table
 from subtide.sources.warehouse import Draft, Warehouse
-from subtide.streaming.runner import Inbox, first_deliveries, start_stream
+from subtide.streaming.runner import Inbox, first_deliveries, start_stream, with_delivery_counts
 
 LIVE_KPIS = Table(
     "live",
@@ -27,7 +29,12 @@ LIVE_KPIS = Table(
     key=("date_day",),
 )
 COUNTED_USERS = Table(
-    "live", "kpi_counted_users", "date_day date, user_id string", key=("date_day", "user_id"), dated_by="date_day"
+    "live",
+    "kpi_counted_users",
+    "date_day date, user_id string",
+    key=("date_day", "user_id"),
+    dated_by="date_day",
+    partitioned_by_date=True,
 )
 COUNTED_INVOICES = Table(
     "live",
@@ -44,29 +51,29 @@ def _of_kind(batch: DataFrame, activity: Activity) -> DataFrame:
     return batch.where(F.col("kind") == activity.name)
 
 
+def _firsts_of_kind(batch: DataFrame, activity: Activity) -> DataFrame:
+    return first_deliveries(_of_kind(batch, activity), "row_id")
+
+
 def _count_users(draft: Draft, batch: DataFrame) -> DataFrame:
-    user_days = COUNTED_USERS.conform(_of_kind(batch, EVENT_ACTIVITY)).distinct()
-    counted = draft.read_periods(COUNTED_USERS, draft.periods_of(COUNTED_USERS, user_days))
-    added = draft.append(COUNTED_USERS, unseen_rows(user_days, counted, COUNTED_USERS.key))
-    return added.select("date_day", F.lit(1).alias("dau"))
+    with staged(COUNTED_USERS.conform(_firsts_of_kind(batch, EVENT_ACTIVITY)).distinct()) as user_days:
+        return insert_if_absent(draft, COUNTED_USERS, user_days).select("date_day", F.lit(1).alias("dau"))
 
 
 def _recount_invoices(draft: Draft, batch: DataFrame) -> DataFrame:
     versions = COUNTED_INVOICES.conform(_of_kind(batch, INVOICE_ACTIVITY))
-    superseded = with_keys_of(draft.read(COUNTED_INVOICES), versions, COUNTED_INVOICES.key)
-    periods = draft.periods_of(COUNTED_INVOICES, versions.unionByName(superseded))
-
-    def merge(stored: DataFrame) -> DataFrame:
-        return last_per_key(stored.unionByName(versions), COUNTED_INVOICES.key, ["arrival_id"])
-
-    draft.rewrite(COUNTED_INVOICES, periods, merge)
-    before, after = (release.read_periods(COUNTED_INVOICES, periods) for release in (draft.base, draft))
+    with (
+        staged(stored_versions(draft, COUNTED_INVOICES, versions)) as superseded,
+        staged(last_per_key(stack([versions, superseded]), COUNTED_INVOICES.key, ["arrival_id"])) as latest,
+    ):
+        upsert(draft, COUNTED_INVOICES, latest, superseded)
+    before, after = draft.base.read_unshared(COUNTED_INVOICES, draft), draft.read_unshared(COUNTED_INVOICES, draft.base)
     taken_back = before.select("date_day", *((-F.col(name)).alias(name) for name in _INVOICE_MEASURES))
     return taken_back.union(after.select("date_day", *_INVOICE_MEASURES))
 
 
 def _count_tickets(batch: DataFrame) -> DataFrame:
-    return _of_kind(batch, TICKET_ACTIVITY).select("date_day", F.lit(1).alias("tickets_created"))
+    return _firsts_of_kind(batch, TICKET_ACTIVITY).select("date_day", F.lit(1).alias("tickets_created"))
 
 
 def _update_kpis(draft: Draft, batch: DataFrame) -> None:
@@ -94,5 +101,6 @@ def start_daily_kpis(warehouse: Warehouse, inbox: Inbox) -> StreamingQuery:
         is_failed().cast("int").alias("invoices_failed"),
         F.when(is_paid(), F.col("amount_usd")).alias("paid_revenue_usd"),
     )
-    firsts = first_deliveries(stack([tagged(EVENT_ACTIVITY, "user_id"), tagged(TICKET_ACTIVITY)]), "kind", "row_id")
-    return start_stream(warehouse, inbox, "daily_kpis", stack([firsts, invoices]), _update_kpis)
+    once_only = stack([tagged(EVENT_ACTIVITY, "user_id"), tagged(TICKET_ACTIVITY)])
+    counted = with_delivery_counts(once_only, "kind", "row_id")
+    return start_stream(warehouse, inbox, "daily_kpis", stack([counted, invoices]), _update_kpis)

@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from subtide.errors import SubtideError
+from subtide.operators.joins import stack
 from subtide.sources.folders import TableFolder
 from subtide.sources.scratch import staged
 from subtide.sources.storage import join
@@ -24,6 +25,7 @@ _STATE_ON_DISK = {
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
 }
 _STARTING = threading.Lock()
+_DELIVERED_EVER = "_delivered_ever"
 
 
 @dataclass(frozen=True)
@@ -52,17 +54,23 @@ class Inbox:
         return self.deliveries(spark, activity).dropna(subset=activity.stored.required)
 
 
-def first_deliveries(stream: DataFrame, *key: str) -> DataFrame:
-    """Pass on each key once and for ever: its row with the lowest `arrival_id`, in the batch that first has the key.
+def with_delivery_counts(stream: DataFrame, *key: str) -> DataFrame:
+    """A stream's rows and, for each key of a batch, one more row that says how often it was ever delivered.
 
-    `dropDuplicates` would keep any one of a batch's rows. This aggregate keeps the right one in Spark's state store,
-    together with the times of the first and the last batch that had the key; the key is new while these are equal.
+    The counts are all that Spark's state store keeps. `first_deliveries` reads them.
     """
-    payload = [name for name in stream.columns if name not in key]
-    timed = stream.withColumn("_batch_time", F.current_timestamp())
-    seen = timed.groupBy(*key).agg(
+    return stack([stream, stream.groupBy(*key).agg(F.count("*").alias(_DELIVERED_EVER))])
+
+
+def first_deliveries(batch: DataFrame, *key: str) -> DataFrame:
+    """Of a batch `with_delivery_counts`, the row with the lowest `arrival_id` of each key that no earlier batch had.
+
+    A key is new if all its deliveries ever are in this batch. `dropDuplicates` would keep any one of those.
+    """
+    payload = [name for name in batch.columns if name not in (*key, _DELIVERED_EVER)]
+    seen = batch.groupBy(*key).agg(
         F.min_by(F.struct(*payload), "arrival_id").alias("_first"),
-        (F.min("_batch_time") == F.max("_batch_time")).alias("_is_new"),
+        (F.count("arrival_id") == F.max(_DELIVERED_EVER)).alias("_is_new"),
     )
     return seen.where("_is_new").select(*key, "_first.*")
 

@@ -12,8 +12,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from subtide.operators.joins import lookup_join, stack
-from subtide.operators.keyed import with_keys_of
-from subtide.plans.writes import upsert
+from subtide.plans.writes import stored_versions, upsert
 from subtide.sources.scratch import staged
 from subtide.sources.tables import TICKET_ACTIVITY, TICKETS, Table
 from subtide.sources.warehouse import Draft, Warehouse
@@ -68,7 +67,7 @@ def advance_tickets(stored: DataFrame, updates: DataFrame) -> DataFrame:
 
 def _update_tickets(draft: Draft, updates: DataFrame) -> None:
     with (
-        staged(with_keys_of(draft.read(LIVE_TICKETS), updates, LIVE_TICKETS.key)) as stored,
+        staged(stored_versions(draft, LIVE_TICKETS, updates)) as stored,
         staged(advance_tickets(stored, updates)) as advanced,
     ):
         upsert(draft, LIVE_TICKETS, advanced, superseded=stored)

@@ -93,16 +93,16 @@ def test_a_positive_limit_cuts_only_the_user_daily_export(spark, built, tmp_path
     assert read_csv(spark, paths["bi_report_kpi_daily"]).count() == 6
 
 
-def test_a_refresh_equals_a_rebuild_and_touches_only_its_periods(spark, shop):
+def test_a_refresh_equals_a_rebuild_and_touches_only_its_days(spark, shop):
     fact = tables.FACT_DAILY_ACTIVITY
     with shop.change() as draft:
         draft.replace(fact, star.fact_daily_activity(draft.read(tables.EVENTS)))
-    january, february = shop.current().folders_of(fact)
+    before = set(shop.current().folders_of(fact))
     lines = "n1,c1,2024-02-01 23:00:00,feature_used,,1,2024-03-09\nn2,c3,2024-03-09 10:00:00,login,,2,2024-03-09"
     deliveries = frame(spark, tables.EVENT_ACTIVITY.incoming, lines)
     assert [analytics.refresh_daily_activity(shop, deliveries) for _ in range(2)] == [2, 0]
     assert_rows(shop.read(fact), star.fact_daily_activity(shop.read(tables.EVENTS)))
-    assert january in shop.current().folders_of(fact) and february not in shop.current().folders_of(fact)
+    assert {folder.period for folder in before ^ set(shop.current().folders_of(fact))} == {"2024-02-01", "2024-03-09"}
 
 
 def test_the_churn_mart_sets_aside_users_who_break_its_key(shop):

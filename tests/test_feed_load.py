@@ -6,13 +6,13 @@ from datetime import date, datetime
 import pytest
 
 from subtide.definitions import expand
-from subtide.errors import DataQualityError, MissingColumnsError
+from subtide.errors import DataQualityError, MalformedFileError, MissingColumnsError
 from subtide.plans.bookmarks import ACTIVITY_INGEST, BILLING_RUN, read_bookmark, set_bookmark
 from subtide.plans.feed_load import load_customers, open_feed, refresh_attributes, validate_feed
 from subtide.sources import tables
 from tests import small_shop
 from tests.odd_tables import odd_tables
-from tests.support import assert_lines, assert_matches_sql, assert_rows
+from tests.support import assert_lines, assert_matches_sql, assert_rows, settings
 
 HEADER = small_shop.FEED_CSV.splitlines()[0]
 RUN_TIME = datetime(2024, 2, 4, 23, 59, 59)
@@ -20,10 +20,10 @@ RUN_TIME = datetime(2024, 2, 4, 23, 59, 59)
 
 @pytest.fixture
 def feed_of(spark, tmp_path_factory):
-    def opened(text):
+    def opened(text, date_format=None):
         path = tmp_path_factory.mktemp("feed") / "customers.csv"
-        path.write_text(text)
-        return open_feed(spark, str(path))
+        path.write_bytes(text.encode())
+        return open_feed(spark, str(path), date_format)
 
     return opened
 
@@ -55,6 +55,63 @@ def test_missing_columns_fail_by_name(feed_of):
     assert raised.value.missing == ["churned", "region"]
 
 
+def customer(name: str, *more: str) -> str:
+    return ",".join([f"{name},,EU,2024-01-01,Pro,5,0,,r,1,2", *more])
+
+
+# Corrupted files, made up for this test.
+MALFORMED = {
+    "open_quote": [f"{HEADER},notes", customer("a", '"oops'), customer("b", "x"), customer("c", "y")],
+    "two_open_quotes": [f"{HEADER},notes", customer("a", '"oops'), customer("b", "x"), customer("c", '"again')],
+    "text_after_a_quote": [f"{HEADER},notes", customer("a", '"x"y'), customer("b", "z")],
+    "surplus_fields": [HEADER, customer("a"), customer("b", "x", "y")],
+    "cut_row": [HEADER, "a,,EU,2024-01-01,Pro,5,1", customer("b")],
+    "cut_row_beside_a_line_break": [f"{HEADER},notes", customer("a", '"x\ny"'), customer("b")],
+}
+
+
+@pytest.mark.parametrize("fault", MALFORMED)
+def test_a_malformed_file_fails_before_any_write(shop, feed_of, fault):
+    before = shop.current()
+    with pytest.raises(MalformedFileError), feed_of("\n".join(MALFORMED[fault])) as feed:
+        load_customers(shop, feed, force=True)
+    assert shop.current() is before
+
+
+def test_files_with_different_headers_are_refused(spark, tmp_path):
+    (tmp_path / "one.csv").write_text(HEADER)
+    (tmp_path / "two.csv").write_text(",".join(reversed(HEADER.split(","))))
+    with pytest.raises(MalformedFileError, match="same header"):
+        open_feed(spark, str(tmp_path))
+
+
+def test_extra_columns_may_differ_from_others_only_in_case_or_not_at_all(feed_of):
+    with feed_of(f"{HEADER},Region,note,note\n{customer('a', 'Mars', 'x', 'y')}") as feed:
+        assert_rows(feed.select("region", "other_fields"), [("EU", {"Region": "Mars", "note": "x", "note#14": "y"})])
+
+
+@pytest.mark.parametrize("note", ["two\r\nlines", "two\nlines", "one, line"])
+def test_windows_line_ends_leave_quoted_text_as_it_is(feed_of, note):
+    lines = [f"\ufeff{HEADER},notes", customer("a", f'"{note}"'), "", customer("b", "plain"), customer("c", ""), ""]
+    with feed_of("\r\n".join(lines)) as feed:
+        assert_rows(feed.select("customer_id", "other_fields.notes"), [("a", note), ("b", "plain"), ("c", None)])
+
+
+def test_one_file_without_quoted_line_breaks_is_parsed_by_many_tasks(spark, feed_of):
+    text = "\n".join([HEADER, *(customer(f'"c{number}"') for number in range(500))])
+    with settings(spark, {"spark.sql.files.maxPartitionBytes": "4k"}), feed_of(text) as feed:
+        assert len(feed.inputFiles()) > 3 and feed.select("customer_id").distinct().count() == 500
+
+
+def test_a_feed_in_another_date_format(warehouse, feed_of):
+    lines = [HEADER, "a,,,01/31/2024,Pro,5,1,02/29/2024,,,", "b,,,2024-01-31,Pro,5,0,,,,"]
+    with feed_of("\n".join(lines), date_format="MM/dd/yyyy") as feed:
+        load_customers(warehouse, feed)
+    assert_lines(warehouse.read(tables.SUBSCRIPTIONS), "sub_a,a,pro_m,2024-01-31,2024-02-29,canceled")
+    rejected = warehouse.read(tables.REJECTED_CUSTOMERS).select("signup_date", "reason")
+    assert_lines(rejected, "2024-01-31,bad_signup_date")
+
+
 @pytest.mark.usefixtures("no_broadcast")
 def test_every_odd_row_is_either_loaded_or_rejected_for_its_first_fault(spark, warehouse, odd_dir, tmp_path):
     rows = odd_tables()[tables.CUSTOMER_FEED]
@@ -70,7 +127,7 @@ def test_every_odd_row_is_either_loaded_or_rejected_for_its_first_fault(spark, w
 
 def test_a_plan_is_priced_only_by_its_sound_rows(warehouse, feed_of):
     lines = ["a,,,2024-01-01,Pilot,,0", "b,,,never,pilot,5,0", "c,,,2024-01-01,Pro,,0", "d,,,2024-01-01, PRO\t,7,0"]
-    with feed_of("\n".join([HEADER, *lines])) as feed:
+    with feed_of("\n".join([HEADER, *(f"{line},,,," for line in lines)])) as feed:
         load_customers(warehouse, feed)
     assert_lines(warehouse.read(tables.PLANS).select("plan_id", "price_usd"), "pro_m,7.00")
     rejected = warehouse.read(tables.REJECTED_CUSTOMERS).select("customer_id", "reason")

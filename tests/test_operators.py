@@ -183,7 +183,8 @@ class TestConstraints:
 
     def test_key_violations_shuffle_no_payload(self, spark):
         rows = spark.range(9).selectExpr("id % 4 AS k", "repeat('x', int(id)) AS payload")
-        shuffled = re.findall(r"(?:Exchange hashpartitioning|HashAggregate)\(.*", plan_of(constraints.key_violations(rows, ["k"])))
+        plan = plan_of(constraints.key_violations(rows, ["k"]))
+        shuffled = re.findall(r"(?:Exchange hashpartitioning|HashAggregate)\(.*", plan)
         assert shuffled and not any("payload" in line for line in shuffled)
 
     def test_enforce_names_every_fault(self, spark):

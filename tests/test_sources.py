@@ -1,21 +1,25 @@
 """The warehouse, scratch space and CSV files."""
 
 import shutil
+from dataclasses import replace
 from datetime import date
 from pathlib import Path
 from types import SimpleNamespace
 
 import pytest
 
+from subtide.catalog import register_views
 from subtide.errors import AlreadyBuiltError, SubtideError, WriteConflictError
 from subtide.plans import maintenance
 from subtide.plans.writes import insert_if_absent, upsert
-from subtide.sources.csv_files import read_csv, write_csv
-from subtide.sources.folders import TableFolder, adopt_tables, open_tables
+from subtide.sources.csv_files import COMPLETE_MARKER, read_csv, write_csv
+from subtide.sources.folders import TableFolder, adopt_tables, open_tables, sandbox
+from subtide.sources.key_index import KeyIndex
 from subtide.sources.scratch import materialize, shared_folder, staged
-from subtide.sources.tables import Table
+from subtide.sources.storage import Location
+from subtide.sources.tables import BI_USER_DAILY, FACT_DAILY_ACTIVITY, Table
 from subtide.sources.warehouse import Warehouse
-from tests.support import assert_lines, assert_rows, frame, write_table
+from tests.support import assert_lines, assert_rows, files_read, frame, plan_of, settings, write_table
 
 VISITS = Table("test", "visits", "id int, day date, note string", key=("id",), dated_by="day")
 NAMES = Table("test", "names", "id int, name string", key=("id",))
@@ -90,12 +94,12 @@ class TestWarehouse:
                 assert insert_if_absent(draft, NAMES, batch, order=["name"]).count() == expected
         assert_lines(warehouse.read(NAMES), "1,stored\n2,a")
 
-    def test_upsert_moves_a_row_and_leaves_other_periods_alone(self, spark, warehouse):
+    def test_upsert_moves_a_row_and_leaves_other_files_alone(self, spark, warehouse):
         before = store(warehouse, VISITS, THREE_MONTHS)
         with warehouse.change() as draft:
             upsert(draft, VISITS, frame(spark, VISITS, "1,2024-03-01,moved"))
         assert_lines(warehouse.read(VISITS), "1,2024-03-01,moved\n2,2024-02-01,b\n3,2024-03-15,c")
-        assert_lines(before.read_unshared(VISITS, warehouse.current()).select("id"), "1\n3")
+        assert_lines(before.read_unshared(VISITS, warehouse.current()).select("id"), "1")
 
     def test_adopted_files_are_never_changed(self, spark, warehouse, tmp_path):
         source = tmp_path / "source" / "visits.parquet"
@@ -119,6 +123,62 @@ class TestWarehouse:
         assert [path.name for path in superseded if path.exists()] == ["period=2024-03-01"] * 2
         assert maintenance.superseded_folders(warehouse, keep_releases=2) == []
 
+    def test_a_release_number_is_given_out_once(self, spark, tmp_path):
+        file = Location(spark, str(tmp_path / "1.json"))
+        assert [file.create_text(text) for text in ("first", "second")] == [True, False]
+        assert [(path.name, path.read_text()) for path in tmp_path.iterdir()] == [("1.json", "first")]
+
+    @pytest.mark.parametrize("table", [BI_USER_DAILY, FACT_DAILY_ACTIVITY], ids=lambda table: table.name)
+    def test_a_filter_on_one_day_opens_only_its_file(self, spark, warehouse, table):
+        release = store(warehouse, table, "2024-01-30,u\n2024-01-31,u\n2024-01-31,v\n2024-02-01,u")
+        register_views(release)
+        one_day = f"{table.dated_by} = '2024-01-31'"
+        lent = sandbox(spark, warehouse.root, [table]).read(table)
+        for rows in (release.read(table), lent, spark.table(table.flat_name)):
+            assert_lines(rows.where(one_day), "2024-01-31,u\n2024-01-31,v")
+            assert files_read(rows.where(one_day)) == 1
+
+    @pytest.mark.parametrize("table", [VISITS, replace(VISITS, partitioned_by_date=True)], ids=["by_grain", "by_date"])
+    def test_an_upsert_rewrites_only_the_file_of_its_key(self, spark, tmp_path, table):
+        warehouse = Warehouse(spark, str(tmp_path / "it's a warehouse"))
+        with settings(spark, {"spark.sql.files.maxRecordsPerFile": "1"}):
+            before = store(warehouse, table, "1,2024-01-01,a\n2,2024-01-01,b\n3,2024-01-02,c")
+        with warehouse.change() as draft:
+            upsert(draft, table, frame(spark, table, "2,2024-01-01,changed\n4,2024-01-02,new"))
+        assert_lines(warehouse.read(table).select("id", "note"), "1,a\n2,changed\n3,c\n4,new")
+        assert_lines(before.read_unshared(table, warehouse.current()), "2,2024-01-01,b")
+        assert maintenance.superseded_folders(warehouse, keep_releases=1) == []
+
+
+class TestKeyIndex:
+    @pytest.mark.usefixtures("no_broadcast")
+    @pytest.mark.parametrize("batch_rows", [10, 10**11])
+    def test_only_the_batch_is_shuffled_whatever_its_size(self, spark, tmp_path, batch_rows):
+        warehouse = Warehouse(spark, str(tmp_path), key_buckets=3)
+        store(warehouse, VISITS, THREE_MONTHS)
+        with warehouse.change() as draft:
+            insert_if_absent(draft, VISITS, frame(spark, VISITS, "4,2024-04-01,d"))
+            with KeyIndex(draft, VISITS).matching(spark.range(batch_rows).selectExpr("int(id) AS id")) as known:
+                stored_side, _, batch_side = plan_of(known).partition("Bucketed: true")
+        assert "Exchange" not in stored_side and "Exchange" in batch_side
+
+    def test_the_index_follows_every_kind_of_write(self, spark, warehouse):
+        def inserted(lines):
+            with warehouse.change() as draft:
+                return {row.id for row in insert_if_absent(draft, VISITS, frame(spark, VISITS, lines)).collect()}
+
+        store(warehouse, VISITS, THREE_MONTHS)
+        assert inserted("1,2030-01-01\n4,2024-01-01") == {4}
+        with warehouse.change() as draft:
+            draft.append(VISITS, frame(spark, VISITS, "5,2024-01-01"))
+        for day in ("2024-06-01", "2024-07-01"):
+            with warehouse.change() as draft:
+                upsert(draft, VISITS, frame(spark, VISITS, f"6,{day}"))
+        assert inserted("4,2030-01-01\n5,2030-01-01\n6,2030-01-01\n7,2030-01-01") == {7}
+        assert warehouse.read(VISITS).count() == 7
+        store(warehouse, VISITS, "2,2024-01-01")
+        assert inserted("1,2024-01-01\n2,2024-01-01") == {1}
+
 
 class TestScratch:
     def test_copies_lie_in_the_shared_folder(self, spark):
@@ -157,7 +217,7 @@ class TestCsv:
     def test_an_empty_export_replaces_a_full_one_and_has_a_header(self, spark, tmp_path):
         write_csv(spark.range(3, numPartitions=3).selectExpr("id", "'a' AS name"), str(tmp_path))
         write_csv(NAMES.empty(spark), str(tmp_path))
-        assert [path.read_text() for path in tmp_path.glob("*.csv")] == ["id,name\n"] * 3
+        assert [path.read_text() for path in tmp_path.glob("*.csv")] == ["id,name\n"]
         assert read_csv(spark, str(tmp_path)).isEmpty()
 
     def test_a_failed_export_leaves_the_earlier_one(self, spark, tmp_path):
@@ -166,6 +226,27 @@ class TestCsv:
             write_csv(spark.range(2).selectExpr("if(id = 1, raise_error('lost'), 7) AS id"), str(tmp_path))
         assert_lines(read_csv(spark, str(tmp_path)), "0\n1")
 
+    @pytest.mark.parametrize("steps", [0, 1, 2])
+    def test_an_export_stopped_while_it_is_published_is_never_a_mix(self, spark, tmp_path, monkeypatch, steps):
+        folder, done = tmp_path / "export", []
+
+        def stopping(step):
+            def run(*arguments):
+                if len(done) == steps:
+                    raise InterruptedError
+                done.append(step(*arguments))
+
+            return run
+
+        write_csv(spark.range(100, numPartitions=4).selectExpr("'old' AS age"), str(folder))
+        for name in ("move_to", "write_text"):
+            monkeypatch.setattr(Location, name, stopping(getattr(Location, name)))
+        with pytest.raises(InterruptedError):
+            write_csv(spark.range(100, numPartitions=2).selectExpr("'new' AS age"), str(folder))
+        found = [line for path in folder.glob("*.csv") for line in path.read_text().split()[1:]]
+        expected = [(["old"] * 100, True), ([], False), (["new"] * 100, False)][steps]
+        assert (found, (folder / COMPLETE_MARKER).exists()) == expected
+
     def test_a_folder_with_other_files_is_refused(self, spark, tmp_path):
         (tmp_path / "notes.csv").write_text("mine")
         with pytest.raises(AlreadyBuiltError, match="notes.csv"):
