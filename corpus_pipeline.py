@@ -6,9 +6,12 @@ documents with the columns that they were given. No stage fails on nulls, repeat
 
 from __future__ import annotations
 
+from argparse import ArgumentParser
+
 from pyspark.sql import DataFrame, SparkSession
 
 from subtide.llm import language_id, mixing, packing, queries, secret_scan, simhash
+from subtide.session import build_session
 from subtide.sources.scratch import materialize
 
 
@@ -52,3 +55,18 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     for _, stage in STAGES:
         docs = materialize(stage(spark, docs, sf_dir))
     return docs
+
+
+def main(argv: list[str] | None = None) -> None:
+    """Run the pipeline, and write the training sequences, padded with the end id, as Parquet."""
+    parser = ArgumentParser(description=main.__doc__)
+    parser.add_argument("corpus", help="folder that holds documents.parquet")
+    parser.add_argument("sequences", help="new folder for the result")
+    args = parser.parse_args(argv)
+    packed = run(SparkSession.getActiveSession() or build_session(), args.corpus)
+    sequences = packing.assemble_sequences(packed, capacity=queries.SEQUENCE_TOKENS, pad_id=queries.END_ID)
+    sequences.write.parquet(args.sequences)
+
+
+if __name__ == "__main__":
+    main()
