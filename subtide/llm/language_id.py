@@ -18,9 +18,17 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from subtide.errors import ModelFitError
-from subtide.llm.batches import SLICE_BYTES, as_lists, as_numpy, as_structs, map_texts, offsets_of, text_slices
+from subtide.llm.batches import (
+    SLICE_BYTES,
+    as_lists,
+    as_numpy,
+    as_structs,
+    map_texts,
+    offsets_of,
+    text_or_empty,
+    text_slices,
+)
 from subtide.llm.words import Spellings, Words, bucket_of, letters_only
-from subtide.sources.scratch import staged
 
 UNDETERMINED = "und"
 NGRAM_LENGTHS = (2, 3, 4)
@@ -87,13 +95,12 @@ def fit_language_profiles(documents: DataFrame, *, bits: int = 17, max_languages
             used = np.flatnonzero(found)
             yield pa.record_batch({"lang": pa.repeat(language, len(used)), "bucket": used, "n": found[used]})
 
-    examples = documents.select(F.col("lang").cast("string"), F.col("text").cast("string")).dropna()
-    partial = examples.mapInArrow(count, "lang string, bucket long, n double")
-    with staged(partial.groupBy("lang", "bucket").agg(F.sum("n").alias("n"))) as totals:
-        languages = sorted(row.lang for row in totals.select("lang").distinct().take(max_languages + 1))
-        if len(languages) > max_languages:
-            raise ModelFitError(f"the documents have more than {max_languages} language labels")
-        table = totals.toArrow()
+    labelled = documents.where(F.isnotnull("lang")).select(F.col("lang").cast("string"), text_or_empty())
+    if labelled.select("lang").distinct().count() > max_languages:
+        raise ModelFitError(f"the documents have more than {max_languages} language labels")
+    partial = labelled.mapInArrow(count, "lang string, bucket long, n double")
+    table = partial.groupBy("lang", "bucket").agg(F.sum("n").alias("n")).toArrow()
+    languages = sorted(table["lang"].unique().to_pylist())
     counts = np.full((len(languages) + 1, 2**bits), _SMOOTHING)
     rows = as_numpy(pc.index_in(table["lang"], pa.array(languages, pa.string())))
     counts[rows, as_numpy(table["bucket"])] += as_numpy(table["n"])

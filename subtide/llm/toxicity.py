@@ -174,19 +174,20 @@ def fit_toxicity_model(
 ) -> ToxicityModel | None:
     """Learn from `labels` (`doc_id`, `toxic` 0 or 1), or give None if no toxic document has a word.
 
-    Training uses a sample of at most `max_toxic_documents` and `max_clean_documents` ids; copies of a text count once.
-    Null labels are ignored, and an id with both labels is toxic. A third of `n_landmarks` go to the words that toxic
-    sentences were chosen for. Then each of two passes searches the clean documents for the `hard_sentences` that look
-    most toxic so far, makes landmarks of their most misleading words, and fits the machine again.
+    Training uses a sample of at most `max_toxic_documents` and `max_clean_documents` ids, with one text each; copies of
+    a text count once. Null labels are ignored, and an id with both labels is toxic.
+
+    A third of `n_landmarks` go to the words that toxic sentences were chosen for. Then each of two passes searches the
+    clean documents for the `hard_sentences` that look most toxic so far, makes landmarks of their most misleading
+    words, and fits the machine again.
     """
     marked = labels.groupBy("doc_id").agg((F.max(F.col("toxic").cast("int")) > 0).alias("toxic"))
-    toxic_sample, clean_sample = (
-        labelled_sample(documents, marked.where(F.col("toxic") == toxic), bound).select(
-            text_or_empty(), F.lit(toxic).alias("toxic")
-        )
-        for toxic, bound in ((True, max_toxic_documents), (False, max_clean_documents))
-    )
-    with staged(toxic_sample.union(clean_sample).distinct()) as examples:
+
+    def sample(toxic: bool, bound: int) -> DataFrame:
+        chosen = labelled_sample(documents, marked.where(F.col("toxic") == toxic), bound)
+        return chosen.groupBy("doc_id").agg(text_or_empty(F.max("text"))).select("text", F.lit(toxic).alias("toxic"))
+
+    with staged(sample(True, max_toxic_documents).union(sample(False, max_clean_documents)).distinct()) as examples:
         blamed = _strongest_sentences(examples.where("toxic"), _incrimination(examples)).toArrow().sort_by("text")
         if not len(blamed):
             return None

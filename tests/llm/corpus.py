@@ -46,8 +46,8 @@ ODD_TEXTS = [
     "One",
     "two WORDS",
     "12345 !!! ...",
-    "no break here\x1cor\x85here\x00nul",
-    "İSTANBUL ΟΔΟΣ ǅ é 😀👩‍👩‍👧 汉字没有空格 ^ ^^ <|endoftext|> it's",
+    "no\u00a0break\u2003here\x1cor\x85here\x00nul",
+    "İSTANBUL ΟΔΟΣ ǅ e\u0301 😀👩\u200d👩\u200d👧 汉字没有空格 ^ ^^ <|endoftext|> it's",
     "x" * 30_000,
     "again " * 3_000,
     prose(random.Random(0), 30_000),

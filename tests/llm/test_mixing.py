@@ -35,7 +35,7 @@ def test_targets_equal_sharing_the_excess_until_none_is_left(spark, ratio):
 
 
 def test_weights_cycle_by_code_point_with_null_last(spark):
-    names = ["", "Z", "a10", "a2", "￿", "😀", None]
+    names = ["", "Z", "a10", "a2", "\uffff", "😀", None]
     weighed = mixing.cyclic_weights([5, 2, 1])(frame(spark, "source string", [(name,) for name in reversed(names)]))
     assert dict(weighed.collect()) == dict(zip(names, [5, 2, 1, 5, 2, 1, 5], strict=True))
 

@@ -4,6 +4,7 @@ import random
 import zlib
 from collections import Counter
 
+import numpy as np
 import pytest
 
 import corpus_pipeline
@@ -73,3 +74,11 @@ def test_each_stage_of_the_pipeline_acts_on_what_the_last_one_kept(spark, tmp_pa
     firsts = [(row.doc_id, row.doc_tokens) for row in packed if row.start == 0]
     assert_rows(firsts, [(row.doc_id, len(encode(row.text)) + 1) for row in mixed])
     assert sum(row.length for row in packed) == sum(tokens for _, tokens in firsts)
+
+
+def test_the_command_writes_padded_sequences(spark, tmp_path):
+    text = "taka mino ruya"
+    corpus_pipeline.main([write_corpus(tmp_path, [(1, text, "ta", "src")]), str(tmp_path / "sequences")])
+    [sequence] = spark.read.parquet(str(tmp_path / "sequences")).collect()
+    ids = [*library(queries.TOKENIZER_FILE)(text), 2] * len(sequence.piece_lengths)
+    assert np.frombuffer(sequence.ids, "<u4").tolist() == ids + [2] * (4096 - len(ids))
