@@ -140,10 +140,10 @@ def write_csv(rows: DataFrame, folder: str) -> None:
     try:
         rows.write.options(**_DIALECT, **NO_SUCCESS_MARKER).csv(str(pending))
         if target.exists():
-            superseded = Location(spark, join(parent, "_superseded"))
-            superseded.make_folder()
-            target.move_to(Location(spark, join(str(superseded), pending.name.removeprefix("_pending-"))))
-        pending.move_to(target)
+            superseded = join(parent, "_superseded")
+            Location(spark, superseded).make_folder()
+            target.move_to(join(superseded, pending.name.removeprefix("_pending-")))
+        pending.move_to(folder)
     finally:
         pending.remove()
     Location(spark, join(folder, COMPLETE_MARKER)).write_text("")

@@ -83,9 +83,10 @@ class Location:
     def make_folder(self) -> None:
         self._fs.mkdirs(self._path)
 
-    def move_to(self, target: Location) -> None:
+    def move_to(self, target: str) -> None:
         """Rename within one file system, to a path that does not exist yet."""
-        if target.exists() or not self._fs.rename(self._path, target._path):
+        destination = Location(self._spark, target)
+        if destination.exists() or not self._fs.rename(self._path, destination._path):
             raise WriteConflictError(f"cannot move {self} to {target}")
 
 
