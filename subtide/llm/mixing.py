@@ -103,14 +103,15 @@ def round_dependently(entries: DataFrame, largest_pool: int, fan_in: int, seed:
 
     Within a `pool`, of `pool_entries` entries, the sizes rounded up add up to the masses to within one entry's size.
     Entries are dealt by hash into nodes of about `fan_in`. Each node sends one residual up to the next level of the
-    tree, so a pool of any size is spread over all tasks.
+    tree, so a pool of any size is spread over all tasks. Large entries duel first, so that residuals tend to be small.
     """
     winners, level = [], 0
     while level == 0 or fan_in**level < largest_pool:
         level += 1
         nodes = F.ceil(F.col("pool_entries") / fan_in**level)
         node = F.pmod(F.xxhash64("digest", F.lit(f"node {seed} {level}")), nodes)
-        members = F.array_sort(F.collect_list(F.struct("digest", F.col("size").cast("double").alias("size"), "mass")))
+        entry = F.struct(F.col("size").cast("double").alias("size"), "digest", "mass")
+        members = F.sort_array(F.collect_list(entry), asc=False)
         dealt = entries.groupBy("pool", "pool_entries", node).agg(members.alias("members"))
         outcome = _tournament(F.col("members"), F.lit(f"duel {seed} {level}"))
         played = materialize(dealt.select("pool", "pool_entries", outcome.alias("outcome")))

@@ -2,13 +2,16 @@
 
 from __future__ import annotations
 
+import os
 import random
 import re
-from collections.abc import Iterable, Sequence
+from collections.abc import Callable, Iterable, Sequence
 from pathlib import Path
 
 import pyarrow as pa
 import pyarrow.parquet as pq
+import sentencepiece
+import tokenizers
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -39,6 +42,15 @@ def lower_ascii(text: str | None) -> str:
     return re.sub("[A-Z]", lambda letter: letter[0].lower(), text or "")
 
 
+def library(name: str) -> Callable[[str], list[int]]:
+    """A tokenizer as its own library applies it to a whole text."""
+    path = os.path.join(os.environ["TOKENIZER_DIR"], name)
+    if name.endswith(".model"):
+        return sentencepiece.SentencePieceProcessor(model_file=path).encode
+    tokenizer = tokenizers.Tokenizer.from_file(path)
+    return lambda text: tokenizer.encode(text, add_special_tokens=False).ids
+
+
 ODD_TEXTS = [
     None,
     "",

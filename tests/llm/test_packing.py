@@ -10,8 +10,7 @@ import pytest
 
 from subtide.llm import packing, queries
 from subtide.llm.encoders import open_encoder
-from tests.llm.corpus import documents, odd_rows, prose, with_clashing_columns
-from tests.llm.test_token_counts import library
+from tests.llm.corpus import documents, library, odd_rows, prose, with_clashing_columns
 from tests.support import assert_rows, frame, plan_of
 
 

@@ -11,8 +11,7 @@ import corpus_pipeline
 from subtide.llm import queries
 from subtide.llm.rows import in_fold
 from subtide.sources.scratch import materialize
-from tests.llm.corpus import documents, odd_rows, prose, with_clashing_columns, write_corpus
-from tests.llm.test_token_counts import library
+from tests.llm.corpus import documents, library, odd_rows, prose, with_clashing_columns, write_corpus
 from tests.support import assert_rows
 
 COLUMNS = {

@@ -1,34 +1,24 @@
 """Encoders and spliced counts against the tokenizer libraries applied to whole texts."""
 
-import os
 import random
 
 import pyarrow as pa
 import pytest
-import sentencepiece
-import tokenizers
 
 from subtide.llm import encoders, queries, token_counts
 from subtide.llm.encoders import open_encoder
-from tests.llm.corpus import ODD_TEXTS, documents, odd_rows, prose, with_clashing_columns, write_corpus
+from tests.llm.corpus import ODD_TEXTS, documents, library, odd_rows, prose, with_clashing_columns, write_corpus
 from tests.support import assert_rows
 
 FILES = ["word_bpe_49k.json", "byte_bpe_50k.json", "piece_bpe_32k.model"]
 
 
-def library(name: str):
-    path = os.path.join(os.environ["TOKENIZER_DIR"], name)
-    if name.endswith(".model"):
-        return sentencepiece.SentencePieceProcessor(model_file=path).encode
-    tokenizer = tokenizers.Tokenizer.from_file(path)
-    return lambda text: tokenizer.encode(text, add_special_tokens=False).ids
-
-
 def awkward_texts(count: int, parts: int) -> list[str]:
     """Texts in which any cut may fall inside a special string, a contraction, an accent or a run of spaces."""
     dice = random.Random(12)
-    pieces = ["<|endoftext|>", "<|", "'", "'re", "ll", "e", "́", "̣", "İ", "Σ", "😀", "汉", "2024", "!", "^"]
-    pieces += [" ", " ", " ", "   ", "\n", " ", "\x1c", " the", " Unbelievable", "ing"]
+    pieces = ["<|endoftext|>", "<|", "'", "'re", "ll", "e", "\u0301", "\u0323", "İ", "Σ", "😀", "汉", "2024", "!", "^"]
+    pieces += [" ", " ", " ", "   ", "\n", "\u00a0", "\x1c", " the", " Unbelievable", "ing"]
+    pieces += ["É", "ß", ".", ")", "J", "\u030c"]
     return ["".join(dice.choices(pieces, k=dice.randrange(parts))) for _ in range(count)]
 
 
