@@ -128,8 +128,8 @@ def raw_users(customers: DataFrame) -> DataFrame:
 def raw_plans(customers: DataFrame) -> DataFrame:
     """One monthly plan per `plan_id`, at the exact median revenue of its `priced_rows`, half cents rounded up."""
     priced = customers.select("plan_id", "plan_name", (F.col("monthly_revenue") * 100).cast("long").alias("cents"))
-    # Everything below starts from these counts, so the feed is read and shuffled once.
-    tallies = priced.dropna().groupBy(*priced.columns).count()
+    # Everything below starts from these counts, so the feed is parsed once.
+    tallies = materialize(priced.groupBy(*priced.columns).count()).dropna()
     medians = exact_quantiles(
         tallies, ["plan_id"], F.col("cents"), {"median_cents": 0.5}, _CENTS_PER_PRICE_BUCKET, frequency=F.col("count")
     )

@@ -28,7 +28,7 @@ def bi_user_daily(
     """Every user on every calendar day from `days_back` days before `as_of` on, also before signup and after churn.
 
     Counts are 0 on a quiet day and averages null. The facts are joined to the users first and the days unfolded last,
-    so the users-times-days result is produced where it is written and never shuffled.
+    so the users-times-days result takes part in no join.
     """
     first_day = as_of - timedelta(days=days_back)
     kept_days = dim_date.where(F.col("date_day") >= first_day)

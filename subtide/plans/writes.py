@@ -26,8 +26,7 @@ def insert_if_absent(draft: Draft, table: Table, batch: DataFrame, order: Sequen
     """
     draft.create([table])
     if not _needs_index(table):
-        known = with_keys_of(draft.read_periods(table, draft.periods_of(table, batch)), batch, table.key)
-        return draft.append(table, unseen_rows(batch, known, table.key, order))
+        return draft.append(table, unseen_rows(batch, stored_versions(draft, table, batch), table.key, order))
     index = KeyIndex(draft, table)
     with index.matching(batch) as known:
         inserted = draft.append(table, unseen_rows(batch, known, table.key, order))
@@ -37,7 +36,9 @@ def insert_if_absent(draft: Draft, table: Table, batch: DataFrame, order: Sequen
 
 def stored_versions(draft: Draft, table: Table, batch: DataFrame) -> DataFrame:
     """The stored rows whose key occurs in a batch, as `Release.locate` gives them. Only their periods are read."""
-    if _needs_index(table):
+    if not draft.folders_of(table):
+        periods = set()
+    elif _needs_index(table):
         with KeyIndex(draft, table).matching(batch) as known:
             periods = {period for (period,) in known.select("period").distinct().collect()}
     else:

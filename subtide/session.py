@@ -19,10 +19,14 @@ PREFERRED_SETTINGS = {
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     "spark.sql.adaptive.maxShuffledHashJoinLocalMapThreshold": "64m",
+    # Writing many small periods costs by the file and not by the byte, so even a little data keeps all cores busy.
+    "spark.sql.adaptive.coalescePartitions.minPartitionSize": "128k",
     # A run is hundreds of queries. These cut the time that each spends being built and compiled.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
     "spark.sql.artifact.isolation.enabled": "false",
     "spark.sql.codegen.cache.maxEntries": "1000",
+    # A table by day has thousands of folders. Spark would list each in a task of its own.
+    "spark.sql.sources.parallelPartitionDiscovery.parallelism": "16",
 }
 
 

@@ -34,7 +34,7 @@ class KeyIndex:
     def __init__(self, draft: Draft, table: Table):
         self._draft, self._table = draft, table
         self._folders = draft.folders.get(table.key_index.full_name, [])
-        if not self._folders:
+        if draft.folders_of(table) and not self._folders:
             self.add(draft.read(table))
 
     def add(self, rows: DataFrame) -> None:

@@ -182,7 +182,9 @@ class Activity:
     @cached_property
     def rejected(self) -> Table:
         ddl = f"{self.incoming.ddl}, reason string not null"
-        return Table("quarantine", f"rejected_{self.name}", ddl, key=("arrival_id",), dated_by="received_at")
+        # An arrival has one time of receipt, which as part of the key says in which period to look for it.
+        key = ("arrival_id", "received_at")
+        return Table("quarantine", f"rejected_{self.name}", ddl, key=key, dated_by="received_at")
 
 
 EVENT_ACTIVITY = Activity("events", EVENTS, owners=USERS)

@@ -58,6 +58,7 @@ class Release:
         self.key_buckets: int = contents.get("key_buckets") or spark.sparkContext.defaultParallelism
         self.stream_batches: dict[str, int] = dict(contents["stream_batches"])
         self.folders = {name: [Folder(*entry) for entry in entries] for name, entries in contents["tables"].items()}
+        self._opened: dict[tuple, DataFrame] = {}
 
     def contents(self) -> dict:
         """What the release file holds."""
@@ -71,8 +72,11 @@ class Release:
         return bool(self.folders.get(table.full_name)) and not self.read(table).isEmpty()
 
     def read(self, table: Table) -> DataFrame:
-        """All rows of a table."""
-        return self._scan(table, map(self._path, self.folders_of(table)))
+        """All rows of a table. Its folders are listed once, since written files never change."""
+        content = table, tuple(self.folders_of(table))
+        if content not in self._opened:
+            self._opened[content] = self._scan(table, map(self._path, self.folders_of(table)))
+        return self._opened[content]
 
     def read_periods(self, table: Table, periods: Collection[str]) -> DataFrame:
         """The folders of a table that may hold rows of the given periods."""
@@ -220,8 +224,9 @@ class Draft(Release):
             written = [Folder(path)]
         else:
             column = table.dated_by if table.partitioned_by_date else "period"
+            dated = rows.withColumn(column, period_of(table.dated_by, self._grain_of(table)))
             # Rebalancing splits a heavy period over many tasks and packs light ones, so files come out evenly sized.
-            load.write_parquet(rows.withColumn(column, self.period(table)).hint("rebalance", column), column)
+            load.write_parquet(dated.hint("rebalance", column), column)
             names = [name for name in load.names() if name.startswith(f"{column}=")]
             written = [Folder(join(path, name), name.removeprefix(f"{column}=")) for name in names]
         if not written:

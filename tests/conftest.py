@@ -23,6 +23,7 @@ def spark(tmp_path_factory):
         SparkSession.builder.master("local[*]")
         .config(map=PREFERRED_SETTINGS)
         .config("spark.driver.memory", "4g")
+        .config("spark.driver.extraJavaOptions", "-XX:+UseParallelGC -XX:ReservedCodeCacheSize=512m")
         .config("spark.sql.shuffle.partitions", "8")
         .config("spark.ui.showConsoleProgress", "false")
         .config("spark.sql.warehouse.dir", str(tmp_path_factory.mktemp("catalog")))

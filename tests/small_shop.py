@@ -75,3 +75,20 @@ KPI_DAILY = """
     2024-02-03,0,3,0,0,0.0,1,0,0.00
     2024-02-04,1,3,0,0,0.0,0,0,0.00
 """
+
+DELIVERIES = {
+    tables.EVENT_ACTIVITY.incoming: """
+        late,c1,2024-02-04 23:59:59.999999,login,,1,2024-02-05
+        n1,c1,2024-02-05 00:00:00,,,2,2024-02-05
+        n1,c1,2024-02-05 00:00:00,,,2,2024-02-05
+        n1,c1,2024-02-05 00:00:00,resent,,4,2024-02-05
+        n1,c1,2024-02-05 00:00:00,first_sound,,3,2024-02-05
+        e1,c1,2024-02-05 10:00:00,stored_already,,5,2024-02-05
+        n2,stranger,2024-02-05 10:00:00,login,,6,2024-02-05
+        n3,c2,,login,,7,2024-02-05
+        n4,c2,2024-02-06 23:59:59.999999,login,,8,2024-02-07
+        early,c2,2024-02-07 00:00:00,login,,9,2024-02-07
+    """,
+    tables.INVOICE_ACTIVITY.incoming: "j1,sub_c1,5.00,2024-02-06 09:00:00,,,,1,2024-02-06",
+    tables.TICKET_ACTIVITY.incoming: "u1,c5,2024-02-05 09:00:00,,,,1,2024-02-06",
+}

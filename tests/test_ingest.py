@@ -8,25 +8,10 @@ from subtide.plans import ingest, queries
 from subtide.plans.billing_run import issue_due_invoices
 from subtide.plans.bookmarks import ACTIVITY_INGEST, BILLING_RUN, read_bookmark, set_bookmark
 from subtide.sources.folders import TableFolder
-from subtide.sources.tables import EVENT_ACTIVITY, EVENTS, INVOICE_ACTIVITY, INVOICES, TICKET_ACTIVITY, TICKETS
+from subtide.sources.tables import EVENT_ACTIVITY, EVENTS, INVOICE_ACTIVITY, INVOICES, TICKETS
+from tests.small_shop import DELIVERIES
 from tests.support import assert_lines, assert_rows, frame, write_tables
 
-DELIVERIES = {
-    EVENT_ACTIVITY.incoming: """
-        late,c1,2024-02-04 23:59:59.999999,login,,1,2024-02-05
-        n1,c1,2024-02-05 00:00:00,,,2,2024-02-05
-        n1,c1,2024-02-05 00:00:00,,,2,2024-02-05
-        n1,c1,2024-02-05 00:00:00,resent,,4,2024-02-05
-        n1,c1,2024-02-05 00:00:00,first_sound,,3,2024-02-05
-        e1,c1,2024-02-05 10:00:00,stored_already,,5,2024-02-05
-        n2,stranger,2024-02-05 10:00:00,login,,6,2024-02-05
-        n3,c2,,login,,7,2024-02-05
-        n4,c2,2024-02-06 23:59:59.999999,login,,8,2024-02-07
-        early,c2,2024-02-07 00:00:00,login,,9,2024-02-07
-    """,
-    INVOICE_ACTIVITY.incoming: "j1,sub_c1,5.00,2024-02-06 09:00:00,,,,1,2024-02-06",
-    TICKET_ACTIVITY.incoming: "u1,c5,2024-02-05 09:00:00,,,,1,2024-02-06",
-}
 RUN_DAY = date(2024, 2, 6)
 QUARANTINED_EVENTS = "2,missing_event_name\n6,unknown_user_id\n7,missing_event_time"
 

@@ -10,12 +10,11 @@ from subtide.quality import queries as quality
 from subtide.sources import tables
 from tests import small_shop
 from tests.support import assert_lines, write_tables
-from tests.test_ingest import DELIVERIES
 
 
 @pytest.fixture
 def shop_dir(spark, tmp_path) -> str:
-    return write_tables(tmp_path, small_shop.RAW | DELIVERIES)
+    return write_tables(tmp_path, small_shop.RAW | small_shop.DELIVERIES)
 
 
 def test_customer_360_multiplies_no_figure_by_another_table(spark, shop_dir):
