@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import os
 import re
+import string
 from abc import ABC, abstractmethod
 from pathlib import Path
 from typing import NamedTuple
@@ -22,9 +23,14 @@ ENCODING_SLICE_BYTES = 8 * 2**20
 
 _ID_LISTS = pa.list_(pa.uint32())
 _MAX_REMEMBERED_WORDS = 2**20
-_WORDS_PER_CALL = 256
+_WORDS_PER_CALL = 1024
 _SEPARATOR = "^"
+_LATIN_LETTERS = string.ascii_letters + "".join(filter(str.isalpha, map(chr, range(0xC0, 0x100))))
+_CLOSING_MARKS = ".,;:!?)\"#$%&*"
+
+# Texts that show whether a tokenizer splits at every kind of white space, and before every closing mark.
 _SPACING_PROBE = " One two  3 4\tfive\n\nsix\x0b7\x0c. ,\r\nit 's ^ end "
+_PLAIN_WORD_PROBE = " ".join(f"{_LATIN_LETTERS}{mark} Word{mark * 2}." for mark in _CLOSING_MARKS)
 
 
 class LocatedTokens(NamedTuple):
@@ -67,11 +73,25 @@ class Encoder(ABC):
         return 0
 
 
+def _ids_of_texts(words: Words, vocabulary_ids: pa.ListArray) -> pa.ListArray:
+    ids = vocabulary_ids.take(words.codes)
+    return as_lists(words.per_text(as_numpy(ids.value_lengths())), ids.flatten())
+
+
+def _simplified(words: pa.Array) -> pa.Array:
+    """Each word of Latin letters and then closing marks, with A-Z in lower case and a space before the marks."""
+    marks = pc.utf8_ltrim(words, _LATIN_LETTERS)
+    is_plain = pc.equal(pc.ascii_ltrim(marks, _CLOSING_MARKS), "")
+    letters = pc.ascii_lower(pc.ascii_rtrim(words, _CLOSING_MARKS))
+    return pc.if_else(is_plain, pc.binary_join_element_wise(letters, marks, " "), words)
+
+
 class JsonEncoder(Encoder):
     """A `.json` file of the tokenizers library.
 
     If the tokenizer splits at white space and drops it, a text's ids are those of its words in order. Each different
-    word is then encoded once per task, which is several times faster.
+    word is then encoded once per task, which is several times faster. If it also ignores case and splits off
+    punctuation, `Word`, `word,` and `word.` share that work.
     """
 
     def __init__(self, path: str):
@@ -105,6 +125,12 @@ class JsonEncoder(Encoder):
         by_text = self._pieces(_SPACING_PROBE)
         return by_word == by_text and not any(re.search(r"\s", special) for special in self._specials())
 
+    def _simplifies_words(self) -> bool:
+        specials, probe = pa.array(self._specials(), pa.string()), pa.array(_PLAIN_WORD_PROBE.split())
+        fit_in_plain_words = pc.equal(pc.utf8_trim(specials, _LATIN_LETTERS + _CLOSING_MARKS), "")
+        unchanged = self._pieces(" ".join(_simplified(probe).to_pylist())) == self._pieces(_PLAIN_WORD_PROBE)
+        return unchanged and not pc.any(fit_in_plain_words).as_py()
+
     def _encode_each(self, texts: list[str]) -> pa.ListArray:
         encodings = (self._tokenizer.encode_batch_fast([text], add_special_tokens=False)[0] for text in texts)
         return pa.array([np.array(encoding.ids, np.uint32) for encoding in encodings], _ID_LISTS)
@@ -133,8 +159,8 @@ class JsonEncoder(Encoder):
         if not self._drops_white_space():
             return self._encode_each(as_numpy(texts))
         words = Words.of(texts.cast(pa.string()))
-        ids = self._recall(words.vocabulary).take(words.codes)
-        return as_lists(words.per_text(as_numpy(ids.value_lengths())), ids.flatten())
+        parts = Words.of(_simplified(words.vocabulary) if self._simplifies_words() else words.vocabulary)
+        return _ids_of_texts(words, _ids_of_texts(parts, self._recall(parts.vocabulary)))
 
     def locate(self, text: str) -> LocatedTokens:
         encoding = self._tokenizer.encode(text, add_special_tokens=False)
