@@ -3,6 +3,10 @@
 Pairs of nodes descend the trie together and add up the bits in which their paths differ. A pair is dropped, with all
 the fingerprint pairs below it, as soon as that exceeds the budget. Spark joins take the pairs through the upper levels,
 as deep as it takes for both nodes to be small, and a task then takes each pair the rest of the way.
+
+Two close fingerprints have at most half of their differing bits in one of their two halves. So the upper half of the
+trie gets only half the budget, and the join runs a second time with the halves swapped. That loses no pair, and with a
+budget of 3 a node at depth d meets 2 * (d + 1) others instead of about d^3 / 6.
 """
 
 from __future__ import annotations
@@ -19,10 +23,11 @@ from pyspark.sql import functions as F
 from subtide.llm.batches import as_numpy, run_starts
 from subtide.llm.components import merge_roots
 from subtide.operators.joins import lookup_join, stack
-from subtide.session import shuffle_width
+from subtide.session import in_parallel, shuffle_width
 from subtide.sources.scratch import materialize
 
 BITS = 64
+_HALF = BITS // 2
 
 _MAX_LEVELS_PER_JOIN = 4
 _PAIRS_AT_ONCE = 2**15
@@ -36,6 +41,10 @@ class _Level(NamedTuple):
     children: np.ndarray
 
 
+def _budget_at(depth: int, budget: int) -> int:
+    return budget // 2 if depth <= _HALF else budget
+
+
 def _build_level(fingerprints: np.ndarray, depth: int) -> _Level:
     opens = run_starts(fingerprints >> np.uint64(BITS - depth))
     first = np.flatnonzero(opens)
@@ -48,7 +57,7 @@ def _build_level(fingerprints: np.ndarray, depth: int) -> _Level:
 
 
 def close_pairs(fingerprints: np.ndarray, depth: int, budget: int) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-    """Batches of index pairs of the fingerprints within `budget` bits of each other, below one pair of nodes.
+    """Batches of index pairs of fingerprints that differ in at most `budget` bits, half as many in the upper half.
 
     `fingerprints` are sorted, distinct and unsigned. They lie below one node at `depth`, which is then paired with
     itself, or below two. The descent is depth-first over batches of pairs, which bounds its memory.
@@ -65,10 +74,13 @@ def close_pairs(fingerprints: np.ndarray, depth: int, budget: int) -> Iterator[t
         # Below two single fingerprints the paths no longer branch, so their remaining bits are counted at once.
         ended = is_single[left] & is_single[right]
         one, other = first[left[ended]], first[right[ended]]
-        close = (one != other) & (np.bitwise_count(fingerprints[one] ^ fingerprints[other]) <= budget)
+        differing = fingerprints[one] ^ fingerprints[other]
+        close = (one != other) & (np.bitwise_count(differing) <= budget)
+        close &= np.bitwise_count(differing >> np.uint64(_HALF)) <= _budget_at(_HALF, budget)
         yield one[close], other[close]
 
-        lefts, rights, may_differ = children.take(left, axis=1), children.take(right, axis=1), spent < budget
+        lefts, rights = children.take(left, axis=1), children.take(right, axis=1)
+        may_differ = spent < _budget_at(depth + 1, budget)
         moves = ((0, 0, True), (1, 1, True), (0, 1, may_differ), (1, 0, may_differ & (left != right)))
         steps = []
         for left_bit, right_bit, allowed in moves:
@@ -105,7 +117,7 @@ def _small_node_pairs(fingerprints: DataFrame, budget: int, node_size: int) -> I
         depth += levels
         placed = fingerprints.select("fingerprint", _path(depth).alias("node"))
         nodes = materialize(placed.groupBy("node").agg(F.count("*").alias("size")))
-        reached = materialize(_descend(pairs, nodes, levels, budget))
+        reached = materialize(_descend(pairs, nodes, levels, _budget_at(depth, budget)))
         is_small = F.col("size") <= node_size
         n_small, largest = reached.agg(F.count_if(is_small), F.max(F.when(~is_small, F.col("size")))).first()
         pairs = reached.where(~is_small).drop("size")
@@ -118,6 +130,13 @@ def _small_node_pairs(fingerprints: DataFrame, budget: int, node_size: int) -> I
             yield small.select(F.lit(depth).alias("depth"), "left", "right", "left_members", "right_members")
 
 
+def _with_halves_swapped(fingerprints: DataFrame) -> DataFrame:
+    def swapped(name: str) -> Column:
+        return F.shiftleft(name, _HALF).bitwiseOR(F.shiftrightunsigned(name, _HALF)).alias(name)
+
+    return fingerprints.select(*map(swapped, fingerprints.columns))
+
+
 def hamming_links(fingerprints: DataFrame, max_distance: int, node_size: int = 2**15) -> DataFrame:
     """Links (`left`, `right`) with the same connected components as all pairs within `max_distance` bits.
 
@@ -136,7 +155,12 @@ def hamming_links(fingerprints: DataFrame, max_distance: int, node_size: int = 2
                 linked, signed = roots != np.arange(len(members)), members.view(np.int64)
                 yield pa.record_batch({"left": signed[roots[linked]], "right": signed[linked]})
 
-    pairs = stack(_small_node_pairs(fingerprints, max_distance, node_size))
-    # A fixed width, because adaptive execution would size the tasks by their bytes and not by their work.
-    spread = pairs.repartition(shuffle_width(fingerprints.sparkSession), "depth", "left", "right")
-    return spread.mapInArrow(link, "left long, right long")
+    def self_join(trie: DataFrame) -> DataFrame:
+        pairs = stack(_small_node_pairs(trie, max_distance, node_size))
+        # A fixed width, because adaptive execution would size the tasks by their bytes and not by their work.
+        spread = pairs.repartition(shuffle_width(trie.sparkSession), "depth", "left", "right")
+        return spread.mapInArrow(link, "left long, right long")
+
+    tries = [fingerprints, _with_halves_swapped(fingerprints)]
+    straight, swapped = in_parallel(fingerprints.sparkSession, self_join, tries)
+    return straight.union(_with_halves_swapped(swapped))

@@ -43,11 +43,15 @@ def clustered_fingerprints(dice: random.Random, count: int) -> list[int]:
 
 
 @pytest.mark.parametrize("budget", [0, 1, 3, 6])
-def test_the_descent_finds_each_close_pair_once(budget):
-    values = clustered_fingerprints(random.Random(budget), 900)
-    batches = close_pairs(np.array(values, np.uint64), 0, budget)
-    found = [(values[a], values[b]) for left, right in batches for a, b in zip(left, right, strict=True)]
-    assert sorted(found) == sorted(all_close(values, budget))
+def test_the_two_descents_find_exactly_the_close_pairs(budget):
+    values, found = clustered_fingerprints(random.Random(budget), 900), set()
+    for path_of in (int, lambda value: value >> 32 | value % 2**32 << 32):
+        leaves = sorted(values, key=path_of)
+        batches = close_pairs(np.array([*map(path_of, leaves)], np.uint64), 0, budget)
+        pairs = [tuple(sorted([leaves[a], leaves[b]])) for batch in batches for a, b in zip(*batch, strict=True)]
+        assert len(pairs) == len(set(pairs))
+        found.update(pairs)
+    assert found == all_close(values, budget)
 
 
 def test_crowded_nodes_are_split_without_losing_a_link(spark):
