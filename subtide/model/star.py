@@ -27,12 +27,16 @@ def dim_plan(stg_plans: DataFrame) -> DataFrame:
 
 
 def dim_date(stg_users: DataFrame, stg_events: DataFrame) -> DataFrame:
-    """Every day from the first to the last signup or event.
+    """The `calendar` from the first to the last signup or event."""
+    return calendar(stg_users.select(F.col("signup_date").alias("date_day")).union(stg_events.select("event_date")))
+
+
+def calendar(days_seen: DataFrame) -> DataFrame:
+    """Every day from the first to the last `date_day`.
 
     `week` is the ISO week and `day_of_week` runs from Monday 1 to Sunday 7, while `year` is the calendar year.
     """
     day = F.col("date_day")
-    days_seen = stg_users.select(F.col("signup_date").alias("date_day")).union(stg_events.select("event_date"))
     days = days_seen.agg(steps(F.min(day), F.max(day)).alias("days")).select(F.explode("days").alias("date_day"))
     return days.select(
         day,

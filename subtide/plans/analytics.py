@@ -10,7 +10,7 @@ from subtide.model import kpis, marts, star
 from subtide.model.layers import StagingLayer
 from subtide.operators.constraints import rejected_rows
 from subtide.plans.ingest import append_deliveries
-from subtide.plans.writes import audit_tables, replace_tables, stored_versions
+from subtide.plans.writes import audit_tables, rebuild_tables, replace_tables, stored_versions
 from subtide.sources import tables
 from subtide.sources.scratch import staged
 from subtide.sources.warehouse import Draft, Warehouse
@@ -27,27 +27,29 @@ def build_analytics(warehouse: Warehouse, *, rebuild: bool = True) -> dict[str,
         raise AlreadyBuiltError(f"not asked to rebuild, but these tables hold rows: {', '.join(filled)}")
     stg = StagingLayer(raw)
     stg.register_views()
-    with warehouse.change() as draft:
-        star_schema = {
-            tables.FACT_DAILY_ACTIVITY: star.fact_daily_activity(stg.events),
-            tables.FACT_MONTHLY_BILLING: star.fact_monthly_billing(stg.invoices, stg.subscriptions),
-            tables.FACT_DAILY_SUPPORT: star.fact_daily_support(stg.tickets),
-            tables.FACT_CHURN: star.fact_churn(stg.subscriptions),
-            tables.DIM_USER: star.dim_user(stg.users),
-            tables.DIM_PLAN: star.dim_plan(stg.plans),
-        }
-        replace_tables(draft, star_schema)
-
-        # The rest reads the facts just written, so the events are scanned once per build.
-        activity, churn = draft.read(tables.FACT_DAILY_ACTIVITY), draft.read(tables.FACT_CHURN)
+    churn = star.fact_churn(stg.subscriptions)
+    star_schema = {
+        tables.FACT_DAILY_ACTIVITY: star.fact_daily_activity(stg.events),
+        tables.FACT_MONTHLY_BILLING: star.fact_monthly_billing(stg.invoices, stg.subscriptions),
+        tables.FACT_DAILY_SUPPORT: star.fact_daily_support(stg.tickets),
+        tables.FACT_CHURN: churn,
+        tables.DIM_USER: star.dim_user(stg.users),
+        tables.DIM_PLAN: star.dim_plan(stg.plans),
+    }
+
+    # The rest reads the activity fact as written, so the events are scanned once per build.
+    def from_activity(activity: DataFrame) -> dict[tables.Table, DataFrame]:
         scorecard = kpis.kpi_daily(stg.signups, stg.subscriptions, stg.invoices, stg.tickets, activity, churn)
-        derived = {
-            tables.KPI_DAILY: scorecard,
-            tables.RETENTION_COHORT_MONTHLY: kpis.cohort_retention(stg.signups, activity),
-            tables.DIM_DATE: star.dim_date(stg.signups, activity.withColumnRenamed("activity_date", "event_date")),
-        }
-        replace_tables(draft, derived)
-        return audit_tables(draft, tables.ANALYTICS_TABLES)
+        retention = kpis.cohort_retention(stg.signups, activity)
+        return {tables.KPI_DAILY: scorecard, tables.RETENTION_COHORT_MONTHLY: retention}
+
+    derived = {
+        tables.FACT_DAILY_ACTIVITY: from_activity,
+        tables.KPI_DAILY: lambda scorecard: {tables.DIM_DATE: star.calendar(scorecard)},
+    }
+    with warehouse.change() as draft:
+        counts = rebuild_tables(draft, star_schema, derived)
+    return {table.name: counts[table.name] for table in tables.ANALYTICS_TABLES}
 
 
 def count_new_events(draft: Draft, fact: tables.Table, events: DataFrame) -> None:

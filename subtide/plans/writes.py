@@ -2,17 +2,20 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Mapping, Sequence
+from collections.abc import Callable, Iterable, Mapping, Sequence
 
 from pyspark.sql import DataFrame
 
 from subtide.operators.constraints import enforce, row_counts
 from subtide.operators.keyed import unseen_rows, upsert_by_key, with_keys_of
-from subtide.session import in_parallel
+from subtide.session import in_parallel, together
 from subtide.sources.key_index import KeyIndex
 from subtide.sources.tables import Table
 from subtide.sources.warehouse import Draft, Release
 
+# From the rows of one table to the contents of further tables.
+Derivation = Callable[[DataFrame], Mapping[Table, DataFrame]]
+
 
 def _needs_index(table: Table) -> bool:
     """A key that includes the date tells where its row is stored."""
@@ -72,6 +75,25 @@ def audit_tables(release: Release, tables: Sequence[Table]) -> dict[str, int]:
     return {table.name: count for table, count in zip(tables, counts, strict=True)}
 
 
+def rebuild_tables(
+    draft: Draft, contents: Mapping[Table, DataFrame], derived: Mapping[Table, Derivation]
+) -> dict[str, int]:
+    """Replace and audit tables, and those `derived` from them as written. Returns the row counts.
+
+    A table waits only for the one that it is derived from, so a slow write holds up no other table's audit.
+    """
+
+    def rebuild(table: Table) -> dict[str, int]:
+        draft.replace(table, contents[table])
+        dependants = derived[table](draft.read(table)) if table in derived else {}
+        own, others = together(
+            draft.spark, lambda: audit_tables(draft, [table]), lambda: rebuild_tables(draft, dependants, derived)
+        )
+        return own | others
+
+    return {name: count for counts in in_parallel(draft.spark, rebuild, contents) for name, count in counts.items()}
+
+
 def count_tables(release: Release, tables: Iterable[Table]) -> dict[str, int]:
     """The row count of each table, as written."""
     return dict(row_counts({table.name: release.read(table) for table in tables}).collect())
