@@ -2,20 +2,32 @@
 
 from __future__ import annotations
 
-from dataclasses import dataclass
+import re
+from collections.abc import Collection
+from dataclasses import dataclass, replace
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
 from subtide.llm.batches import as_lists, as_numpy, places_in_runs, run_starts
-from subtide.llm.words import Words, letters_only
+from subtide.llm.words import Words
 
 # Longer sentences and words are cut into several, so that each has a bounded size and nothing is lost.
 MAX_SENTENCE_WORDS = 24
 MAX_WORD_LETTERS = 48
 
 _MIN_SPELLED_LETTERS = 4
+_STRETCHED_LETTER = re.compile(r"(.)\1\1+")
+
+
+def _readings(written: pa.Array) -> Words:
+    """Each written word as its letters, and also as its parts if other characters stand between them."""
+    parts = pc.ascii_trim_whitespace(pc.utf8_lower(pc.replace_substring_regex(written, r"\PL+", " ")))
+    whole = pc.replace_substring(parts, " ", "")
+    both = pc.if_else(pc.equal(whole, parts), whole, pc.binary_join_element_wise(whole, parts, " "))
+    lines = _STRETCHED_LETTER.sub(r"\1", "\n".join([*as_numpy(both), ""])).splitlines()
+    return Words.of(pc.replace_substring_regex(pa.array(lines, pa.string()), rf"\S{{{MAX_WORD_LETTERS}}}", r"\0 "))
 
 
 def _join_spelled_out(words: Words) -> tuple[Words, np.ndarray]:
@@ -41,22 +53,65 @@ class Sentences:
 
     @classmethod
     def of(cls, texts: pa.Array) -> Sentences:
-        """Words keep only their letters, in lower case, and one that is spelled out letter by letter is joined."""
+        """Words keep only their letters, in lower case, and a letter that stands thrice or more in a row counts once.
+
+        A word that is spelled out letter by letter is joined, and words glued together by punctuation are parted.
+        """
         written = Words.of(texts.cast(pa.string()))
         closes = as_numpy(pc.match_substring_regex(written.vocabulary, r"[.!?]\PL*$"))[written.codes]
-        cut = pc.replace_substring_regex(letters_only(written.vocabulary), f".{{{MAX_WORD_LETTERS}}}", r"\0 ")
-        parts = Words.of(cut)
+        parts = _readings(written.vocabulary)
         closed_before = np.repeat(np.cumsum(closes) - closes, parts.per_text()[written.codes])
         words, counted = _join_spelled_out(written.split_into(parts))
         words = words.where(counted)
         opens = places_in_runs(run_starts(words.owners, closed_before[counted])) % MAX_SENTENCE_WORDS == 0
         return cls(Words(words.vocabulary, words.codes, np.cumsum(opens) - 1, int(opens.sum())), words.owners[opens])
 
-    def strongest(self, values: np.ndarray) -> pa.RecordBatch:
-        """Each document's `word` of the highest `value`, given per vocabulary entry, and its sentence's `text`."""
+    def strongest(self, values: np.ndarray, count: int) -> pa.RecordBatch:
+        """Each document's `count` different words of the highest value, which is given per vocabulary entry.
+
+        Returns the `word`, its `value`, its `rank` in the document from 0, and the `text` of its first sentence.
+        """
         words, documents = self.words, self.documents[self.words.owners]
-        order = np.lexsort((-values[words.codes], documents))
-        best = order[run_starts(documents[order])]
+        _, firsts = np.unique(documents * len(words.vocabulary) + words.codes, return_index=True)
+        order = firsts[np.lexsort((firsts, -values[words.codes[firsts]], documents[firsts]))]
+        ranks = places_in_runs(run_starts(documents[order]))
+        best = order[ranks < count]
         sentences = as_lists(words.per_text(), words.vocabulary.take(words.codes)).take(words.owners[best])
         found = {"word": words.vocabulary.take(words.codes[best]), "value": values[words.codes[best]].astype(float)}
-        return pa.record_batch(found | {"text": pc.binary_join(sentences, " ")})
+        return pa.record_batch(found | {"rank": ranks[ranks < count], "text": pc.binary_join(sentences, " ")})
+
+
+def fragments_of(words: Collection[str]) -> set[str]:
+    """Everything that spaces can cut out of these words."""
+    return {word[start:end] for word in words for end in range(len(word) + 1) for start in range(end)}
+
+
+class GapCloser:
+    """Puts given words together again where spaces have cut them up.
+
+    A run of `ordinary` words stays as it is, even if it happens to spell one of them.
+    """
+
+    def __init__(self, words: Collection[str] = (), ordinary: Collection[str] = ()):
+        beginnings = {word[:end] for word in words for end in range(1, len(word))}
+        self._words, self._beginnings, self._telltales = (
+            pa.array(sorted(strings), pa.string())
+            for strings in (words, beginnings, fragments_of(words).difference(ordinary))
+        )
+
+    def close(self, sentences: Sentences) -> Sentences:
+        """Each whole word takes the place of its last fragment."""
+        words = sentences.words
+        is_followed = np.append(~run_starts(sentences.documents[words.owners])[1:], False)
+        is_telltale = as_numpy(pc.is_in(words.vocabulary, self._telltales))[words.codes]
+        ends = np.flatnonzero(as_numpy(pc.is_in(words.vocabulary, self._beginnings))[words.codes])
+        spelled, is_suspect, codes = words.vocabulary.take(words.codes[ends]), is_telltale[ends], words.codes.copy()
+        while (growing := is_followed[ends] & as_numpy(pc.is_in(spelled, self._beginnings))).any():
+            ends = ends[growing] + 1
+            spelled = pc.binary_join_element_wise(spelled.filter(growing), words.vocabulary.take(words.codes[ends]), "")
+            is_suspect = is_suspect[growing] | is_telltale[ends]
+            places = as_numpy(pc.index_in(spelled, self._words).fill_null(-1))
+            closed = is_suspect & (places >= 0)
+            codes[ends[closed]] = len(words.vocabulary) + places[closed]
+        vocabulary = pa.concat_arrays([words.vocabulary, self._words])
+        return replace(sentences, words=replace(words, vocabulary=vocabulary, codes=codes))

@@ -4,26 +4,27 @@ Two sentences are as alike as the sum of `SubsequenceKernel` over the pairs of t
 reduces that to the similarities with a few hundred landmarks, each a one-word sentence, and the machine is linear in
 those. A document is as toxic as its worst sentence, so length cannot dilute an insult.
 
-Labels come per document. Every sentence of a clean one is clean. Of a toxic one, the sentence that best accounts for
-the label is toxic: that with the string which most clearly occurs in toxic documents alone.
+Labels come per document. Every sentence of a clean one is clean. Of a toxic one, the sentences that best account for
+the label are toxic: those with the strings which most clearly occur in toxic documents alone.
 """
 
 from __future__ import annotations
 
 import math
 from collections.abc import Callable, Iterator
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from subtide.llm.batches import as_numpy, find, map_texts, offsets_of, text_or_empty, text_slices
 from subtide.llm.rows import labelled_sample
-from subtide.llm.sentences import Sentences
+from subtide.llm.sentences import GapCloser, Sentences, fragments_of
 from subtide.llm.string_kernel import Landmarks, SubsequenceKernel
-from subtide.llm.words import Spellings, Words, hash_strings
+from subtide.llm.words import Spellings, Words, hash_strings, letters_only
 from subtide.sources.scratch import staged
 
 _SLICE_BYTES = 6 * 2**20
@@ -36,9 +37,14 @@ _CLUE_LENGTHS = (4, 5, 6)
 _CLUE_PRECISION = 0.95
 _MAX_CLUES = 2**16
 
+# Of some hundred thousand neutral clues, about one reaches this many nats by chance.
+_CONVINCING_EVIDENCE = 12.0
+_SUSPECTS_PER_DOCUMENT = 4
+_MIN_RECURRENCES = 8
+
 # A disguised insult has this in place of an inserted character. No word has it, so it stands for any.
 _WILDCARD = "*"
-_DISGUISE_WEIGHT = 0.02
+_DISGUISE_WEIGHT = 0.2
 
 # The score is the logistic function of this multiple of the margin: 0.5 on the boundary, 0.99 at a margin of 1.
 _SCORE_SLOPE = 5.0
@@ -46,17 +52,21 @@ _SCORE_SLOPE = 5.0
 
 @dataclass(frozen=True)
 class ToxicityModel:
-    """A sentence's margin is `bias` plus its similarity to each landmark times that landmark's weight."""
+    """A sentence's margin is `bias` plus its similarity to each landmark times that landmark's weight.
+
+    Before that, `gaps` puts together the learned insults that spaces have cut up.
+    """
 
     landmarks: Landmarks
     weights: np.ndarray
     bias: float
+    gaps: GapCloser = GapCloser()
 
     def word_margins(self, vocabulary: pa.Array) -> np.ndarray:
         return np.concatenate([[], *(block @ self.weights for block in self.landmarks.similarities(vocabulary))])
 
     def scores(self, texts: pa.Array) -> pa.Array:
-        sentences, worst = Sentences.of(texts), np.full(len(texts), -np.inf)
+        sentences, worst = self.gaps.close(Sentences.of(texts)), np.full(len(texts), -np.inf)
         words, _ = sentences.words.distinct()
         margins = self.bias + words.per_text(self.word_margins(words.vocabulary)[words.codes])
         np.maximum.at(worst, sentences.documents, margins)
@@ -127,13 +137,39 @@ def _incrimination(examples: DataFrame) -> Callable[[pa.Array], np.ndarray]:
     return incrimination
 
 
-def _strongest_sentences(documents: DataFrame, word_values: Callable[[pa.Array], np.ndarray]) -> DataFrame:
+def _strongest_sentences(documents: DataFrame, word_values: Callable[[pa.Array], np.ndarray], count: int) -> DataFrame:
     def choose(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for sentences in (Sentences.of(batch["text"]) for batch in text_slices(batches, _SLICE_BYTES)):
             # Rounded, so that the last digits, which depend on the batch, decide no ranking.
-            yield sentences.strongest(word_values(sentences.words.vocabulary).round(9))
+            yield sentences.strongest(word_values(sentences.words.vocabulary).round(9), count)
+
+    return documents.mapInArrow(choose, "word string, value double, rank long, text string")
+
+
+def _blame(suspects: pa.Table) -> pa.Table:
+    """Which of the toxic documents' strongest sentences are taken for toxic.
+
+    A document's first is, unless its evidence is so far below the usual that the label is probably wrong. The others
+    need a convincing word that many documents have. Without them, an insult that comes with a worse one is not learned.
+    """
+    evidence, is_first = as_numpy(suspects["value"]), as_numpy(suspects["rank"]) == 0
+    _, words, uses = np.unique(as_numpy(suspects["word"]), return_inverse=True, return_counts=True)
+    usual = np.median(evidence[is_first])
+    is_credible = evidence >= min(_CONVINCING_EVIDENCE, usual - abs(usual) / 2)
+    recurs = (evidence >= _CONVINCING_EVIDENCE) & (uses[words] >= _MIN_RECURRENCES)
+    return suspects.filter(is_first & is_credible | recurs).sort_by("text")
+
+
+def _gap_closer(insults: list[str], clean: DataFrame) -> GapCloser:
+    """A fragment of an insult is ordinary if a clean document has it as a word."""
+    fragments = pa.array(fragments_of(insults), pa.string())
+
+    def spot(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in text_slices(batches, _SLICE_BYTES):
+            is_used = pc.is_in(fragments, letters_only(Words.of(batch["text"]).vocabulary))
+            yield pa.record_batch({"word": fragments.filter(is_used)})
 
-    return documents.mapInArrow(choose, "word string, value double, text string")
+    return GapCloser(insults, clean.mapInArrow(spot, "word string").distinct().toArrow()["word"].to_pylist())
 
 
 def _disguises(insults: pa.Table) -> dict[str, float]:
@@ -154,10 +190,10 @@ def fit_on_sentences(
         words, _ = Words.of(texts[start : start + _SENTENCES_AT_ONCE]).distinct()
         similarities = np.concatenate(list(landmarks.similarities(words.vocabulary)))
         features.append(np.add.reduceat(similarities[words.codes], offsets_of(words.per_text())[:-1]) @ whitening)
-    # A sentence that resembles no landmark is clean.
+    # A sentence that resembles no landmark is clean. It stands for most of the corpus, and so weighs much.
     features = np.concatenate([*features, np.zeros((1, whitening.shape[1]))])
     signs = np.repeat([1.0, -1.0], [len(toxic), len(clean) + 1])
-    weights, bias = fit_svm(features, signs, cost * np.array([*toxic.values(), *clean.values(), 1.0]))
+    weights, bias = fit_svm(features, signs, cost * np.array([*toxic.values(), *clean.values(), sum(toxic.values())]))
     return ToxicityModel(landmarks, whitening @ weights, bias)
 
 
@@ -188,23 +224,24 @@ def fit_toxicity_model(
         return chosen.groupBy("doc_id").agg(text_or_empty(F.max("text"))).select("text", F.lit(toxic).alias("toxic"))
 
     with staged(sample(True, max_toxic_documents).union(sample(False, max_clean_documents)).distinct()) as examples:
-        blamed = _strongest_sentences(examples.where("toxic"), _incrimination(examples)).toArrow().sort_by("text")
-        if not len(blamed):
+        harmful, harmless = examples.where("toxic"), examples.where("not toxic")
+        found = _strongest_sentences(harmful, _incrimination(examples), _SUSPECTS_PER_DOCUMENT).toArrow()
+        if not len(found):
             return None
-        share = math.ceil(n_landmarks / (_MINING_PASSES + 1))
+        blamed, share = _blame(found), math.ceil(n_landmarks / (_MINING_PASSES + 1))
         insults = blamed.group_by("word").aggregate([([], "count_all")])
         insults = insults.sort_by([("count_all", "descending"), ("word", "ascending")])[:share]
         toxic, clean = dict.fromkeys(blamed["text"].to_pylist(), 1.0) | _disguises(insults), {}
         words = insults["word"].to_pylist()
         model = ToxicityModel(Landmarks(kernel, words), np.ones(len(words)), -1.0)
         for _ in range(_MINING_PASSES):
-            suspects = _strongest_sentences(examples.where("not toxic"), model.word_margins)
+            suspects = _strongest_sentences(harmless, model.word_margins, 1)
             by_word = suspects.groupBy("word").agg(F.max("value").alias("value"), F.min("text").alias("text"))
             hardest = by_word.orderBy(F.desc("value"), "word").take(hard_sentences)
             clean |= {row.text: 1.0 for row in hardest}
             words = words + [row.word for row in hardest if row.word not in words][:share]
             model = fit_on_sentences(toxic, clean, Landmarks(kernel, words), cost)
-    return model
+        return replace(model, gaps=_gap_closer(insults["word"].to_pylist(), harmless))
 
 
 def score_toxicity(documents: DataFrame, model: ToxicityModel | None) -> DataFrame:

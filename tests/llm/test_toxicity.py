@@ -10,6 +10,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from subtide.llm import queries, toxicity
+from subtide.llm.sentences import GapCloser, Sentences
 from subtide.llm.string_kernel import Landmarks, SubsequenceKernel
 from tests.llm.corpus import LABELS, documents, odd_rows, prose, table_of, with_clashing_columns
 
@@ -64,13 +65,33 @@ def model(spark):
 
 
 @pytest.mark.parametrize(
-    "insult", ["NITWIT!!", "n.i.t.w.i.t", "n i t w i t", "nitxwit", "dimmwit", "imbeciile", "blo-ck_hzead", "blckhead"]
+    "insult",
+    ["NITWIT!!", "n.i.t.w.i.t", "n i t w i t", "nitxwit", "dimmwit", "imbeciile", "blo-ck_hzead", "blckhead"]
+    + ["nit wit", "im be. ci\nle", "niiiitwiiiit", "taka,dimwit/mino"],
 )
 def test_a_disguised_insult_is_caught(model, insult):
     dice = random.Random(19)
     assert model.scores(pa.array([f"{prose(dice, 30)} {insult} {prose(dice, 30)}"]))[0].as_py() >= 0.3
 
 
+def test_gaps_close_across_sentences_but_not_across_documents_or_between_ordinary_words():
+    texts = pa.array(["so " * 23 + "nit wit", "dim", "wit", "block head", "blo ckhead", ""])
+    closed = GapCloser(INSULTS, ordinary=["block", "head"]).close(Sentences.of(texts))
+    words = closed.words.vocabulary.take(closed.words.codes).to_pylist()
+    placed = zip(closed.documents[closed.words.owners], words, strict=True)
+    assert [(document, word) for document, word in placed if word in INSULTS] == [(0, "nitwit"), (4, "blockhead")]
+
+
+def test_an_insult_that_never_comes_alone_is_learned_and_a_wrong_label_is_not(spark):
+    dice = random.Random(21)
+    planted = [("nitwit", "buffoon")] * 20 + [("nitwit", "")] * 40 + [("", "marmalade")] + [("", "")] * 240
+    rows = [(n, f"{one} {prose(dice, 60)} {other} {prose(dice, 20)}") for n, (one, other) in enumerate(planted)]
+    labels = spark.createDataFrame(table_of(LABELS, [(n, 1, int(any(words))) for n, words in enumerate(planted)]))
+    model = toxicity.fit_toxicity_model(documents(spark, rows), labels)
+    texts = pa.array([f"{prose(dice, 30)} {word}" for word in ("buffoon", "marmalade")])
+    assert [score >= 0.3 for score in model.scores(texts).to_pylist()] == [True, False]
+
+
 def test_length_neither_hides_an_insult_nor_makes_one(model):
     long = prose(random.Random(20), 50_000)
     clean, toxic = model.scores(pa.array([long, f"{long} dimwit"])).to_pylist()
@@ -97,3 +118,15 @@ def test_held_out_documents(spark, samples):
     scored = queries.toxicity_scores(spark, folder).where("held_out").join(labels, "doc_id")
     flagged = dict(scored.groupBy("toxic").agg(F.avg("predicted")).collect())
     assert flagged[1] >= 0.9 and flagged[0] <= 0.03
+
+
+def test_every_insult_of_the_samples_is_caught_alone_and_mostly_in_disguise(spark, samples):
+    corpus, labels = (queries.read_table(spark, str(samples / "sf0.1"), name) for name in ("documents", "labels"))
+    model = toxicity.fit_toxicity_model(corpus, labels)
+    insults = "clown disgusting idiot loser moron pathetic scum stupid trash worthless".split()
+
+    def caught(inserted: str) -> float:
+        texts = [f"it is the {word[:at]}{inserted}{word[at:]} of it" for word in insults for at in range(1, len(word))]
+        return np.mean(model.scores(pa.array(texts)).to_numpy() >= 0.3)
+
+    assert caught("") == 1 and caught(" ") >= 0.9 and caught("x") >= 0.85
