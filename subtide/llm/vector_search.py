@@ -28,6 +28,8 @@ from subtide.llm.vector_index import (
 from subtide.sources.scratch import materialize
 
 _MATCH_COLUMNS = "query_id long, vec_id long, score double, list long"
+# A shard is shuffled once per party, so parties are large. They scan it in turns, which bounds a task's memory.
+_QUERIES_PER_PARTY = 4096
 _QUERIES_PER_SCAN = 256
 # Rotated vectors are single precision. Distances this close to a bound are left for the exact score to decide.
 _ROUNDING = 1e-4
@@ -103,8 +105,9 @@ def _scan(index: VectorIndex, queries: DataFrame, lists: Column, k: int, confide
         rotated, bounds = quantizer.rotate(originals), 2 - 2 * as_numpy(party["floor"])
         found = []
         for shard in Shard.read(stored.to_batches()):
-            pairs = adaptive_scan(shard.column_blocks, rotated, bounds, k + 1, confidence)
-            found.append(_exact_matches(shard, query_ids, originals, *pairs, k))
+            for turn in (slice(start, start + _QUERIES_PER_SCAN) for start in range(0, len(party), _QUERIES_PER_SCAN)):
+                pairs = adaptive_scan(shard.column_blocks, rotated[turn], bounds[turn], k + 1, confidence)
+                found.append(_exact_matches(shard, query_ids[turn], originals[turn], *pairs, k))
         types = {"query_id": pa.int64(), "vec_id": pa.int64(), "score": pa.float64(), "list": pa.int64()}
         return pa.Table.from_batches(found, pa.schema(types))
 
@@ -112,7 +115,7 @@ def _scan(index: VectorIndex, queries: DataFrame, lists: Column, k: int, confide
         return F.explode(F.sequence(F.lit(0).cast("long"), F.col(count) - 1))
 
     visits = queries.select("vec_id", "vector", "floor", F.explode(lists).alias("list"))
-    demand = visits.groupBy("list").agg(F.ceil(F.count("*") / _QUERIES_PER_SCAN).alias("n_parties"))
+    demand = visits.groupBy("list").agg(F.ceil(F.count("*") / _QUERIES_PER_PARTY).alias("n_parties"))
     # One row per list, and the lists are no more than the rows of the bounded sample.
     layout = F.broadcast(materialize(demand.join(F.broadcast(index.lists), "list")))
     parties = visits.join(layout, "list").withColumn("party", F.pmod(F.xxhash64("vec_id"), "n_parties"))

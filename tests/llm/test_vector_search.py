@@ -46,7 +46,8 @@ def test_most_candidates_are_abandoned_early_and_the_nearest_are_not(monkeypatch
 
 @pytest.mark.usefixtures("no_broadcast")
 def test_a_hot_vector_is_sharded_and_its_ties_go_to_the_smaller_id(spark, monkeypatch):
-    monkeypatch.setattr(vector_search, "_QUERIES_PER_SCAN", 20)
+    monkeypatch.setattr(vector_search, "_QUERIES_PER_PARTY", 20)
+    monkeypatch.setattr(vector_search, "_QUERIES_PER_SCAN", 7)
     matrix = clustered(900, 40)
     matrix[::3] = matrix[0]
     vectors = dict(enumerate(matrix.tolist()))
