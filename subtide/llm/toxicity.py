@@ -13,6 +13,7 @@ from __future__ import annotations
 import math
 from collections.abc import Callable, Iterator
 from dataclasses import dataclass, replace
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
@@ -24,7 +25,7 @@ from subtide.llm.batches import as_numpy, find, map_texts, offsets_of, text_or_e
 from subtide.llm.rows import labelled_sample
 from subtide.llm.sentences import GapCloser, Sentences, fragments_of
 from subtide.llm.string_kernel import Landmarks, SubsequenceKernel
-from subtide.llm.words import Spellings, Words, hash_strings, letters_only
+from subtide.llm.words import Remembered, Spellings, Words, hash_strings, letters_only
 from subtide.sources.scratch import staged
 
 _SLICE_BYTES = 6 * 2**20
@@ -65,10 +66,11 @@ class ToxicityModel:
     def word_margins(self, vocabulary: pa.Array) -> np.ndarray:
         return np.concatenate([[], *(block @ self.weights for block in self.landmarks.similarities(vocabulary))])
 
-    def scores(self, texts: pa.Array) -> pa.Array:
+    def scores(self, texts: pa.Array, word_margins: Remembered | None = None) -> pa.Array:
+        """One score per text. A caller with many batches passes remembered `word_margins`, which changes no score."""
         sentences, worst = self.gaps.close(Sentences.of(texts)), np.full(len(texts), -np.inf)
         words, _ = sentences.words.distinct()
-        margins = self.bias + words.per_text(self.word_margins(words.vocabulary)[words.codes])
+        margins = self.bias + words.per_text((word_margins or self.word_margins)(words.vocabulary)[words.codes])
         np.maximum.at(worst, sentences.documents, margins)
         return pa.array(0.5 + 0.5 * np.tanh(_SCORE_SLOPE * worst / 2))
 
@@ -250,5 +252,7 @@ def score_toxicity(documents: DataFrame, model: ToxicityModel | None) -> DataFra
     A text that is null or has no letter scores 0, and so does any text without a model. Repeated rows stay. Other
     columns pass through, except that one named `score` is replaced.
     """
-    score = map_texts("text", model.scores, "double", _SLICE_BYTES) if model else F.lit(0.0)
-    return documents.withColumn("score", score)
+    if model is None:
+        return documents.withColumn("score", F.lit(0.0))
+    scores = partial(model.scores, word_margins=Remembered(model.word_margins))
+    return documents.withColumn("score", map_texts("text", scores, "double", _SLICE_BYTES))

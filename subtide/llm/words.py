@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
 import numpy as np
@@ -95,6 +95,28 @@ class Words:
         return Words(self.vocabulary, pairs % width, pairs // width, self.n_texts), counts
 
 
+class Remembered:
+    """A costly function from words to numbers that recalls its results. Beyond `capacity` words it starts afresh."""
+
+    def __init__(self, compute: Callable[[pa.Array], np.ndarray], capacity: int = 2**20):
+        self._compute, self._capacity = compute, capacity
+        self._forget()
+
+    def _forget(self) -> None:
+        self._words, self._values = pa.array([], pa.string()), np.empty(0)
+
+    def __call__(self, vocabulary: pa.Array) -> np.ndarray:
+        if len(self._words) > self._capacity:
+            self._forget()
+        places, values = as_numpy(pc.index_in(self._words, vocabulary).fill_null(-1)), np.full(len(vocabulary), np.nan)
+        values[places[places >= 0]] = self._values[places >= 0]
+        is_new = np.isnan(values)
+        new = vocabulary.filter(is_new)
+        values[is_new] = self._compute(new)
+        self._words, self._values = pa.concat_arrays([self._words, new]), np.append(self._values, values[is_new])
+        return values
+
+
 class Spellings:
     """The characters of many words in one array, with a space before and after each word to mark its ends."""
 

@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from subtide.llm import queries, toxicity
 from subtide.llm.sentences import GapCloser, Sentences
 from subtide.llm.string_kernel import Landmarks, SubsequenceKernel
+from subtide.llm.words import Remembered
 from tests.llm.corpus import LABELS, documents, odd_rows, prose, table_of, with_clashing_columns
 
 # The insulting documents below are made up for the test.
@@ -98,6 +99,14 @@ def test_length_neither_hides_an_insult_nor_makes_one(model):
     assert clean < 0.1 and toxic > 0.9
 
 
+@pytest.mark.parametrize("capacity", [50, 10_000])
+def test_remembering_words_changes_no_score(model, capacity):
+    dice, remembered = random.Random(22), Remembered(model.word_margins, capacity)
+    for text in [prose(dice, 200), "", f"nitxwit {prose(dice, 200)}", "dim wit", "nitxwit", "nitxwit", ""]:
+        texts = pa.array([text])
+        assert model.scores(texts, remembered).to_pylist() == pytest.approx(model.scores(texts).to_pylist())
+
+
 def test_odd_rows_are_harmless(spark, model):
     scored = toxicity.score_toxicity(with_clashing_columns(documents(spark, odd_rows())), model).collect()
     assert len(scored) == len(odd_rows()) and all(0 <= row.score < 0.3 for row in scored)
