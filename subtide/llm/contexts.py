@@ -16,6 +16,9 @@ from subtide.llm.words import extend_hashes
 
 ROOT = 0
 
+# A context is tested with one of its tokens left out, and so needs another.
+MIN_COUNT = 2
+
 
 @dataclass(frozen=True)
 class ContextTree:
@@ -123,4 +126,4 @@ def frequent_contexts(blocks: DataFrame, train_tokens: int, max_depth: int, min_
         return (node_amounts(tree.longest_suffixes(block.training_part())) for _, block in Block.read(batches))
 
     totals = tree.subtree_sums(sum_by_node(blocks.mapInArrow(count, "node long, amount double"), len(tree)))
-    return replace(tree, totals=totals).only((tree.depths == 0) | (totals >= max(2, min_share * train_tokens)))
+    return replace(tree, totals=totals).only((tree.depths == 0) | (totals >= max(MIN_COUNT, min_share * train_tokens)))

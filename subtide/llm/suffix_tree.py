@@ -1,37 +1,75 @@
 """A probabilistic suffix tree over words (Ron, Singer and Tishby, 1996), trained on a corpus and used to score it.
 
-Frequent contexts are candidates. One is retained if its next-word distribution diverges from its parent's, and a token
-is predicted from the longest retained suffix of what precedes it. The root is the add-one unigram model; every other
-node is interpolated with its parent by absolute discounting.
-
-The nodes are few and go to every task. Their next-word counts cover the whole vocabulary and grow with the corpus, so
-they stay in a table of shards. A block of text asks each shard about its distinct (node, word) pairs, one row per block
-and shard. All counts that smoothing needs for a pair are in one shard, and frequent words are spread over many.
+Every context that recurs is tested. One is retained if its next-word distribution diverges from its parent's, and a
+token is predicted from the longest retained suffix of what precedes it. The root is the add-one unigram model; every
+other node is interpolated with its parent by absolute discounting.
+
+The tree grows with the corpus and is never in one place. Its trunk is the contexts with too many tokens for one task.
+Those nodes are few and go to every task, while their next-word counts stay in a table of shards, which a block of text
+asks about its distinct (node, word) pairs. Every other context is in a branch, a whole subtree that hangs off the
+trunk. A token is sent to the shard of its branch, where all the branch's contexts are counted, tested and applied.
 """
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterator
+import math
+from collections.abc import Callable, Iterable, Iterator
+from contextlib import contextmanager
 from dataclasses import dataclass
+from functools import partial, reduce
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from subtide.llm.batches import as_lists, as_numpy, as_one_row, find, offsets_of
-from subtide.llm.contexts import ROOT, ContextTree, frequent_contexts, node_amounts, sum_by_node
+from subtide.llm.batches import as_lists, as_numpy, as_one_row, find, offsets_of, owners_of, run_starts
+from subtide.llm.contexts import MIN_COUNT, ROOT, ContextTree, frequent_contexts, node_amounts, sum_by_node
+from subtide.llm.packed_columns import pack, unpack
 from subtide.llm.token_blocks import Block, store_blocks, token_totals
 from subtide.llm.words import bucket_of, extend_hashes
-from subtide.sources.scratch import materialize
+from subtide.sources.scratch import materialize, staged
 
 _COUNT_COLUMNS = "shard long, nodes array<int>, symbols array<long>, counts array<long>"
 _QUESTION_COLUMNS = "shard long, nodes array<int>, symbols array<long>, block long"
-_ANSWER_COLUMNS = "shard long, block long, word_counts array<long>, gains array<float>"
+_MESSAGE_COLUMNS = "shard long, block long, packed binary"
+_COUNTED_COLUMNS = (
+    "block long, doc_ids array<long>, trains array<boolean>, lengths array<long>, of_token binary, pairs binary"
+)
+_BRANCH_COLUMNS = (
+    "shard long, block long, places array<int>, gains array<float>, stems array<int>, tested long, retained long"
+)
 _SCORE_COLUMNS = (
     "doc_id long, held_out boolean, n_tokens long, n_known long, train_tokens long, base_score double, score double"
 )
 
+# Words travel as small numbers. No count tells apart the words that training never saw, so those share one.
+_NO_WORD, _UNKNOWN_WORD, _FIRST_WORD = range(3)
+
+# A context is in the trunk if its training tokens would fill this much of a shard.
+_TRUNK_FILL = 0.25
+
+# Many shards are worked off in a few waves, so that only a part of the tokens is on the shuffle disks at a time.
+_MAX_WAVES = 4
+_SHARDS_PER_WAVE = 32
+
+# A task takes its branches in so many portions, which keeps the working arrays small.
+_PORTIONS = 16
+
+_SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+
+
+@contextmanager
+def _short_lived_shuffles(spark: SparkSession) -> Iterator[None]:
+    """Have Spark release each query's shuffle when the query ends, instead of at some later garbage collection."""
+    before = spark.conf.get(_SHUFFLE_CLEANUP)
+    spark.conf.set(_SHUFFLE_CLEANUP, "true")
+    try:
+        yield
+    finally:
+        spark.conf.set(_SHUFFLE_CLEANUP, before)
+
 
 def _flat(rows: pa.Table | pa.RecordBatch, name: str) -> np.ndarray:
     values = as_numpy(pc.list_flatten(rows[name]))
@@ -51,6 +89,19 @@ class _Shard:
         rows, counts = find(self._words, symbols) * self._n_nodes, np.append(self.counts, 0)
         return lambda nodes: counts[find(self._pairs, rows + nodes)]
 
+    def along(self, tree: ContextTree, states: np.ndarray, symbols: np.ndarray) -> list[np.ndarray]:
+        """For each depth from 0, how often each word followed its state's suffix of that depth; 0 if there is none."""
+        count, own_nodes = self.counter(symbols), tree.node_of_word(symbols)
+        counts = [np.where(own_nodes >= 0, tree.totals[own_nodes], count(ROOT)).astype(np.int64)]
+        for depth in range(1, tree.height + 1):
+            counts.append(count(tree.ancestors_at(depth)[states]) * (tree.depths[states] >= depth))
+        return counts
+
+    def ranks(self, symbols: np.ndarray) -> np.ndarray:
+        """Each word's place among those of the shard, the commonest at the root first, or -1."""
+        order = np.argsort(-self.counter(self._words)(ROOT), stable=True)
+        return np.append(np.argsort(order), -1)[find(self._words, symbols)]
+
 
 @dataclass(frozen=True)
 class _Pairs:
@@ -81,40 +132,75 @@ class _Pairs:
 
 @dataclass(frozen=True)
 class _Smoothing:
-    """`variety` is the number of different words seen after each node."""
+    """`variety` is the number of different words seen after each node of `tree`, the trunk."""
 
     tree: ContextTree
     variety: np.ndarray
     discount: float
 
-    def unigram(self, word_counts: np.ndarray, left_out: int = 0) -> np.ndarray:
+    def unigram(self, word_counts: np.ndarray, left_out: np.ndarray | int = 0) -> np.ndarray:
         return (word_counts - left_out + 1) / (self.tree.totals[ROOT] - left_out + self.variety[ROOT] + 1)
 
-    def predict(
-        self, shard: _Shard, states: np.ndarray, symbols: np.ndarray, left_out: int = 0
-    ) -> tuple[np.ndarray, np.ndarray]:
-        """Each word's training count, and its probability in its state. `left_out` = 1 forgets the token itself."""
-        tree, count = self.tree, shard.counter(symbols)
-        own_nodes = tree.node_of_word(symbols)
-        word_counts = np.where(own_nodes >= 0, tree.totals[own_nodes], count(ROOT)).astype(np.int64)
-        probabilities = self.unigram(word_counts, left_out)
+    def interpolate(
+        self,
+        counts: np.ndarray,
+        totals: np.ndarray,
+        variety: np.ndarray,
+        inherited: np.ndarray,
+        left_out: np.ndarray | int = 0,
+    ) -> np.ndarray:
+        """Each word's probability after a context, given that after its parent. `left_out` = 1 forgets the token."""
+        counts = counts - left_out
+        freed = self.discount * (variety - left_out * (counts == 0))
+        return (np.maximum(counts - self.discount, 0) + freed * inherited) / (totals - left_out)
+
+    def predict(self, states: np.ndarray, counts: list[np.ndarray], left_out: np.ndarray | int = 0) -> np.ndarray:
+        """Each word's probability in its state of the trunk, from the counts of `_Shard.along`."""
+        tree, probabilities = self.tree, self.unigram(counts[0], left_out)
+        depths, left_out = tree.depths[states], np.broadcast_to(left_out, states.shape)
         for depth in range(1, tree.height + 1):
-            nodes = tree.ancestors_at(depth)[states]
-            counts = count(nodes) - left_out
-            freed = self.discount * (self.variety[nodes] - left_out * (counts == 0))
-            mixed = (np.maximum(counts - self.discount, 0) + freed * probabilities) / (tree.totals[nodes] - left_out)
-            probabilities = np.where(tree.depths[states] >= depth, mixed, probabilities)
-        return word_counts, probabilities
+            at = np.flatnonzero(depths >= depth)
+            nodes = tree.ancestors_at(depth)[states[at]]
+            seen = counts[depth][at], tree.totals[nodes], self.variety[nodes]
+            probabilities[at] = self.interpolate(*seen, probabilities[at], left_out[at])
+        return probabilities
+
+
+@dataclass(frozen=True)
+class _CountedBlock:
+    """A block whose tokens point to pairs of a trunk node and a word's number, with the counts of `_Shard.along`."""
+
+    number: int
+    doc_ids: pa.Array
+    trains: np.ndarray
+    lengths: np.ndarray
+    of_token: np.ndarray
+    nodes: np.ndarray
+    words: np.ndarray
+    counts: list[np.ndarray]
+
+    @classmethod
+    def read(cls, batches: Iterable[pa.RecordBatch]) -> Iterator[_CountedBlock]:
+        for row in (row for batch in batches for row in batch.to_struct_array()):
+            trains, lengths = (as_numpy(row[name].values) for name in ("trains", "lengths"))
+            [of_token], [nodes, words, *counts] = (unpack([row[name].as_py()])[0] for name in ("of_token", "pairs"))
+            yield cls(row["block"].as_py(), row["doc_ids"].values, trains, lengths, of_token, nodes, words, counts)
 
 
 @dataclass(frozen=True)
-class SuffixTreeModel:
-    """`retained` marks the nodes of the tree that may be states: those that diverge, and their suffixes."""
+class FittedCorpus:
+    """A corpus with what the tree says about its tokens.
+
+    `retained` marks the nodes of the trunk that may be states: those that diverge, and the suffixes of any context that
+    does. `n_tested` and `n_retained` count the contexts of the whole tree, without the root.
+    """
 
     smoothing: _Smoothing
     retained: np.ndarray
-    shards: DataFrame
-    n_shards: int
+    counted: DataFrame
+    branches: DataFrame
+    n_tested: int
+    n_retained: int
 
 
 def _count_next_words(blocks: DataFrame, tree: ContextTree, n_shards: int) -> DataFrame:
@@ -138,7 +224,7 @@ def _count_next_words(blocks: DataFrame, tree: ContextTree, n_shards: int) -> Da
         )
         return pa.table({"shard": received["shard"][:1]} | lists)
 
-    return materialize(blocks.mapInArrow(send, _COUNT_COLUMNS).groupBy("shard").applyInArrow(add_up, _COUNT_COLUMNS))
+    return blocks.mapInArrow(send, _COUNT_COLUMNS).groupBy("shard").applyInArrow(add_up, _COUNT_COLUMNS)
 
 
 def _sum_over_shards(shards: DataFrame, n_nodes: int, amounts: Callable[[_Shard], np.ndarray | None]) -> np.ndarray:
@@ -149,77 +235,214 @@ def _sum_over_shards(shards: DataFrame, n_nodes: int, amounts: Callable[[_Shard]
     return sum_by_node(shards.mapInArrow(read, "node long, amount double"), n_nodes)
 
 
-def fit_suffix_tree(
-    blocks: DataFrame,
-    *,
-    max_depth: int = 3,
-    min_share: float = 1e-4,
-    min_divergence: float = 0.02,
-    discount: float = 0.8,
-    tokens_per_shard: int = 2**20,
-) -> SuffixTreeModel:
-    """Learn from the training documents of `store_blocks`; see `frequent_contexts` for the candidates.
-
-    A context passes if the Kullback-Leibler divergence of its next words from its parent's is `min_divergence` nats or
-    more. That is estimated with each token left out in turn, since the plain estimate would pass any rare context.
-    """
-    all_tokens, train_tokens = token_totals(blocks)
-    tree, n_shards = frequent_contexts(blocks, train_tokens, max_depth, min_share), all_tokens // tokens_per_shard + 1
-    shards = _count_next_words(blocks, tree, n_shards)
-    variety = _sum_over_shards(shards, len(tree), lambda shard: None)
-    variety[ROOT] += (tree.depths == 1).sum()
-    smoothing = _Smoothing(tree, variety, discount)
-
-    def log_ratios(shard: _Shard) -> np.ndarray:
-        _, own = smoothing.predict(shard, shard.nodes, shard.symbols, left_out=1)
-        _, inherited = smoothing.predict(shard, tree.parents[shard.nodes], shard.symbols, left_out=1)
-        return shard.counts * np.log(own / inherited)
-
-    diverges = _sum_over_shards(shards, len(tree), log_ratios) >= min_divergence * tree.totals
-    return SuffixTreeModel(smoothing, tree.subtree_sums(diverges) > 0, shards, n_shards)
-
-
-def score_blocks(blocks: DataFrame, model: SuffixTreeModel) -> DataFrame:
-    """Score every document of `store_blocks`; see `score_documents` for the columns."""
-    smoothing, tree, n_shards = model.smoothing, model.smoothing.tree, model.n_shards
-    state_of_node = tree.nearest(model.retained)
+def _look_up_counts(blocks: DataFrame, shards: DataFrame, tree: ContextTree, n_shards: int) -> DataFrame:
+    """The rows of `_CountedBlock`."""
 
     def pairs_of(block: Block) -> _Pairs:
-        return _Pairs.of(block, state_of_node[tree.longest_suffixes(block)], tree, n_shards)
+        return _Pairs.of(block, tree.longest_suffixes(block), tree, n_shards)
 
     def ask(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for number, block in Block.read(batches):
             questions = pairs_of(block).by_shard()
             yield pa.record_batch(questions | {"block": np.full(len(questions["shard"]), number)})
 
-    def answer(questions: pa.Table, counts: pa.Table) -> pa.Table:
-        states, symbols = _flat(questions, "nodes"), _flat(questions, "symbols")
-        word_counts, probabilities = smoothing.predict(_Shard(counts, len(tree)), states, symbols)
-        gains = np.log10(probabilities / smoothing.unigram(word_counts)).astype(np.float32)
-        sizes = as_numpy(pc.list_value_length(questions["nodes"]))
-        lists = {"word_counts": as_lists(sizes, word_counts), "gains": as_lists(sizes, gains)}
-        return pa.table({"shard": questions["shard"], "block": questions["block"]} | lists)
-
-    def total(stored: pa.Table, answers: pa.Table) -> pa.Table:
-        [(_, block)] = Block.read(stored.to_batches())
-        answers, of_token, starts = answers.sort_by("shard"), pairs_of(block).of_token, offsets_of(block.lengths)[:-1]
-        word_counts = _flat(answers, "word_counts")
-        base = np.log10(smoothing.unigram(word_counts))
+    def answer(key: tuple[pa.Scalar], questions: pa.Table, counts: pa.Table) -> pa.Table:
+        shard, states, symbols = _Shard(counts, len(tree)), _flat(questions, "nodes"), _flat(questions, "symbols")
+        own_nodes, ranks = tree.node_of_word(symbols), shard.ranks(symbols)
+        words = _FIRST_WORD + np.where(own_nodes >= 0, own_nodes, len(tree) + ranks * n_shards + key[0].as_py())
+        words[(own_nodes < 0) & (ranks < 0)] = _UNKNOWN_WORD
+        packed = pack([words, *shard.along(tree, states, symbols)], as_numpy(pc.list_value_length(questions["nodes"])))
+        return pa.table({"shard": questions["shard"], "block": questions["block"], "packed": packed})
+
+    def attach(stored: pa.Table, answers: pa.Table) -> pa.Table:
+        [(number, block)] = Block.read(stored.to_batches())
+        pairs, (answered, _) = pairs_of(block), unpack(answers.sort_by("shard")["packed"].to_pylist())
+        lists = as_one_row(doc_ids=block.doc_ids, trains=block.trains, lengths=block.lengths)
+        packed = {"of_token": pack([pairs.of_token]), "pairs": pack([pairs.nodes, *answered])}
+        return pa.table({"block": [number]} | lists | packed)
+
+    questions = blocks.mapInArrow(ask, _QUESTION_COLUMNS).groupBy("shard")
+    with staged(questions.cogroup(shards.groupBy("shard")).applyInArrow(answer, _MESSAGE_COLUMNS)) as answers:
+        by_block = blocks.groupBy("block").cogroup(answers.groupBy("block"))
+        return materialize(by_block.applyInArrow(attach, _COUNTED_COLUMNS))
+
+
+def _numbered(contexts: np.ndarray, words: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The context of each distinct (context, word) pair, and which of the pairs each entry is."""
+    width = int(words.max(initial=0)) + 1
+    pairs, of_entry = np.unique(contexts * width + words, return_inverse=True)
+    return pairs // width, of_entry
+
+
+def _grow_branches(
+    columns: list[np.ndarray], smoothing: _Smoothing, max_depth: int, min_divergence: float
+) -> tuple[np.ndarray, np.ndarray, int, int]:
+    """Count, test and apply the contexts of some branches, given all their tokens.
+
+    Returns each token's log10 gain over its node of the trunk, whether a retained context serves it, and how many
+    contexts were tested and retained.
+    """
+    trains, nodes, words, *rest = columns
+    history, trunk_counts = rest[:max_depth], rest[max_depth:]
+    with_token, without_token = (smoothing.predict(nodes, trunk_counts, left_out) for left_out in (0, trains))
+    reached, recurs, levels = nodes.astype(np.int64), np.ones(len(nodes), bool), []
+    n_tested = n_retained = 0
+    for earlier in history:
+        at = np.flatnonzero(recurs & (earlier != _NO_WORD))
+        _, contexts = _numbered(reached[at], earlier[at])
+        totals = np.bincount(contexts, trains[at])
+        is_tested = totals >= MIN_COUNT
+        reached[at], recurs[at] = len(smoothing.tree) + contexts, is_tested[contexts]
+        at, contexts = at[recurs[at]], contexts[recurs[at]]
+        owners, pairs = _numbered(contexts, words[at])
+        counts = np.bincount(pairs, trains[at])
+        seen = counts[pairs], totals[contexts], np.bincount(owners, counts > 0)[contexts]
+        ratios = smoothing.interpolate(*seen, without_token[at], trains[at]) / without_token[at]
+        without_token[at] *= ratios
+        diverges = np.bincount(contexts, trains[at] * np.log(ratios), len(totals)) >= min_divergence * totals
+        ratios = smoothing.interpolate(*seen, with_token[at]) / with_token[at]
+        with_token[at] *= ratios
+        levels.append((at, contexts, is_tested & diverges, ratios))
+        n_tested += int(is_tested.sum())
+    gains, is_served = np.zeros(len(nodes)), np.zeros(len(nodes), bool)
+    for at, contexts, retained, ratios in reversed(levels):
+        retained[contexts[is_served[at]]] = True
+        is_served[at] = retained[contexts]
+        gains[at] += is_served[at] * np.log10(ratios)
+        n_retained += int(retained.sum())
+    return gains, is_served, n_tested, n_retained
+
+
+def _fit_branches(
+    counted: DataFrame, smoothing: _Smoothing, n_shards: int, max_depth: int, min_divergence: float
+) -> DataFrame:
+    """A row per shard and block: the `gains` of the documents at `places`. A shard's first row also has its summary."""
+    tree, n_waves = smoothing.tree, min(_MAX_WAVES, math.ceil(n_shards / _SHARDS_PER_WAVE))
+
+    def messages(block: _CountedBlock, wave: int) -> pa.RecordBatch:
+        nodes, words, places = block.nodes[block.of_token], block.words[block.of_token], owners_of(block.lengths)
+        positions, depths = np.arange(len(words)), tree.depths[nodes]
+        # The boundary before a document is the last word that its contexts reach.
+        reach = np.minimum(positions - offsets_of(block.lengths)[places] + 1, max_depth)
+        forks = words.take(positions - depths - 1, mode="wrap").astype(np.uint64)
+        shards = bucket_of(extend_hashes(tree.keys[nodes], forks), 32) % n_shards
+        at = np.flatnonzero((depths < reach) & (shards % n_waves == wave))
+        at = at[np.argsort(shards[at], stable=True)]
+        history = [
+            np.where((depths[at] < depth) & (depth <= reach[at]), words.take(at - depth, mode="wrap"), _NO_WORD)
+            for depth in range(1, max_depth + 1)
+        ]
+        counts = [at_depth[block.of_token[at]] for at_depth in block.counts]
+        used, sizes = np.unique(shards[at], return_counts=True)
+        packed = pack([places[at], block.trains[places[at]], nodes[at], words[at], *history, *counts], sizes)
+        return pa.record_batch({"shard": used, "block": np.full(len(used), block.number), "packed": packed})
+
+    def send(batches: Iterator[pa.RecordBatch], wave: int) -> Iterator[pa.RecordBatch]:
+        return (messages(block, wave) for block in _CountedBlock.read(batches))
+
+    def grow(received: pa.Table) -> pa.Table:
+        received = received.sort_by("block")
+        (places, *columns), sizes = unpack(received["packed"].to_pylist())
+        nodes, history = columns[1], columns[3 : 3 + max_depth]
+        forks = reduce(lambda nearer, further: np.where(nearer != _NO_WORD, nearer, further), history)
+        portions, n_tested, n_retained = (nodes + forks) % _PORTIONS, 0, 0
+        gains, is_served = np.zeros(len(nodes)), np.zeros(len(nodes), bool)
+        for at in (np.flatnonzero(portions == portion) for portion in np.flatnonzero(np.bincount(portions))):
+            tokens = [column[at] for column in columns]
+            gains[at], is_served[at], tested, retained = _grow_branches(tokens, smoothing, max_depth, min_divergence)
+            n_tested, n_retained = n_tested + tested, n_retained + retained
+        stems = np.unique(nodes[is_served])
+        rows, places, gains = (values[gains != 0] for values in (owners_of(sizes), places, gains))
+        starts, is_first = np.flatnonzero(run_starts(rows, places)), np.arange(len(sizes)) == 0
+        lengths = np.bincount(rows[starts], minlength=len(sizes))
         return pa.table(
             {
-                "doc_id": block.doc_ids,
-                "held_out": ~block.trains,
-                "n_tokens": block.lengths,
-                "n_known": np.add.reduceat((word_counts > 0)[of_token], starts, dtype=np.int64),
-                "train_tokens": np.full(len(starts), tree.totals[ROOT], np.int64),
-                "base_score": np.add.reduceat(base[of_token], starts),
-                "score": np.add.reduceat((base + _flat(answers, "gains"))[of_token], starts),
+                "shard": received["shard"],
+                "block": received["block"],
+                "places": as_lists(lengths, places[starts].astype(np.int32)),
+                "gains": as_lists(lengths, np.add.reduceat(gains, starts).astype(np.float32)),
+                "stems": as_lists(is_first * len(stems), stems.astype(np.int32)),
+                "tested": is_first * n_tested,
+                "retained": is_first * n_retained,
             }
         )
 
-    questions = blocks.mapInArrow(ask, _QUESTION_COLUMNS).groupBy("shard")
-    answers = questions.cogroup(model.shards.groupBy("shard")).applyInArrow(answer, _ANSWER_COLUMNS)
-    return blocks.groupBy("block").cogroup(answers.groupBy("block")).applyInArrow(total, _SCORE_COLUMNS)
+    waves = (counted.mapInArrow(partial(send, wave=wave), _MESSAGE_COLUMNS).groupBy("shard") for wave in range(n_waves))
+    grown = [materialize(tokens.applyInArrow(grow, _BRANCH_COLUMNS)) for tokens in waves]
+    return reduce(DataFrame.union, grown)
+
+
+def fit_suffix_tree(
+    blocks: DataFrame,
+    *,
+    max_depth: int = 3,
+    min_divergence: float = 0.02,
+    discount: float = 0.8,
+    tokens_per_shard: int = 2**20,
+) -> FittedCorpus:
+    """Learn from the training documents of `store_blocks`, and apply what is learned to all its documents.
+
+    A context passes if the Kullback-Leibler divergence of its next words from its parent's is `min_divergence` nats or
+    more. That is estimated with each token left out in turn, since the plain estimate would pass any rare context. All
+    contexts of up to `max_depth` words are tested, except those seen once: with that token left out, nothing remains.
+
+    `tokens_per_shard` divides the work, and has no say in which contexts are tested or retained.
+    """
+    all_tokens, train_tokens = token_totals(blocks)
+    n_shards, trunk_share = all_tokens // tokens_per_shard + 1, _TRUNK_FILL * tokens_per_shard / max(1, train_tokens)
+    tree = frequent_contexts(blocks, train_tokens, max_depth, trunk_share)
+
+    def log_ratios(shard: _Shard) -> np.ndarray:
+        counts = shard.along(tree, shard.nodes, shard.symbols)
+        own = smoothing.predict(shard.nodes, counts, left_out=1)
+        return shard.counts * np.log(own / smoothing.predict(tree.parents[shard.nodes], counts, left_out=1))
+
+    with _short_lived_shuffles(blocks.sparkSession):
+        with staged(_count_next_words(blocks, tree, n_shards)) as shards:
+            variety = _sum_over_shards(shards, len(tree), lambda shard: None)
+            variety[ROOT] += (tree.depths == 1).sum()
+            smoothing = _Smoothing(tree, variety, discount)
+            diverges = _sum_over_shards(shards, len(tree), log_ratios) >= min_divergence * tree.totals
+            counted = _look_up_counts(blocks, shards, tree, n_shards)
+        branches = _fit_branches(counted, smoothing, n_shards, max_depth, min_divergence)
+    stems = sum_by_node(branches.select(F.explode("stems").alias("node"), F.lit(1.0).alias("amount")), len(tree))
+    retained = (tree.subtree_sums(diverges + stems) > 0) | (tree.depths == 0)
+    tested, kept = branches.agg(F.sum("tested"), F.sum("retained")).fillna(0).first()
+    return FittedCorpus(smoothing, retained, counted, branches, tested + len(tree) - 1, kept + int(retained.sum()) - 1)
+
+
+def score_blocks(corpus: FittedCorpus) -> DataFrame:
+    """Score every document of the corpus; see `score_documents` for the columns."""
+    smoothing, tree = corpus.smoothing, corpus.smoothing.tree
+    state_of_node = tree.nearest(corpus.retained)
+
+    def by_trunk(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for block in _CountedBlock.read(batches):
+            word_counts, of_token, starts = block.counts[0], block.of_token, offsets_of(block.lengths)[:-1]
+            probabilities = smoothing.predict(state_of_node[block.nodes], block.counts)
+            yield pa.record_batch(
+                {
+                    "doc_id": block.doc_ids,
+                    "held_out": ~block.trains,
+                    "n_tokens": block.lengths,
+                    "n_known": np.add.reduceat((word_counts > 0)[of_token], starts, dtype=np.int64),
+                    "train_tokens": np.full(len(starts), tree.totals[ROOT], np.int64),
+                    "base_score": np.add.reduceat(np.log10(smoothing.unigram(word_counts))[of_token], starts),
+                    "score": np.add.reduceat(np.log10(probabilities)[of_token], starts),
+                    "block": np.full(len(starts), block.number),
+                    "place": np.arange(len(starts)),
+                }
+            )
+
+    def total(scores: pa.Table, branches: pa.Table) -> pa.Table:
+        scores, branches = scores.sort_by("place"), branches.sort_by("shard")
+        gains = np.bincount(_flat(branches, "places"), _flat(branches, "gains"), len(scores))
+        others = scores.drop_columns(["score", "block", "place"])
+        return others.append_column("score", pa.array(as_numpy(scores["score"]) + gains))
+
+    scored = corpus.counted.mapInArrow(by_trunk, f"{_SCORE_COLUMNS}, block long, place long").groupBy("block")
+    gained = corpus.branches.select("shard", "block", "places", "gains").groupBy("block")
+    return scored.cogroup(gained).applyInArrow(total, _SCORE_COLUMNS)
 
 
 def score_documents(documents: DataFrame, trains: Column, **options: float) -> DataFrame:
@@ -232,5 +455,4 @@ def score_documents(documents: DataFrame, trains: Column, **options: float) -> D
     Every input row gets a row, and trains if it is told to, whether its id is repeated or null. A null or empty text is
     just its end. Without training rows every token has probability 1. Other columns are ignored.
     """
-    blocks = store_blocks(documents, trains)
-    return score_blocks(blocks, fit_suffix_tree(blocks, **options))
+    return score_blocks(fit_suffix_tree(store_blocks(documents, trains), **options))

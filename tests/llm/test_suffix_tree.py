@@ -22,14 +22,14 @@ def events(text: str | None, depth: int = 3) -> list[tuple[tuple, str]]:
 
 
 class PlainTree:
-    def __init__(self, texts: list[str], min_share: float):
+    def __init__(self, texts: list[str]):
         self.counts = defaultdict(Counter)
         for history, token in (event for text in texts for event in events(text)):
             for depth in range(len(history) + 1):
                 self.counts[history[:depth]][token] += 1
         self.totals = {context: following.total() for context, following in self.counts.items()}
-        self.frequent = {c for c, total in self.totals.items() if c and total >= max(2, min_share * self.totals[()])}
-        passed = [context for context in self.frequent if self.divergence(context) >= 0.02]
+        self.recurring = {context for context, total in self.totals.items() if context and total >= 2}
+        passed = [context for context in self.recurring if self.divergence(context) >= 0.02]
         self.states = {()} | {context[: depth + 1] for context in passed for depth in range(len(context))}
 
     def probability(self, context: tuple, token: str, left_out: int = 0) -> float:
@@ -62,24 +62,32 @@ def phrases(dice: random.Random) -> str:
     return " ".join(dice.choices(choices, k=dice.randrange(40)))
 
 
-@pytest.mark.parametrize(("block_bytes", "tokens_per_shard"), [(2**23, 2**20), (700, 3000)])
+@pytest.mark.parametrize(("block_bytes", "tokens_per_shard"), [(2**23, 2**20), (700, 3000), (20_000, 300)])
 def test_scores_equal_a_plain_tree_however_the_work_is_divided(spark, block_bytes, tokens_per_shard):
     dice = random.Random(15)
     rows = [(number, phrases(dice)) for number in range(600)] + odd_rows()
     held_out = [row[0] is None or row[0] % 5 == 0 for row in rows]
-    plain = PlainTree([row[1] for row, held in zip(rows, held_out, strict=True) if not held], min_share=1e-3)
-    assert ("the", "of", "red") in plain.states and plain.frequent - plain.states
+    plain = PlainTree([row[1] for row, held in zip(rows, held_out, strict=True) if not held])
+    assert ("the", "of", "red") in plain.states and plain.recurring - plain.states
     assert sum(plain.probability(("the", "of", "red"), token) for token in [*plain.counts[()], "?"]) == pytest.approx(1)
 
     blocks = store_blocks(with_clashing_columns(documents(spark, rows)), F.col("doc_id") % 5 != 0, block_bytes)
-    model = suffix_tree.fit_suffix_tree(blocks, min_share=1e-3, tokens_per_shard=tokens_per_shard)
-    assert (len(model.retained), model.retained.sum()) == (len(plain.frequent) + 1, len(plain.states))
+    model = suffix_tree.fit_suffix_tree(blocks, tokens_per_shard=tokens_per_shard)
+    assert (model.n_tested, model.n_retained) == (len(plain.recurring), len(plain.states) - 1)
     expected = [(row[0], held, *plain.score(row[1])) for row, held in zip(rows, held_out, strict=True)]
-    found = rows_of(suffix_tree.score_blocks(blocks, model))
+    found = rows_of(suffix_tree.score_blocks(model))
     assert_rows([row[:-1] for row in found], [row[:-1] for row in expected])
     assert [row[-1] for row in found] == pytest.approx([row[-1] for row in rows_of(expected)], rel=1e-6, abs=1e-3)
 
 
+def test_a_context_seen_twice_predicts_however_large_the_rest_of_the_corpus_is(spark):
+    texts = ["filler " * 100_000, "humpty dumpty", "humpty dumpty", "new humpty dumpty new"]
+    scored = suffix_tree.score_documents(documents(spark, enumerate(texts)), F.col("doc_id") < 3)
+    [row] = scored.where("held_out").collect()
+    assert row.score > row.base_score + 3
+    assert row.score == pytest.approx(PlainTree(texts[:3]).score(texts[3])[-1])
+
+
 def test_without_training_rows_every_token_is_certain(spark):
     scored = suffix_tree.score_documents(documents(spark, [(1, "a b"), (2, None)]), F.lit(False))
     assert_rows(scored, [(1, True, 3, 0, 0, 0.0, 0.0), (2, True, 1, 0, 0, 0.0, 0.0)])
