@@ -19,6 +19,9 @@ from subtide.llm.batches import as_numpy, map_texts
 _SPANS_TYPE = "array<struct<kind: string, start: long, end: long>>"
 _SPANS_ARROW_TYPE = pa.list_(pa.struct({"kind": pa.string(), "start": pa.int64(), "end": pa.int64()}))
 
+# The shortest string whose entropy is tested, in every character class.
+MIN_RANDOM_LENGTH = 20
+
 
 class Span(NamedTuple):
     """A finding, in code points from 0, end exclusive."""
@@ -74,16 +77,23 @@ def merged(spans: Iterable[Span]) -> list[Span]:
 
 @dataclass(frozen=True)
 class CharacterClass:
-    """An alphabet of secrets. A run of its characters is random if any `window` of it has `min_bits` of entropy."""
+    """An alphabet of secrets. A run of its characters is random if any `window` of it has `min_bits` of entropy.
+
+    A shorter run, from `min_length` on, is one window. It must reach the same share of log2 of its length.
+    """
 
     kind: str
     alphabet: str
     window: int
     min_bits: float
+    min_length: int = MIN_RANDOM_LENGTH
 
     def random_runs(self, candidate: str) -> Iterator[re.Match]:
-        for run in re.finditer(f"[{self.alphabet}]{{{self.window},}}", candidate):
-            if any(bits >= self.min_bits for bits in window_entropies(run[0], self.window)):
+        for run in re.finditer(f"[{self.alphabet}]{{{min(self.min_length, self.window)},}}", candidate):
+            window, min_bits = self.window, self.min_bits
+            if len(run[0]) < window:
+                window, min_bits = len(run[0]), min_bits * math.log(len(run[0]), window)
+            if any(bits >= min_bits for bits in window_entropies(run[0], window)):
                 yield run
 
 
@@ -129,7 +139,7 @@ class Scanner:
     formats: tuple[Format, ...] = FORMATS
     classes: tuple[CharacterClass, ...] = CHARACTER_CLASSES
     allowed: tuple[str, ...] = ALLOWED
-    candidate: str = r"[0-9A-Za-z+/_=-]{20,}"
+    candidate: str = f"[0-9A-Za-z+/_=-]{{{MIN_RANDOM_LENGTH},}}"
 
     def _is_allowed(self, string: str) -> bool:
         return any(re.fullmatch(pattern, string) for pattern in self.allowed)
