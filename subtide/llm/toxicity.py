@@ -1,8 +1,8 @@
 """Scoring toxicity with a support vector machine over a subsequence string kernel, trained on sentences.
 
 Two sentences are as alike as the sum of `SubsequenceKernel` over the pairs of their different words. Nyström's method
-reduces that to the similarities with a few hundred landmarks, each a one-word sentence, and the machine is linear in
-those. A document is as toxic as its worst sentence, so length cannot dilute an insult.
+reduces that to the similarities with landmarks, each a one-word sentence: every learned insult and a few hundred clean
+words. The machine is linear in those. A document is as toxic as its worst sentence, so length cannot dilute an insult.
 
 Labels come per document. Every sentence of a clean one is clean. Of a toxic one, the sentences that best account for
 the label are toxic: those with the strings which most clearly occur in toxic documents alone.
@@ -205,7 +205,7 @@ def fit_toxicity_model(
     *,
     max_toxic_documents: int = 2_000,
     max_clean_documents: int = 10_000,
-    n_landmarks: int = 600,
+    hard_landmarks: int = 200,
     hard_sentences: int = 2_500,
     cost: float = 10.0,
     kernel: SubsequenceKernel = SubsequenceKernel(),
@@ -215,9 +215,9 @@ def fit_toxicity_model(
     Training uses a sample of at most `max_toxic_documents` and `max_clean_documents` ids, with one text each; copies of
     a text count once. Null labels are ignored, and an id with both labels is toxic.
 
-    A third of `n_landmarks` go to the words that toxic sentences were chosen for. Then each of two passes searches the
-    clean documents for the `hard_sentences` that look most toxic so far, makes landmarks of their most misleading
-    words, and fits the machine again.
+    Every word that a toxic sentence was chosen for is a landmark. Then each of two passes searches the clean documents
+    for the `hard_sentences` that look most toxic so far, makes landmarks of their `hard_landmarks` most misleading
+    words, and fits the machine again. Its memory grows with the square of the number of different insults.
     """
     marked = labels.groupBy("doc_id").agg((F.max(F.col("toxic").cast("int")) > 0).alias("toxic"))
 
@@ -230,9 +230,9 @@ def fit_toxicity_model(
         found = _strongest_sentences(harmful, _incrimination(examples), _SUSPECTS_PER_DOCUMENT).toArrow()
         if not len(found):
             return None
-        blamed, share = _blame(found), math.ceil(n_landmarks / (_MINING_PASSES + 1))
+        blamed = _blame(found)
         insults = blamed.group_by("word").aggregate([([], "count_all")])
-        insults = insults.sort_by([("count_all", "descending"), ("word", "ascending")])[:share]
+        insults = insults.sort_by([("count_all", "descending"), ("word", "ascending")])
         toxic, clean = dict.fromkeys(blamed["text"].to_pylist(), 1.0) | _disguises(insults), {}
         words = insults["word"].to_pylist()
         model = ToxicityModel(Landmarks(kernel, words), np.ones(len(words)), -1.0)
@@ -241,7 +241,7 @@ def fit_toxicity_model(
             by_word = suspects.groupBy("word").agg(F.max("value").alias("value"), F.min("text").alias("text"))
             hardest = by_word.orderBy(F.desc("value"), "word").take(hard_sentences)
             clean |= {row.text: 1.0 for row in hardest}
-            words = words + [row.word for row in hardest if row.word not in words][:share]
+            words = words + [row.word for row in hardest if row.word not in words][:hard_landmarks]
             model = fit_on_sentences(toxic, clean, Landmarks(kernel, words), cost)
         return replace(model, gaps=_gap_closer(insults["word"].to_pylist(), harmless))
 

@@ -1,6 +1,7 @@
 """The string kernel and the machine against their definitions, and toxicity on held-out and disguised insults."""
 
 import random
+import string
 from collections import Counter
 from itertools import combinations
 
@@ -93,6 +94,23 @@ def test_an_insult_that_never_comes_alone_is_learned_and_a_wrong_label_is_not(sp
     assert [score >= 0.3 for score in model.scores(texts).to_pylist()] == [True, False]
 
 
+def test_each_of_several_hundred_insults_is_learned_with_its_disguises(spark):
+    dice = random.Random(23)
+    # These insults are random letters, made up for the test.
+    insults = ["".join(dice.sample(string.ascii_lowercase, 9)) for _ in range(300)]
+    planted = insults * 2 + [prose(dice, 1) for _ in range(900)]
+    rows = [(n, f"{n} {word}") for n, word in enumerate(planted)]
+    labels = spark.createDataFrame(table_of(LABELS, [(n, 1, int(word in insults)) for n, word in enumerate(planted)]))
+    model = toxicity.fit_toxicity_model(documents(spark, rows), labels)
+
+    def caught(inserted: str) -> int:
+        texts = [f"{word[:4]}{inserted}{word[4:]}" for word in insults]
+        return int((model.scores(pa.array(texts)).to_numpy() >= 0.3).sum())
+
+    assert (caught(""), caught(" ")) == (300, 300) and caught("x") >= 255
+    assert max(model.scores(pa.array(["marmalade", prose(dice, 200)])).to_pylist()) < 0.3
+
+
 def test_length_neither_hides_an_insult_nor_makes_one(model):
     long = prose(random.Random(20), 50_000)
     clean, toxic = model.scores(pa.array([long, f"{long} dimwit"])).to_pylist()
