@@ -22,6 +22,10 @@ from subtide.sources.storage import NO_SUCCESS_MARKER, Location, OwnFolder, join
 # An export is whole if and only if its folder has this file.
 COMPLETE_MARKER = "_SUCCESS"
 
+# A file that may hold quoted line breaks is read whole by one task, so a larger export needs more files, not larger
+# ones. With rows of up to 500 bytes, this many fit in the 128 MB that Spark gives a task by default.
+_ROWS_PER_FILE = 250_000
+
 # Quotes are doubled rather than escaped by a backslash, and white space belongs to its field.
 _DIALECT = {
     "header": "true",
@@ -123,9 +127,17 @@ class CsvFiles:
             yield stored.where(F.isnull("ragged")).select(*slots, last_field).toDF(*self.header)
 
 
+def _rows_per_file(spark: SparkSession) -> int:
+    """`_ROWS_PER_FILE`, unless the session asks for fewer."""
+    asked = int(spark.conf.get("spark.sql.files.maxRecordsPerFile"))
+    return asked if 0 < asked < _ROWS_PER_FILE else _ROWS_PER_FILE
+
+
 def write_csv(rows: DataFrame, folder: str) -> None:
     """Write a folder of CSV files, each with a header. No rows still give one file with the header.
 
+    A task starts a new file after `_ROWS_PER_FILE` rows at most, so files stay small however large the export is.
+
     Spark writes the files beside the folder, and the finished set then takes its place by one rename. `COMPLETE_MARKER`
     comes last. So a reader finds the whole earlier export, the whole new one, or no marker, and never a mix. The
     earlier export is kept under `_superseded` beside the folder. A folder that holds other files is refused.
@@ -138,7 +150,7 @@ def write_csv(rows: DataFrame, folder: str) -> None:
     parent, _, name = target.absolute().rpartition("/")
     pending = OwnFolder(spark, parent, f"_pending-{name}")
     try:
-        rows.write.options(**_DIALECT, **NO_SUCCESS_MARKER).csv(str(pending))
+        rows.write.options(**_DIALECT, **NO_SUCCESS_MARKER, maxRecordsPerFile=_rows_per_file(spark)).csv(str(pending))
         if target.exists():
             superseded = join(parent, "_superseded")
             Location(spark, superseded).make_folder()

@@ -210,6 +210,23 @@ class TestCsv:
         write_csv(rows, str(tmp_path))
         assert sorted(read_csv(spark, str(tmp_path), rows.schema).collect(), key=str) == sorted(rows.collect(), key=str)
 
+    def test_a_reading_task_gets_no_more_rows_when_the_export_doubles(self, spark, tmp_path):
+        def most_rows_in_a_task(count):
+            rows = spark.range(count, numPartitions=1).selectExpr("id", r"'two\nlines' AS text")
+            write_csv(rows, str(tmp_path))
+            found = read_csv(spark, str(tmp_path), rows.schema)
+            tasks = dict(found.selectExpr("spark_partition_id() AS task").groupBy("task").count().collect())
+            assert sum(tasks.values()) == count and rows.exceptAll(found).isEmpty()
+            return max(tasks.values())
+
+        with settings(spark, {"spark.sql.files.maxPartitionBytes": "1m"}):
+            assert most_rows_in_a_task(300_000) == most_rows_in_a_task(600_000)
+
+    def test_a_session_may_ask_for_smaller_files(self, spark, tmp_path):
+        with settings(spark, {"spark.sql.files.maxRecordsPerFile": "2"}):
+            write_csv(spark.range(3, numPartitions=1), str(tmp_path))
+        assert sorted(path.read_text() for path in tmp_path.glob("*.csv")) == ["id\n0\n1\n", "id\n2\n"]
+
     def test_windows_line_ends_and_byte_order_mark(self, spark, tmp_path):
         (tmp_path / "in.csv").write_bytes('﻿a,b\r\n1,"x\ny"\r\n2,\r\n'.encode())
         assert_rows(read_csv(spark, str(tmp_path)).select("a", "b"), [("1", "x\ny"), ("2", None)])
